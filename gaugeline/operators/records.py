@@ -1,0 +1,169 @@
+"""Between landed files (`file_name`, `landed_at`, `body`), their JSON records and raw readings."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugeline.functions import json_text
+from gaugeline.functions.times import MINUTE, floor_time, format_iso
+from gaugeline.operators.ordered import SO_FAR
+from gaugeline.operators.validation import with_event_time
+from gaugeline.schemas import BRONZE, SENSORS
+from gaugeline.sources.scratch import materialize
+
+LINES_SUFFIX = ".jsonl"
+
+_NAME_SUFFIXES = 16**8
+_NAME_LANES = 4096
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per `record` in place of `body`: each non-blank line of a `.jsonl` file, or any other non-blank file."""
+    pieces = F.when(F.col("file_name").endswith(LINES_SUFFIX), F.split("body", "\n")).otherwise(F.array("body"))
+    records = files.select("*", F.posexplode(pieces).alias("line_no", "record")).drop("body")
+    return records.where(~json_text.is_blank(F.col("record")))
+
+
+def parse_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each `record` as a raw reading, with the columns in `keep`. Nothing is dropped, trimmed or validated.
+
+    Anything but one complete JSON object gives a row of nulls. A missing field, or a sensor that is not a JSON
+    number, is null on its own. A text field that holds another type gets that value's JSON text.
+    """
+    any_types = "struct<" + ", ".join(f"{name}: variant" for name in BRONZE.names) + ">"
+    parsed = records.select(json_text.parse_object(F.col("record"), any_types).alias("parsed"), *keep)
+    reading = json_text.sole_object(F.col("parsed"))
+    fields = [
+        (json_text.number_value(reading[name]) if name in SENSORS else reading[name].cast("string")).alias(name)
+        for name in BRONZE.names
+    ]
+    return parsed.select(*fields, *keep)
+
+
+def readings_in(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw readings that a batch or stream of landed files holds."""
+    return parse_records(split_records(files), keep)
+
+
+def file_inventory(listing: DataFrame) -> DataFrame:
+    """Files and bytes per minute of `landed_at`, with the running number of files. `size` is a file's bytes."""
+    minutes = listing.groupBy(floor_time("landed_at", MINUTE).alias("landed_minute")).agg(
+        F.count("*").alias("files_added"),
+        F.sum("size").alias("bytes_added"),
+        F.count_if(F.col("size") == 0).alias("empty_files"),
+        F.max("size").cast("long").alias("largest_bytes"),
+    )
+    so_far = Window.orderBy("landed_minute").rowsBetween(*SO_FAR)
+    return minutes.withColumn("files_total", F.sum("files_added").over(so_far))
+
+
+def schema_drift(files: DataFrame) -> DataFrame:
+    """How many records have each top-level field with each JSON type, and when those landed.
+
+    A reading field that is absent has type `missing`. A record that is no JSON object counts only as `malformed`,
+    under a null field. A repeated name counts by its last value.
+    """
+    tagged = json_text.parse_object(json_text.tag_strings(F.col("record")), "map<string, string>")
+    entries = F.map_entries(json_text.sole_object(F.col("parsed")))
+    shape = F.transform(entries, lambda e: _finding(json_text.untag(e["key"]), json_text.tagged_type(e["value"])))
+    shapes = (
+        split_records(files)
+        .select(tagged.alias("parsed"), "landed_at")
+        .select(shape.alias("shape"), "landed_at")
+        .groupBy("shape")
+        .agg(F.count("*").alias("records"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    )
+    field, json_type = F.col("field"), F.col("json_type")
+    expected_type = F.when(field.isin(*SENSORS), "number").when(field.isin(*BRONZE.names), "string")
+    return (
+        shapes.select("*", F.inline(_findings(F.col("shape"))))
+        .groupBy(field, json_type)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first").alias("first_landed_at"),
+            F.max("last").alias("last_landed_at"),
+        )
+        .withColumn("is_expected", json_type.eqNullSafe(expected_type))
+    )
+
+
+def _finding(field: Column, json_type: Column | str) -> Column:
+    return F.struct(field.alias("field"), F.lit(json_type).alias("json_type"))
+
+
+def _findings(shape: Column) -> Column:
+    """What to count for a record whose fields and types are `shape`, which is null if it is malformed."""
+    names = shape["field"]
+    final = F.filter(shape, lambda entry, i: F.array_position(F.reverse(names), entry["field"]) == F.size(names) - i)
+    missing = F.transform(F.array_except(F.lit(BRONZE.names), names), lambda name: _finding(name, "missing"))
+    return F.coalesce(F.concat(final, missing), F.array(_finding(F.lit(None).cast("string"), "malformed")))
+
+
+def missing_from_bronze(files: DataFrame, readings: DataFrame) -> DataFrame:
+    """Records that landed more often than `readings` holds them.
+
+    A record `is_overdue` if bronze has already taken in something that landed no earlier. Bronze is far larger than
+    the landing folder, so it is first narrowed to the rows whose fingerprint has landed.
+    """
+    record, fingerprint = F.struct(*BRONZE.names).alias("record"), F.xxhash64(*BRONZE.names)
+    landed = materialize(
+        readings_in(files, keep=["file_name", "landed_at"])
+        .groupBy(*BRONZE.names)
+        .agg(
+            F.count("*").alias("landed_copies"),
+            F.min("file_name").alias("first_file"),
+            F.min("landed_at").alias("first_landed_at"),
+        )
+        .withColumn("fingerprint", fingerprint),
+        "landed-records",
+    )
+    stored = (
+        readings.withColumn("fingerprint", fingerprint)
+        .join(landed.select("fingerprint"), "fingerprint", "left_semi")
+        .groupBy(record)
+        .agg(F.count("*").alias("bronze_copies"))
+    )
+    is_overdue = F.col("first_landed_at") <= readings.agg(F.max("landed_at")).scalar()
+    return (
+        landed.select("*", record)
+        .join(stored, "record", "left")
+        .fillna({"bronze_copies": 0})
+        .where(F.col("landed_copies") > F.col("bronze_copies"))
+        .withColumn("is_overdue", is_overdue.eqNullSafe(True))
+        .select(*BRONZE.names, "landed_copies", "bronze_copies", "first_file", "is_overdue")
+    )
+
+
+def encode_messages(raw: DataFrame, identity: Sequence[Column | str] = ()) -> DataFrame:
+    """Each raw reading as a landing message: a unique `<id>_<time>_<8 hex>.json` name, a JSON body and its UTC time.
+
+    Random suffixes would collide among the many rows that can share a stem, so rows are counted instead. A stem is
+    split into lanes by `identity`, by default all columns, and each lane numbers its own share of the suffixes. Pass
+    a stable row id, such as the position in the source file, to split identical rows too.
+    """
+    stem = F.concat_ws(
+        "_",
+        F.coalesce(F.nullif("machine_id", F.lit("")), F.lit("unknown")),
+        F.coalesce(F.replace("timestamp", F.lit(":"), F.lit("-")), F.lit("no_timestamp")),
+    )
+    row_hash = F.xxhash64(*(identity or raw.columns))
+    laned = raw.select(
+        *BRONZE.names,
+        stem.alias("name_stem"),
+        row_hash.alias("row_hash"),
+        F.pmod(row_hash, F.lit(_NAME_LANES)).alias("lane"),
+    )
+    in_lane = Window.partitionBy("lane", "name_stem").orderBy("row_hash")
+    serial = F.col("serial")
+    offset = F.pmod(F.xxhash64("name_stem"), F.lit(_NAME_SUFFIXES))
+    suffix = F.when(serial < _NAME_SUFFIXES, F.hex((serial + offset) % _NAME_SUFFIXES)).otherwise(
+        F.raise_error(F.concat(F.lit("eight hex digits cannot number all messages of "), "name_stem"))
+    )
+    numbered = laned.withColumn("serial", (F.row_number().over(in_lane).cast("long") - 1) * _NAME_LANES + F.col("lane"))
+    return with_event_time(numbered).select(
+        "name_stem",
+        F.concat("name_stem", F.lit("_"), F.lpad(F.lower(suffix), 8, "0"), F.lit(".json")).alias("file_name"),
+        json_text.to_object(BRONZE.names).alias("body"),
+        format_iso("event_time").alias("utc_time"),
+    )
