@@ -11,21 +11,24 @@ MICROS = 1_000_000
 _DATE = r"\A\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_time(text: Column) -> Column:
     """The instant that an ISO-8601 date or date-time names, or null. No zone means UTC and no time midnight.
 
     A bare cast would take the session's zone and read `15:04:05` as a time today, so the shape is checked first.
-    Nearly all senders write `2026-07-07T15:04:05Z`, which is recognised without a regular expression.
+    Nearly all senders write `2026-07-07T15:04:05Z`, which is read without a regular expression or a zone lookup.
     """
-    usual = (F.octet_length(text) == 20) & text.endswith("Z") & (F.substring(text, 11, 1) == "T")
+    is_usual = (F.octet_length(text) == 20) & text.endswith("Z") & (F.substring(text, 17, 1) == ":")
+    utc_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     zoned = (
-        F.when(usual | text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
+        F.when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
-    return zoned.try_cast("timestamp_ltz")
+    usual = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), utc_clock))
+    return F.when(is_usual, usual).otherwise(zoned.try_cast("timestamp_ltz"))
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:
@@ -61,8 +64,7 @@ def utc_hour(instant: Column | str) -> Column:
 
 def format_plain(instant: Column | str) -> Column:
     """UTC text such as `2026-07-07 15:04:05.25`; a fraction has no trailing zeros."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH)).cast("string")
 
 
 def format_iso(instant: Column | str) -> Column:

@@ -16,7 +16,7 @@ from gaugeline.operators.health import layer_health
 from gaugeline.operators.shaping import stack
 from gaugeline.session import default_settings
 from gaugeline.sources.literals import freeze_row
-from gaugeline.sources.table import PARQUET_SETTINGS
+from gaugeline.sources.storage import PARQUET_SETTINGS
 from gaugeline.sources.workspace import Workspace
 
 _COMPLETE = "_COMPLETE"

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import rounded_percent
 from gaugeline.operators.health import layer_health
 from gaugeline.operators.lateness import in_closed_minutes
-from gaugeline.operators.quality import null_audit
 from gaugeline.operators.shaping import side_by_side
 from gaugeline.schemas import RUNS
 from gaugeline.sources.literals import freeze_row
@@ -105,21 +104,10 @@ def merge_runs(run_log: Table, delivery: DataFrame) -> int:
     return run_log.insert_unseen(delivery.select(*run_log.schema.names).distinct())
 
 
-def verify_silver(workspace: Workspace) -> dict[str, int]:
-    """The sizes of bronze and silver and the rows that cleaning removed. Raises if anything bad reached silver."""
-    bronze_rows = workspace.bronze.read().agg(F.count("*").alias("bronze_rows"))
-    facts = side_by_side(bronze_rows, null_audit(workspace.silver.read(), workspace.settings.rules)).first().asDict()
-    bronze, silver = facts.pop("bronze_rows"), facts.pop("row_count")
-    leaks = {name: count for name, count in facts.items() if count}
-    if leaks:
-        raise ValueError(f"silver holds invalid readings: {leaks}")
-    return {"bronze_rows": bronze, "silver_rows": silver, "removed_rows": bronze - silver}
-
-
-def update_and_list_late(workspace: Workspace) -> DataFrame:
+def update_and_list_late(workspace: Workspace, raw: DataFrame | None = None) -> DataFrame:
     """Update silver and gold, and return the new silver rows that gold dropped because their minute had closed."""
     watermark = saved_watermark(workspace.checkpoint("gold"))
-    new_batches = stream_silver(workspace).batch_ids
+    new_batches = stream_silver(workspace, raw).batch_ids
     stream_gold(workspace)
     return in_closed_minutes(workspace.silver.read(F.col("batch_id").isin(*new_batches)), watermark)
 

@@ -1,6 +1,6 @@
 """Playing recorded history through the pipeline in a throwaway workspace, run by run as it once arrived."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.jobs.pipeline import run_cycle
 from gaugeline.operators.shaping import stack
+from gaugeline.session import default_settings
 from gaugeline.settings import DEFAULT_SETTINGS, Settings
 from gaugeline.sources.scratch import scratch_folder
+from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming.drain import Progress
 
@@ -33,12 +35,32 @@ def deliveries(history: DataFrame, run_times: Sequence[datetime]) -> list[DataFr
     return parts
 
 
-def replay_silver(clean: DataFrame, run_times: Sequence[datetime], stream: Callable[[Workspace], Progress]) -> Workspace:
-    """A scratch workspace in which `stream` has run after each delivery of `clean` to silver."""
-    workspace = scratch_workspace(clean.sparkSession)
-    for readings in deliveries(clean, run_times):
-        workspace.silver.append(readings)
-        stream(workspace)
+def replay(history: DataFrame, run_times: Sequence[datetime]) -> Iterator[DataFrame]:
+    """`history` as a stream, handed out once per run, each time after one more of its `deliveries` has arrived.
+
+    All deliveries are written in one pass, and arrive by moving into the folder that the stream reads.
+    """
+    spark = history.sparkSession
+    scratch = StoragePath(spark, scratch_folder(spark, "replay"))
+    waiting, arrived = scratch / "waiting", scratch / "arrived"
+    arrived.make_folder()
+    number = sum(((F.col("landed_at") >= time).cast("int") for time in run_times), F.lit(0))
+    with default_settings(spark, PARQUET_SETTINGS):
+        history.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting.path)
+    for index in range(len(run_times) + 1):
+        delivery = waiting / f"delivery={index}"
+        if delivery.exists():
+            delivery.move_to(arrived / str(index))
+        yield file_stream_reader(spark).schema(history.schema).parquet(arrived.path, recursiveFileLookup=True)
+
+
+def replay_through(
+    stream: Callable[[Workspace, DataFrame], Progress], history: DataFrame, run_times: Sequence[datetime]
+) -> Workspace:
+    """A scratch workspace in which `stream` has been started and stopped once per delivery of `history`."""
+    workspace = scratch_workspace(history.sparkSession)
+    for arrivals in replay(history, run_times):
+        stream(workspace, arrivals)
     return workspace
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between, seconds_between, shift_time
 from gaugeline.operators.ordered import join_latest_before, with_preceding
 from gaugeline.operators.shaping import fan_out
-from gaugeline.schemas import MINUTE_KEY
+from gaugeline.schemas import MINUTE_KEY, SILVER
 
 WARNING_MINUTES = 10
 
@@ -27,6 +27,26 @@ def last_reading_before(breakdowns: DataFrame, clean: DataFrame) -> DataFrame:
     return matched.withColumn("age_seconds", seconds_between("event_time", "started_at"))
 
 
+def with_lookback_minutes(tickets: DataFrame, minutes: int) -> DataFrame:
+    """Each ticket once for every clock `minute` that the `minutes` before its start touch."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(minutes)))
+    minute = floor_time(shift_time("started_at", F.col("back") * -MINUTE), MINUTE)
+    return tickets.withColumn("back", back).select(*tickets.columns, minute.alias("minute"))
+
+
+def readings_before_stops(tickets: DataFrame, clean: DataFrame, minutes: int) -> DataFrame:
+    """Every ticket with each of its machine's readings from the `minutes` before the stop.
+
+    Joining on the minute as well keeps a busy machine's tickets from meeting all its other readings.
+    """
+    time, start = F.col("event_time"), F.col("started_at")
+    pairs = with_lookback_minutes(tickets, minutes).join(
+        clean.withColumn("minute", floor_time(time, MINUTE)), ["machine_id", "minute"]
+    )
+    in_range = (time >= shift_time(start, -minutes * MINUTE)) & (time < start)
+    return pairs.where(in_range).select("breakdown_id", start, *SILVER.names)
+
+
 def minutes_before_stops(breakdowns: DataFrame, horizon: int = WARNING_MINUTES) -> DataFrame:
     """The machine-minutes whose end is followed by a stop within `horizon` minutes.
 

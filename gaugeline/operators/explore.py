@@ -1,5 +1,7 @@
 """First looks at readings and minutes: filters, per-machine summaries, spot checks and samples."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,19 @@ from gaugeline.schemas import BRONZE, SENSORS, SILVER
 _READING_TIES = ("machine_id", *SENSORS, "status")
 
 
+class FirstLook(NamedTuple):
+    """Three views of raw readings. Each is computed only if it is used."""
+
+    total: DataFrame
+    preview: DataFrame
+    machines: DataFrame
+
+
+def first_look(raw: DataFrame) -> FirstLook:
+    """How many records there are, any ten of them, and a summary per machine."""
+    return FirstLook(raw.agg(F.count("*").alias("records")), preview(raw), machine_summary(raw))
+
+
 def project_readings(raw: DataFrame) -> DataFrame:
     """The four fields that most questions need."""
     return raw.select("machine_id", "temperature", "status", "timestamp")

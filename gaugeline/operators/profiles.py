@@ -11,6 +11,7 @@ from gaugeline.operators.metrics import while_running
 from gaugeline.operators.ordered import exact_percentiles
 from gaugeline.operators.shaping import count_copies
 from gaugeline.schemas import SENSORS
+from gaugeline.sources.scratch import materialize
 
 _SINGULAR = 1e-9
 
@@ -18,7 +19,7 @@ _SINGULAR = 1e-9
 def sensor_profile(clean: DataFrame) -> DataFrame:
     """Per machine and sensor: count, range, mean, sample deviation and the exact 50th, 95th and 99th percentiles."""
     keys, percents = ["machine_id", "sensor"], {"p50": 50, "p95": 95, "p99": 99}
-    histogram = count_copies(clean.unpivot("machine_id", list(SENSORS), "sensor", "value"))
+    histogram = materialize(count_copies(clean.unpivot("machine_id", list(SENSORS), "sensor", "value")), "histogram")
     # The median is within one deviation of the mean, so sums of squares around it lose no precision.
     offset, copies = F.col("value") - F.col("p50"), F.col("copies")
     count, drift, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)

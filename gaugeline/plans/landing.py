@@ -42,7 +42,7 @@ def landing_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, parsed but not validated, summarised per machine."""
-    return explore.machine_summary(records.readings_in(read_table(spark, data_dir, "landing_files")))
+    return explore.first_look(records.readings_in(read_table(spark, data_dir, "landing_files"))).machines
 
 
 LANDING_EXPLORATION_SQL = f"""{WITH_RECORDS}

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs.replay import replay_silver, scratch_workspace
+from gaugeline.jobs.replay import replay_through, scratch_workspace
 from gaugeline.plans.common import (
     RUN_TIMES,
     SILVER_FIELDS,
@@ -18,12 +18,12 @@ from gaugeline.plans.common import (
     silver_stream_of,
 )
 from gaugeline.sources.dataset import stream_table
-from gaugeline.streaming import dedupe, live, notifications, tickets, windows
+from gaugeline.streaming import dedupe, layers, live, notifications, tickets, windows
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """A live gold table, in which minutes show while they are still open."""
-    workspace = replay_silver(silver_of(spark, data_dir, "landed_at"), run_times, live.stream_live_gold)
+    workspace = replay_through(live.stream_live_gold, silver_of(spark, data_dir, "landed_at"), run_times)
     return live.live_gold_table(workspace).read()
 
 
@@ -65,7 +65,7 @@ FROM judged GROUP BY landed_minute
 
 def stream_dedupe(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Silver without resent readings, across restarts and with a memory of one hour."""
-    workspace = replay_silver(silver_of(spark, data_dir, "landed_at"), run_times, dedupe.stream_distinct_readings)
+    workspace = replay_through(dedupe.stream_distinct_readings, silver_of(spark, data_dir, "landed_at"), run_times)
     return dedupe.distinct_readings_table(workspace).read()
 
 
@@ -131,7 +131,7 @@ QUALIFY (lead(last_seen) OVER (PARTITION BY machine_id ORDER BY last_seen) <= al
 
 def stream_alert_changes(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """One notification when a machine's alert is raised, changes or clears."""
-    workspace = replay_silver(silver_of(spark, data_dir, "landed_at"), run_times, notifications.stream_alert_changes)
+    workspace = replay_through(notifications.stream_alert_changes, silver_of(spark, data_dir, "landed_at"), run_times)
     return notifications.alert_changes_table(workspace).read()
 
 
@@ -150,8 +150,8 @@ FROM alerts QUALIFY previous_type <> alert_type
 def stream_breakdown_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breakdown ticket matched with its machine's readings of the five minutes before."""
     workspace = scratch_workspace(spark)
-    breakdowns = stream_table(spark, data_dir, "breakdowns")
-    tickets.stream_breakdown_context(workspace, breakdowns, silver_stream_of(spark, data_dir))
+    layers.stream_silver(workspace, stream_table(spark, data_dir, "readings"))
+    tickets.stream_breakdown_context(workspace, stream_table(spark, data_dir, "breakdowns"))
     return tickets.breakdown_context_table(workspace).read()
 
 

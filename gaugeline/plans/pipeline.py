@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import maintenance
-from gaugeline.jobs.pipeline import run_cycle, run_pipeline, update_and_list_late, verify_silver
-from gaugeline.jobs.replay import Attempt, deliveries, recovery_drill, replay_silver, scratch_workspace
+from gaugeline.jobs.layers import run_bronze, run_gold, run_silver
+from gaugeline.jobs.pipeline import run_cycle, run_pipeline, update_and_list_late
+from gaugeline.jobs.replay import Attempt, deliveries, recovery_drill, replay, scratch_workspace
 from gaugeline.operators.lateness import losses_by_delay
 from gaugeline.operators.records import readings_in
 from gaugeline.operators.shaping import stack
@@ -31,8 +32,7 @@ from gaugeline.schemas import BIGINT, BRONZE, INSTANT, INT, TEXT, schema_of
 from gaugeline.settings import Settings
 from gaugeline.sources.dataset import read_table, stream_table, table_path
 from gaugeline.sources.literals import inline_rows
-from gaugeline.sources.scratch import scratch_folder
-from gaugeline.streaming.layers import quarantine_table, stream_bronze, stream_gold, stream_silver
+from gaugeline.streaming.layers import quarantine_table, stream_gold, stream_silver
 
 SHIFT_END = datetime(2026, 9, 15, 4, tzinfo=UTC)
 
@@ -50,7 +50,7 @@ _PROGRESS = schema_of(
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into bronze, corrupt records included, and return that table."""
     workspace = scratch_workspace(spark)
-    stream_bronze(workspace, readings_in(stream_table(spark, data_dir, "landing_files")))
+    run_bronze(workspace, readings_in(stream_table(spark, data_dir, "landing_files")))
     return workspace.bronze.read()
 
 
@@ -60,8 +60,7 @@ BRONZE_INGEST_SQL = f"{WITH_RECORDS} SELECT {READING_FIELDS} FROM landed"
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings that pass all six rules into silver, verify it and return it."""
     workspace = scratch_workspace(spark, locations={"bronze_events": table_path(data_dir, "readings")})
-    stream_silver(workspace, stream_table(spark, data_dir, "readings"))
-    verify_silver(workspace)
+    run_silver(workspace, stream_table(spark, data_dir, "readings"))
     return workspace.silver.read()
 
 
@@ -85,7 +84,7 @@ FROM judged WHERE faults > 0
 def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the valid readings into gold and return the machine-minutes that have closed."""
     workspace = scratch_workspace(spark)
-    stream_gold(workspace, silver_stream_of(spark, data_dir))
+    run_gold(workspace, silver_stream_of(spark, data_dir))
     return workspace.gold.read()
 
 
@@ -94,12 +93,9 @@ GOLD_METRICS_SQL = f"{WITH_LAYERS} SELECT * FROM gold WHERE window_end <= {WATER
 
 def medallion_run(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (SHIFT_END,)) -> DataFrame:
     """Run all three layers on the landed files as they arrived, and return every run's health summary."""
-    workspace, inbox = scratch_workspace(spark), scratch_folder(spark, "inbox")
-    summaries = []
-    for run_no, files in enumerate(deliveries(read_table(spark, data_dir, "landing_files"), run_times), start=1):
-        files.write.mode("append").parquet(table_path(inbox, "landing_files"))
-        summary = run_pipeline(workspace, readings_in(stream_table(spark, inbox, "landing_files")))
-        summaries.append(summary.select(F.lit(run_no).alias("run_no"), "*"))
+    workspace, summaries = scratch_workspace(spark), []
+    for run_no, files in enumerate(replay(read_table(spark, data_dir, "landing_files"), run_times), start=1):
+        summaries.append(run_pipeline(workspace, readings_in(files)).select(F.lit(run_no).alias("run_no"), "*"))
     return stack(summaries)
 
 
@@ -163,9 +159,8 @@ FROM attempts JOIN runs ON run_no = in_gold
 def stream_progress(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Rows in and out, watermark and open minutes of the silver and gold streams, run by run."""
     workspace, reports = scratch_workspace(spark), []
-    for run_no, readings in enumerate(deliveries(read_table(spark, data_dir, "readings"), run_times), start=1):
-        workspace.bronze.append(readings)
-        silver, gold = stream_silver(workspace), stream_gold(workspace)
+    for run_no, bronze in enumerate(replay(read_table(spark, data_dir, "readings"), run_times), start=1):
+        silver, gold = stream_silver(workspace, bronze), stream_gold(workspace)
         reports.append({"run_no": run_no, "layer": "silver", **asdict(silver)})
         reports.append({"run_no": run_no, "layer": "gold", "open_windows": gold.state_rows or 0, **asdict(gold)})
     return inline_rows(spark, reports, _PROGRESS)
@@ -174,9 +169,8 @@ def stream_progress(spark: SparkSession, data_dir: str, run_times: Sequence[date
 def stream_late_data(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """The valid readings that stay in silver but never reach gold, because their minute had closed."""
     workspace, dropped = scratch_workspace(spark), []
-    for run_no, readings in enumerate(deliveries(read_table(spark, data_dir, "readings"), run_times), start=1):
-        workspace.bronze.append(readings)
-        dropped.append(update_and_list_late(workspace).withColumn("run_no", F.lit(run_no)))
+    for run_no, bronze in enumerate(replay(read_table(spark, data_dir, "readings"), run_times), start=1):
+        dropped.append(update_and_list_late(workspace, bronze).withColumn("run_no", F.lit(run_no)))
     return stack(dropped)
 
 
@@ -185,7 +179,11 @@ STREAM_LATE_DATA_SQL = f"{WITH_REPLAY} SELECT {SILVER_FIELDS}, run_no FROM repla
 
 def gold_late_repair(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Stream gold run by run, then merge in the readings that came too late and return the repaired minutes."""
-    return maintenance.repair_gold(replay_silver(silver_of(spark, data_dir, "landed_at"), run_times, stream_gold))
+    workspace = scratch_workspace(spark)
+    for clean in deliveries(silver_of(spark, data_dir, "landed_at"), run_times):
+        workspace.silver.append(clean)
+        stream_gold(workspace)
+    return maintenance.repair_gold(workspace)
 
 
 GOLD_LATE_REPAIR_SQL = f"""{WITH_REPLAY}

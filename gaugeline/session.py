@@ -12,23 +12,36 @@ _EVERYWHERE = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, short jobs spend their time compiling code and clearing memory pages. Streams that share a class
+# loader share compiled code, and small pages are cheap to hand out.
+_ONE_MACHINE = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """The session of the command line. Without `master`, the one given to `spark-submit` applies.
+    """The session of the command line. Without `master`, the one given to `spark-submit` applies."""
+    tuning = _ONE_MACHINE if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("gaugeline").config(map={**_EVERYWHERE, **tuning, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fit_to_machine(spark)
+    return spark
 
-    On a single machine, shuffles and file splits are sized to its cores instead of to a cluster.
+
+def fit_to_machine(spark: SparkSession) -> None:
+    """Size a local session's tasks to its cores, where its owner has not chosen otherwise. Clusters are left alone.
+
+    Spark's defaults would give a stream 200 state partitions, and a file of a few megabytes only one or two tasks.
     """
-    builder = SparkSession.builder.appName("gaugeline").config(map={**_EVERYWHERE, **(options or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):
-        _set_missing(
-            spark,
-            {
-                "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-                "spark.sql.files.openCostInBytes": "256k",
-            },
-        )
-    return spark
+        sizes = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        }
+        _set_missing(spark, sizes)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
+from gaugeline.session import fit_to_machine
 from gaugeline.sources.storage import file_stream_reader
 
 TABLES = {
@@ -19,9 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    fit_to_machine(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream. A file stream refuses the path of a single file, but takes a glob that matches it."""
+    fit_to_machine(spark)
     return file_stream_reader(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.session import is_local
-from gaugeline.sources.storage import StoragePath
+from gaugeline.session import default_settings, is_local
+from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,5 +34,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
+    with default_settings(spark, PARQUET_SETTINGS):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# Spark's default encoding of timestamps has no statistics, so filters on time could not skip anything. And a task
+# meets only a few dates or hours, so it can keep a file open for each instead of sorting its rows first.
+PARQUET_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader of new files, at most `max_files` per micro-batch.
@@ -67,6 +74,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def move_to(self, target: "StoragePath") -> None:
+        file_system, path = self._resolve()
+        if not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def temporary_child(self, name: str) -> "StoragePath":
         """Create a new folder in this one, which is removed again when the application ends."""
         child = self / name

@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from gaugeline.functions.times import utc_date, utc_hour
+from gaugeline.operators.shaping import cached
 from gaugeline.schemas import BIGINT, DATE, INSTANT, INT, TEXT, schema_of
 from gaugeline.session import default_settings
 from gaugeline.sources.literals import inline_rows
-from gaugeline.sources.storage import StoragePath, file_stream_reader
+from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader
 
 # Stored beside the declared columns, where they apply: the micro-batch that appended a row, or when it was rebuilt.
 LINEAGE = schema_of(batch_id=BIGINT, rebuilt_at=INSTANT)
 
-# Spark's default encoding of timestamps has no statistics, so filters on time could not skip anything.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 @dataclass(frozen=True)
 class DateRange:
@@ -132,16 +130,13 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> int:
         """Store `rows` in place of any with the same key and return their number. Other partitions stay as they are."""
-        changes = self._with_layout(rows).persist()
-        try:
+        with cached(self._with_layout(rows)) as changes:
             count, touched = changes.agg(F.count("*"), F.collect_set(self._folder())).first()
             if touched:
                 neighbours = self._stored().where(self._folder().isin(touched)).drop(*LINEAGE.names)
                 unchanged = neighbours.join(changes.select(*self.key), list(self.key), "left_anti")
                 self._write(changes.unionByName(unchanged), "overwrite")
             return count
-        finally:
-            changes.unpersist()
 
     def rewrite_dates(self, rows: DataFrame, dates: DateRange) -> None:
         """Make those of `rows` that lie within `dates` the table's whole content for these dates."""

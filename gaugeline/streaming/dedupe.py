@@ -34,4 +34,4 @@ def stream_distinct_readings(
     )
     route = (distinct_readings_table(workspace), lambda batch: batch)
     checkpoint = workspace.checkpoint("distinct_readings")
-    return drain.to_plain_tables(first_seen, [route], checkpoint, "update", drain.STATE_ON_DISK)
+    return drain.to_plain_tables(first_seen, [route], checkpoint, "update", drain.STATE_PER_READING)

@@ -3,6 +3,7 @@
 import json
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -11,18 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from gaugeline.operators.shaping import cached
 from gaugeline.session import default_settings, is_local
-from gaugeline.sources.storage import StoragePath
-from gaugeline.sources.table import PARQUET_SETTINGS, Table
+from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath
+from gaugeline.sources.table import Table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# The default on a cluster. State that grows with the readings instead of the fleet needs it on one machine too.
-STATE_ON_DISK = {
+# On a cluster, state is never kept on the heap.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# State with a row per reading is too large for the heap on one machine too, and counting it costs a read per write.
+STATE_PER_READING = {**_STATE_ON_DISK, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # On a POSIX disk, the default manager starts several helper processes for every file that it commits.
 _POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -36,7 +41,7 @@ Route = tuple[Table, Callable[[DataFrame], DataFrame]]
 
 @dataclass(frozen=True)
 class Progress:
-    """What one run of a stream read and wrote, and the state it left. A stateless stream leaves none."""
+    """What one run of a stream read and wrote, and the state it left. `state_rows` is None if none are counted."""
 
     batch_ids: tuple[int, ...]
     input_rows: int
@@ -109,18 +114,14 @@ def to_plain_tables(
         # An empty note was cut short by a crash and could have named any batch.
         is_retry = last_begun is not None and (not last_begun or batch_id <= int(last_begun))
         note.write_note(str(batch_id))
-        if len(routes) > 1:
-            batch.persist()
-        try:
-            added = []
+        added = []
+        with cached(batch) if len(routes) > 1 else nullcontext():
             for table, select in routes:
                 due = select(batch).select(*table.schema.names)
                 if is_retry:
                     due = due.exceptAll(table.read(F.col("batch_id") == batch_id))
                 added.append(table.append(due, batch_id))
-            return added[0]
-        finally:
-            batch.unpersist()
+        return added[0]
 
     return to_handler(rows, append, checkpoint, mode, settings)
 
@@ -131,7 +132,7 @@ def _drain(
     started = time.monotonic()
     defaults = {
         **PARQUET_SETTINGS,
-        **({} if is_local(spark) else STATE_ON_DISK),
+        **({} if is_local(spark) else _STATE_ON_DISK),
         **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {}),
         **(settings or {}),
     }
@@ -166,7 +167,8 @@ def _record_run(checkpoint: StoragePath, batches: Sequence[StreamingQueryProgres
     run["runs"] = run.get("runs", 0) + 1
     if batches and batches[-1].stateOperators:
         run["watermark"] = batches[-1].eventTime.get("watermark")
-        run["state_rows"] = sum(operator.numRowsTotal for operator in batches[-1].stateOperators)
+        state_rows = sum(operator.numRowsTotal for operator in batches[-1].stateOperators)
+        run["state_rows"] = state_rows if state_rows >= 0 else None
     (checkpoint / "last_run").write_note(json.dumps(run))
     return run
 

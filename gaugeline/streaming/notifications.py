@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.metrics import NO_ALERT, alert_type, minute_series
+from gaugeline.operators.shaping import cached
 from gaugeline.schemas import INSTANT, MINUTE_KEY, TEXT, schema_of
 from gaugeline.sources.table import SNAPSHOT, Table, by_date
 from gaugeline.sources.workspace import Workspace
@@ -49,15 +50,12 @@ def stream_alert_changes(workspace: Workspace, clean: DataFrame | None = None) -
     recent = still_open(drain.saved_watermark(checkpoint))
 
     def notify(closed_minutes: DataFrame, _: int) -> int:
-        changes = alert_changes(closed_minutes, current.read()).persist()
-        try:
+        with cached(alert_changes(closed_minutes, current.read())) as changes:
             if changes.count() == 0:
                 return 0
             added = log.insert_unseen(changes, among=recent)
             latest = changes.groupBy("machine_id").agg(F.max("window_start"), F.max_by("alert_type", "window_start"))
             current.upsert(latest.toDF(*CURRENT_ALERTS.names))
             return added
-        finally:
-            changes.unpersist()
 
     return drain.to_handler(watermarked_minutes(workspace, "alert_changes", clean), notify, checkpoint)

@@ -1,51 +1,72 @@
-"""Joining the stream of breakdown tickets with the stream of readings."""
+"""Joining the stream of breakdown tickets with the stream of readings.
+
+A stream-stream join would copy every reading into the state store for as long as a ticket might still be filed,
+although tickets are rare and silver keeps the readings anyway. So the two streams only tell which tickets need
+attention, and the rows that wait for a match wait in tables. Nothing is ever too late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import MINUTE, floor_time, shift_time
-from gaugeline.schemas import BIGINT, INSTANT, SILVER, schema_of
-from gaugeline.sources.table import Table
+from gaugeline.functions.times import MINUTE, floor_time, shift_time, utc_date
+from gaugeline.operators.breakdowns import readings_before_stops, with_lookback_minutes
+from gaugeline.operators.shaping import cached, stack
+from gaugeline.schemas import BIGINT, INSTANT, SILVER, TEXT, schema_of
+from gaugeline.sources.table import Table, by_date
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain
 from gaugeline.streaming.drain import Progress
-from gaugeline.streaming.layers import silver_feed
 
-BREAKDOWN_CONTEXT = schema_of(schema_of(breakdown_id=BIGINT, started_at=INSTANT), SILVER)
+LOOKBACK_MINUTES = 5
+
+_STOP = schema_of(breakdown_id=BIGINT, started_at=INSTANT)
+TICKETS = schema_of(_STOP, machine_id=TEXT)
+BREAKDOWN_CONTEXT = schema_of(_STOP, SILVER)
+
+
+def tickets_table(workspace: Workspace) -> Table:
+    """Every ticket seen so far that names a machine, once."""
+    return workspace.table("breakdown_tickets", TICKETS, by_date("started_at"), ["breakdown_id"])
 
 
 def breakdown_context_table(workspace: Workspace) -> Table:
-    return workspace.table("breakdown_context", BREAKDOWN_CONTEXT)
-
-
-def stream_breakdown_context(
-    workspace: Workspace,
-    breakdowns: DataFrame,
-    clean: DataFrame | None = None,
-    lookback_minutes: int = 5,
-    filing_delay: str = "60 minutes",
-) -> Progress:
-    """Append every reading of the `lookback_minutes` before a stop, once per ticket, whichever of them comes first.
-
-    Readings wait in state for tickets filed up to `filing_delay` out of order. Each ticket asks for the few minutes
-    it covers, so the join key is machine and minute and a busy machine's state is spread over many tasks.
-    """
-    covered = F.array(*(shift_time("started_at", -back * MINUTE) for back in range(lookback_minutes + 1)))
-    tickets = (
-        breakdowns.where(F.col("machine_id").isNotNull())
-        .select("breakdown_id", "machine_id", "started_at")
-        .withWatermark("started_at", filing_delay)
-        .dropDuplicates(["breakdown_id", "started_at"])
-        .withColumn("minute", F.explode(covered))
-        .withColumn("minute", floor_time("minute", MINUTE))
-    )
-    readings = (
-        silver_feed(workspace, "breakdown_context", clean)
-        .withColumn("minute", floor_time("event_time", MINUTE))
-        .withWatermark("event_time", workspace.settings.delay)
+    return workspace.table("breakdown_context", BREAKDOWN_CONTEXT, by_date("started_at"))
+
+
+def stream_breakdown_context(workspace: Workspace, breakdowns: DataFrame) -> Progress:
+    """Append every silver reading of the `LOOKBACK_MINUTES` before a stop once per ticket, whichever comes first."""
+    readings = workspace.follow(workspace.silver, "breakdown_context")
+    arrivals = stack(
+        [
+            breakdowns.where(F.col("machine_id").isNotNull()).select(*TICKETS.names),
+            readings.select("machine_id", floor_time("event_time", MINUTE).alias("minute")),
+        ]
     )
-    # Spark works out from this range when a row can no longer match and may leave the state.
-    lookback = F.expr(f"event_time >= started_at - INTERVAL {lookback_minutes:d} MINUTES AND event_time < started_at")
-    matches = tickets.join(readings, ["machine_id", "minute"]).where(lookback)
-    checkpoint = workspace.checkpoint("breakdown_context")
-    return drain.to_files(matches, breakdown_context_table(workspace), checkpoint, drain.STATE_ON_DISK)
+
+    def match(batch: DataFrame, _: int) -> int:
+        with cached(batch.distinct()) as news:
+            return _complete_matches(workspace, news)
+
+    return drain.to_handler(arrivals, match, workspace.checkpoint("breakdown_context"))
+
+
+def _complete_matches(workspace: Workspace, news: DataFrame) -> int:
+    """Add the missing matches of new tickets and of tickets with new readings. Doing it twice adds nothing."""
+    tickets, context, lookback = tickets_table(workspace), breakdown_context_table(workspace), LOOKBACK_MINUTES * MINUTE
+    reach = F.array(*(utc_date(shift_time(F.coalesce("started_at", "minute"), by)) for by in (-lookback, lookback)))
+    dates = news.select(F.explode(reach).alias("day")).agg(F.collect_set("day")).first()[0]
+    on_dates = F.col("utc_date").isin(dates)
+
+    filed = news.where(F.col("breakdown_id").isNotNull()).select(*TICKETS.names)
+    known = with_lookback_minutes(tickets.read(on_dates), LOOKBACK_MINUTES)
+    revisited = known.join(news, ["machine_id", "minute"], "left_semi").select(*TICKETS.names)
+    with cached(filed.union(revisited).distinct()) as affected:
+        first, last = affected.agg(F.min(F.unix_seconds("started_at")), F.max(F.unix_seconds("started_at"))).first()
+        if first is None:
+            return 0
+        bounds = (F.timestamp_seconds(F.lit(second)) for second in (first - lookback, last + 1))
+        nearby = workspace.silver.read(on_dates & F.col("event_time").between(*bounds))
+        due = readings_before_stops(affected, nearby, LOOKBACK_MINUTES)
+        added = context.append(due.exceptAll(context.read(on_dates).join(affected, "breakdown_id", "left_semi")))
+    tickets.insert_unseen(filed, among=on_dates)
+    return added
