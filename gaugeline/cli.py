@@ -116,9 +116,8 @@ def _add_workspace_options(command: ArgumentParser) -> None:
     command.add_argument("root", help="the workspace's storage root")
     group = command.add_argument_group("pipeline settings")
     for sensor in SENSORS:
-        group.add_argument(
-            f"--{sensor}", nargs=2, type=float, metavar=("MIN", "MAX"), default=getattr(Rules, sensor), help="valid range"
-        )
+        usual = getattr(Rules, sensor)
+        group.add_argument(f"--{sensor}", nargs=2, type=float, metavar=("MIN", "MAX"), default=usual, help="if valid")
     group.add_argument("--overheat-limit", type=float, default=Settings.overheat_limit, help="degrees Celsius")
     group.add_argument("--delay-seconds", type=int, default=Settings.delay_seconds, help="how long minutes stay open")
     group.add_argument("--max-files-per-batch", type=int, help="cut a backlog into micro-batches")

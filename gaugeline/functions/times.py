@@ -18,17 +18,18 @@ def parse_time(text: Column) -> Column:
     """The instant that an ISO-8601 date or date-time names, or null. No zone means UTC and no time midnight.
 
     A bare cast would take the session's zone and read `15:04:05` as a time today, so the shape is checked first.
-    Nearly all senders write `2026-07-07T15:04:05Z`, which is read without a regular expression or a zone lookup.
+    Nearly all senders write `2026-07-07T15:04:05Z`. That is recognised without a regular expression, and in a UTC
+    session its `Z` is cut off, because looking up a zone costs as much as the rest of the parse.
     """
-    is_usual = (F.octet_length(text) == 20) & text.endswith("Z") & (F.substring(text, 17, 1) == ":")
-    utc_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    zoned = (
-        F.when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
+    is_usual = (F.octet_length(text) == 20) & text.endswith("Z") & text.contains("-")
+    without_zone = F.substring(text.cast("binary"), 1, 19).cast("string")
+    unambiguous = (
+        F.when(is_usual, F.when(F.current_timezone().isin("UTC", "Etc/UTC"), without_zone).otherwise(text))
+        .when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
-    usual = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), utc_clock))
-    return F.when(is_usual, usual).otherwise(zoned.try_cast("timestamp_ltz"))
+    return unambiguous.try_cast("timestamp_ltz")
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:

@@ -1,7 +1,6 @@
 """Batch jobs that correct the layers or derive slower-moving tables from them. Run them between pipeline runs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugeline.operators.fleet import activity_sketches
 from gaugeline.operators.lateness import gold_corrections, in_closed_minutes

@@ -79,7 +79,8 @@ def run_cycle(
             after_layer(layer, progress)
 
     def log_run(status: str) -> DataFrame:
-        record = _run_record(workspace, run_id or str(uuid.uuid4()), started_at, added, time.monotonic() - clock, status)
+        seconds = time.monotonic() - clock
+        record = _run_record(workspace, run_id or str(uuid.uuid4()), started_at, added, seconds, status)
         if run_id:
             merge_runs(workspace.runs, record)
         else:

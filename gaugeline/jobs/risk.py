@@ -15,7 +15,7 @@ from gaugeline.sources.workspace import Workspace
 def train_risk(
     workspace: Workspace, breakdowns: DataFrame, before: datetime, clean: DataFrame | None = None
 ) -> DataFrame:
-    """Train on silver, or on `clean`, up to `before` and save the model. Returns all labelled minutes, for testing it."""
+    """Train on silver, or on `clean`, up to `before`, save the model and return all labelled minutes."""
     conditions = minute_conditions(workspace.silver.read() if clean is None else clean)
     labelled = materialize(with_outcome(conditions, breakdowns), "labelled-minutes")
     train_risk_model(labelled, before).save(_model_file(workspace))

@@ -48,8 +48,8 @@ def _standardized(minutes: DataFrame) -> DataFrame:
 
 def _centres(scored: DataFrame, cell: Sequence[Column | str], count: int, seed: int) -> list[list[float]]:
     """Up to `count` centres for the cells' mean points. If there are no more points than that, each is its own."""
-    points = scored.groupBy(*cell).agg(feature_vector([F.avg(score) for score in _SCORES]), F.count("*").alias("weight"))
-    points = materialize(points.select("features", "weight"), "regime-points")
+    cells = scored.groupBy(*cell).agg(feature_vector([F.avg(score) for score in _SCORES]), F.count("*").alias("weight"))
+    points = materialize(cells.select("features", "weight"), "regime-points")
     some = points.head(count + 1)
     if len(some) <= count:
         return [point.features.toArray().tolist() for point in some] or [[0.0] * len(_SCORES)]

@@ -34,7 +34,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and its other smaller neighbours, to its smallest one."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_links(links), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return links.join(_lowest_links(links), "node").select(moved, "lowest").toDF("node", "root").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

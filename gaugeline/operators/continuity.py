@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import ceil_div
 from gaugeline.functions.times import MICROS, MINUTE, floor_time, micros_between, seconds_between, shift_time
 from gaugeline.operators.metrics import minute_series
-from gaugeline.operators.ordered import SO_FAR, time_block
+from gaugeline.operators.ordered import SO_FAR, time_block, with_group_hash
 from gaugeline.operators.shaping import fan_out
 from gaugeline.schemas import SENSORS
 
@@ -40,7 +40,7 @@ def stuck_sensors(clean: DataFrame, min_instants: int = 10) -> DataFrame:
     """
     opens, length = F.col("opens_block"), F.col("instants")
     at_edge = opens | F.col("closes_block")
-    pieces = _stretches_within_blocks(clean).where(at_edge | (length >= min_instants))
+    pieces = _stretches_within_blocks(clean, min_instants)
     lane = Window.partitionBy("machine_id", "sensor", "inner_block").orderBy("first_time")
     continues = opens & F.lag("value").over(lane).eqNullSafe(F.col("value"))
     return (
@@ -59,36 +59,39 @@ def stuck_sensors(clean: DataFrame, min_instants: int = 10) -> DataFrame:
     )
 
 
-def _stretches_within_blocks(clean: DataFrame) -> DataFrame:
-    """One row per sensor and run of equal values in a block. Of simultaneous readings, the greatest value counts."""
+def _stretches_within_blocks(clean: DataFrame, min_instants: int) -> DataFrame:
+    """The runs of equal values that are long enough or touch their block's edge. Per instant, the greatest counts."""
     instants = clean.groupBy("machine_id", "event_time").agg(*(F.max(sensor).alias(sensor) for sensor in SENSORS))
-    in_block = Window.partitionBy("block", "machine_id").orderBy("event_time")
-    compared = instants.withColumn("block", time_block("event_time")).select(
+    in_block = Window.partitionBy("group_hash", "machine_id", "block").orderBy("event_time")
+    compared = with_group_hash(instants.withColumn("block", time_block("event_time")), "machine_id", "block").select(
         "*",
         F.row_number().over(in_block).alias("rank"),
-        F.lead("event_time").over(in_block).isNull().alias("closes_block"),
-        *((~F.lag(sensor).over(in_block).eqNullSafe(F.col(sensor))).alias(f"{sensor}_starts") for sensor in SENSORS),
-        *((~F.lead(sensor).over(in_block).eqNullSafe(F.col(sensor))).alias(f"{sensor}_ends") for sensor in SENSORS),
+        *(F.lag(sensor).over(in_block).alias(f"previous_{sensor}") for sensor in SENSORS),
+        *(F.lead(sensor).over(in_block).alias(f"next_{sensor}") for sensor in SENSORS),
     )
 
     def at_start(sensor: str, column: str) -> Column:
-        latest = F.max(F.when(F.col(f"{sensor}_starts"), F.col(column))).over(in_block.rowsBetween(*SO_FAR))
-        return latest.alias(f"{sensor}_{column}")
+        starts = ~F.col(sensor).eqNullSafe(F.col(f"previous_{sensor}"))
+        return F.max(F.when(starts, F.col(column))).over(in_block.rowsBetween(*SO_FAR)).alias(f"{sensor}_{column}")
 
-    started = compared.select("*", *(at_start(s, column) for s in SENSORS for column in ("rank", "event_time")))
-    per_sensor = fan_out(
-        {
+    def stretch_so_far(sensor: str) -> dict[str, Column | str]:
+        following, first_rank = F.col(f"next_{sensor}"), F.col(f"{sensor}_rank")
+        length, opens, closes = F.col("rank") - first_rank + 1, first_rank == 1, following.isNull()
+        return {
             "sensor": sensor,
             "value": F.col(sensor),
             "first_time": F.col(f"{sensor}_event_time"),
-            "instants": F.col("rank") - F.col(f"{sensor}_rank") + 1,
-            "opens_block": F.col(f"{sensor}_rank") == 1,
-            "ends": F.col(f"{sensor}_ends"),
+            "last_time": F.col("event_time"),
+            "instants": length,
+            "opens_block": opens,
+            "closes_block": closes,
+            "is_wanted": closes | ((following != F.col(sensor)) & (opens | (length >= min_instants))),
         }
-        for sensor in SENSORS
-    )
-    last_time = F.col("event_time").alias("last_time")
-    return started.select("machine_id", "block", "closes_block", last_time, per_sensor).where("ends")
+
+    started = compared.select("*", *(at_start(s, column) for s in SENSORS for column in ("rank", "event_time")))
+    stretches = [stretch_so_far(sensor) for sensor in SENSORS]
+    ends_any = F.greatest(*(stretch["is_wanted"] for stretch in stretches))
+    return started.where(ends_any).select("machine_id", "block", fan_out(stretches)).where("is_wanted")
 
 
 def fill_short_holes(gold: DataFrame, max_minutes: int = 5) -> DataFrame:

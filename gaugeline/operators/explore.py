@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import uniform_draw
 from gaugeline.functions.times import parse_time
 from gaugeline.operators.metrics import error_windows, overheating_windows
+from gaugeline.operators.ordered import with_group_hash
 from gaugeline.operators.shaping import count_copies, stack, top_rows
 from gaugeline.schemas import BRONZE, SENSORS, SILVER
 
@@ -116,15 +117,16 @@ def sample_per_machine(raw: DataFrame, size: int = 10, seed: int = 0) -> DataFra
     """
     fields = [column for column in raw.columns if column != "machine_id"]
     copies, copy_no = F.col("copies"), F.col("copy_no")
-    waiting_time = F.aggregate(
-        F.sequence(F.lit(0), copy_no),
-        F.lit(0.0),
-        lambda waited, gone: waited - F.log1p(-uniform_draw(seed, "sample", ["row_hash", gone])) / (copies - gone),
-    )
+
+    def wait_after(gone: Column) -> Column:
+        return -F.log1p(-uniform_draw(seed, "sample", ["row_hash", gone])) / (copies - gone)
+
+    summed = F.aggregate(F.sequence(F.lit(0), copy_no), F.lit(0.0), lambda waited, gone: waited + wait_after(gone))
+    waiting_time = F.when(copy_no == 0, wait_after(copy_no)).otherwise(summed)
     # Spark keeps each machine's best rows in every task before it shuffles them for this window.
-    race = Window.partitionBy("machine_id").orderBy("waiting_time", *fields)
+    race = Window.partitionBy("group_hash", "machine_id").orderBy("waiting_time", *fields)
     winners = (
-        count_copies(raw)
+        with_group_hash(count_copies(raw), "machine_id")
         .withColumn("row_hash", F.xxhash64(*raw.columns))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1)))
         .withColumn("waiting_time", waiting_time)

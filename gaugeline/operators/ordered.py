@@ -29,6 +29,14 @@ def time_block(instant: Column | str) -> Column:
     return floor_time(instant, BLOCK_SECONDS)
 
 
+def with_group_hash(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add `group_hash`, to be named before `keys` wherever many rows are sorted only to bring groups together.
+
+    Spark sorts quickly by the first eight bytes of the first key, and those are the same for most machine ids.
+    """
+    return rows.withColumn("group_hash", F.xxhash64(*keys))
+
+
 def with_preceding(
     rows: DataFrame,
     name: str,
@@ -65,10 +73,11 @@ def with_next(rows: DataFrame, columns: Sequence[str], *, key: str, time: str, w
         raise ValueError(f"cannot look further ahead than {BLOCK_SECONDS} seconds")
     own, borrower = time_block(time), time_block(shift_time(time, -within))
     blocks = F.when(own == borrower, F.array(own)).otherwise(F.array(own, borrower))
-    in_block = Window.partitionBy(key, "_block").orderBy(time)
+    placed = with_group_hash(rows.withColumn("_block", F.explode(blocks)), key, "_block")
+    in_block = Window.partitionBy("group_hash", key, "_block").orderBy(time)
     is_near = F.lead(time).over(in_block) <= shift_time(time, within)
     ahead = {f"next_{column}": F.when(is_near, F.lead(column).over(in_block)) for column in columns}
-    return rows.withColumn("_block", F.explode(blocks)).withColumns(ahead).where(F.col("_block") == own).drop("_block")
+    return placed.withColumns(ahead).where(F.col("_block") == own).select(*rows.columns, *ahead)
 
 
 def join_latest_before(probes: DataFrame, history: DataFrame, *, key: str, probe_time: str, time: str) -> DataFrame:
@@ -77,17 +86,17 @@ def join_latest_before(probes: DataFrame, history: DataFrame, *, key: str, probe
     Ties go to the greater values in `history`'s column order. Only blocks that hold a probe are sorted; any other
     block contributes just its last row.
     """
-    payload = F.struct(time, *(column for column in history.columns if column not in (key, time)))
+    newest = F.max(F.struct(time, *(column for column in history.columns if column not in (key, time)))).alias("_row")
     past = history.withColumn("_block", time_block(time))
     asking = probes.withColumns({"_block": time_block(probe_time), "_at": F.col(probe_time), "_asks": F.lit(True)})
     asked_blocks = asking.select(key, "_block", "_asks").distinct()
 
-    block_ends = past.groupBy(key, "_block").agg(F.max(payload).alias("_row"))
+    block_ends = with_group_hash(past, key, "_block").groupBy("group_hash", key, "_block").agg(newest)
     earlier_blocks = Window.partitionBy(key).orderBy("_block", F.asc_nulls_last("_asks")).rowsBetween(*BEFORE)
     carried = stack([block_ends, asked_blocks]).withColumn("_row", F.max("_row").over(earlier_blocks)).where("_asks")
 
     nearby = past.join(asked_blocks, [key, "_block"], "left_semi")
-    instants = nearby.groupBy(key, "_block", F.col(time).alias("_at")).agg(F.max(payload).alias("_row"))
+    instants = nearby.groupBy(F.col(time).alias("_at"), key, "_block").agg(newest)
     earlier_rows = Window.partitionBy(key, "_block").orderBy("_at", F.asc_nulls_last("_asks")).rowsBetween(*BEFORE)
     timeline = stack([asking, instants, carried.drop("_asks")])
     answered = timeline.withColumn("_row", F.max("_row").over(earlier_rows)).where("_asks")

@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import pick, uniform_draw
 from gaugeline.functions.times import format_iso, shift_time
-from gaugeline.operators.shaping import fan_out, number_copies
+from gaugeline.operators.shaping import number_copies
 from gaugeline.operators.validation import is_valid, with_event_time
 from gaugeline.schemas import BRONZE, SENSORS
 from gaugeline.settings import DEFAULT_RULES, STATUSES, Rules
+from gaugeline.sources.literals import inline_rows
 
 FAULT_RATE = 0.05
 
@@ -112,9 +113,10 @@ def inject_faults(
     if fault is not None and fault not in FAULTS:
         raise ValueError(f"unknown fault {fault!r}; choose from {', '.join(FAULTS)}")
     rows = raw if key else number_copies(raw)
-    identity = key or rows.columns
-    kind = pick([fault] if fault else list(FAULTS), uniform_draw(seed, "fault", identity))
-    chosen = rows.select(*raw.columns, F.when(uniform_draw(seed, "corrupt", identity) < rate, kind).alias("fault"))
+    hashed = rows.withColumn("row_hash", F.xxhash64(*(key or rows.columns)))
+    is_hit = uniform_draw(seed, "corrupt", ["row_hash"]) < rate
+    kind = pick([fault] if fault else list(FAULTS), uniform_draw(seed, "fault", ["row_hash"]))
+    chosen = hashed.select(*raw.columns, F.when(is_hit, kind).alias("fault"))
     damaged = {
         bad.field: F.when(F.col("fault") == name, F.lit(bad.value)).otherwise(F.col(bad.field))
         for name, bad in FAULTS.items()
@@ -127,23 +129,18 @@ def fault_drill(
 ) -> DataFrame:
     """Corrupt a share of the valid readings and validate again: rows and rejects per fault, `none` included."""
     good = with_event_time(raw).where(is_valid(rules)).select(*BRONZE.names)
-    judged = with_event_time(inject_faults(good, rate, fault, seed)).select(
-        F.coalesce("fault", F.lit("none")).alias("fault"), is_valid(rules).alias("is_valid")
+    observed = (
+        with_event_time(inject_faults(good, rate, fault, seed))
+        .groupBy(F.coalesce("fault", F.lit("none")).alias("fault"))
+        .agg(F.count("*").alias("row_count"), F.count_if(~is_valid(rules)).alias("rejected_rows"))
     )
-    names = [*FAULTS, "none"]
-    totals = judged.agg(
-        F.count("*").alias("input_rows"),
-        *(F.count_if(F.col("fault") == name).alias(f"{name}_rows") for name in names),
-        *(F.count_if((F.col("fault") == name) & ~F.col("is_valid")).alias(f"{name}_rejected") for name in names),
-    )
-    return totals.select(
-        fan_out(
-            {
-                "fault": name,
-                "input_rows": F.col("input_rows"),
-                "row_count": F.col(f"{name}_rows"),
-                "rejected_rows": F.col(f"{name}_rejected"),
-            }
-            for name in names
+    zeros = [{"fault": name, "row_count": 0, "rejected_rows": 0} for name in (*FAULTS, "none")]
+    return (
+        observed.union(inline_rows(raw.sparkSession, zeros, observed.schema))
+        .groupBy("fault")
+        .agg(
+            F.sum(F.sum("row_count")).over(Window.partitionBy()).alias("input_rows"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("rejected_rows").alias("rejected_rows"),
         )
     )

@@ -28,7 +28,7 @@ LAND_READINGS_JSON_SQL = f"SELECT {READING_FIELDS} FROM readings"
 
 
 def load_test_burst(spark: SparkSession, data_dir: str, start: datetime = BURST_START) -> DataFrame:
-    """Land half a minute of generated readings for a fleet as large as the roster, and return them with their faults."""
+    """Land half a minute of generated readings for a fleet as large as the roster, and return them."""
     burst = Burst(start, machines=read_table(spark, data_dir, "machines").count())
     land_burst(scratch_workspace(spark), burst)
     return generate_burst(spark, burst)

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +25,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     tuning = _ONE_MACHINE if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("gaugeline").config(map={**_EVERYWHERE, **tuning, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, {"spark.sql.session.timeZone": "UTC"})
     fit_to_machine(spark)
     return spark
 

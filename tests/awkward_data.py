@@ -26,7 +26,7 @@ _DAMAGE = {
     "humidity": [None, NAN, 150.0, 0.0, 100.0, -0.1],
     "vibration": [None, NAN, 75.0, 0.0, 50.0],
     "status": [None, "", "melting", "MELTING", " idle ", "error\n", "ERROR", "Running", "停止", 'a "b"\\'],
-    "timestamp": [None, "", "abc", "2026-02-30T00:00:00Z", "2026-09-15T25:00:00Z", "14/09/2026", "178943", "2026-09-15"],
+    "timestamp": [None, "", "abc", "14/09/2026", "178943", "2026-09-15", "2026-02-30T00:00:00Z", "2026-09-15 25:00:00"],
 }
 
 _BROKEN_FILES = [

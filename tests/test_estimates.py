@@ -28,7 +28,8 @@ GROUP BY CUBE (site_id, hour_start) HAVING count(*) > 0
 
 SORTED_VALUES = f"""{WITH_LAYERS}
 SELECT model, sensor, list_sort(list(value)) AS sorted
-FROM (FROM silver LEFT JOIN machines USING (machine_id)) UNPIVOT (value FOR sensor IN (temperature, humidity, vibration))
+FROM (FROM silver LEFT JOIN machines USING (machine_id))
+UNPIVOT (value FOR sensor IN (temperature, humidity, vibration))
 GROUP BY ALL
 """
 

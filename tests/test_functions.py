@@ -1,5 +1,6 @@
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.functions import numbers, times
@@ -31,8 +32,11 @@ def evaluate(spark, *columns):
     return list(records(spark.range(1).select(*named))[0].values())
 
 
-def test_only_iso_dates_and_times_parse(spark):
-    texts = inline_rows(spark, [{"text": text} for text in TIMES], schema_of(text=TEXT))
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns"])
+def test_only_iso_dates_and_times_parse(spark, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    texts = inline_rows(session, [{"text": text} for text in TIMES], schema_of(text=TEXT))
     parsed = records(texts.withColumn("time", times.parse_time(F.col("text"))))
     assert {row["text"]: row["time"] for row in parsed} == TIMES
 

@@ -153,6 +153,6 @@ def test_remaining_life_ranks_the_stops_that_followed(spark, sample_dir):
     stopped = life.machine_id.isin(frame(soon).machine_id)
 
     assert life.machine_id.is_unique and set(frame(machines).machine_id) <= set(life.machine_id)
-    assert ((0 < life.early_hours) & (life.early_hours < life.median_hours) & (life.median_hours < life.late_hours)).all()
+    assert life.early_hours.min() > 0 and life.median_hours.between(life.early_hours, life.late_hours, "neither").all()
     assert (life.last_stop.dropna() < TRAINING_CUT).all()
     assert area_under_roc(stopped, life.risk_next_hour) > 0.6

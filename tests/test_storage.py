@@ -59,7 +59,8 @@ def test_setup_creates_only_what_is_missing(spark, workspace):
     assert data_files(workspace.root.path) == files
     assert workspace.landing.location.exists() and workspace.checkpoint("gold").exists()
     assert tuples(describe_views(workspace), "layer", "column_names", "row_count") == sorted(
-        (layer, ",".join(table.schema.names), 2 if layer == "bronze" else 0) for layer, table in workspace.layers.items()
+        (layer, ",".join(table.schema.names), 2 if layer == "bronze" else 0)
+        for layer, table in workspace.layers.items()
     )
 
 

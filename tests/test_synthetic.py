@@ -89,6 +89,6 @@ def test_exactly_the_injected_faults_are_rejected(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = records(fault_injection(spark, data_dir))
     valid = valid_readings(read_table(spark, data_dir, "readings")).count()
-    assert [row["fault"] for row in rows] == [*FAULTS, "none"]
+    assert sorted(row["fault"] for row in rows) == sorted([*FAULTS, "none"])
     assert {row["input_rows"] for row in rows} == {sum(row["row_count"] for row in rows)} == {valid}
     assert all(row["rejected_rows"] == (0 if row["fault"] == "none" else row["row_count"]) for row in rows)
