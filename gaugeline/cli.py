@@ -118,6 +118,7 @@ def _add_workspace_options(command: ArgumentParser) -> None:
     for sensor in SENSORS:
         usual = getattr(Rules, sensor)
         group.add_argument(f"--{sensor}", nargs=2, type=float, metavar=("MIN", "MAX"), default=usual, help="if valid")
+    group.add_argument("--rule", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="a further rule")
     group.add_argument("--overheat-limit", type=float, default=Settings.overheat_limit, help="degrees Celsius")
     group.add_argument("--delay-seconds", type=int, default=Settings.delay_seconds, help="how long minutes stay open")
     group.add_argument("--max-files-per-batch", type=int, help="cut a backlog into micro-batches")
@@ -125,7 +126,7 @@ def _add_workspace_options(command: ArgumentParser) -> None:
 
 
 def _settings(args: Namespace) -> Settings:
-    rules = Rules(**{sensor: tuple(getattr(args, sensor)) for sensor in SENSORS})
+    rules = Rules(**{sensor: tuple(getattr(args, sensor)) for sensor in SENSORS}, extra=tuple(map(tuple, args.rule)))
     return Settings(rules, args.overheat_limit, args.delay_seconds, args.max_files_per_batch, args.quarantine)
 
 

@@ -15,6 +15,14 @@ def round_half_up(value: Column | str, digits: int) -> Column:
     return F.round(value.cast("decimal(38,9)"), digits).cast("double")
 
 
+def is_above(column: str, limit: float) -> Column:
+    """Whether an unvalidated value is above `limit`, with NaN above every number.
+
+    Parquet statistics leave NaN out, so a bare comparison pushed into the scan would skip blocks that hold some.
+    """
+    return (F.col(column) > limit) | F.isnan(column)
+
+
 def exceeds(value: Column, limit: float) -> Column:
     """Whether `value`, rounded to six decimals, is above `limit`, so that noise cannot raise an alarm."""
     return (value > limit) & (F.round(value, 6) > limit)

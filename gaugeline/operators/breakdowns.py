@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between, seconds_between, shift_time
+from gaugeline.operators.metrics import unbroken_run
 from gaugeline.operators.ordered import join_latest_before, with_preceding
-from gaugeline.operators.shaping import fan_out
+from gaugeline.operators.shaping import fan_out, stack
 from gaugeline.schemas import MINUTE_KEY, SILVER
+from gaugeline.sources.scratch import materialize
 
 WARNING_MINUTES = 10
 
@@ -105,6 +107,42 @@ def threshold_backtest(
     )
 
 
+def unticketed_stops(gold: DataFrame, breakdowns: DataFrame, min_minutes: int = 2, lead_minutes: int = 5) -> DataFrame:
+    """Standstills for which nobody filed a ticket, and which downtime figures and risk labels therefore miss.
+
+    A standstill is at least `min_minutes` adjacent minutes with nothing but errors. It has a ticket if one begins
+    during it or up to `lead_minutes` before it, or if an earlier one ends after its start.
+    """
+    standstills = (
+        gold.where(F.col("error_count") == F.col("event_count"))
+        .withColumn("run", unbroken_run())
+        .groupBy("machine_id", "run")
+        .agg(
+            F.min("window_start").alias("stop_start"),
+            F.max("window_end").alias("stop_end"),
+            F.count("*").alias("duration_minutes"),
+            F.sum("error_count").alias("error_count"),
+        )
+        .where(F.col("duration_minutes") >= min_minutes)
+        .drop("run")
+    )
+    # The latest start of a standstill that a ticket accounts for, in microseconds.
+    reach = F.greatest(F.unix_micros("started_at") + lead_minutes * MINUTE * MICROS, F.unix_micros("ended_at") - 1)
+    tickets = breakdowns.select("machine_id", F.col("started_at").alias("at"), reach.alias("reach"))
+    timeline = stack([standstills.withColumn("at", F.col("stop_end")), tickets.where(F.col("machine_id").isNotNull())])
+    swept = with_preceding(
+        materialize(timeline, "standstills"),
+        "covered",
+        F.max,
+        F.col("reach"),
+        key="machine_id",
+        block=floor_time("at", HOUR),
+        order=["at", "reach"],
+    )
+    is_covered = (F.col("covered") >= F.unix_micros("stop_start")).eqNullSafe(True)
+    return swept.where(F.col("stop_start").isNotNull() & ~is_covered).select(*standstills.columns)
+
+
 def machine_downtime(breakdowns: DataFrame) -> DataFrame:
     """Per machine: outages, downtime, and mean times to repair and between failures, from its finished tickets.
 

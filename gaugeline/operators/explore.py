@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import uniform_draw
+from gaugeline.functions.numbers import is_above, uniform_draw
 from gaugeline.functions.times import parse_time
 from gaugeline.operators.metrics import error_windows, overheating_windows
 from gaugeline.operators.ordered import with_group_hash
@@ -40,12 +40,12 @@ def preview(rows: DataFrame, count: int = 10) -> DataFrame:
 
 def hot_readings(raw: DataFrame, above: float = 70.0) -> DataFrame:
     """Readings hotter than `above`. They are not validated, so 999 and NaN pass."""
-    return raw.where(F.col("temperature") > above).select(*BRONZE.names)
+    return raw.where(is_above("temperature", above)).select(*BRONZE.names)
 
 
 def hot_flag(raw: DataFrame, above: float = 75.0) -> DataFrame:
     """Every reading's main fields and `is_hot`, which is false without a temperature."""
-    return project_readings(raw).withColumn("is_hot", (F.col("temperature") > above).eqNullSafe(True))
+    return project_readings(raw).withColumn("is_hot", is_above("temperature", above).eqNullSafe(True))
 
 
 def machine_summary(raw: DataFrame) -> DataFrame:

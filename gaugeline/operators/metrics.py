@@ -35,6 +35,11 @@ def minute_series() -> WindowSpec:
     return Window.partitionBy("machine_id").orderBy("window_start")
 
 
+def unbroken_run() -> Column:
+    """A value that exactly the directly adjacent minutes of a machine share: their start minus their rank."""
+    return shift_time("window_start", -MINUTE * F.row_number().over(minute_series()).cast("long"))
+
+
 def with_minute_no(minutes: DataFrame) -> DataFrame:
     """Add `minute_no`, the minutes from the epoch to `window_start`, which `clock_minutes` measures in."""
     return minutes.withColumn("minute_no", F.floor(F.unix_seconds("window_start") / MINUTE))
@@ -102,11 +107,9 @@ def overheating_episodes(clean: DataFrame, overheat_limit: float = OVERHEAT_LIMI
     relevant = clean.where((F.col("temperature") > overheat_limit) | is_error())
     hottest_first = F.struct((-F.col("temperature")).alias("negated"), "event_time")
     minutes = by_minute(relevant).agg(F.min(hottest_first).alias("peak"), F.count_if(is_error()).alias("errors"))
-    # Adjacent minutes share their start minus their rank.
-    episode = shift_time("window_start", -MINUTE * F.row_number().over(minute_series()).cast("long"))
     return (
         minutes.where(-F.col("peak.negated") > overheat_limit)
-        .withColumn("episode", episode)
+        .withColumn("episode", unbroken_run())
         .groupBy("machine_id", "episode")
         .agg(
             F.min("window_start").alias("episode_start"),

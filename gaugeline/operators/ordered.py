@@ -103,13 +103,15 @@ def join_latest_before(probes: DataFrame, history: DataFrame, *, key: str, probe
     return answered.select(*probes.columns, "_row.*")
 
 
-def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int], band_width: float = 1.0
+) -> DataFrame:
     """Per non-null key, one column for each of `percents`: the observed value at that rank, rounded up.
 
     `histogram` counts the `copies` of each `value`. Totals per band of values locate the ranks, and only the bands
     that hold one are sorted.
     """
-    banded = histogram.withColumn("_band", F.floor("value"))
+    banded = histogram.withColumn("_band", F.floor(F.col("value") / band_width))
     bands = Window.partitionBy(*keys).orderBy("_band")
     below, size = F.col("_below"), F.col("_size")
     ranks = {name: ceil_div(F.col("_total") * percent, 100) for name, percent in percents.items()}

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import percent, rounded_percent
+from gaugeline.functions.numbers import is_above, percent, rounded_percent
 from gaugeline.operators.metrics import by_minute
 from gaugeline.operators.shaping import count_copies, fan_out, stack
 from gaugeline.operators.synthetic import FAULTS
@@ -37,7 +37,7 @@ def layer_null_audit(normalized: DataFrame, clean: DataFrame, rules: Rules = DEF
 
 
 def _shows_fault(rules: Rules) -> Column:
-    too_hot = F.col("temperature") > rules.temperature[1]
+    too_hot = is_above("temperature", rules.temperature[1])
     return F.isnull("machine_id") | too_hot | FAULTS["invalid_status"].is_present()
 
 
@@ -51,7 +51,7 @@ def rule_failures(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         *(
             F.struct(
                 F.count_if(flag).alias("failed"),
-                F.count_if(F.isnull(name)).alias("null"),
+                F.count_if(F.isnull(name) if name in BRONZE.names else F.lit(False)).alias("null"),
                 F.count_if(flag & (F.col("rules_broken") == 1)).alias("sole"),
             ).alias(name)
             for name, flag in broken.items()

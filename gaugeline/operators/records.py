@@ -54,6 +54,7 @@ def file_inventory(listing: DataFrame) -> DataFrame:
         F.count_if(F.col("size") == 0).alias("empty_files"),
         F.max("size").cast("long").alias("largest_bytes"),
     )
+    # One row per minute of history is all that this unpartitioned window sees.
     so_far = Window.orderBy("landed_minute").rowsBetween(*SO_FAR)
     return minutes.withColumn("files_total", F.sum("files_added").over(so_far))
 

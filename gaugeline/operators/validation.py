@@ -35,6 +35,7 @@ def rule_checks(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
         **{sensor: F.col(sensor).between(*getattr(rules, sensor)) for sensor in SENSORS},
         "status": _canonical_status(rules).isin(*rules.statuses),
         "timestamp": F.col("event_time").isNotNull(),
+        **{name: F.expr(condition) for name, condition in rules.extra},
     }
 
 

@@ -42,6 +42,25 @@ FROM counts
 """
 
 
+def unticketed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standstills that the readings show but no ticket records."""
+    return breakdowns.unticketed_stops(gold_of(spark, data_dir), read_table(spark, data_dir, "breakdowns"))
+
+
+UNTICKETED_STOPS_SQL = f"""{WITH_LAYERS}, still AS (
+    SELECT *, window_start - to_minutes(row_number() OVER (PARTITION BY machine_id ORDER BY window_start)) AS run
+    FROM gold WHERE error_count = event_count
+), standstills AS (
+    SELECT machine_id, min(window_start) AS stop_start, max(window_end) AS stop_end, count(*) AS duration_minutes,
+        sum(error_count)::BIGINT AS error_count
+    FROM still GROUP BY machine_id, run HAVING count(*) >= 2
+)
+SELECT * FROM standstills WHERE NOT EXISTS (
+    FROM {TICKETS} AS ticket WHERE ticket.machine_id = standstills.machine_id AND started_at < stop_end
+        AND (started_at >= stop_start - INTERVAL 5 MINUTE OR ended_at > stop_start))
+"""
+
+
 def machine_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downtime, time to repair and time between failures per machine, with overlapping tickets merged."""
     return breakdowns.machine_downtime(read_table(spark, data_dir, "breakdowns"))

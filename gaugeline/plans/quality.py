@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.operators import continuity, quality, synthetic, validation
+from gaugeline.operators import continuity, lateness, quality, synthetic, validation
 from gaugeline.plans.common import READING_FIELDS, WITH_LAYERS, rate, silver_of
 from gaugeline.schemas import BRONZE
 from gaugeline.settings import DEFAULT_RULES, Rules
@@ -183,3 +183,22 @@ REPORTING_GAPS_SQL = f"""{WITH_LAYERS}, steps AS (
 SELECT steps.*, if(report_interval_s > 0, ceil(gap_seconds / report_interval_s) - 1, NULL)::BIGINT AS missed_readings
 FROM steps LEFT JOIN machines USING (machine_id) WHERE gap_seconds > 60
 """
+
+
+def clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines whose clock is ahead, behind or reset, which is what makes minutes close early or readings late."""
+    return lateness.clock_offsets(silver_of(spark, data_dir, "landed_at"))
+
+
+CLOCK_SKEW_SQL = f"""{WITH_LAYERS}, senders AS (
+    SELECT machine_id, count(*) AS reading_count, count(*) FILTER (abs(lag) > 12 * 3600) AS reset_readings,
+        list_sort(list(lag)) AS lags
+    FROM (SELECT machine_id, floor(date_diff('microsecond', event_time, landed_at) / 1e6)::BIGINT AS lag FROM silver)
+    GROUP BY machine_id
+)
+SELECT * EXCLUDE (lags), lags[(reading_count * 50 + 99) // 100] AS median_lag_seconds,
+    lags[(reading_count * 99 + 99) // 100] AS p99_lag_seconds,
+    CASE WHEN abs(median_lag_seconds) > 12 * 3600 THEN 'reset' WHEN median_lag_seconds < -10 THEN 'ahead'
+        WHEN median_lag_seconds > 10 THEN 'behind' ELSE 'ok' END AS clock
+FROM senders
+"""

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from gaugeline.schemas import BRONZE
+
 # The states a machine can report.
 STATUSES = ("running", "idle", "error")
 
@@ -14,6 +16,7 @@ class Rules:
     """What a valid reading looks like, besides having a machine id and a timestamp that parses.
 
     Sensor ranges are inclusive. The status is lower-cased and stripped of spaces first if the two flags say so.
+    `extra` adds rules as pairs of a name and an SQL condition on the machine id, the sensors and `event_time`.
     """
 
     temperature: tuple[float, float] = (-20.0, 150.0)
@@ -22,11 +25,15 @@ class Rules:
     statuses: tuple[str, ...] = STATUSES
     lower_status: bool = True
     trim_status: bool = False
+    extra: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         for low, high in (self.temperature, self.humidity, self.vibration):
             if not low <= high:
                 raise ValueError(f"the range {low}..{high} is empty, so every reading would be rejected")
+        names = [*BRONZE.names, *(name for name, _ in self.extra)]
+        if len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
+            raise ValueError(f"every rule needs a one-word name of its own, but the names are {names}")
 
 
 DEFAULT_RULES = Rules()

@@ -54,7 +54,10 @@ class LandingFolder:
         return Delivery(written.get["readings"], added, total)
 
     def listing(self) -> DataFrame:
-        """Path, arrival time and size of every file, without opening any. A missing folder has no files."""
+        """Path, arrival time and size of every file, without opening any. A missing folder has no files.
+
+        Spark does not list files of zero bytes, nor hidden ones, whose names begin with a dot or an underscore.
+        """
         spark = self.location.spark
         if not self.location.exists():
             return inline_rows(spark, [], LISTING)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -91,11 +92,11 @@ class Table:
 
         A table that exists is only checked: an unreadable one, or one with other columns, is an error.
         """
-        if not self._has_files():
+        stored = self._column_types()
+        if stored is None:
             placeholder = "/".join(f"{level.name}={level.placeholder}" for level in self.partitions)
             self._write_empty(placeholder, "append")
             return True
-        stored = {field.name: field.dataType for field in self.spark.read.parquet(self.path).schema}
         wrong = [field.name for field in self.schema if stored.get(field.name) != field.dataType]
         if wrong:
             raise ValueError(f"the table at {self.path} lacks or mistypes the columns {wrong}")
@@ -149,8 +150,16 @@ class Table:
         for folder in stale.difference(written.get["folders"]):
             self._write_empty(folder, "overwrite")
 
-    def _has_files(self) -> bool:
-        return self.location.exists() and not self.spark.read.format("binaryFile").load(self.path).isEmpty()
+    def _column_types(self) -> dict[str, DataType] | None:
+        """What the stored files say, or None if there are none."""
+        if not self.location.exists():
+            return None
+        try:
+            return {field.name: field.dataType for field in self.spark.read.parquet(self.path).schema}
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
 
     def _stored_schema(self) -> StructType:
         return schema_of(self.schema, LINEAGE, **{level.name: level.kind for level in self.partitions})

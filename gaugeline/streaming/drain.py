@@ -1,6 +1,7 @@
 """Running a stream until nothing is pending, into one of four kinds of sink."""
 
 import json
+import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
@@ -33,6 +34,9 @@ _POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
+# A stream copies the session's settings as it starts. This keeps one thread's out of another thread's stream.
+_STARTING = threading.Lock()
+
 _POLL_SECONDS = 5
 
 # A table, and how to select its rows from a micro-batch.
@@ -130,14 +134,12 @@ def _drain(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: StoragePath, settings: Mapping[str, str] | None
 ) -> Progress:
     started = time.monotonic()
-    defaults = {
-        **PARQUET_SETTINGS,
-        **({} if is_local(spark) else _STATE_ON_DISK),
-        **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {}),
-        **(settings or {}),
-    }
-    with default_settings(spark, defaults):
-        batches = _await(writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start())
+    file_settings = {**PARQUET_SETTINGS, **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {})}
+    state_settings = {**({} if is_local(spark) else _STATE_ON_DISK), **(settings or {})}
+    with default_settings(spark, file_settings):
+        with _STARTING, default_settings(spark, state_settings):
+            query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+        batches = _await(query)
     run = _record_run(checkpoint, batches)
     return Progress(
         batch_ids=tuple(batch.batchId for batch in batches),

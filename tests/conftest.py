@@ -16,7 +16,7 @@ from tests.awkward_data import write_awkward, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose zone is off UTC by a broken hour and has summer time, so that reliance on it shows."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",

@@ -25,7 +25,7 @@ def test_range_rules_reach_the_scan_and_timestamps_are_parsed_once(spark, awkwar
     plan = final_plan(QUERIES["health_alerts"](spark, awkward_dir), capsys)
     assert "LessThanOrEqual(temperature,150.0)" in plan
     assert "landed_at" not in plan
-    assert plan.count("timestampdiff") == 1
+    assert plan.count("try_cast(CASE WHEN") == 1
     assert "partial_max" in plan
 
 

@@ -1,13 +1,30 @@
 """Every named query that has SQL gives that SQL's result, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gaugeline.plans.catalog import QUERIES, sql_of
 from tests.comparison import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run four at a time: on small tables one query keeps hardly more than one core busy."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -2,7 +2,11 @@ import pytest
 
 from gaugeline import Rules
 from gaugeline.operators import validation
+from gaugeline.operators.quality import rule_failures
+from gaugeline.plans.exploration import hot_readings
+from gaugeline.plans.quality import raw_corruption_probe
 from gaugeline.schemas import BRONZE
+from tests.awkward_data import write_tables
 from tests.builders import bronze, reading, records
 
 # Each case changes a valid reading, and names the rules it then breaks. The bad values are made up for the test.
@@ -55,6 +59,20 @@ def test_rules_are_settings(spark):
     assert [row["temperature"] for row in records(validation.valid_readings(rows, rules))] == [60.0]
 
 
-def test_an_empty_range_is_refused():
-    with pytest.raises(ValueError, match="empty"):
-        Rules(humidity=(100, 0))
+def test_a_rule_of_ones_own_rejects_and_is_reported_like_the_others(spark):
+    rules = Rules(extra=(("not_future", "event_time < TIMESTAMP '2030-01-01'"),))
+    rows = bronze(spark, reading(), reading(timestamp="2087-05-06T07:08:09Z"))
+    assert validation.valid_readings(rows, rules).count() == 1
+    assert validation.rejected_readings(rows, rules).first().failed_rules == "not_future"
+    assert tuple(rule_failures(rows, rules).collect()[-1]) == ("not_future", 1, 0, 1, 50.0)
+
+
+@pytest.mark.parametrize("settings", [{"humidity": (100, 0)}, {"extra": (("status", "true"),)}])
+def test_empty_ranges_and_clashing_rule_names_are_refused(settings):
+    with pytest.raises(ValueError):
+        Rules(**settings)
+
+
+def test_nan_is_found_although_file_statistics_leave_it_out(spark, tmp_path):
+    data_dir = write_tables(tmp_path, readings=[reading(temperature=value) for value in (20.0, float("nan"))])
+    assert hot_readings(spark, data_dir).count() == raw_corruption_probe(spark, data_dir).count() == 1
