@@ -1,46 +1,24 @@
-"""Time until a machine's next breakdown, by Weibull survival regression.
+"""Time until a machine's next breakdown, from a hazard in two pieces.
 
-Every observed machine-minute is one example: from that condition and that repair history, how long did the machine
-last? Minutes after a machine's last stop are censored, so machines that keep running count too.
+Sensors warn only minutes ahead, so the learned risk of the machine's present condition decides the first
+`WARNING_MINUTES`. From then on it stops at its usual rate, which is estimated from its own repair history and from
+that of its model.
 """
 
 import math
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import MINUTE
+from gaugeline.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from gaugeline.models.features import minute_conditions
-from gaugeline.models.linear import LinearModel, feature_vector
-from gaugeline.operators.ordered import SO_FAR
+from gaugeline.models.risk import train_risk_model, with_outcome, with_risk
+from gaugeline.operators.breakdowns import WARNING_MINUTES
 from gaugeline.operators.shaping import stack
 from gaugeline.sources.scratch import materialize
 
-_CONDITION = ("temperature_excess", "vibration_excess", "temperature_surge", "idle_share", "error_share")
-_FEATURES = (*_CONDITION, "log_stop_rate", "log_model_stop_rate", "log_hours_since_stop")
-
-# A machine's last minute stands for its present condition for this long.
-_FRESH_MINUTES = 10
-
-# Kinds of timeline entry, in the order in which those of the same minute happen.
-_OBSERVED, _NOW, _STOP = range(3)
-
-
-@dataclass(frozen=True)
-class Weibull:
-    """Lifetimes in hours whose logarithm is `location` plus `spread` times an extreme-value error."""
-
-    location: LinearModel
-    spread: float = 1.0
-
-    def quantile(self, share: float) -> Column:
-        return F.exp(self.location.score()) * (-math.log1p(-share)) ** self.spread
-
-    def failed_within(self, hours: float) -> Column:
-        return -F.expm1(-F.exp((math.log(hours) - self.location.score()) / self.spread))
+_WARNING_HOURS = WARNING_MINUTES / 60
 
 
 def remaining_life(
@@ -48,95 +26,78 @@ def remaining_life(
 ) -> DataFrame:
     """One row per listed, reporting or repaired machine, looking ahead from `as_of` or else from the end of the data.
 
-    `median_hours` is the expected wait for its next stop, which falls between `early_hours` and `late_hours` four
-    times out of five; `risk_next_hour` is the chance of a stop within the hour. Tickets of the same minute are one
-    stop. Nothing timed from `as_of` on is used. If no stop has been observed, the four estimates are null.
+    `median_hours` is the typical wait for its next stop, which falls between `early_hours` and `late_hours` four
+    times out of five. `condition_risk` is null for a machine that has not reported lately, which is then judged by
+    its history alone. Nothing timed from `as_of` on is used.
     """
     if as_of is not None:
-        as_of = as_of.astimezone(UTC).replace(second=0, microsecond=0)
         clean, breakdowns = clean.where(F.col("event_time") < as_of), breakdowns.where(F.col("started_at") < as_of)
-    events = materialize(_events(clean, breakdowns), "machine-events")
-    is_stop = F.col("kind") == _STOP
-    start, end = events.agg(F.min(F.when(is_stop, F.col("at"))), F.max(F.col("at") + is_stop.cast("int"))).first()
-    now = int(as_of.timestamp()) // MINUTE if as_of else end or 0
-
-    timeline = materialize(_with_history(events, machines, now if start is None else start, now), "machine-timeline")
-    present = timeline.where(F.col("kind") == _NOW)
-    # The model enters as its machines' mean stop rate, which works for any number of models.
-    model_rates = present.groupBy(F.col("model").alias("rated_model")).agg(
-        F.log(F.avg(F.exp("log_stop_rate"))).alias("log_model_stop_rate")
+    minutes = materialize(with_outcome(minute_conditions(clean), breakdowns), "labelled-minutes")
+    # A second ticket in the same minute is the same stop.
+    stops = breakdowns.select("machine_id", floor_time("started_at", MINUTE).alias("stop")).dropna().distinct()
+    start, end = _period_covered(minutes, stops)
+    now = as_of or end
+
+    recent = minutes.where(seconds_between("window_start", F.lit(now)) <= WARNING_MINUTES * MINUTE)
+    conditions = (
+        with_risk(recent, train_risk_model(minutes, now))
+        .groupBy("machine_id")
+        .agg(F.max_by("risk", "window_start").alias("condition_risk"))
+    )
+    histories = (
+        stack([stops, minutes.select("machine_id"), machines.select("machine_id")])
+        .groupBy("machine_id")
+        .agg(F.count("stop").alias("past_stops"), F.max("stop").alias("last_stop"))
+        .join(machines.select("machine_id", "model"), "machine_id", "left")
     )
-    described = timeline.join(model_rates, F.col("model").eqNullSafe(F.col("rated_model")))
-    lifetimes = _fit(described.where((F.col("kind") == _OBSERVED) & (F.col("hours_lasted") > 0)))
-
-    names = ("median_hours", "early_hours", "late_hours", "risk_next_hour")
-    if lifetimes is None:
-        estimates = [F.lit(None).cast("double")] * len(names)
-    else:
-        estimates = [*map(lifetimes.quantile, (0.5, 0.1, 0.9)), lifetimes.failed_within(1.0)]
-    return described.where(F.col("kind") == _NOW).select(
+    rated = _with_stop_rate(materialize(histories, "histories"), max((now - start).total_seconds(), MINUTE) / HOUR)
+    return rated.join(conditions, "machine_id", "left").select(
         "machine_id",
         "model",
-        F.timestamp_seconds(F.col("at") * MINUTE).alias("as_of"),
+        F.lit(now).alias("as_of"),
         "past_stops",
-        F.timestamp_seconds(F.col("last_stop") * MINUTE).alias("last_stop"),
-        "has_current_condition",
-        *(estimate.alias(name) for name, estimate in zip(names, estimates, strict=True)),
+        "last_stop",
+        "stops_per_hour",
+        "condition_risk",
+        _hours_until(0.1).alias("early_hours"),
+        _hours_until(0.5).alias("median_hours"),
+        _hours_until(0.9).alias("late_hours"),
+        (-F.expm1(-_early_hazard() - F.col("stops_per_hour") * (1 - _WARNING_HOURS))).alias("risk_next_hour"),
     )
 
 
-def _events(clean: DataFrame, breakdowns: DataFrame) -> DataFrame:
-    """Observed minutes and stops, `at` a minute number. A machine has at most one of each per minute."""
-    observed = minute_conditions(clean).select(
-        "machine_id", (F.col("minute_no") + 1).alias("at"), F.lit(_OBSERVED).alias("kind"), *_CONDITION
-    )
-    stops = breakdowns.where(F.col("machine_id").isNotNull()).select(
-        "machine_id", F.floor(F.unix_seconds("started_at") / MINUTE).alias("at"), F.lit(_STOP).alias("kind")
-    )
-    return stack([observed, stops.distinct()])
+def _period_covered(minutes: DataFrame, stops: DataFrame) -> tuple[datetime, datetime]:
+    """From the first stop to the end of all data. Readings cannot mark the start: a reset clock is decades early."""
+    end = F.unix_seconds(F.greatest(F.max("stop"), F.max("window_start"))) + MINUTE
+    period = stack([stops, minutes.select("window_start")]).agg(F.coalesce(F.unix_seconds(F.min("stop")), end), end)
+    first, last = (datetime.fromtimestamp(second or 0, UTC) for second in period.first())
+    return first, last
 
 
-def _with_history(events: DataFrame, machines: DataFrame, start: int, now: int) -> DataFrame:
-    """The minutes since tickets `start`, and a row per machine for `now`, with what came before and after each."""
-    fleet = stack([machines.select("machine_id"), events.select("machine_id")]).distinct()
-    entries = stack([events, fleet.withColumns({"at": F.lit(now).cast("long"), "kind": F.lit(_NOW)})])
+def _with_stop_rate(histories: DataFrame, hours: float) -> DataFrame:
+    """Add `stops_per_hour`: a credibility-weighted mean of the machine's own count and its model's.
 
-    at, kind = F.col("at"), F.col("kind")
-    past = Window.partitionBy("machine_id").orderBy(at, kind).rowsBetween(*SO_FAR)
-    future = Window.partitionBy("machine_id").orderBy(at.desc(), kind.desc()).rowsBetween(*SO_FAR)
-    stop_at = F.when(kind == _STOP, at)
-    placed = entries.join(machines.select("machine_id", "model"), "machine_id", "left").select(
-        "machine_id",
-        "model",
-        at,
-        kind,
-        F.count(stop_at).over(past).alias("past_stops"),
-        F.max(stop_at).over(past).alias("last_stop"),
-        F.min(stop_at).over(future).alias("next_stop"),
-        F.max(F.when(kind == _OBSERVED, at)).over(past).alias("last_observed"),
-        *(F.last(name, ignorenulls=True).over(past).alias(name) for name in _CONDITION),
-    )
-    is_fresh = (at - F.col("last_observed") <= _FRESH_MINUTES).eqNullSafe(True)
-    return placed.where((kind != _STOP) & (at >= start)).withColumns(
-        {
-            "has_current_condition": is_fresh,
-            **{name: F.when(is_fresh, F.col(name)).otherwise(0.0) for name in _CONDITION},
-            "log_stop_rate": F.log((F.col("past_stops") + 1) / ((at - start) / 60 + 1)),
-            "log_hours_since_stop": F.log1p((at - F.coalesce("last_stop", F.lit(start))) / 60),
-            # A stop lies, on average, in the middle of its minute.
-            "hours_lasted": (F.coalesce(F.col("next_stop") + 0.5, F.lit(now)) - at) / 60,
-        }
+    Chance alone would give counts a variance equal to their mean. Only the share of the variance beyond that shows
+    real differences between machines, and that share is how far a machine's own count is believed. Half a stop is
+    added per model, so that one that has never stopped is not thought immortal.
+    """
+    models = histories.groupBy(F.col("model").alias("peer_model")).agg(
+        ((F.sum("past_stops") + 0.5) / F.count("*")).alias("mean"), F.var_samp("past_stops").alias("variance")
     )
+    credibility = F.greatest(1 - F.try_divide("mean", "variance"), F.lit(0.0))
+    expected_stops = credibility * F.col("past_stops") + (1 - credibility) * F.col("mean")
+    compared = histories.join(models, F.col("model").eqNullSafe(F.col("peer_model")))
+    return compared.select(*histories.columns, (expected_stops / hours).alias("stops_per_hour"))
+
+
+def _early_hazard() -> Column:
+    """The hazard summed over the first `WARNING_MINUTES`. A risk that has rounded to 1 is kept just below it."""
+    from_condition = -F.log1p(-F.col("condition_risk") * (1 - 1e-12))
+    return F.coalesce(from_condition, F.col("stops_per_hour") * _WARNING_HOURS)
 
 
-def _fit(examples: DataFrame) -> Weibull | None:
-    """With too few stops to weigh the features, every machine gets the same constant hazard."""
-    failures, hours = examples.agg(F.count("next_stop"), F.sum("hours_lasted")).first()
-    if not failures:
-        return None
-    if failures < 20 * len(_FEATURES):
-        return Weibull(LinearModel(math.log(hours / failures)))
-    is_complete = F.col("next_stop").isNotNull().cast("double")
-    survival = examples.select(feature_vector(_FEATURES), "hours_lasted", is_complete.alias("censor"))
-    fitted = AFTSurvivalRegression(labelCol="hours_lasted", tol=1e-5).fit(survival)
-    return Weibull(LinearModel.of(fitted, _FEATURES), fitted.scale)
+def _hours_until(share: float) -> Column:
+    """When the chance of having stopped reaches `share`."""
+    needed, early = -math.log1p(-share), _early_hazard()
+    later = _WARNING_HOURS + (needed - early) / F.col("stops_per_hour")
+    return F.when(early >= needed, _WARNING_HOURS * needed / early).otherwise(later)

@@ -34,11 +34,8 @@ class DateRange:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"the first date {self.first} lies after the last, {self.last}")
 
-    def __contains__(self, day: date) -> bool:
-        return (self.first or day) <= day <= (self.last or day)
-
     def covers(self, day: Column) -> Column:
-        """The same test as `in`, on a date column."""
+        """Whether the date `day` lies in the range."""
         from_first = day >= self.first if self.first else F.lit(True)
         return from_first & (day <= self.last) if self.last else from_first
 
@@ -132,23 +129,23 @@ class Table:
     def upsert(self, rows: DataFrame) -> int:
         """Store `rows` in place of any with the same key and return their number. Other partitions stay as they are."""
         with cached(self._with_layout(rows)) as changes:
-            count, touched = changes.agg(F.count("*"), F.collect_set(self._folder())).first()
+            touched = self._rows_per_folder(changes)
             if touched:
-                neighbours = self._stored().where(self._folder().isin(touched)).drop(*LINEAGE.names)
+                neighbours = self._stored().where(self._folder().isin(*touched)).drop(*LINEAGE.names)
                 unchanged = neighbours.join(changes.select(*self.key), list(self.key), "left_anti")
                 self._write(changes.unionByName(unchanged), "overwrite")
-            return count
+            return sum(touched.values())
 
     def rewrite_dates(self, rows: DataFrame, dates: DateRange) -> None:
         """Make those of `rows` that lie within `dates` the table's whole content for these dates."""
-        folders = self.location.find("/".join(f"{level.name}=*" for level in self.partitions))
-        stale = {folder for folder in folders if date.fromisoformat(folder.split("/")[0].split("=")[1]) in dates}
-        written = Observation()
-        within = self._with_layout(rows).where(dates.covers(F.col("utc_date")))
-        rebuilt = within.withColumn("rebuilt_at", F.lit(datetime.now(UTC)))
-        self._write(rebuilt.observe(written, F.collect_set(self._folder()).alias("folders")), "overwrite")
-        for folder in stale.difference(written.get["folders"]):
-            self._write_empty(folder, "overwrite")
+        existed, now, rebuilt_at = self.location.exists(), datetime.now(UTC), F.col("rebuilt_at")
+        on_dates = dates.covers(F.col("utc_date"))
+        self._write(self._with_layout(rows).where(on_dates).withColumn("rebuilt_at", F.lit(now)), "overwrite")
+        if existed:
+            # Partitions for which there are no rows any more were not swapped.
+            outdated = self._stored().where(on_dates & (rebuilt_at.isNull() | (rebuilt_at != now)))
+            for folder in self._rows_per_folder(outdated):
+                self._write_empty(folder, "overwrite")
 
     def _column_types(self) -> dict[str, DataType] | None:
         """What the stored files say, or None if there are none."""
@@ -175,6 +172,10 @@ class Table:
     def _folder(self) -> Column:
         return F.concat_ws("/", *(F.concat(F.lit(f"{level.name}="), level.name) for level in self.partitions))
 
+    def _rows_per_folder(self, laid_out: DataFrame) -> dict[str, int]:
+        counts = laid_out.groupBy(*(level.name for level in self.partitions)).count()
+        return dict(counts.select(self._folder(), "count").collect())
+
     def _write(self, laid_out: DataFrame, mode: str) -> None:
         """Overwriting is dynamic: Spark swaps in the partitions that received rows once all tasks have succeeded."""
         if mode == "overwrite" and not self.partitions:

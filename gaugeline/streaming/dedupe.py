@@ -1,9 +1,14 @@
-"""A copy of silver without resent readings."""
+"""A copy of silver without resent readings.
+
+A streaming `dropDuplicates` would keep a second copy of the last hour in the state store, and send every copy of a
+reading to one task. Here copies merge before the shuffle, and the memory is the last hour of the output table itself.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.schemas import SILVER
+from gaugeline.functions.times import HOUR, shift_time, utc_date
+from gaugeline.schemas import SENSORS, SILVER
 from gaugeline.sources.table import Table, by_date
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain
@@ -12,26 +17,32 @@ from gaugeline.streaming.layers import silver_feed
 
 
 def distinct_readings_table(workspace: Workspace) -> Table:
-    return workspace.table("silver_distinct_events", SILVER, by_date("event_time"))
+    """All columns are its key. Time leads, because it is the one by which Spark sorts fastest."""
+    key = ["event_time", "machine_id", *SENSORS, "status"]
+    return workspace.table("silver_distinct_events", SILVER, by_date("event_time"), key)
 
 
 def stream_distinct_readings(
-    workspace: Workspace, clean: DataFrame | None = None, memory: str = "60 minutes"
+    workspace: Workspace, clean: DataFrame | None = None, memory_seconds: int = HOUR
 ) -> Progress:
-    """Append each reading the first time it is seen.
+    """Append each reading the first time it is seen. A micro-batch that is repeated after a crash adds nothing twice.
 
-    A reading is forgotten once it is `memory` older than the newest, and from then on its copies are too late.
-    `dropDuplicates` would send every copy of a reading to one task. An aggregate merges copies before the shuffle,
-    and a reading is new if the first and last micro-batch that held it are the same.
+    Readings at least `memory_seconds` older than the newest of earlier micro-batches are forgotten, and any
+    that still arrive are discarded as too late.
     """
-    first_seen = (
-        silver_feed(workspace, "distinct_readings", clean)
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("event_time", memory)
-        .groupBy(*SILVER.names)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
-    route = (distinct_readings_table(workspace), lambda batch: batch)
-    checkpoint = workspace.checkpoint("distinct_readings")
-    return drain.to_plain_tables(first_seen, [route], checkpoint, "update", drain.STATE_PER_READING)
+    table, checkpoint = distinct_readings_table(workspace), workspace.checkpoint("distinct_readings")
+    newest_micros = checkpoint / "newest_reading"
+
+    def append_first_seen(batch: DataFrame, _: int) -> int:
+        is_timely = is_remembered = F.lit(True)
+        if newest := newest_micros.read_note():
+            horizon = shift_time(F.timestamp_micros(F.lit(int(newest))), -memory_seconds)
+            is_timely = F.col("event_time") > horizon
+            is_remembered = is_timely & (F.col("utc_date") >= utc_date(horizon))
+        added = table.insert_unseen(batch.where(is_timely).select(*table.key).distinct(), among=is_remembered)
+        newest = table.read(is_remembered).agg(F.max(F.unix_micros("event_time"))).first()[0]
+        if newest is not None:
+            newest_micros.write_note(str(newest))
+        return added
+
+    return drain.to_handler(silver_feed(workspace, "distinct_readings", clean), append_first_seen, checkpoint)

@@ -4,7 +4,6 @@ import json
 import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from gaugeline.operators.shaping import cached
 from gaugeline.session import default_settings, is_local
 from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath
 from gaugeline.sources.table import Table
@@ -26,9 +24,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# State with a row per reading is too large for the heap on one machine too, and counting it costs a read per write.
-STATE_PER_READING = {**_STATE_ON_DISK, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
-
 # On a POSIX disk, the default manager starts several helper processes for every file that it commits.
 _POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -45,7 +40,7 @@ Route = tuple[Table, Callable[[DataFrame], DataFrame]]
 
 @dataclass(frozen=True)
 class Progress:
-    """What one run of a stream read and wrote, and the state it left. `state_rows` is None if none are counted."""
+    """What one run of a stream read and wrote, and the state it left. A stateless stream leaves none."""
 
     batch_ids: tuple[int, ...]
     input_rows: int
@@ -80,16 +75,12 @@ def to_files(
 
 
 def to_handler(
-    rows: DataFrame,
-    write: Callable[[DataFrame, int], int],
-    checkpoint: StoragePath,
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    rows: DataFrame, write: Callable[[DataFrame, int], int], checkpoint: StoragePath, mode: str = "append"
 ) -> Progress:
     """Pass every micro-batch and its id to `write`, which returns the rows it wrote. A crash repeats the last one."""
     written = []
     writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, no: written.append(write(batch, no)))
-    progress = _drain(rows.sparkSession, writer, checkpoint, settings)
+    progress = _drain(rows.sparkSession, writer, checkpoint)
     return replace(progress, output_rows=sum(written))
 
 
@@ -98,13 +89,7 @@ def to_keyed_table(aggregate: DataFrame, table: Table, checkpoint: StoragePath)
     return to_handler(aggregate, lambda batch, _: table.upsert(batch), checkpoint, "update")
 
 
-def to_plain_tables(
-    rows: DataFrame,
-    routes: Sequence[Route],
-    checkpoint: StoragePath,
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
-) -> Progress:
+def to_plain_tables(rows: DataFrame, routes: Sequence[Route], checkpoint: StoragePath) -> Progress:
     """Append exactly once to tables that batch jobs may write too. The progress counts the first route's rows.
 
     Rows carry their batch's id, and a note records each batch before it is written. If a batch was begun before,
@@ -119,19 +104,20 @@ def to_plain_tables(
         is_retry = last_begun is not None and (not last_begun or batch_id <= int(last_begun))
         note.write_note(str(batch_id))
         added = []
-        with cached(batch) if len(routes) > 1 else nullcontext():
-            for table, select in routes:
-                due = select(batch).select(*table.schema.names)
-                if is_retry:
-                    due = due.exceptAll(table.read(F.col("batch_id") == batch_id))
-                added.append(table.append(due, batch_id))
+        for table, select in routes:
+            due = select(batch).select(*table.schema.names)
+            if is_retry:
+                due = due.exceptAll(table.read(F.col("batch_id") == batch_id))
+            added.append(table.append(due, batch_id))
         return added[0]
 
-    return to_handler(rows, append, checkpoint, mode, settings)
+    # Each route reads the batch's files again, which is cheaper than caching them, and Spark counts each pass.
+    progress = to_handler(rows, append, checkpoint)
+    return replace(progress, input_rows=progress.input_rows // len(routes))
 
 
 def _drain(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: StoragePath, settings: Mapping[str, str] | None
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: StoragePath, settings: Mapping[str, str] | None = None
 ) -> Progress:
     started = time.monotonic()
     file_settings = {**PARQUET_SETTINGS, **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {})}
@@ -169,8 +155,7 @@ def _record_run(checkpoint: StoragePath, batches: Sequence[StreamingQueryProgres
     run["runs"] = run.get("runs", 0) + 1
     if batches and batches[-1].stateOperators:
         run["watermark"] = batches[-1].eventTime.get("watermark")
-        state_rows = sum(operator.numRowsTotal for operator in batches[-1].stateOperators)
-        run["state_rows"] = state_rows if state_rows >= 0 else None
+        run["state_rows"] = sum(operator.numRowsTotal for operator in batches[-1].stateOperators)
     (checkpoint / "last_run").write_note(json.dumps(run))
     return run
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import rounded_percent
 from gaugeline.functions.times import MINUTE, floor_time
 from gaugeline.operators.metrics import is_error
+from gaugeline.operators.ordered import with_group_hash
 from gaugeline.operators.validation import is_valid, with_event_time
 from gaugeline.schemas import BIGINT, BOOLEAN, DOUBLE, GOLD, INSTANT, INT, MINUTE_KEY, SENSORS, TEXT, schema_of
 from gaugeline.sources.table import SNAPSHOT, Table, by_date, by_hour
@@ -58,7 +59,8 @@ def stream_machine_state(workspace: Workspace, clean: DataFrame | None = None) -
     """
     readings = silver_feed(workspace, "machine_state", clean)
     arrival = ["landed_at"] if "landed_at" in readings.columns else []
-    machines = readings.groupBy("machine_id").agg(
+    by_machine = with_group_hash(readings, "machine_id").groupBy("group_hash", "machine_id")
+    machines = by_machine.agg(
         F.max(F.struct("event_time", *arrival, *SENSORS, "status")).alias("newest"),
         F.count("*").alias("reading_count"),
         F.max(F.when(is_error(), F.col("event_time"))).alias("last_error_time"),

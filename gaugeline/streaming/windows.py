@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.metrics import is_error
+from gaugeline.operators.ordered import with_group_hash
 from gaugeline.schemas import BIGINT, DOUBLE, INSTANT, TEXT, schema_of
 from gaugeline.sources.table import Table
 from gaugeline.sources.workspace import Workspace
@@ -94,9 +95,9 @@ def stream_silence_alerts(workspace: Workspace, clean: DataFrame | None = None,
     very time of the alert would still prevent it, so the watermark is held back by its smallest step.
     """
     spells = (
-        silver_feed(workspace, "silence_alerts", clean)
+        with_group_hash(silver_feed(workspace, "silence_alerts", clean), "machine_id")
         .withWatermark("event_time", f"{workspace.settings.delay} 1 millisecond")
-        .groupBy("machine_id", F.session_window("event_time", silence))
+        .groupBy("group_hash", "machine_id", F.session_window("event_time", silence))
         .agg(F.max(F.struct("event_time", "temperature")).alias("last"))
     )
     alerts = spells.select(

@@ -71,7 +71,7 @@ def test_a_crash_between_silver_and_quarantine_loses_and_doubles_nothing(spark,
     assert (workspace.silver.read().count(), quarantine_table(workspace).read().count()) == (2, 0)
 
     for _ in range(2):
-        stream_silver(workspace)
+        assert stream_silver(workspace).input_rows == 5
         assert workspace.silver.read().count() == 2
         assert tuples(quarantine_table(workspace).read(), "failed_rules") == [("temperature",)] * 3
         forget_last_commit(workspace, "silver")

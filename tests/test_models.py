@@ -15,7 +15,7 @@ from gaugeline.models.regimes import operating_regimes
 from gaugeline.plans import predictions
 from gaugeline.plans.common import TICKETS, WITH_LAYERS, silver_of
 from gaugeline.plans.predictions import TRAINING_CUT
-from gaugeline.schemas import BREAKDOWNS, MINUTE_KEY
+from gaugeline.schemas import BREAKDOWNS, MACHINES, MINUTE_KEY
 from gaugeline.sources.dataset import read_table
 from gaugeline.sources.literals import inline_rows
 from tests.builders import at, reading, silver, tuples
@@ -146,13 +146,26 @@ def test_regimes_of_few_or_very_close_minutes(spark, temperatures, expected):
     assert [regime for _, regime in tuples(operating_regimes(clean), "avg_temperature", "regime")] == expected
 
 
-def test_remaining_life_ranks_the_stops_that_followed(spark, sample_dir):
-    breakdowns, machines = read_table(spark, sample_dir, "breakdowns"), read_table(spark, sample_dir, "machines")
-    life = frame(remaining_life(silver_of(spark, sample_dir), breakdowns, machines, as_of=TRAINING_CUT))
+def test_remaining_life_ranks_the_stops_that_followed(spark, large_sample_dir):
+    breakdowns, machines = (read_table(spark, large_sample_dir, name) for name in ("breakdowns", "machines"))
+    life = frame(remaining_life(silver_of(spark, large_sample_dir), breakdowns, machines, as_of=TRAINING_CUT))
     soon = breakdowns.where(F.col("started_at").between(TRAINING_CUT, TRAINING_CUT + timedelta(hours=1)))
     stopped = life.machine_id.isin(frame(soon).machine_id)
 
     assert life.machine_id.is_unique and set(frame(machines).machine_id) <= set(life.machine_id)
     assert life.early_hours.min() > 0 and life.median_hours.between(life.early_hours, life.late_hours, "neither").all()
     assert (life.last_stop.dropna() < TRAINING_CUT).all()
-    assert area_under_roc(stopped, life.risk_next_hour) > 0.6
+    assert area_under_roc(stopped, life.risk_next_hour) > 0.65
+    assert life.risk_next_hour.mean() == pytest.approx(stopped.mean(), rel=0.3)
+
+
+def test_a_machine_without_history_is_judged_by_its_model(spark):
+    counts = {"fragile": 30, "usual": 5, "new": 0}
+    tickets = [
+        {"breakdown_id": 100 * count + hour, "machine_id": machine, "started_at": at(-3600 * hour)}
+        for machine, count in counts.items()
+        for hour in range(1, count + 1)
+    ]
+    roster = [{"machine_id": machine, "model": "press"} for machine in counts] + [{"machine_id": "x", "model": "oven"}]
+    life = remaining_life(silver(spark), inline_rows(spark, tickets, BREAKDOWNS), inline_rows(spark, roster, MACHINES))
+    assert frame(life, "median_hours").machine_id.tolist() == ["fragile", "usual", "new", "x"]
