@@ -18,7 +18,7 @@ from gaugeline.jobs.pipeline import run_cycle, run_pipeline
 from gaugeline.jobs.risk import score_risk, train_risk
 from gaugeline.jobs.setup import describe_views, set_up
 from gaugeline.operators.explore import first_look
-from gaugeline.operators.records import file_inventory
+from gaugeline.operators.landed_files import file_inventory
 from gaugeline.operators.synthetic import Burst, generate_burst
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.schemas import BREAKDOWNS, MINUTE_KEY, SENSORS

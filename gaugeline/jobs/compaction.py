@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.json_text import is_object
 from gaugeline.functions.numbers import ceil_div
 from gaugeline.functions.times import HOUR, floor_time, format_iso, parse_time
-from gaugeline.operators.records import split_records
 from gaugeline.operators.shaping import stack
 from gaugeline.schemas import INSTANT, INT, TEXT, schema_of
+from gaugeline.sources.records import split_records
 from gaugeline.sources.scratch import materialize
 from gaugeline.sources.table import Table, by_hour
 from gaugeline.sources.workspace import Workspace

@@ -1,4 +1,8 @@
-"""Views across machines, by line, site and model. The roster is joined after a machine's rows are reduced."""
+"""Views across machines, by line, site and model.
+
+The roster grows with the fleet, so Spark decides by its size whether to broadcast it. It is joined after a machine's
+rows are reduced wherever that is possible; elsewhere adaptive execution splits a busy machine's side of the join.
+"""
 
 from collections.abc import Sequence
 
@@ -8,9 +12,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import exceeds
 from gaugeline.functions.times import HOUR, floor_time
 from gaugeline.operators.metrics import pooled_mean
-from gaugeline.operators.ordered import with_median
+from gaugeline.operators.ordered import with_banded_median, with_median
 from gaugeline.operators.shaping import fan_out
 from gaugeline.schemas import MINUTE_KEY, SENSORS
+from gaugeline.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -53,12 +58,18 @@ def hottest_machines(hourly: DataFrame, machines: DataFrame, count: int = 5) ->
 
 
 def line_peer_deviation(
-    gold: DataFrame, machines: DataFrame, above: float = 15.0, min_machines: int = 3
+    gold: DataFrame, machines: DataFrame, above: float = 15.0, min_machines: int = 3, max_sorted: int = 100_000
 ) -> DataFrame:
-    """Minutes in which a machine ran more than `above` degrees hotter than the median of its line."""
+    """Minutes in which a machine ran more than `above` degrees hotter than the median of its line.
+
+    One task sorts a line's minute, unless the roster has a line of more than `max_sorted` machines.
+    """
     on_lines = with_known(gold, machines, "line_id").select(*MINUTE_KEY, "line_id", "avg_temperature")
-    compared = with_median(
-        on_lines, "avg_temperature", ["line_id", "window_start"], median="line_median", size="line_machines"
+    add_median = with_median
+    if machines.groupBy("line_id").agg(F.count("line_id").alias("size")).where(F.col("size") > max_sorted).head():
+        on_lines, add_median = materialize(on_lines, "line-minutes"), with_banded_median
+    compared = add_median(
+        on_lines, "avg_temperature", ["window_start", "line_id"], median="line_median", size="line_machines"
     ).withColumn("excess", F.col("avg_temperature") - F.col("line_median"))
     return compared.where((F.col("line_machines") >= min_machines) & exceeds(F.col("excess"), above))
 

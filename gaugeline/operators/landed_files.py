@@ -1,4 +1,4 @@
-"""Between landed files (`file_name`, `landed_at`, `body`), their JSON records and raw readings."""
+"""Audits of landed files (`file_name`, `landed_at`, `body`), and turning readings back into such files."""
 
 from collections.abc import Sequence
 
@@ -10,42 +10,13 @@ from gaugeline.functions.times import MINUTE, floor_time, format_iso
 from gaugeline.operators.ordered import SO_FAR
 from gaugeline.operators.validation import with_event_time
 from gaugeline.schemas import BRONZE, SENSORS
+from gaugeline.sources.records import readings_in, split_records
 from gaugeline.sources.scratch import materialize
 
-LINES_SUFFIX = ".jsonl"
-
 _NAME_SUFFIXES = 16**8
 _NAME_LANES = 4096
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per `record` in place of `body`: each non-blank line of a `.jsonl` file, or any other non-blank file."""
-    pieces = F.when(F.col("file_name").endswith(LINES_SUFFIX), F.split("body", "\n")).otherwise(F.array("body"))
-    records = files.select("*", F.posexplode(pieces).alias("line_no", "record")).drop("body")
-    return records.where(~json_text.is_blank(F.col("record")))
-
-
-def parse_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each `record` as a raw reading, with the columns in `keep`. Nothing is dropped, trimmed or validated.
-
-    Anything but one complete JSON object gives a row of nulls. A missing field, or a sensor that is not a JSON
-    number, is null on its own. A text field that holds another type gets that value's JSON text.
-    """
-    any_types = "struct<" + ", ".join(f"{name}: variant" for name in BRONZE.names) + ">"
-    parsed = records.select(json_text.parse_object(F.col("record"), any_types).alias("parsed"), *keep)
-    reading = json_text.sole_object(F.col("parsed"))
-    fields = [
-        (json_text.number_value(reading[name]) if name in SENSORS else reading[name].cast("string")).alias(name)
-        for name in BRONZE.names
-    ]
-    return parsed.select(*fields, *keep)
-
-
-def readings_in(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The raw readings that a batch or stream of landed files holds."""
-    return parse_records(split_records(files), keep)
-
-
 def file_inventory(listing: DataFrame) -> DataFrame:
     """Files and bytes per minute of `landed_at`, with the running number of files. `size` is a file's bytes."""
     minutes = listing.groupBy(floor_time("landed_at", MINUTE).alias("landed_minute")).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import ceil_div
 from gaugeline.functions.times import MINUTE, floor_time, shift_time
-from gaugeline.operators.shaping import stack
+from gaugeline.operators.shaping import count_copies, stack
 from gaugeline.schemas import DOUBLE, schema_of
 
 BLOCK_SECONDS = 10 * MINUTE
@@ -23,6 +23,9 @@ BEFORE = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# A rank, counted from 1 in ascending order, given the size of the group.
+Rank = Callable[[Column], Column]
+
 
 def time_block(instant: Column | str) -> Column:
     """The start of the block that holds `instant`."""
@@ -103,10 +106,15 @@ def join_latest_before(probes: DataFrame, history: DataFrame, *, key: str, probe
     return answered.select(*probes.columns, "_row.*")
 
 
-def exact_percentiles(
-    histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int], band_width: float = 1.0
+def percentile_rank(percent: int) -> Rank:
+    """The rank at `percent` of a group, rounded up."""
+    return lambda size: ceil_div(size * percent, 100)
+
+
+def values_at_ranks(
+    histogram: DataFrame, keys: Sequence[str], wanted_ranks: Mapping[str, Rank], band_width: float = 1.0
 ) -> DataFrame:
-    """Per non-null key, one column for each of `percents`: the observed value at that rank, rounded up.
+    """Exact order statistics: per non-null key, one column with the observed value at each of `wanted_ranks`.
 
     `histogram` counts the `copies` of each `value`. Totals per band of values locate the ranks, and only the bands
     that hold one are sorted.
@@ -114,7 +122,7 @@ def exact_percentiles(
     banded = histogram.withColumn("_band", F.floor(F.col("value") / band_width))
     bands = Window.partitionBy(*keys).orderBy("_band")
     below, size = F.col("_below"), F.col("_size")
-    ranks = {name: ceil_div(F.col("_total") * percent, 100) for name, percent in percents.items()}
+    ranks = {name: rank_in(F.col("_total")) for name, rank_in in wanted_ranks.items()}
     wanted = (
         banded.groupBy(*keys, "_band")
         .agg(F.sum("copies").alias("_size"))
@@ -134,7 +142,7 @@ def exact_percentiles(
 
 
 def with_median(rows: DataFrame, value: str, keys: Sequence[str], *, median: str, size: str) -> DataFrame:
-    """Add each group's exact `median` and its `size`, for groups that time already bounds.
+    """Add each group's exact `median` and its `size`, for groups of a known, moderate size.
 
     The middle is found by rank in a sort that can spill; Spark's own `median` holds a group's values in memory.
     """
@@ -145,6 +153,16 @@ def with_median(rows: DataFrame, value: str, keys: Sequence[str], *, median: str
     return ranked.withColumn(median, midpoint).drop("_rank")
 
 
+def with_banded_median(rows: DataFrame, value: str, keys: Sequence[str], *, median: str, size: str) -> DataFrame:
+    """The result of `with_median` for groups of any size. It reads `rows` several times and sorts no whole group."""
+    middle = {"_lower": percentile_rank(50), "_upper": lambda count: ceil_div(count + 1, 2)}
+    histogram = count_copies(rows.select(*keys, F.col(value).alias("value")))
+    sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias(size))
+    groups = sizes.join(values_at_ranks(histogram, keys, middle, band_width=0.05), list(keys))
+    midpoint = (F.col("_lower") + F.col("_upper")) / 2
+    return rows.join(groups, list(keys)).select(*rows.columns, size, midpoint.alias(median))
+
+
 def with_recurrence(
     rows: DataFrame, name: str, step: Callable[[float | None, float], float], value: str, *, key: str, order: str
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import exceeds, snap_to_zero
 from gaugeline.operators.fleet import with_known
 from gaugeline.operators.metrics import while_running
-from gaugeline.operators.ordered import exact_percentiles
+from gaugeline.operators.ordered import percentile_rank, values_at_ranks
 from gaugeline.operators.shaping import count_copies
 from gaugeline.schemas import SENSORS
 from gaugeline.sources.scratch import materialize
@@ -18,23 +18,33 @@ _SINGULAR = 1e-9
 
 def sensor_profile(clean: DataFrame) -> DataFrame:
     """Per machine and sensor: count, range, mean, sample deviation and the exact 50th, 95th and 99th percentiles."""
-    keys, percents = ["machine_id", "sensor"], {"p50": 50, "p95": 95, "p99": 99}
+    keys, ranks = ["machine_id", "sensor"], {f"p{percent}": percentile_rank(percent) for percent in (50, 95, 99)}
     histogram = materialize(count_copies(clean.unpivot("machine_id", list(SENSORS), "sensor", "value")), "histogram")
-    # The median is within one deviation of the mean, so sums of squares around it lose no precision.
-    offset, copies = F.col("value") - F.col("p50"), F.col("copies")
-    count, drift, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
-    statistics = {
-        "reading_count": count,
-        "min_value": F.min("value"),
-        "max_value": F.max("value"),
-        "mean_value": F.col("p50") + drift / count,
-        "stddev_value": F.sqrt(F.try_divide(squares - drift * drift / count, count - 1)),
-    }
-    return (
-        histogram.join(exact_percentiles(histogram, keys, percents), keys)
-        .groupBy(*keys, *percents)
-        .agg(*(value.alias(name) for name, value in statistics.items()))
-        .select(*keys, *statistics, *percents)
+    return _moments(histogram, keys).join(values_at_ranks(histogram, keys, ranks), keys)
+
+
+def _moments(histogram: DataFrame, keys: list[str]) -> DataFrame:
+    """Squares are summed from each value's whole part and then moved to the mean, which keeps their precision."""
+    band, count, drift = F.col("band"), F.col("count"), F.col("drift")
+    fraction = F.col("value") - F.floor("value")
+    bands = histogram.groupBy(*keys, F.floor("value").alias("band")).agg(
+        F.sum("copies").alias("count"),
+        F.sum(F.col("copies") * fraction).alias("drift"),
+        F.sum(F.col("copies") * fraction * fraction).alias("squares"),
+        F.min("value").alias("least"),
+        F.max("value").alias("most"),
+    )
+    group = Window.partitionBy(*keys)
+    centred = bands.withColumn("mean", F.sum(count * band + drift).over(group) / F.sum(count).over(group))
+    shift = band - F.col("mean")
+    squares = F.abs(F.sum(F.col("squares") + 2 * shift * drift + count * shift * shift))
+    variance = F.try_divide(F.when(F.min("least") < F.max("most"), squares).otherwise(0.0), F.sum(count) - 1)
+    return centred.groupBy(*keys).agg(
+        F.sum(count).alias("reading_count"),
+        F.min("least").alias("min_value"),
+        F.max("most").alias("max_value"),
+        F.max("mean").alias("mean_value"),
+        F.sqrt(variance).alias("stddev_value"),
     )
 
 
@@ -75,6 +85,7 @@ def multivariate_outliers(
     products = t * h * (tv * hv - th) + t * v * (th * hv - tv) + h * v * (th * tv - hv)
     distance = F.try_divide(squares + 2 * products, determinant).alias("distance_squared")
 
-    usable = fits.where((F.col("readings") >= min_readings) & (determinant >= _SINGULAR))
+    # Knowing how small the fits really are, Spark can bring them to the readings instead of shuffling those.
+    usable = materialize(fits.where((F.col("readings") >= min_readings) & (determinant >= _SINGULAR)), "fits")
     scored = readings.join(usable, "model").select("model", "machine_id", "event_time", *SENSORS, distance)
     return scored.where(exceeds(F.col("distance_squared"), limit))

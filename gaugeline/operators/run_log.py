@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import percent
 from gaugeline.functions.times import MICROS, micros_between
-from gaugeline.operators.ordered import exact_percentiles, time_block, with_preceding
+from gaugeline.operators.ordered import percentile_rank, time_block, values_at_ranks, with_preceding
 from gaugeline.operators.shaping import count_copies, top_rows
 
 _RUN_ORDER = ("run_timestamp", "run_id")
@@ -60,7 +60,8 @@ def run_reliability(runs: DataFrame) -> DataFrame:
         F.max("failures").alias("longest_failure_streak"),
     )
     durations = count_copies(distinct.where(succeeded).select("line_id", F.col("duration_seconds").alias("value")))
-    typical = exact_percentiles(durations, ["line_id"], {"median_seconds": 50, "p95_seconds": 95})
+    ranks = {"median_seconds": percentile_rank(50), "p95_seconds": percentile_rank(95)}
+    typical = values_at_ranks(durations, ["line_id"], ranks)
     return lines.join(typical, "line_id", "left").select(
         "line_id",
         "runs",

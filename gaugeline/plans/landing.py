@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gaugeline.jobs.compaction import compact_landing
 from gaugeline.jobs.load_test import land_burst
 from gaugeline.jobs.replay import scratch_workspace
-from gaugeline.operators import explore, records
+from gaugeline.operators import explore, landed_files
 from gaugeline.operators.synthetic import Burst, generate_burst
 from gaugeline.plans.common import READING_FIELDS, WITH_RECORDS
 from gaugeline.sources.dataset import read_table
+from gaugeline.sources.records import readings_in
 
 # A fixed start keeps the load test reproducible.
 BURST_START = datetime(2026, 9, 15, 5, tzinfo=UTC)
@@ -37,12 +38,12 @@ def load_test_burst(spark: SparkSession, data_dir: str, start: datetime = BURST_
 def landing_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reading as a landing message with a unique file name, for export or replay."""
     place_in_source = ["_metadata.file_name", "_metadata.row_index"]
-    return records.encode_messages(read_table(spark, data_dir, "readings"), place_in_source)
+    return landed_files.encode_messages(read_table(spark, data_dir, "readings"), place_in_source)
 
 
 def landing_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, parsed but not validated, summarised per machine."""
-    return explore.first_look(records.readings_in(read_table(spark, data_dir, "landing_files"))).machines
+    return explore.first_look(readings_in(read_table(spark, data_dir, "landing_files"))).machines
 
 
 LANDING_EXPLORATION_SQL = f"""{WITH_RECORDS}
@@ -53,7 +54,7 @@ SELECT machine_id, avg(temperature) AS avg_temperature, count(*) AS event_count
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files and bytes per minute, with the folder's running total."""
     files = read_table(spark, data_dir, "landing_files")
-    return records.file_inventory(files.withColumn("size", F.octet_length("body")))
+    return landed_files.file_inventory(files.withColumn("size", F.octet_length("body")))
 
 
 LANDING_INVENTORY_SQL = """
@@ -66,7 +67,7 @@ FROM landing_files GROUP BY landed_minute
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fixed schema hides: unknown, missing and wrongly typed fields, and malformed records."""
-    return records.schema_drift(read_table(spark, data_dir, "landing_files"))
+    return landed_files.schema_drift(read_table(spark, data_dir, "landing_files"))
 
 
 LANDING_SCHEMA_DRIFT_SQL = f"""{WITH_RECORDS}, required AS (
@@ -87,7 +88,7 @@ FROM findings GROUP BY field, json_type
 def landing_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records that have not reached bronze, the overlooked ones told from those still waiting."""
     files, readings = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "readings")
-    return records.missing_from_bronze(files, readings)
+    return landed_files.missing_from_bronze(files, readings)
 
 
 LANDING_BRONZE_RECONCILE_SQL = f"""{WITH_RECORDS}

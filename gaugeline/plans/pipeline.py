@@ -12,7 +12,6 @@ from gaugeline.jobs.layers import run_bronze, run_gold, run_silver
 from gaugeline.jobs.pipeline import run_cycle, run_pipeline, update_and_list_late
 from gaugeline.jobs.replay import Attempt, deliveries, recovery_drill, replay, scratch_workspace
 from gaugeline.operators.lateness import losses_by_delay
-from gaugeline.operators.records import readings_in
 from gaugeline.operators.shaping import stack
 from gaugeline.plans.common import (
     READING_FIELDS,
@@ -32,6 +31,7 @@ from gaugeline.schemas import BIGINT, BRONZE, INSTANT, INT, TEXT, schema_of
 from gaugeline.settings import Settings
 from gaugeline.sources.dataset import read_table, stream_table, table_path
 from gaugeline.sources.literals import inline_rows
+from gaugeline.sources.records import readings_in
 from gaugeline.streaming.layers import quarantine_table, stream_gold, stream_silver
 
 SHIFT_END = datetime(2026, 9, 15, 4, tzinfo=UTC)

@@ -1,5 +1,7 @@
 """Building a Spark session, and lending an existing one the settings that a job needs."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +21,10 @@ _ONE_MACHINE = {
     "spark.buffer.pageSize": "4m",
 }
 
+# How many running blocks rely on each lent setting of each session.
+_LOANS: Counter[tuple[SparkSession, str]] = Counter()
+_LOANS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """The session of the command line. Without `master`, the one given to `spark-submit` applies."""
@@ -51,13 +57,23 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply `defaults` for the length of the block. Whatever the session's owner has set wins."""
-    borrowed = _set_missing(spark, defaults)
+    """Apply `defaults` for the length of the block. Whatever the session's owner has set wins.
+
+    A setting is taken back only when no thread needs it any more, because Spark reads some twice during one write.
+    """
+    with _LOANS_LOCK:
+        fresh = _set_missing(spark, defaults)
+        loans = [(spark, key) for key in defaults if key in fresh or _LOANS[spark, key]]
+        _LOANS.update(loans)
     try:
         yield
     finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+        with _LOANS_LOCK:
+            _LOANS.subtract(loans)
+            for _, key in loans:
+                if not _LOANS[spark, key]:
+                    del _LOANS[spark, key]
+                    spark.conf.unset(key)
 
 
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.functions.json_text import is_blank
-from gaugeline.operators.records import LINES_SUFFIX, parse_records
 from gaugeline.schemas import BIGINT, BRONZE, INSTANT, LANDING_FILES, TEXT, schema_of
 from gaugeline.sources.literals import inline_rows
+from gaugeline.sources.records import LINES_SUFFIX, parse_records
 from gaugeline.sources.storage import StoragePath, file_stream_reader
 
 LISTING = schema_of(file_name=TEXT, landed_at=INSTANT, size=BIGINT)

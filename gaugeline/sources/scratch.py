@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     with default_settings(spark, PARQUET_SETTINGS):
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed only once inside the block. They keep their lineage, so a lost executor costs only time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from gaugeline.functions.times import utc_date, utc_hour
-from gaugeline.operators.shaping import cached
 from gaugeline.schemas import BIGINT, DATE, INSTANT, INT, TEXT, schema_of
 from gaugeline.session import default_settings
 from gaugeline.sources.literals import inline_rows
+from gaugeline.sources.scratch import cached
 from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader
 
 # Stored beside the declared columns, where they apply: the micro-batch that appended a row, or when it was rebuilt.

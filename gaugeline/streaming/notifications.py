@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.metrics import NO_ALERT, alert_type, minute_series
-from gaugeline.operators.shaping import cached
 from gaugeline.schemas import INSTANT, MINUTE_KEY, TEXT, schema_of
+from gaugeline.sources.scratch import cached
 from gaugeline.sources.table import SNAPSHOT, Table, by_date
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, floor_time, shift_time, utc_date
 from gaugeline.operators.breakdowns import readings_before_stops, with_lookback_minutes
-from gaugeline.operators.shaping import cached, stack
+from gaugeline.operators.shaping import stack
 from gaugeline.schemas import BIGINT, INSTANT, SILVER, TEXT, schema_of
+from gaugeline.sources.scratch import cached
 from gaugeline.sources.table import Table, by_date
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from gaugeline.jobs.compaction import compact_landing, malformed_records_table, read_archive
 from gaugeline.operators.explore import first_look
-from gaugeline.operators.records import encode_messages, file_inventory, readings_in
+from gaugeline.operators.landed_files import encode_messages, file_inventory
 from gaugeline.plans.landing import landing_file_encoding
 from gaugeline.schemas import BRONZE
 from gaugeline.sources.dataset import read_table
 from gaugeline.sources.landing import Delivery
+from gaugeline.sources.records import readings_in
 from gaugeline.streaming.layers import stream_bronze
 from tests.builders import bag, bronze, data_files, reading, records, tuples
 

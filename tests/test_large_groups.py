@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gaugeline.operators.baselines import clipped_baselines
 from gaugeline.operators.clusters import overheating_clusters
 from gaugeline.operators.components import component_roots
+from gaugeline.operators.fleet import line_peer_deviation
 from gaugeline.operators.shaping import number_copies
 from gaugeline.plans import fleet, machines
-from gaugeline.plans.common import silver_of
+from gaugeline.plans.common import gold_of, silver_of
 from gaugeline.schemas import MACHINES
 from gaugeline.session import default_settings
 from gaugeline.sources.dataset import read_table
@@ -61,6 +62,13 @@ def test_clusters_follow_chains_count_twins_and_stay_on_their_line(spark):
     ]
 
 
+def test_medians_of_very_large_lines_are_the_same(spark, awkward_dir):
+    roster = read_table(spark, awkward_dir, "machines")
+    deviations = line_peer_deviation(gold_of(spark, awkward_dir), roster, max_sorted=2)
+    assert not deviations.isEmpty()
+    assert_matches_sql(deviations, fleet.LINE_PEER_DEVIATION_SQL, awkward_dir)
+
+
 def test_clipping_by_joins_equals_clipping_in_rows(spark, awkward_dir):
     baselines = clipped_baselines(silver_of(spark, awkward_dir), max_packed_values=60)
     assert_matches_sql(baselines, machines.CLIPPED_BASELINES_SQL, awkward_dir)

@@ -1,5 +1,6 @@
 """Tables, scratch space and setup."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
@@ -50,6 +51,15 @@ def test_lent_settings_yield_to_the_owner_and_are_taken_back(spark):
     assert (spark.conf.get(owned), spark.conf.get(free, None)) == (before, None)
 
 
+def test_a_lent_setting_stays_until_its_last_user_is_done(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second_job:
+        with default_settings(spark, {key: "7"}):
+            second_job.enter_context(default_settings(spark, {key: "7"}))
+        assert spark.conf.get(key, None) == "7"
+    assert spark.conf.get(key, None) is None
+
+
 def test_setup_creates_only_what_is_missing(spark, workspace):
     workspace.bronze.append(bronze(spark, reading(), reading()))
     assert set_up(workspace) == ["silver", "gold", "runs"]
