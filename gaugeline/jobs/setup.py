@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.shaping import stack
+from gaugeline.sources.table import Table
 from gaugeline.sources.workspace import TABLE_NAMES, Workspace
 
 HEALTH_VIEW = "pipeline_health"
@@ -44,10 +45,7 @@ def create_views(workspace: Workspace, database: str | None = None) -> None:
     They are defined by SQL text, which is resolved anew for every query, so they always show the current files.
     """
     names = {layer: _qualified(name, database) for layer, name in TABLE_NAMES.items()}
-    definitions = {
-        names[layer]: f"SELECT {', '.join(map(_quoted, table.schema.names))} FROM parquet.{_quoted(table.path)}"
-        for layer, table in workspace.layers.items()
-    }
+    definitions = {names[layer]: _declared_columns(table) for layer, table in workspace.layers.items()}
     definitions[_qualified(HEALTH_VIEW, database)] = _HEALTH_DEFINITION.format(**names)
     for name, definition in definitions.items():
         workspace.spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {name} AS {definition}")
@@ -64,6 +62,10 @@ def describe_views(workspace: Workspace, database: str | None = None) -> DataFra
     )
 
 
+def _declared_columns(table: Table) -> str:
+    return f"SELECT {', '.join(map(_quoted, table.schema.names))} FROM parquet.{_quoted(table.location.absolute())}"
+
+
 def _qualified(name: str, database: str | None) -> str:
     return ".".join(map(_quoted, [*database.split("."), name] if database else [name]))
 

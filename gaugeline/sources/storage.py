@@ -36,10 +36,14 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same to any application."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def is_posix(self) -> bool:
         """Whether this lies on a local or mounted disk."""
-        file_system, _ = self._resolve()
-        return file_system.getUri().getScheme() == "file"
+        return self.absolute().startswith("file:")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
