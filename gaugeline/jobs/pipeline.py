@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import rounded_percent
 from gaugeline.operators.health import layer_health
 from gaugeline.operators.lateness import in_closed_minutes
-from gaugeline.operators.shaping import side_by_side
+from gaugeline.operators.shaping import stack
 from gaugeline.schemas import RUNS
 from gaugeline.sources.literals import freeze_row
 from gaugeline.sources.table import Table
@@ -116,10 +116,10 @@ def update_and_list_late(workspace: Workspace, raw: DataFrame | None = None) ->
 def _run_record(
     workspace: Workspace, run_id: str, started_at: datetime, added: Mapping[str, int], seconds: float, status: str
 ) -> DataFrame:
-    """Counting a Parquet table reads only its footers, so the totals cost little however large the layers are."""
+    """Counting a Parquet table reads only its footers, so the totals cost by the file and not by the row."""
     layers = ("bronze", "silver", "gold")
-    totals = side_by_side(*(workspace.layers[layer].read().agg(F.count("*").alias(layer)) for layer in layers))
-    bronze, silver, gold = map(F.col, layers)
+    rows = stack(workspace.layers[layer].read().select(F.lit(True).alias(layer)) for layer in layers)
+    bronze, silver, gold = rows.agg(*map(F.count, layers)).first()
     values = {
         "run_id": run_id,
         "run_timestamp": started_at,
@@ -131,8 +131,8 @@ def _run_record(
         "silver_rows_total": silver,
         "gold_windows_total": gold,
         "rejected_rows_total": bronze - silver,
-        "quality_rate_pct": F.coalesce(rounded_percent(silver, bronze), F.lit(0.0)),
         "duration_seconds": round(seconds, 1),
         "status": status,
     }
-    return freeze_row(totals.select(*(F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in RUNS)))
+    rate = F.zeroifnull(rounded_percent(F.col("silver_rows_total"), F.col("bronze_rows_total")))
+    return inline_rows(workspace.spark, [values], RUNS).withColumn("quality_rate_pct", rate)

@@ -68,6 +68,7 @@ def _complete_matches(workspace: Workspace, news: DataFrame) -> int:
         bounds = (F.timestamp_seconds(F.lit(second)) for second in (first - lookback, last + 1))
         nearby = workspace.silver.read(on_dates & F.col("event_time").between(*bounds))
         due = readings_before_stops(affected, nearby, LOOKBACK_MINUTES)
-        added = context.append(due.exceptAll(context.read(on_dates).join(affected, "breakdown_id", "left_semi")))
+        stored = context.read(on_dates).join(affected, "breakdown_id", "left_semi")
+        added = context.append(due if stored.isEmpty() else due.exceptAll(stored))
     tickets.insert_unseen(filed, among=on_dates)
     return added
