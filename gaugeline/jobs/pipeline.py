@@ -18,7 +18,7 @@ from gaugeline.operators.health import layer_health
 from gaugeline.operators.lateness import in_closed_minutes
 from gaugeline.operators.shaping import stack
 from gaugeline.schemas import RUNS
-from gaugeline.sources.literals import freeze_row
+from gaugeline.sources.literals import freeze_row, inline_rows
 from gaugeline.sources.table import Table
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming.drain import Progress, saved_watermark
@@ -101,7 +101,7 @@ def run_cycle(
 
 
 def merge_runs(run_log: Table, delivery: DataFrame) -> int:
-    """Add the runs of `delivery` whose id is not stored yet, once each, and return their number."""
+    """Add the runs of `delivery` whose id is not stored yet, once each, and count them. A missing log is created."""
     return run_log.insert_unseen(delivery.select(*run_log.schema.names).distinct())
 
 

@@ -3,6 +3,7 @@
 Any engine can read these folders. They have no transactions, so each table takes one writing job at a time.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -181,6 +182,8 @@ class Table:
         if mode == "overwrite" and not self.partitions:
             raise ValueError(f"the table at {self.path} has no partitions, so it can only be appended to")
         writer = laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under Hadoop's default attempt id, the commit would also publish the finished tasks of a job that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with default_settings(laid_out.sparkSession, PARQUET_SETTINGS):
             writer.partitionBy(*(level.name for level in self.partitions)).parquet(self.path)
 

@@ -55,8 +55,8 @@ def _complete_matches(workspace: Workspace, news: DataFrame) -> int:
     """Add the missing matches of new tickets and of tickets with new readings. Doing it twice adds nothing."""
     tickets, context, lookback = tickets_table(workspace), breakdown_context_table(workspace), LOOKBACK_MINUTES * MINUTE
     reach = F.array(*(utc_date(shift_time(F.coalesce("started_at", "minute"), by)) for by in (-lookback, lookback)))
-    dates = news.select(F.explode(reach).alias("day")).agg(F.collect_set("day")).first()[0]
-    on_dates = F.col("utc_date").isin(dates)
+    days = news.select(F.explode(reach).alias("day")).agg(F.collect_set(F.unix_date("day"))).first()[0]
+    on_dates = F.unix_date("utc_date").isin(days)
 
     filed = news.where(F.col("breakdown_id").isNotNull()).select(*TICKETS.names)
     known = with_lookback_minutes(tickets.read(on_dates), LOOKBACK_MINUTES)

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from gaugeline.jobs import pipeline
+from gaugeline.jobs.maintenance import repair_gold
 from gaugeline.plans.common import RUN_NO, WITH_REPLAY, rate
 from gaugeline.plans.pipeline import scheduled_run_cycle, stream_progress
 from gaugeline.schemas import RUNS
@@ -54,6 +55,12 @@ def test_progress_comes_from_the_streams(spark, data_dir):
     assert silver["watermark"] == silver["open_windows"] == [None] * 3
 
 
+def test_readings_from_before_1970_reach_gold_through_a_repair(spark, workspace):
+    pipeline.run_cycle(workspace, bronze(spark, reading(timestamp="0001-01-01T00:00:00Z"), reading(0), reading(300)))
+    repair_gold(workspace)
+    assert (workspace.silver.read().count(), workspace.gold.read().count()) == (3, 2)
+
+
 def test_a_run_on_nothing_reports_zeros(workspace):
     [summary] = records(pipeline.run_pipeline(workspace))
     assert list(summary.values()) == [0, 0, 0, 0, 0.0, None, None, None, 0, 0, 0]

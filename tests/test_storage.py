@@ -27,6 +27,13 @@ def test_an_upsert_rewrites_only_the_hours_it_touches(spark, workspace):
     assert untouched and untouched <= data_files(workspace.gold.path)
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, workspace):
+    rows = bronze(spark, reading())
+    rows.write.parquet(f"{workspace.bronze.path}/_temporary/0/task_202607071500_0001_m_000000")
+    workspace.bronze.append(rows)
+    assert workspace.bronze.read().count() == 1
+
+
 def test_rewriting_dates_empties_those_without_rows_and_ignores_others(spark, workspace):
     workspace.silver.append(silver(spark, reading(0), reading(DAY), reading(2 * DAY)))
     workspace.silver.rewrite_dates(silver(spark, reading(5), reading(DAY + 5)), DateRange(first=date(2026, 7, 8)))
