@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -87,11 +88,13 @@ def _parser() -> ArgumentParser:
 
     job("dashboard", "publish the seven dashboard data sets", lambda ws, _: refresh_dashboard(ws))
     job("compact", "archive the loose landing files by hour", lambda ws, _: compact_landing(ws))
-    for dated in (
-        job("backfill", "rebuild silver and gold in batch", lambda ws, args: maintenance.backfill(ws, _dates(args))),
-        job("repair", "merge late readings into gold", lambda ws, args: maintenance.repair_gold(ws, _dates(args))),
-        job("rollup", "rewrite the hourly table", lambda ws, args: maintenance.roll_up_hours(ws, _dates(args)).read()),
-    ):
+    for name, purpose, upkeep in [
+        ("backfill", "rebuild silver and gold in batch", maintenance.backfill),
+        ("repair", "merge late readings into gold", maintenance.repair_gold),
+        ("repack", "merge the small files of silver and gold", maintenance.merge_small_files),
+        ("rollup", "rewrite the hourly table", lambda ws, dates: maintenance.roll_up_hours(ws, dates).read()),
+    ]:
+        dated = job(name, purpose, partial(_on_dates, upkeep))
         dated.add_argument("--first-date", type=date.fromisoformat, help="first UTC event date")
         dated.add_argument("--last-date", type=date.fromisoformat, help="last UTC event date")
 
@@ -145,8 +148,8 @@ def _burst(args: Namespace) -> Burst:
     return Burst(now, args.machines, args.seconds, args.per_second, args.fault_rate, seed)
 
 
-def _dates(args: Namespace) -> DateRange:
-    return DateRange(args.first_date, args.last_date)
+def _on_dates(upkeep: Callable[[Workspace, DateRange], object], workspace: Workspace, args: Namespace) -> object:
+    return upkeep(workspace, DateRange(args.first_date, args.last_date))
 
 
 def _setup(workspace: Workspace, args: Namespace) -> dict:

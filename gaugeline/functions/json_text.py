@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Possessive and with an optional end, so that even a cut-off string is scanned once.
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def is_blank(text: Column) -> Column:
@@ -42,7 +43,7 @@ def number_value(value: Column) -> Column:
 
 def tag_strings(record: Column) -> Column:
     """`record` with an `s` at the start of every name and string, so `"1"` and `1` differ once read as text."""
-    return F.regexp_replace(record, _STRING_TOKEN, '"s$1"')
+    return F.regexp_replace(record, _STRING_TOKEN, '"s$1')
 
 
 def untag(text: Column) -> Column:

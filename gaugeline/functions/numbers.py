@@ -38,6 +38,11 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
 
 
+def total(counts: Column | str) -> Column:
+    """The aggregate sum, but 0 instead of null over no values."""
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """`part` as an unrounded percentage of `whole`; null if `whole` is 0."""
     return F.try_divide(part * 100.0, whole)

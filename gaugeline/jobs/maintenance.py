@@ -35,14 +35,22 @@ def backfill(workspace: Workspace, dates: DateRange = ALL_DATES) -> None:
     Streams that follow silver skip rebuilt rows, so the two layer streams first catch up with the originals; do the
     same beforehand for any other stream that reads silver.
     """
-    for name, stream in (("silver", stream_silver), ("gold", stream_gold)):
-        if has_run(workspace.checkpoint(name)):
-            stream(workspace)
+    _catch_up(workspace)
     workspace.silver.rewrite_dates(valid_readings(workspace.bronze.read(), workspace.settings.rules), dates)
     minutes = window_metrics(workspace.silver.read_dates(dates), workspace.settings.overheat_limit)
     workspace.gold.rewrite_dates(minutes, dates)
 
 
+def merge_small_files(workspace: Workspace, dates: DateRange = ALL_DATES) -> None:
+    """Rewrite silver and gold for `dates` in few, large files. Every run adds small ones, so do this once a day.
+
+    No row changes. As with a backfill, other streams that read silver must have caught up.
+    """
+    _catch_up(workspace)
+    for table in (workspace.silver, workspace.gold):
+        table.rewrite_dates(table.read_dates(dates), dates, repack=True)
+
+
 def repair_gold(workspace: Workspace, dates: DateRange = ALL_DATES) -> DataFrame:
     """Merge readings that came too late into gold's closed minutes, and return the rows that changed.
 
@@ -71,3 +79,9 @@ def sketch_activity(
     readings = workspace.silver.read_dates(dates) if clean is None else clean
     sketches.rewrite_dates(activity_sketches(readings, machines), dates)
     return sketches
+
+
+def _catch_up(workspace: Workspace) -> None:
+    for name, stream in (("silver", stream_silver), ("gold", stream_gold)):
+        if has_run(workspace.checkpoint(name)):
+            stream(workspace)

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.numbers import total
 from gaugeline.jobs.pipeline import run_cycle
 from gaugeline.operators.shaping import stack
 from gaugeline.session import default_settings
@@ -90,7 +91,7 @@ def recovery_drill(workspace: Workspace, attempts: Sequence[Attempt]) -> DataFra
         run_id = f"drill-attempt-{number}"
         with suppress(PlannedStop):
             run_cycle(workspace, attempt.readings, run_id, attempt.interrupt)
-        counted = workspace.gold.read().agg(F.coalesce(F.sum("event_count"), F.lit(0))).first()[0]
+        counted = workspace.gold.read().agg(total("event_count")).first()[0]
         outcomes.append(
             workspace.runs.read(F.col("run_id") == run_id).select(
                 F.lit(number).alias("attempt"),

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.numbers import total
 from gaugeline.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between, seconds_between, shift_time
 from gaugeline.operators.metrics import unbroken_run
 from gaugeline.operators.ordered import join_latest_before, with_preceding
@@ -84,27 +85,21 @@ def threshold_backtest(
         F.max(peak).alias("max_temperature"),
         *(F.count_if(counts_here & (peak > limit)).alias(f"alerts_{i}") for i, limit in enumerate(thresholds)),
     )
-    tickets = F.col("stop.tickets")
-    sums = {"watched": tickets}
-    for i, limit in enumerate(thresholds):
-        sums[f"alerts_{i}"] = F.col(f"alerts_{i}")
-        sums[f"true_{i}"] = F.when(tickets.isNotNull(), F.col(f"alerts_{i}"))
-        sums[f"caught_{i}"] = F.when(peak > limit, tickets)
-    totals = stops.agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
-    return totals.select(
-        fan_out(
-            {
-                "threshold": limit,
-                "alert_minutes": F.col(f"alerts_{i}"),
-                "true_alerts": F.col(f"true_{i}"),
-                "watched_breakdowns": F.col("watched"),
-                "caught_breakdowns": F.col(f"caught_{i}"),
-                "alert_precision": F.try_divide(f"true_{i}", f"alerts_{i}"),
-                "alert_recall": F.try_divide(f"caught_{i}", "watched"),
-            }
-            for i, limit in enumerate(thresholds)
-        )
-    )
+
+    def verdict(limit: int, alerts: Column) -> dict[str, Column | int]:
+        tickets = F.col("stop.tickets")
+        true_alerts, caught = total(F.when(tickets.isNotNull(), alerts)), total(F.when(peak > limit, tickets))
+        return {
+            "threshold": limit,
+            "alert_minutes": total(alerts),
+            "true_alerts": true_alerts,
+            "watched_breakdowns": total(tickets),
+            "caught_breakdowns": caught,
+            "alert_precision": F.try_divide(true_alerts, total(alerts)),
+            "alert_recall": F.try_divide(caught, total(tickets)),
+        }
+
+    return stops.select(fan_out(verdict(limit, F.col(f"alerts_{i}")) for i, limit in enumerate(thresholds)))
 
 
 def unticketed_stops(gold: DataFrame, breakdowns: DataFrame, min_minutes: int = 2, lead_minutes: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import rounded_percent
+from gaugeline.functions.numbers import rounded_percent, total
 from gaugeline.functions.times import MINUTE, shift_time
 from gaugeline.operators.metrics import by_minute
 from gaugeline.operators.shaping import side_by_side
@@ -44,7 +44,7 @@ def derived_health(raw: DataFrame, runs: DataFrame | None = None, rules: Rules =
     """The row that `layer_health` would give if silver and gold were rebuilt from `raw`, validating it only once."""
     minutes = by_minute(valid_readings(raw, rules)).agg(F.count("*").alias("rows"), F.max("event_time").alias("last"))
     facts = minutes.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("silver_rows"),
+        total("rows").alias("silver_rows"),
         F.max("last").alias("last_silver_event_time"),
         F.count("*").alias("gold_window_rows"),
         shift_time(F.max("window_start"), MINUTE).alias("last_gold_window_end"),

@@ -1,7 +1,6 @@
 """Audits of what the rules reject, who sends it, and what a change of rules would do."""
 
 import operator
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_above, percent, rounded_percent
 from gaugeline.operators.metrics import by_minute
-from gaugeline.operators.shaping import count_copies, fan_out, stack
+from gaugeline.operators.shaping import count_copies, fan_out
 from gaugeline.operators.synthetic import FAULTS
-from gaugeline.operators.validation import broken_rules, is_valid, with_event_time
+from gaugeline.operators.validation import broken_rules, is_valid, normalize_readings, with_event_time
 from gaugeline.schemas import BRONZE, SENSORS, SILVER
 from gaugeline.settings import DEFAULT_RULES, OVERHEAT_LIMIT, Rules
 
@@ -21,19 +20,24 @@ def corruption_probe(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return raw.where(_shows_fault(rules) | FAULTS["bad_timestamp"].is_present()).select(*BRONZE.names)
 
 
-def null_audit(rows: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = SILVER.names) -> DataFrame:
+def null_audit(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row about normalised readings: their number, the nulls per column and the rows with a known fault."""
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        *(F.sum(F.isnull(column).cast("long")).alias(f"{column}_nulls") for column in columns),
-        F.count_if(_shows_fault(rules) | F.isnull("event_time")).alias("corrupt_rows"),
-    )
+    return rows.agg(*(figure.alias(name) for name, figure in _audit_figures(F.lit(True), rules).items()))
+
 
+def layer_null_audit(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`null_audit` before and after cleaning, told apart by `layer`, from one scan."""
+    judged = normalize_readings(raw, rules).withColumn("is_valid", is_valid(rules))
+    layers = {"normalized": F.lit(True), "silver": F.col("is_valid")}
+    return judged.select(fan_out({"layer": layer, **_audit_figures(among, rules)} for layer, among in layers.items()))
 
-def layer_null_audit(normalized: DataFrame, clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`null_audit` before and after cleaning, told apart by `layer`."""
-    layers = {"normalized": normalized, "silver": clean}
-    return stack(null_audit(rows, rules).select(F.lit(layer).alias("layer"), "*") for layer, rows in layers.items())
+
+def _audit_figures(among: Column, rules: Rules) -> dict[str, Column]:
+    return {
+        "row_count": F.count_if(among),
+        **{f"{column}_nulls": F.sum(F.when(among, F.isnull(column).cast("long"))) for column in SILVER.names},
+        "corrupt_rows": F.count_if(among & (_shows_fault(rules) | F.isnull("event_time"))),
+    }
 
 
 def _shows_fault(rules: Rules) -> Column:
@@ -46,27 +50,16 @@ def rule_failures(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     broken = broken_rules(rules)
     rules_broken = reduce(operator.add, (flag.cast("int") for flag in broken.values()))
     judged = with_event_time(raw).withColumn("rules_broken", rules_broken)
-    totals = judged.agg(
-        F.count("*").alias("rows"),
-        *(
-            F.struct(
-                F.count_if(flag).alias("failed"),
-                F.count_if(F.isnull(name) if name in BRONZE.names else F.lit(False)).alias("null"),
-                F.count_if(flag & (F.col("rules_broken") == 1)).alias("sole"),
-            ).alias(name)
-            for name, flag in broken.items()
-        ),
-    )
-    return totals.select(
+    return judged.select(
         fan_out(
             {
                 "rule_name": name,
-                "failed_rows": F.col(name)["failed"],
-                "null_rows": F.col(name)["null"],
-                "sole_cause_rows": F.col(name)["sole"],
-                "failed_pct": percent(F.col(name)["failed"], F.col("rows")),
+                "failed_rows": F.count_if(flag),
+                "null_rows": F.count_if(F.isnull(name) if name in BRONZE.names else F.lit(False)),
+                "sole_cause_rows": F.count_if(flag & (F.col("rules_broken") == 1)),
+                "failed_pct": percent(F.count_if(flag), F.count("*")),
             }
-            for name in broken
+            for name, flag in broken.items()
         )
     )
 

@@ -7,6 +7,7 @@ from gaugeline.functions.numbers import percent
 from gaugeline.functions.times import MICROS, micros_between
 from gaugeline.operators.ordered import percentile_rank, time_block, values_at_ranks, with_preceding
 from gaugeline.operators.shaping import count_copies, top_rows
+from gaugeline.sources.scratch import materialize
 
 _RUN_ORDER = ("run_timestamp", "run_id")
 
@@ -41,7 +42,7 @@ def audit_runs(runs: DataFrame, overdue_seconds: int = 180) -> DataFrame:
 
 def run_reliability(runs: DataFrame) -> DataFrame:
     """Per line: its success rate, the median and 95th percentile of successful durations, and its worst streak."""
-    distinct = _once_each(runs, "status", "duration_seconds")
+    distinct = materialize(_once_each(runs, "status", "duration_seconds"), "runs")
     succeeded = F.col("status") == "success"
     # The failures of one streak all have the same latest earlier success.
     streaks = (

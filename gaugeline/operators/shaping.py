@@ -20,7 +20,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 
 
 def fan_out(records: Iterable[Mapping[str, Any]]) -> Column:
-    """A generator that gives one row per record. Records map the same names to columns or constants."""
+    """A generator that gives one row per record. Records map the same names to columns, aggregates or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]
     return F.inline(F.array(*structs))
 

@@ -44,7 +44,7 @@ WHERE machine_id IS NULL OR status = 'melting' OR "timestamp" = 'abc' OR tempera
 
 def layer_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column and corrupt rows before and after cleaning."""
-    return quality.layer_null_audit(normalize_readings(spark, data_dir), silver_of(spark, data_dir))
+    return quality.layer_null_audit(read_table(spark, data_dir, "readings"))
 
 
 _NULL_AUDIT = """count(*) AS row_count,

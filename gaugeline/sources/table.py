@@ -137,11 +137,15 @@ class Table:
                 self._write(changes.unionByName(unchanged), "overwrite")
             return sum(touched.values())
 
-    def rewrite_dates(self, rows: DataFrame, dates: DateRange) -> None:
-        """Make those of `rows` that lie within `dates` the table's whole content for these dates."""
+    def rewrite_dates(self, rows: DataFrame, dates: DateRange, repack: bool = False) -> None:
+        """Make those of `rows` that lie within `dates` the table's whole content for these dates.
+
+        `repack` spends a shuffle on giving each partition as few files as its size needs.
+        """
         existed, now, rebuilt_at = self.location.exists(), datetime.now(UTC), F.col("rebuilt_at")
         on_dates = dates.covers(F.col("utc_date"))
-        self._write(self._with_layout(rows).where(on_dates).withColumn("rebuilt_at", F.lit(now)), "overwrite")
+        rebuilt = self._with_layout(rows).where(on_dates).withColumn("rebuilt_at", F.lit(now))
+        self._write(rebuilt.hint("rebalance", *self._levels()) if repack else rebuilt, "overwrite")
         if existed:
             # Partitions for which there are no rows any more were not swapped.
             outdated = self._stored().where(on_dates & (rebuilt_at.isNull() | (rebuilt_at != now)))
@@ -170,11 +174,14 @@ class Table:
     def _with_layout(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, *(level.value().alias(level.name) for level in self.partitions))
 
+    def _levels(self) -> list[str]:
+        return [level.name for level in self.partitions]
+
     def _folder(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{level.name}="), level.name) for level in self.partitions))
+        return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in self._levels()))
 
     def _rows_per_folder(self, laid_out: DataFrame) -> dict[str, int]:
-        counts = laid_out.groupBy(*(level.name for level in self.partitions)).count()
+        counts = laid_out.groupBy(*self._levels()).count()
         return dict(counts.select(self._folder(), "count").collect())
 
     def _write(self, laid_out: DataFrame, mode: str) -> None:
@@ -185,7 +192,7 @@ class Table:
         # Under Hadoop's default attempt id, the commit would also publish the finished tasks of a job that was killed.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with default_settings(laid_out.sparkSession, PARQUET_SETTINGS):
-            writer.partitionBy(*(level.name for level in self.partitions)).parquet(self.path)
+            writer.partitionBy(*self._levels()).parquet(self.path)
 
     def _write_empty(self, folder: str, mode: str) -> None:
         with default_settings(self.spark, PARQUET_SETTINGS):

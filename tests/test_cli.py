@@ -2,8 +2,11 @@ import pytest
 
 from gaugeline.cli import main
 from gaugeline.plans.catalog import QUERIES
+from gaugeline.plans.common import gold_of, silver_of
+from gaugeline.sources.dataset import read_table
 from gaugeline.streaming.layers import quarantine_table
 from gaugeline.streaming.live import machine_state_table
+from gaugeline.streaming.tickets import breakdown_context_table
 
 
 def test_a_workspace_from_setup_to_a_monitor(workspace, capsys):
@@ -21,6 +24,24 @@ def test_a_workspace_from_setup_to_a_monitor(workspace, capsys):
     assert run.gold_windows_total > 0 and f"gold_rows: {run.gold_windows_total}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "command", ["explore", "bronze", "silver", "run", "dashboard", "compact", "backfill", "repair", "repack", "rollup"]
+)
+def test_commands_work_before_anything_has_landed(workspace, command):
+    main([command, workspace.root.path])
+
+
+def test_tickets_are_matched_and_teach_the_risk_model(spark, workspace, awkward_dir, tmp_path):
+    root, tickets, scores = workspace.root.path, str(tmp_path / "tickets"), str(tmp_path / "scores")
+    workspace.silver.append(silver_of(spark, awkward_dir))
+    read_table(spark, awkward_dir, "breakdowns").write.parquet(tickets)
+    main(["match-tickets", root, tickets])
+    main(["train-risk", root, tickets])
+    main(["score-risk", root, "--output", scores])
+    assert breakdown_context_table(workspace).read().count() > 0
+    assert spark.read.parquet(scores).count() == gold_of(spark, awkward_dir).count()
+
+
 def test_a_named_query_can_be_written_out(spark, awkward_dir, tmp_path):
     main(["query", "quality_funnel", awkward_dir, "--output", str(tmp_path / "funnel")])
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 3

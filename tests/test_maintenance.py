@@ -3,7 +3,7 @@
 from datetime import date
 
 from gaugeline import Rules, Settings, Workspace
-from gaugeline.jobs.maintenance import backfill, repair_gold, roll_up_hours
+from gaugeline.jobs.maintenance import backfill, merge_small_files, repair_gold, roll_up_hours
 from gaugeline.sources.table import DateRange
 from gaugeline.streaming.layers import stream_gold, stream_silver
 from tests.builders import at, bronze, data_files, reading, tuples
@@ -61,6 +61,17 @@ def test_streams_take_over_tables_that_a_backfill_built(spark, tmp_path):
     assert minutes(workspace) == [(0, 2), (300, 2)]
 
 
+def test_merging_small_files_changes_no_row_and_disturbs_no_stream(workspace):
+    for second in (0, 300, 600):
+        deliver(workspace, reading(second))
+    merge_small_files(workspace)
+    assert len(data_files(workspace.silver.path)) == len(data_files(workspace.gold.path)) == 1
+
+    deliver(workspace, reading(900))
+    assert minutes(workspace) == [(0, 1), (300, 1), (600, 1)]
+    assert workspace.silver.read().count() == 4
+
+
 def test_a_repair_merges_late_readings_once_and_leaves_open_minutes(workspace):
     deliver(workspace, reading(0), reading(120), reading(600))
     deliver(workspace, reading(1, temperature=90.0), reading(60), reading(601))

@@ -33,6 +33,7 @@ def test_range_rules_reach_the_scan_and_timestamps_are_parsed_once(spark, awkwar
     "name",
     [
         "quality_funnel",
+        "layer_null_audit",
         "rule_failure_breakdown",
         "window_spot_checks",
         "fault_injection",

@@ -3,6 +3,7 @@
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -50,6 +51,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(cluster)
+
+
 def test_lent_settings_yield_to_the_owner_and_are_taken_back(spark):
     owned, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(owned)
