@@ -50,7 +50,7 @@ _PROGRESS = schema_of(
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into bronze, corrupt records included, and return that table."""
     workspace = scratch_workspace(spark)
-    run_bronze(workspace, readings_in(stream_table(spark, data_dir, "landing_files")))
+    run_bronze(workspace, readings_in(stream_table(spark, data_dir, "landing_files"), keep=["landed_at"]))
     return workspace.bronze.read()
 
 
@@ -95,7 +95,8 @@ def medallion_run(spark: SparkSession, data_dir: str, run_times: Sequence[dateti
     """Run all three layers on the landed files as they arrived, and return every run's health summary."""
     workspace, summaries = scratch_workspace(spark), []
     for run_no, files in enumerate(replay(read_table(spark, data_dir, "landing_files"), run_times), start=1):
-        summaries.append(run_pipeline(workspace, readings_in(files)).select(F.lit(run_no).alias("run_no"), "*"))
+        summary = run_pipeline(workspace, readings_in(files, keep=["landed_at"]))
+        summaries.append(summary.select(F.lit(run_no).alias("run_no"), "*"))
     return stack(summaries)
 
 

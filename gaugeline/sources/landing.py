@@ -74,10 +74,10 @@ class LandingFolder:
 
     def read(self) -> DataFrame:
         """Every landed record as a raw reading. A malformed one is a row of nulls."""
-        return self._readings(lambda: self.location.spark.read)
+        return self._readings(lambda: self.location.spark.read).drop("landed_at")
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The same rows as `read`, as a stream of new files."""
+        """The same rows as `read`, as a stream of new files and with their file's time as `landed_at`."""
         return self._readings(lambda: file_stream_reader(self.location.spark, max_files))
 
     def _readings(self, reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
@@ -85,6 +85,7 @@ class LandingFolder:
         folder = self.location.path
         lines = reader().text(folder, lineSep="\n", pathGlobFilter=f"*{LINES_SUFFIX}")
         singles = reader().text(folder, wholetext=True).where(~F.col("_metadata.file_name").endswith(LINES_SUFFIX))
-        loose = lines.union(singles).toDF("record").where(~is_blank(F.col("record")))
-        bulk = reader().schema(BRONZE).json(self.bulk.path, recursiveFileLookup=True)
-        return bulk.unionByName(parse_records(loose))
+        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+        loose = lines.select("value", landed_at).union(singles.select("value", landed_at)).toDF("record", "landed_at")
+        bulk = reader().schema(BRONZE).json(self.bulk.path, recursiveFileLookup=True).select("*", landed_at)
+        return bulk.unionByName(parse_records(loose.where(~is_blank(F.col("record"))), keep=["landed_at"]))

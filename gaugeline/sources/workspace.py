@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugeline.schemas import BRONZE, GOLD, MINUTE_KEY, RUNS, SILVER
+from gaugeline.schemas import BRONZE, GOLD, MINUTE_KEY, READINGS, RUNS, SILVER
 from gaugeline.settings import DEFAULT_SETTINGS, Settings
 from gaugeline.sources.landing import LandingFolder
 from gaugeline.sources.storage import StoragePath
@@ -24,6 +24,7 @@ TABLE_NAMES = {
 class Workspace:
     """A root folder with `landing/`, `tables/<name>` and `checkpoints/<stream>`. Making one touches no storage.
 
+    `readings` is bronze together with `landed_at`, which the bronze stream stores beside the six reading fields.
     `locations` maps the names of tables that are kept elsewhere, such as `bronze_events`, to their paths.
     """
 
@@ -40,6 +41,7 @@ class Workspace:
         self._locations = {name: StoragePath(spark, path) for name, path in (locations or {}).items()}
         self.landing = LandingFolder(self.root / "landing")
         self.bronze = self.table(TABLE_NAMES["bronze"], BRONZE)
+        self.readings = self.table(TABLE_NAMES["bronze"], READINGS)
         self.silver = self.table(TABLE_NAMES["silver"], SILVER, by_date("event_time"))
         self.gold = self.table(TABLE_NAMES["gold"], GOLD, by_hour("window_start"), MINUTE_KEY)
         self.runs = self.table(TABLE_NAMES["runs"], RUNS, key=["run_id"])

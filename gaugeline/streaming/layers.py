@@ -18,15 +18,17 @@ from gaugeline.streaming.drain import Progress
 
 
 def quarantine_table(workspace: Workspace) -> Table:
-    """Rejected readings with the rules they broke. `landed_at` is the time of rejection if bronze has no other."""
+    """Rejected readings, with the time they landed and the rules they broke."""
     return workspace.table("quarantined_events", schema_of(READINGS, failed_rules=TEXT))
 
 
 def stream_bronze(workspace: Workspace, raw: DataFrame | None = None) -> Progress:
-    """Append every newly landed record to bronze, corrupt ones included."""
+    """Append every newly landed record to bronze, corrupt ones included. Without `landed_at`, it landed now."""
     if raw is None:
         raw = workspace.landing.read_stream(workspace.settings.max_files_per_batch)
-    return drain.to_plain_tables(raw, [(workspace.bronze, lambda batch: batch)], workspace.checkpoint("bronze"))
+    if "landed_at" not in raw.columns:
+        raw = raw.withColumn("landed_at", F.current_timestamp())
+    return drain.to_plain_tables(raw, [(workspace.readings, lambda batch: batch)], workspace.checkpoint("bronze"))
 
 
 def stream_silver(workspace: Workspace, raw: DataFrame | None = None) -> Progress:
@@ -39,7 +41,7 @@ def stream_silver(workspace: Workspace, raw: DataFrame | None = None) -> Progres
     backfilled = workspace.silver.read(F.col("rebuilt_at").isNotNull()) if not drain.has_run(checkpoint) else None
     takes_over = backfilled is not None and not backfilled.isEmpty()
     if raw is None:
-        raw = workspace.follow(workspace.bronze, "silver", all_at_once=takes_over)
+        raw = workspace.follow(workspace.readings, "silver", all_at_once=takes_over)
 
     def accepted(batch: DataFrame) -> DataFrame:
         valid = valid_readings(batch, rules)
@@ -48,8 +50,6 @@ def stream_silver(workspace: Workspace, raw: DataFrame | None = None) -> Progres
     routes = [(workspace.silver, accepted)]
     if workspace.settings.quarantine:
         routes.append((quarantine_table(workspace), lambda batch: rejected_readings(batch, rules)))
-        if "landed_at" not in raw.columns:
-            raw = raw.withColumn("landed_at", F.current_timestamp())
     return drain.to_plain_tables(raw, routes, checkpoint)
 
 

@@ -79,12 +79,12 @@ def stream_arrival_quality(
 ) -> Progress:
     """The quality rate per minute of arrival, flagged where more than `degraded_above_pct` of the rows are rejected.
 
-    Arrival is `landed_at`, or for a stream without it the time at which this job first sees the row. Nothing is too
+    Arrival is `landed_at`, or for a row loaded without it the time at which this job first sees it. Nothing is too
     late; state is one small row per minute.
     """
     if raw is None:
-        raw = workspace.follow(workspace.bronze, "arrival_quality")
-    arrival = F.col("landed_at") if "landed_at" in raw.columns else F.current_timestamp()
+        raw = workspace.follow(workspace.readings, "arrival_quality")
+    arrival = F.coalesce("landed_at", F.current_timestamp())
     rows, rejected = F.col("bronze_rows"), F.col("rejected_rows")
     minutes = (
         with_event_time(raw.withColumn("landed_minute", floor_time(arrival, MINUTE)))

@@ -1,6 +1,7 @@
 """The landing folder, its encoding and its archive. The broken files are made up for these tests."""
 
 import json
+import os
 import re
 from collections import Counter
 from pathlib import Path
@@ -16,7 +17,7 @@ from gaugeline.sources.dataset import read_table
 from gaugeline.sources.landing import Delivery
 from gaugeline.sources.records import readings_in
 from gaugeline.streaming.layers import stream_bronze
-from tests.builders import bag, bronze, data_files, reading, records, tuples
+from tests.builders import at, bag, bronze, data_files, reading, records, tuples
 
 
 def drop_files(workspace, files):
@@ -53,6 +54,14 @@ def test_real_files_read_like_a_table_of_them(spark, workspace, awkward_dir):
     assert bag(workspace.bronze.read()) == expected
 
 
+def test_bronze_remembers_when_each_file_landed(workspace):
+    drop_files(workspace, {"one.json": "{}", "two.jsonl": "{}\n{}"})
+    for name, second in {"one.json": 0, "two.jsonl": 60}.items():
+        os.utime(Path(workspace.landing.location.path, name), (at(second).timestamp(),) * 2)
+    stream_bronze(workspace)
+    assert tuples(workspace.readings.read(), "landed_at") == [(at(0),), (at(60),), (at(60),)]
+
+
 def test_message_names_and_times(spark):
     raw = bronze(
         spark,
