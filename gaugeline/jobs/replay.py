@@ -46,7 +46,9 @@ def replay(history: DataFrame, run_times: Sequence[datetime]) -> Iterator[DataFr
     waiting, arrived = scratch / "waiting", scratch / "arrived"
     arrived.make_folder()
     number = sum(((F.col("landed_at") >= time).cast("int") for time in run_times), F.lit(0))
-    with default_settings(spark, PARQUET_SETTINGS):
+    # History is usually stored in order of arrival, so this leaves each delivery a file for every core.
+    splits = (len(run_times) + 1) * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {**PARQUET_SETTINGS, "spark.sql.files.minPartitionNum": str(splits)}):
         history.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting.path)
     for index in range(len(run_times) + 1):
         delivery = waiting / f"delivery={index}"
