@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.features import CONDITION_FEATURES
-from gaugeline.models.linear import LinearModel, feature_vector
+from gaugeline.models.linear import LinearModel
+from gaugeline.models.training import feature_vector
 from gaugeline.operators.metrics import clock_minutes
 
 FORECAST_MINUTES = 5

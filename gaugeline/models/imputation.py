@@ -4,7 +4,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.models.linear import feature_vector
+from gaugeline.models.training import feature_vector, for_iterating
 from gaugeline.settings import STATUSES
 from gaugeline.sources.scratch import materialize
 
@@ -20,10 +20,12 @@ def train_status_model(clean: DataFrame, seed: int = 0) -> DecisionTreeClassific
     """
     label = (F.array_position(F.lit(list(STATUSES)), F.col("status")) - 1).cast("double").alias("label")
     cells = materialize(clean.groupBy(*_cell(), label).count(), "status-cells")
-    if cells.isEmpty():
+    size = cells.count()
+    if not size:
         return None
+    examples = for_iterating(cells.select("*", feature_vector(list(_CELL))), size)
     tree = DecisionTreeClassifier(weightCol="count", maxDepth=6, maxBins=128, seed=seed)
-    return tree.setRawPredictionCol("").setProbabilityCol("").fit(cells.select("*", feature_vector(list(_CELL))))
+    return tree.setRawPredictionCol("").setProbabilityCol("").fit(examples)
 
 
 def with_predicted_status(readings: DataFrame, model: DecisionTreeClassificationModel | None) -> DataFrame:

@@ -5,18 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeline.sources.storage import StoragePath
 
 
-def feature_vector(columns: Sequence[Column | str]) -> Column:
-    """The `features` column that Spark's estimators take."""
-    return array_to_vector(F.array(*columns).cast("array<double>")).alias("features")
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a weight per column name. Without weights it is a constant, for when nothing can be learned."""

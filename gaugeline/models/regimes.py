@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.models.linear import feature_vector
+from gaugeline.models.training import feature_vector, for_iterating
 from gaugeline.operators.metrics import minute_means
 from gaugeline.schemas import SENSORS
 from gaugeline.sources.scratch import materialize
@@ -50,10 +50,10 @@ def _centres(scored: DataFrame, cell: Sequence[Column | str], count: int, seed:
     """Up to `count` centres for the cells' mean points. If there are no more points than that, each is its own."""
     cells = scored.groupBy(*cell).agg(feature_vector([F.avg(score) for score in _SCORES]), F.count("*").alias("weight"))
     points = materialize(cells.select("features", "weight"), "regime-points")
-    some = points.head(count + 1)
-    if len(some) <= count:
-        return [point.features.toArray().tolist() for point in some] or [[0.0] * len(_SCORES)]
-    model = KMeans(k=count, weightCol="weight", seed=seed, maxIter=100, tol=5e-3).fit(points)
+    size = points.count()
+    if size <= count:
+        return [point.features.toArray().tolist() for point in points.head(count)] or [[0.0] * len(_SCORES)]
+    model = KMeans(k=count, weightCol="weight", seed=seed, maxIter=100, tol=5e-3).fit(for_iterating(points, size))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.features import CONDITION_FEATURES
-from gaugeline.models.linear import LinearModel, feature_vector
+from gaugeline.models.linear import LinearModel
+from gaugeline.models.training import feature_vector, for_iterating
 from gaugeline.operators.breakdowns import WARNING_MINUTES, minutes_before_stops
 from gaugeline.schemas import MINUTE_KEY
 
-_MIN_ROWS_PER_TASK = 25_000
-
 
 def with_outcome(conditions: DataFrame, breakdowns: DataFrame) -> DataFrame:
     """Add `breaks_down`: whether a stop begins within `WARNING_MINUTES` of the minute's end."""
@@ -31,9 +30,8 @@ def train_risk_model(labelled: DataFrame, before: datetime) -> LinearModel:
     if not stops or not calm:
         return LinearModel(math.log((stops + 1) / (calm + 1)))
     examples = known.select(feature_vector(CONDITION_FEATURES), F.col("breaks_down").cast("double").alias("label"))
-    # Every iteration is a job, so its tasks should be large enough to be worth starting.
-    examples = examples.coalesce(math.ceil((stops + calm) / _MIN_ROWS_PER_TASK))
-    return LinearModel.of(LogisticRegression(regParam=0.01, tol=1e-4).fit(examples), CONDITION_FEATURES)
+    fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(for_iterating(examples, stops + calm))
+    return LinearModel.of(fitted, CONDITION_FEATURES)
 
 
 def with_risk(conditions: DataFrame, model: LinearModel) -> DataFrame:

@@ -12,6 +12,7 @@ NO_ALERT = "OK"
 
 
 def is_error() -> Column:
+    """Whether a valid reading reports an error."""
     return F.col("status") == "error"
 
 
@@ -68,10 +69,12 @@ def window_metrics(clean: DataFrame, overheat_limit: float = OVERHEAT_LIMIT, siz
 
 
 def overheating_windows(gold: DataFrame) -> DataFrame:
+    """The minutes whose peak was above the limit."""
     return gold.where("is_overheating")
 
 
 def error_windows(gold: DataFrame) -> DataFrame:
+    """The minutes with at least one error."""
     return gold.where(F.col("error_count") > 0)
 
 

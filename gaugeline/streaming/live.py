@@ -33,6 +33,7 @@ ARRIVAL_QUALITY = schema_of(
 
 
 def live_gold_table(workspace: Workspace) -> Table:
+    """Kept apart from gold, whose readers rely on every minute in it being final."""
     return workspace.table("live_machine_metrics", schema_of(GOLD, last_run=INT), by_hour("window_start"), MINUTE_KEY)
 
 
