@@ -37,7 +37,7 @@ def compact_landing(
 
     A record that is a complete JSON object becomes one line, unchanged but for its line breaks. Any other goes to
     the table of malformed records. The source is only read. Each hour it has records in is archived anew, so a
-    second run gives the same archive, and `files` must hold whole hours.
+    second run gives the same archive, and records whose files have expired since then stay in it.
     """
     if files is None:
         files = workspace.landing.loose_files()
@@ -61,15 +61,22 @@ def compact_landing(
 
 def _write_archive(workspace: Workspace, records: DataFrame, records_per_file: int) -> None:
     """A busy hour is cut into as many shards as it needs files, so that many tasks write it."""
-    timed = records.withColumn("landed_hour", floor_time("landed_at", HOUR))
-    shards = timed.groupBy("landed_hour").agg(ceil_div(F.count("*"), records_per_file).alias("shards"))
-    # JSON allows no raw line break in a string, so a break and the indentation after it carry no meaning.
-    lines = (
-        timed.join(shards, "landed_hour")
-        .repartition("landed_hour", F.pmod(F.xxhash64("file_name", "line_no"), "shards"))
-        .select(F.regexp_replace("record", r"[\r\n]\s*", ""), F.substring(format_iso("landed_hour"), 1, 13))
-        .toDF("value", "hour")
-    )
     archive = workspace.root / "archive"
     archive.make_folder()
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").text(archive.path)
+    # JSON allows no raw line break in a string, so a break and the indentation after it carry no meaning.
+    landed = records.select(
+        F.regexp_replace("record", r"[\r\n]\s*", "").alias("record"),
+        floor_time("landed_at", HOUR).alias("landed_hour"),
+        F.xxhash64("file_name", "line_no").alias("origin"),
+    )
+    lines = landed
+    if archive.find("hour=*"):
+        archived = read_archive(workspace).join(landed.select("landed_hour").distinct(), "landed_hour", "left_semi")
+        lines = stack([landed, archived.select("record", "landed_hour").exceptAll(landed.drop("origin"))])
+    shards = lines.groupBy("landed_hour").agg(ceil_div(F.count("*"), records_per_file).alias("shards"))
+    sharded = (
+        lines.join(shards, "landed_hour")
+        .repartition("landed_hour", F.pmod(F.coalesce("origin", F.xxhash64("record")), "shards"))
+        .select("record", F.substring(format_iso("landed_hour"), 1, 13).alias("hour"))
+    )
+    sharded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").text(archive.path)

@@ -7,6 +7,7 @@ never see a mixture. Older refreshes are left for the store's retention rules to
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def refresh_dashboard(workspace: Workspace) -> DataFrame:
         return stored.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
 
     with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(datasets)) as pool:
-        counts = list(pool.map(publish, datasets))
+        writes = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in datasets]
+        counts = [write.result() for write in writes]
     (edition / _COMPLETE).write_note("")
     return stack(counts)
 

@@ -35,6 +35,8 @@ def backfill(workspace: Workspace, dates: DateRange = ALL_DATES) -> None:
     Streams that follow silver skip rebuilt rows, so the two layer streams first catch up with the originals; do the
     same beforehand for any other stream that reads silver.
     """
+    if workspace.bronze.read().isEmpty() and not workspace.silver.read().isEmpty():
+        raise ValueError(f"there is no bronze at {workspace.bronze.path}, so a rebuild would empty silver and gold")
     _catch_up(workspace)
     workspace.silver.rewrite_dates(valid_readings(workspace.bronze.read(), workspace.settings.rules), dates)
     minutes = window_metrics(workspace.silver.read_dates(dates), workspace.settings.overheat_limit)

@@ -7,7 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task meets only a few dates or hours, so it can keep a file open for each instead of sorting its rows first.
+# A write fails if this changes under it, so it is only for sessions that nobody else is using.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _EVERYWHERE = {
+    **UNSORTED_WRITES,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -59,7 +64,7 @@ def is_local(spark: SparkSession) -> bool:
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply `defaults` for the length of the block. Whatever the session's owner has set wins.
 
-    A setting is taken back only when no thread needs it any more, because Spark reads some twice during one write.
+    A setting is taken back only when no thread needs it any more.
     """
     with _LOANS_LOCK:
         fresh = _set_missing(spark, defaults)

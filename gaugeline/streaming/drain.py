@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from gaugeline.session import default_settings, is_local
+from gaugeline.session import UNSORTED_WRITES, default_settings, is_local
 from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath
 from gaugeline.sources.table import Table
 
@@ -79,8 +79,12 @@ def to_handler(
 ) -> Progress:
     """Pass every micro-batch and its id to `write`, which returns the rows it wrote. A crash repeats the last one."""
     written = []
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, no: written.append(write(batch, no)))
-    progress = _drain(rows.sparkSession, writer, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with default_settings(batch.sparkSession, UNSORTED_WRITES):
+            written.append(write(batch, batch_id))
+
+    progress = _drain(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
     return replace(progress, output_rows=sum(written))
 
 

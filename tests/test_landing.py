@@ -100,3 +100,7 @@ def test_compaction_keeps_every_field_and_can_be_repeated(workspace):
         assert sum(hour["source_files"] for hour in hours) == 10
         assert all(hour["archive_files"] <= 3 for hour in hours)
     assert {row["file_name"]: row["body"] for row in records(workspace.landing.loose_files())} == files
+
+    unexpired = workspace.landing.loose_files().where(F.col("file_name") > "5")
+    compact_landing(workspace, unexpired)
+    assert read_archive(workspace).count() == 10

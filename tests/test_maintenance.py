@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from gaugeline import Rules, Settings, Workspace
 from gaugeline.jobs.maintenance import backfill, merge_small_files, repair_gold, roll_up_hours
 from gaugeline.sources.table import DateRange
 from gaugeline.streaming.layers import stream_gold, stream_silver
-from tests.builders import at, bronze, data_files, reading, tuples
+from tests.builders import at, bronze, data_files, reading, silver, tuples
 
 DAY = 86_400
 
@@ -27,6 +29,13 @@ def test_maintenance_of_an_empty_workspace_does_nothing(workspace):
     assert repair_gold(workspace).count() == roll_up_hours(workspace).read().count() == 0
 
 
+def test_a_backfill_without_bronze_is_refused(spark, workspace):
+    workspace.silver.append(silver(spark, reading()))
+    with pytest.raises(ValueError, match="no bronze"):
+        backfill(workspace)
+    assert workspace.silver.read().count() == 1
+
+
 def test_a_backfill_applies_new_rules_to_its_dates_only(spark, workspace):
     workspace.bronze.append(bronze(spark, *(reading(day * DAY, temperature=130.0) for day in range(3))))
     backfill(workspace)
