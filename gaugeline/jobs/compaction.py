@@ -10,6 +10,7 @@ from gaugeline.operators.shaping import stack
 from gaugeline.schemas import INSTANT, INT, TEXT, schema_of
 from gaugeline.sources.records import split_records
 from gaugeline.sources.scratch import materialize
+from gaugeline.sources.storage import file_writer
 from gaugeline.sources.table import Table, by_hour
 from gaugeline.sources.workspace import Workspace
 
@@ -70,7 +71,7 @@ def _write_archive(workspace: Workspace, records: DataFrame, records_per_file: i
         F.xxhash64("file_name", "line_no").alias("origin"),
     )
     lines = landed
-    if archive.find("hour=*"):
+    if archive.count("hour=*"):
         archived = read_archive(workspace).join(landed.select("landed_hour").distinct(), "landed_hour", "left_semi")
         lines = stack([landed, archived.select("record", "landed_hour").exceptAll(landed.drop("origin"))])
     shards = lines.groupBy("landed_hour").agg(ceil_div(F.count("*"), records_per_file).alias("shards"))
@@ -79,4 +80,4 @@ def _write_archive(workspace: Workspace, records: DataFrame, records_per_file: i
         .repartition("landed_hour", F.pmod(F.coalesce("origin", F.xxhash64("record")), "shards"))
         .select("record", F.substring(format_iso("landed_hour"), 1, 13).alias("hour"))
     )
-    sharded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").text(archive.path)
+    file_writer(sharded, "overwrite").partitionBy("hour").text(archive.path)

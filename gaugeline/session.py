@@ -44,11 +44,14 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def fit_to_machine(spark: SparkSession) -> None:
     """Size a local session's tasks to its cores, where its owner has not chosen otherwise. Clusters are left alone.
 
-    Spark's defaults would give a stream 200 state partitions, and a file of a few megabytes only one or two tasks.
+    Spark's defaults would give a stream 200 state partitions, a table one listing task for each of its dates, and a
+    file of a few megabytes only one or two tasks.
     """
     if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
         sizes = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         }

@@ -1,11 +1,10 @@
 """The landing folder, where readings arrive as JSON.
 
 Senders drop loose files into the folder itself: a `.jsonl` file holds one record per line, and any other file one
-record, however it is indented. Spark jobs land many readings per JSON Lines file, one sub-folder of `bulk/` per
-delivery. JSON has no NaN or infinity, so bulk files spell them as strings and only there are they read back.
+record, however it is indented. Spark jobs, one at a time, land many readings per JSON Lines file in `bulk/`.
+JSON has no NaN or infinity, so bulk files spell them as strings and only there are they read back.
 """
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,10 +16,12 @@ from gaugeline.functions.json_text import is_blank
 from gaugeline.schemas import BIGINT, BRONZE, INSTANT, LANDING_FILES, TEXT, schema_of
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.records import LINES_SUFFIX, parse_records
-from gaugeline.sources.storage import StoragePath, file_stream_reader
+from gaugeline.sources.storage import StoragePath, file_stream_reader, file_writer
 
 LISTING = schema_of(file_name=TEXT, landed_at=INSTANT, size=BIGINT)
 
+_VISIBLE = "[!._]*"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -45,13 +46,12 @@ class LandingFolder:
         self.bulk.make_folder()
 
     def land(self, raw: DataFrame) -> Delivery:
-        """Write the six reading fields of every row, nulls included, as a new delivery."""
-        name = f"delivery-{uuid.uuid4().hex}"
-        written = Observation()
+        """Write the six reading fields of every row, nulls included, to new files."""
+        before, written = self.bulk.count(_VISIBLE), Observation()
         observed = raw.select(*BRONZE.names).observe(written, F.count("*").alias("readings"))
-        observed.write.option("ignoreNullFields", False).json((self.bulk / name).path)
-        added, total = self.listing().agg(F.count_if(F.col("file_name").contains(name)), F.count("*")).first()
-        return Delivery(written.get["readings"], added, total)
+        file_writer(observed, "append").option("ignoreNullFields", False).json(self.bulk.path)
+        in_bulk, beside_bulk = self.bulk.count(_VISIBLE), self.location.count(_VISIBLE) - 1
+        return Delivery(written.get["readings"], in_bulk - before, in_bulk + beside_bulk)
 
     def listing(self) -> DataFrame:
         """Path, arrival time and size of every file, without opening any. A missing folder has no files.
@@ -87,5 +87,5 @@ class LandingFolder:
         singles = reader().text(folder, wholetext=True).where(~F.col("_metadata.file_name").endswith(LINES_SUFFIX))
         landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
         loose = lines.select("value", landed_at).union(singles.select("value", landed_at)).toDF("record", "landed_at")
-        bulk = reader().schema(BRONZE).json(self.bulk.path, recursiveFileLookup=True).select("*", landed_at)
+        bulk = reader().schema(BRONZE).json(self.bulk.path).select("*", landed_at)
         return bulk.unionByName(parse_records(loose.where(~is_blank(F.col("record"))), keep=["landed_at"]))

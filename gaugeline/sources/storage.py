@@ -1,14 +1,24 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 # Spark's default encoding of timestamps has no statistics, so filters on time could not skip anything.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
+def file_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer for a folder that earlier jobs wrote too. Overwriting swaps only the partitions that receive rows.
+
+    Under Hadoop's default attempt id, the commit would also publish the finished tasks of a job that was killed.
+    """
+    options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return rows.write.mode(mode).options(**options)
+
+
 def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader of new files, at most `max_files` per micro-batch.
 
@@ -47,6 +57,11 @@ class StoragePath:
         if not file_system.mkdirs(path):
             raise OSError(f"cannot create the folder {self.path}")
 
+    def count(self, pattern: str) -> int:
+        """How many paths below this folder match a glob `pattern`."""
+        file_system, glob = (self / pattern)._resolve()
+        return len(file_system.globStatus(glob) or [])
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob `pattern`, relative to it."""
         file_system, glob = (self / pattern)._resolve()

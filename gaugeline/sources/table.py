@@ -3,7 +3,6 @@
 Any engine can read these folders. They have no transactions, so each table takes one writing job at a time.
 """
 
-import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -18,7 +17,7 @@ from gaugeline.schemas import BIGINT, DATE, INSTANT, INT, TEXT, schema_of
 from gaugeline.session import default_settings
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.scratch import cached
-from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader
+from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader, file_writer
 
 # Stored beside the declared columns, where they apply: the micro-batch that appended a row, or when it was rebuilt.
 LINEAGE = schema_of(batch_id=BIGINT, rebuilt_at=INSTANT)
@@ -188,11 +187,8 @@ class Table:
         """Overwriting is dynamic: Spark swaps in the partitions that received rows once all tasks have succeeded."""
         if mode == "overwrite" and not self.partitions:
             raise ValueError(f"the table at {self.path} has no partitions, so it can only be appended to")
-        writer = laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        # Under Hadoop's default attempt id, the commit would also publish the finished tasks of a job that was killed.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with default_settings(laid_out.sparkSession, PARQUET_SETTINGS):
-            writer.partitionBy(*self._levels()).parquet(self.path)
+            file_writer(laid_out, mode).partitionBy(*self._levels()).parquet(self.path)
 
     def _write_empty(self, folder: str, mode: str) -> None:
         with default_settings(self.spark, PARQUET_SETTINGS):

@@ -52,7 +52,7 @@ class Progress:
 
 def has_run(checkpoint: StoragePath) -> bool:
     """Whether the stream has ever completed a micro-batch."""
-    return bool(checkpoint.find("commits/[0-9]*"))
+    return checkpoint.count("commits/[0-9]*") > 0
 
 
 def completed_runs(checkpoint: StoragePath) -> int:
@@ -124,7 +124,12 @@ def _drain(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: StoragePath, settings: Mapping[str, str] | None = None
 ) -> Progress:
     started = time.monotonic()
-    file_settings = {**PARQUET_SETTINGS, **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {})}
+    file_settings = {
+        **PARQUET_SETTINGS,
+        **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {}),
+        # Spark would otherwise start a task per new file just to look up its size, and senders drop a file per reading.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, spark.sparkContext.defaultParallelism)),
+    }
     state_settings = {**({} if is_local(spark) else _STATE_ON_DISK), **(settings or {})}
     with default_settings(spark, file_settings):
         with _STARTING, default_settings(spark, state_settings):
