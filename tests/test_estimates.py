@@ -85,6 +85,14 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_split(spark, awkward_dir):
     assert bag(sample_per_machine(raw.repartition(5))) == sample != bag(sample_per_machine(raw, seed=1))
 
 
+def test_a_sample_favours_neither_early_nor_late_arrivals(spark, sample_dir):
+    medians = read_table(spark, sample_dir, "readings").groupBy("machine_id").agg(F.median(F.unix_micros("landed_at")))
+    draws = exploration.machine_reading_sample(spark, sample_dir).where("group_rows >= 100")
+    compared = draws.join(medians.toDF("machine_id", "median"), "machine_id")
+    count, early = compared.agg(F.count("*"), F.count_if(F.unix_micros("landed_at") < F.col("median"))).first()
+    assert early / count == pytest.approx(0.5, abs=2 / math.sqrt(count))
+
+
 def test_every_copy_of_a_row_is_as_likely_as_any_other_row(spark):
     # Each of 400 machines has 30 copies of one row and 70 different rows.
     place = F.col("id") % 100

@@ -58,7 +58,7 @@ def test_bronze_remembers_when_each_file_landed(workspace):
     drop_files(workspace, {"one.json": "{}", "two.jsonl": "{}\n{}"})
     for name, second in {"one.json": 0, "two.jsonl": 60}.items():
         os.utime(Path(workspace.landing.location.path, name), (at(second).timestamp(),) * 2)
-    stream_bronze(workspace)
+    assert stream_bronze(workspace).input_rows == 3
     assert tuples(workspace.readings.read(), "landed_at") == [(at(0),), (at(60),), (at(60),)]
 
 

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugeline.plans.catalog import QUERIES, sql_of
 from gaugeline.schemas import BREAKDOWNS
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.table import Table
-from gaugeline.streaming import dedupe, live, notifications, tickets, windows
+from gaugeline.streaming import dedupe, drain, live, notifications, tickets, windows
 from tests.builders import at, bronze, crash_after, forget_last_commit, reading, silver, tuples
+from tests.comparison import assert_matches_sql
 
 
 def run(stream, workspace, *readings):
@@ -125,3 +127,11 @@ def test_tickets_and_readings_match_once_whichever_comes_first(spark, workspace)
 
     matches = tuples(tickets.breakdown_context_table(workspace).read(), "breakdown_id", "event_time")
     assert matches == [(1, at(0)), (1, at(0)), (2, at(midnight - 290)), (2, at(midnight - 10))]
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_metrics", "stream_gold_upsert", "stream_machine_state", "stream_silence_alerts"]
+)
+def test_results_are_the_same_with_the_state_store_of_a_cluster(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(drain, "is_local", lambda _: False)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(QUERIES[name]), awkward_dir)
