@@ -1,9 +1,11 @@
 """Building a Spark session, and lending an existing one the settings that a job needs."""
 
+import os
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +65,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package from where it lies. Clusters have it shipped."""
+    if is_local(spark):
+        environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+        folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+        if home not in folders:
+            environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply `defaults` for the length of the block. Whatever the session's owner has set wins.

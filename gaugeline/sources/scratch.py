@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,11 @@ from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are in a table nothing needs the shuffles behind them, which would else stay until a garbage collection.
+_TABLE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`. Only a single machine may do without one."""
@@ -34,9 +39,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts lineage in a way that survives lost executors, and it tells the planner the true size of the rows.
     """
+    return _through_table(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like `materialize` whose tables last only for the block, for the steps of a long computation."""
+    folder = StoragePath(spark, scratch_folder(spark, purpose))
+    try:
+        yield lambda rows: _through_table(rows, (folder / uuid.uuid4().hex).path)
+    finally:
+        folder.discard_temporary()
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    with default_settings(spark, PARQUET_SETTINGS):
+    with default_settings(spark, _TABLE_SETTINGS):
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

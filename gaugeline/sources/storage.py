@@ -104,6 +104,12 @@ class StoragePath:
         file_system.deleteOnExit(path)
         return child
 
+    def discard_temporary(self) -> None:
+        """Remove a folder made by `temporary_child` ahead of time. Any other path is left alone."""
+        file_system, path = self._resolve()
+        if file_system.cancelDeleteOnExit(path):
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
