@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeline.session import default_settings
 from gaugeline.sources.scratch import Store
 
 ROWS_PER_SALT = 256
@@ -92,4 +93,6 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> list[Row]:
     """At most `per_label` distinct rows of each label, chosen by hash. Tasks pass on only their own best rows."""
     place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(*rows.columns), *rows.columns))
     chosen = rows.distinct().withColumn("place", place).where(F.col("place") <= per_label).drop("place")
-    return sorted(chosen.collect())
+    # Beyond this threshold, Spark would rank all rows of a label in one task.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_label)}):
+        return sorted(chosen.collect())
