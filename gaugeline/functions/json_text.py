@@ -38,7 +38,8 @@ def is_object(record: Column) -> Column:
 
 def number_value(value: Column) -> Column:
     """A variant as a double if it is a JSON number. Quoted numbers and booleans, which a cast accepts, give null."""
-    return F.to_json(value).try_cast("double")
+    overflowed = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
+    return F.coalesce(F.to_json(value).try_cast("double"), overflowed)
 
 
 def tag_strings(record: Column) -> Column:

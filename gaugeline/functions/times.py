@@ -21,8 +21,13 @@ def parse_time(text: Column) -> Column:
     Nearly all senders write `2026-07-07T15:04:05Z`. That is recognised without a regular expression, and in a UTC
     session its `Z` is cut off, because looking up a zone costs as much as the rest of the parse.
     """
-    is_usual = (F.octet_length(text) == 20) & text.endswith("Z") & text.contains("-")
-    without_zone = F.substring(text.cast("binary"), 1, 19).cast("string")
+
+    def part(first: int, length: int = 1) -> Column:
+        return F.substring(text.cast("binary"), first, length)
+
+    separated = (part(5) == b"-") & (part(8) == b"-") & (part(14) == b":") & (part(17) == b":")
+    is_usual = (F.octet_length(text) == 20) & text.endswith("Z") & separated & part(19).between(b"0", b"9")
+    without_zone = part(1, 19).cast("string")
     unambiguous = (
         F.when(is_usual, F.when(F.current_timezone().isin("UTC", "Etc/UTC"), without_zone).otherwise(text))
         .when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)

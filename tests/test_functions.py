@@ -24,6 +24,7 @@ TIMES = {
     "1969-12-31T23:59:59Z": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
     **dict.fromkeys([None, "", "abc", "now", "15:04:05", "2026", "1789430000", "07/07/2026", "20260707T150405"]),
     **dict.fromkeys(["2026-02-30T00:00:00Z", "2026-07-07T24:00:00Z", "2026-07-07T15:04:05 Europe/Paris"]),
+    **dict.fromkeys(["12026-07-07T15:4:05Z", "-2026-07-07T15:4:05Z", "2026-7-7T15:04:05.1Z", "2026-07-07T15:04:5 Z"]),
 }
 
 
