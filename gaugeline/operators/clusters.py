@@ -1,18 +1,18 @@
 """Machines of a line that overheat together.
 
 Links can be as many as the square of a line's size, so they are never listed. Machines with the same overheating
-minutes count as one pattern, a line's patterns are cut into blocks of bounded size, and a task compares two blocks.
-It reports one row per pattern: how many machines it links to, and one pattern that it is connected with.
+minutes count as one pattern, a line's patterns are cut into blocks of bounded size, and a task compares two blocks
+that have minutes in common. It reports one row per pattern: how many machines it links to, and one pattern that it is
+connected with.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import ceil_div
 from gaugeline.functions.times import MINUTE
 from gaugeline.operators.components import component_roots
 from gaugeline.operators.fleet import with_known
@@ -38,11 +38,13 @@ def overheating_clusters(
         .agg(F.sort_array(F.collect_set(F.floor(F.unix_seconds("event_time") / MINUTE))).alias("minutes"))
         .where(F.size("minutes") >= min_shared_minutes)
     )
-    members = materialize(with_known(hot_minutes, machines, "line_id"), "hot-minutes")
-    patterns = members.groupBy("line_id", "minutes").agg(
-        F.min("machine_id").alias("pattern"), F.count("*").alias("machines")
+    digested = hot_minutes.withColumn("digest", F.unhex(F.sha2(F.to_json("minutes"), 256)))
+    members = materialize(with_known(digested, machines, "line_id"), "hot-minutes")
+    patterns = members.groupBy("line_id", "digest").agg(
+        F.min("machine_id").alias("pattern"), F.count("*").alias("machines"), F.min(F.col("minutes")[0]).alias("onset")
     )
-    findings = materialize(_compare_blocks(patterns, min_shared_minutes, block_size), "pattern-links")
+    histories = members.select(F.col("machine_id").alias("pattern"), "minutes")
+    findings = materialize(_compare_blocks(patterns, histories, min_shared_minutes, block_size), "pattern-links")
     links = findings.groupBy("pattern").agg(F.sum("links").alias("links"))
     roots = component_roots(findings.select("pattern", "anchor")).withColumnRenamed("node", "pattern")
     linked = (
@@ -57,19 +59,28 @@ def overheating_clusters(
         .where(F.col("direct_links") > 0)
     )
     sizes = linked.groupBy("cluster_id").agg(F.sum("machines").alias("cluster_size"))
-    clustered = members.join(linked.join(sizes, "cluster_id"), ["line_id", "minutes"])
+    clustered = members.join(linked.join(sizes, "cluster_id"), ["line_id", "digest"])
     return clustered.select("machine_id", "line_id", "cluster_id", "cluster_size", "direct_links")
 
 
-def _compare_blocks(patterns: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    """Per linked pattern and pair of blocks: the machines it `links` to there, and its component's `anchor`."""
-    blocks = patterns.groupBy("line_id").agg(ceil_div(F.count("*"), block_size).alias("blocks"))
+def block_meetings(blocked: DataFrame, min_shared: int) -> DataFrame:
+    """Each `block` of a line with every `other` one, itself included, that has `min_shared` of its minutes."""
+    hot = blocked.select("line_id", F.explode("minutes").alias("minute"), "block").distinct()
+    together = hot.join(hot.withColumnRenamed("block", "other"), ["line_id", "minute"])
+    return together.groupBy("line_id", "block", "other").count().where(F.col("count") >= min_shared).drop("count")
+
+
+def _compare_blocks(patterns: DataFrame, histories: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """Per linked pattern and pair of blocks: the machines it `links` to there, and its component's `anchor`.
+
+    Patterns that begin at about the same time share a block, so that blocks from different times need not meet.
+    """
+    place = F.row_number().over(Window.partitionBy("line_id").orderBy("onset", "pattern")) - 1
+    blocked = patterns.select("line_id", "pattern", "machines", F.floor(place / block_size).alias("block"))
+    blocked = materialize(blocked.join(histories, "pattern"), "patterns")
     tile = ["line_id", "low_block", "high_block"]
-    tiled = (
-        patterns.join(blocks, "line_id")
-        .withColumn("block", F.pmod(F.xxhash64("pattern"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+    tiled = blocked.join(block_meetings(blocked, min_shared), ["line_id", "block"]).withColumns(
+        {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     )
     comparison = _tile_comparison(min_shared)
     return spread(tiled, *tile).groupBy(*tile).applyInArrow(comparison, "pattern string, links long, anchor string")
