@@ -1,7 +1,7 @@
 """Views across machines, by line, site and model.
 
 The roster grows with the fleet, so Spark decides by its size whether to broadcast it. It is joined after a machine's
-rows are reduced wherever that is possible; elsewhere adaptive execution splits a busy machine's side of the join.
+rows are reduced, so that a busy machine does not make the join uneven.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import exceeds
 from gaugeline.functions.times import HOUR, floor_time
 from gaugeline.operators.metrics import pooled_mean
-from gaugeline.operators.ordered import with_banded_median, with_median
-from gaugeline.operators.shaping import fan_out
+from gaugeline.operators.ordered import percentile_rank, values_at_ranks, with_banded_median, with_median
+from gaugeline.operators.shaping import count_copies, fan_out
 from gaugeline.schemas import MINUTE_KEY, SENSORS
 from gaugeline.sources.scratch import materialize
 
@@ -98,24 +98,20 @@ def activity_totals(sketches: DataFrame) -> DataFrame:
 
 
 def sensor_quantiles(
-    clean: DataFrame, machines: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 95, 99), accuracy: int = 10_000
+    clean: DataFrame, machines: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Per model and sensor, observed values whose rank is within 1/`accuracy` of each of `percents`.
+    """Per model and sensor, the observed values at each of `percents`.
 
-    Tasks build mergeable summaries, so a dominant model is no burden on any one of them.
+    Sensors report few distinct values, so tasks count them per machine before anything is shuffled or joined, and the
+    quantiles of the merged counts are exact. A busy machine or a dominant model burdens no task.
     """
-    fractions = [percent / 100 for percent in percents]
-    models = (
-        clean.join(machines, "machine_id", "left")
-        .groupBy("model")
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.percentile_approx(sensor, fractions, accuracy).alias(sensor) for sensor in SENSORS),
-        )
-    )
+    counted = count_copies(clean.unpivot("machine_id", list(SENSORS), "sensor", "value"))
+    by_model = counted.join(machines, "machine_id", "left").groupBy(F.struct("model", "sensor").alias("group"), "value")
+    histogram = materialize(by_model.agg(F.sum("copies").alias("copies")), "histogram")
+    sizes = histogram.groupBy("group").agg(F.sum("copies").alias("reading_count"))
+    found = values_at_ranks(histogram, ["group"], {f"p{percent}": percentile_rank(percent) for percent in percents})
     estimates = fan_out(
-        {"sensor": sensor, "percent": percent, "reading_count": F.col("readings"), "estimate": F.col(sensor)[index]}
-        for sensor in SENSORS
-        for index, percent in enumerate(percents)
+        {"percent": percent, "reading_count": F.col("reading_count"), "estimate": F.col(f"p{percent}")}
+        for percent in percents
     )
-    return models.select("model", estimates)
+    return sizes.join(found, "group").select("group.model", "group.sensor", estimates)

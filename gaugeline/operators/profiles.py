@@ -1,6 +1,6 @@
 """What is normal for a machine or a model: distributions, correlations and jointly implausible readings."""
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import exceeds, snap_to_zero
 from gaugeline.operators.fleet import with_known
 from gaugeline.operators.metrics import while_running
-from gaugeline.operators.ordered import percentile_rank, values_at_ranks
+from gaugeline.operators.ordered import percentile_rank, time_block, values_at_ranks
 from gaugeline.operators.shaping import count_copies
 from gaugeline.schemas import SENSORS
 from gaugeline.sources.scratch import materialize
@@ -69,14 +69,13 @@ def multivariate_outliers(
     """Running readings whose squared Mahalanobis distance from their model's mean is above `limit`.
 
     A model with few readings, a constant sensor or collinear sensors has no usable fit and gives no rows.
+
+    Only moments per machine and block of time meet the roster. They also carry the fits back to the readings, so a busy
+    machine's readings are scored block by block in many tasks.
     """
-    readings = with_known(while_running(clean), machines, "model")
-    fits = readings.groupBy("model").agg(
-        F.count("*").alias("readings"),
-        *(F.avg(sensor).alias(f"mean_{sensor}") for sensor in SENSORS),
-        *(F.stddev_samp(sensor).alias(f"spread_{sensor}") for sensor in SENSORS),
-        *(_correlation(a, b).alias(f"{a}_{b}") for a, b in combinations(SENSORS, 2)),
-    )
+    readings = while_running(clean).withColumn("block", time_block("event_time"))
+    blocks = materialize(model_moments(readings, machines), "moments")
+    fits = _pool_moments(blocks)
     # Standard scores t, h and v, and their quadratic form under the inverse of the 3 x 3 correlation matrix.
     t, h, v = (F.try_divide(F.col(s) - F.col(f"mean_{s}"), F.col(f"spread_{s}")) for s in SENSORS)
     th, tv, hv = (F.col(f"{a}_{b}") for a, b in combinations(SENSORS, 2))
@@ -85,7 +84,38 @@ def multivariate_outliers(
     products = t * h * (tv * hv - th) + t * v * (th * hv - tv) + h * v * (th * tv - hv)
     distance = F.try_divide(squares + 2 * products, determinant).alias("distance_squared")
 
-    # Knowing how small the fits really are, Spark can bring them to the readings instead of shuffling those.
     usable = materialize(fits.where((F.col("readings") >= min_readings) & (determinant >= _SINGULAR)), "fits")
-    scored = readings.join(usable, "model").select("model", "machine_id", "event_time", *SENSORS, distance)
+    fitted = readings.join(blocks.select("machine_id", "block", "model").join(usable, "model"), ["machine_id", "block"])
+    scored = fitted.select("model", "machine_id", "event_time", *SENSORS, distance)
     return scored.where(exceeds(F.col("distance_squared"), limit))
+
+
+def model_moments(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per machine and `block`: its model, `n` readings, and the sensors' means, extremes and covariances."""
+    moments = readings.groupBy("machine_id", "block").agg(
+        F.count("*").alias("n"),
+        *(F.avg(sensor).alias(sensor) for sensor in SENSORS),
+        *(F.min(sensor).alias(f"least_{sensor}") for sensor in SENSORS),
+        *(F.max(sensor).alias(f"most_{sensor}") for sensor in SENSORS),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(SENSORS, 2)),
+    )
+    return with_known(moments, machines, "model")
+
+
+def _pool_moments(blocks: DataFrame) -> DataFrame:
+    """Each model's `readings`, and its sensors' means, sample deviations and correlations; null for a constant one."""
+    n = F.col("n")
+    means = blocks.groupBy("model").agg(*((F.sum(n * F.col(s)) / F.sum(n)).alias(f"mean_{s}") for s in SENSORS))
+
+    def products(a: str, b: str) -> Column:
+        between = (F.col(a) - F.col(f"mean_{a}")) * (F.col(b) - F.col(f"mean_{b}"))
+        return F.when(F.min(f"least_{a}") < F.max(f"most_{a}"), F.sum(n * (F.col(f"{a}_{b}") + between)))
+
+    return blocks.join(means, "model").groupBy(*means.columns).agg(
+        F.sum(n).alias("readings"),
+        *(F.sqrt(F.try_divide(products(s, s), F.sum(n) - 1)).alias(f"spread_{s}") for s in SENSORS),
+        *(
+            F.try_divide(products(a, b), F.sqrt(products(a, a) * products(b, b))).alias(f"{a}_{b}")
+            for a, b in combinations(SENSORS, 2)
+        ),
+    )

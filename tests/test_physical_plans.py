@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gaugeline.operators import fleet, profiles
 from gaugeline.plans.catalog import QUERIES, sql_of
 from gaugeline.session import default_settings
 from tests.comparison import assert_matches_sql
@@ -66,3 +67,14 @@ def test_joins_need_no_broadcast(spark, awkward_dir, capsys, name):
         result = QUERIES[name](spark, awkward_dir)
         assert not re.search("Broadcast|Cartesian", final_plan(result, capsys))
         assert_matches_sql(result, sql_of(QUERIES[name]), awkward_dir)
+
+
+@pytest.mark.parametrize(("module", "name"), [(fleet, "approx_sensor_quantiles"), (profiles, "multivariate_outliers")])
+def test_readings_are_reduced_before_they_meet_the_roster(spark, awkward_dir, capsys, monkeypatch, module, name):
+    steps = []
+    monkeypatch.setattr(module, "materialize", lambda rows, _: steps.append(rows) or rows)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        QUERIES[name](spark, awkward_dir)
+        plan = final_plan(steps[0], capsys)
+    between_join_and_scan = plan.split("SortMergeJoin")[1].split("readings.parquet")[0]
+    assert "partial_count" in between_join_and_scan.rpartition("Exchange")[2]
