@@ -1,4 +1,4 @@
-"""The command line: one command per job on a workspace, and `query` for the named queries on a data set."""
+"""The command line: one command per job, and `query` for the named queries on a data set or workspace."""
 
 import argparse
 import inspect
@@ -8,9 +8,10 @@ from dataclasses import fields, is_dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import maintenance
+from gaugeline.jobs.audit import audit_workspace, spot_checks
 from gaugeline.jobs.compaction import compact_landing
 from gaugeline.jobs.dashboard import refresh_dashboard
 from gaugeline.jobs.layers import run_bronze, run_gold, run_silver
@@ -25,21 +26,12 @@ from gaugeline.plans.catalog import QUERIES
 from gaugeline.schemas import BREAKDOWNS, MINUTE_KEY, SENSORS
 from gaugeline.session import build_session
 from gaugeline.settings import Rules, Settings
+from gaugeline.sources.dataset import StoredLayers
 from gaugeline.sources.storage import file_stream_reader
-from gaugeline.sources.table import DateRange
+from gaugeline.sources.table import ALL_DATES, DateRange
 from gaugeline.sources.workspace import Workspace
-from gaugeline.streaming import dedupe, live, notifications, tickets, windows
-
-MONITORS = {
-    "live-gold": live.stream_live_gold,
-    "machine-state": live.stream_machine_state,
-    "arrival-quality": live.stream_arrival_quality,
-    "distinct-readings": dedupe.stream_distinct_readings,
-    "sustained-vibration": windows.stream_sustained_vibration,
-    "error-sessions": windows.stream_error_sessions,
-    "silence-alerts": windows.stream_silence_alerts,
-    "alert-changes": notifications.stream_alert_changes,
-}
+from gaugeline.streaming import tickets
+from gaugeline.streaming.followers import MONITORS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = build_session(args.master)
     if args.command == "query":
-        result = QUERIES[args.name](spark, args.data_dir)
+        result = _query(spark, args)
     else:
         result = args.job(Workspace(spark, args.root, _settings(args)), args)
     if getattr(args, "output", None):
@@ -79,7 +71,8 @@ def _parser() -> ArgumentParser:
     job("bronze", "ingest newly landed files", lambda ws, _: run_bronze(ws))
     job("silver", "validate new bronze rows", lambda ws, _: run_silver(ws))
     job("gold", "write the machine-minutes that have closed", lambda ws, _: run_gold(ws))
-    job("run", "update all three layers and show their health", lambda ws, _: run_pipeline(ws))
+    job("run", "update all three layers and show their health and newest rows", _run)
+    job("audit", "account for every reading and file, and check the run log", lambda ws, _: audit_workspace(ws))
 
     cycle = job("cycle", "update all three layers and log the run; schedule this one", _cycle)
     cycle.add_argument("--run-id", help="the scheduler's id for this attempt")
@@ -90,16 +83,18 @@ def _parser() -> ArgumentParser:
     job("compact", "archive the loose landing files by hour", lambda ws, _: compact_landing(ws))
     for name, purpose, upkeep in [
         ("backfill", "rebuild silver and gold in batch", maintenance.backfill),
-        ("repair", "merge late readings into gold", maintenance.repair_gold),
-        ("repack", "merge the small files of silver and gold", maintenance.merge_small_files),
+        ("repair", "make gold's closed minutes agree with silver", maintenance.repair_gold),
+        ("repack", "merge the small files of the layers", maintenance.merge_small_files),
         ("rollup", "rewrite the hourly table", lambda ws, dates: maintenance.roll_up_hours(ws, dates).read()),
     ]:
-        dated = job(name, purpose, partial(_on_dates, upkeep))
-        dated.add_argument("--first-date", type=date.fromisoformat, help="first UTC event date")
-        dated.add_argument("--last-date", type=date.fromisoformat, help="last UTC event date")
-
-    monitor = job("monitor", "update a table that follows the layers", lambda ws, args: MONITORS[args.name](ws))
-    monitor.add_argument("name", choices=MONITORS)
+        _add_date_options(job(name, purpose, partial(_on_dates, upkeep)))
+    expire = job("expire", "drop old bronze and silver rows and merge small files", _expire)
+    expire.add_argument("landed_before", type=_instant, help="ISO-8601 time; rows that landed earlier go")
+    restart = job("restart-gold", "start gold afresh from silver, without readings dated ahead", _restart_gold)
+    restart.add_argument("--max-clock-lead", type=int, default=120, help="seconds that a clock may run ahead")
+
+    monitor = job("monitor", "update a table that follows the layers", _monitor)
+    monitor.add_argument("name", choices=[name.replace("_", "-") for name in MONITORS])
     match = job("match-tickets", "attach recent readings to new breakdown tickets", _match_tickets)
     train = job("train-risk", "train and save the breakdown risk model", _train_risk)
     for command in (match, train):
@@ -107,9 +102,12 @@ def _parser() -> ArgumentParser:
     score = job("score-risk", "score silver's minutes", lambda ws, _: score_risk(ws).select(*MINUTE_KEY, "risk"))
 
     commands.add_parser("queries", help="list the named queries")
-    query = commands.add_parser("query", help="run a named query on a data set")
+    query = commands.add_parser("query", help="run a named query on a data set or on a workspace's layers")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("data_dir", help="folder with readings.parquet and the other tables")
+    query.add_argument("data_dir", help="a workspace's root, or a folder with readings.parquet and the other tables")
+    _add_date_options(query)
+    query.add_argument("--cut", type=_instant, help="where a model's training data ends, or old rows expire")
+    query.add_argument("--run-times", type=_instant, nargs="+", help="when a replay's runs start")
     for command in (score, query):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
@@ -126,11 +124,36 @@ def _add_workspace_options(command: ArgumentParser) -> None:
     group.add_argument("--delay-seconds", type=int, default=Settings.delay_seconds, help="how long minutes stay open")
     group.add_argument("--max-files-per-batch", type=int, help="cut a backlog into micro-batches")
     group.add_argument("--quarantine", action="store_true", help="keep rejected readings in a table of their own")
+    group.add_argument("--max-file-age-days", type=int, default=Settings.max_file_age_days, help="of landed files")
+    group.add_argument("--archive-landing", action="store_true", help="move ingested loose files to ingested/")
 
 
 def _settings(args: Namespace) -> Settings:
     rules = Rules(**{sensor: tuple(getattr(args, sensor)) for sensor in SENSORS}, extra=tuple(map(tuple, args.rule)))
-    return Settings(rules, args.overheat_limit, args.delay_seconds, args.max_files_per_batch, args.quarantine)
+    return Settings(rules, **{field.name: getattr(args, field.name) for field in fields(Settings)[1:]})
+
+
+def _add_date_options(command: ArgumentParser) -> None:
+    command.add_argument("--first-date", type=date.fromisoformat, help="first UTC event date")
+    command.add_argument("--last-date", type=date.fromisoformat, help="last UTC event date")
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    query, dates = QUERIES[args.name], DateRange(args.first_date, args.last_date)
+    options = {name: value for name in ("cut", "run_times") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    workspace = Workspace(spark, args.data_dir)
+    if (workspace.root / "tables").exists():
+        return query(spark, StoredLayers(workspace, dates), **options)
+    if dates != ALL_DATES:
+        raise SystemExit(f"dates can be chosen only in a workspace, and {args.data_dir} is none")
+    return query(spark, args.data_dir, **options)
 
 
 def _add_burst_options(command: ArgumentParser) -> None:
@@ -160,6 +183,23 @@ def _explore(workspace: Workspace, _: Namespace) -> dict:
     return {"files": file_inventory(workspace.landing.listing()), **first_look(workspace.landing.read())._asdict()}
 
 
+def _run(workspace: Workspace, _: Namespace) -> dict:
+    return {"health": run_pipeline(workspace), "latest": spot_checks(workspace)}
+
+
+def _expire(workspace: Workspace, args: Namespace) -> DataFrame:
+    return maintenance.maintain_layers(workspace, args.landed_before)
+
+
+def _restart_gold(workspace: Workspace, args: Namespace) -> dict:
+    set_aside = maintenance.restart_gold(workspace, args.max_clock_lead)
+    return {"readings_set_aside": set_aside.count(), "set_aside": set_aside}
+
+
+def _monitor(workspace: Workspace, args: Namespace) -> object:
+    return MONITORS[args.name.replace("-", "_")](workspace)
+
+
 def _cycle(workspace: Workspace, args: Namespace) -> DataFrame:
     return run_cycle(workspace, generate_burst(workspace.spark, _burst(args)) if args.generate else None, args.run_id)
 
@@ -177,7 +217,8 @@ def _train_risk(workspace: Workspace, args: Namespace) -> DataFrame:
 def _show(result: object, label: str = "") -> None:
     """Print a report part by part, and of a DataFrame its first rows."""
     if is_dataclass(result):
-        result = {field.name: getattr(result, field.name) for field in fields(result)}
+        names = ["watermark" if field.name == "watermark_ms" else field.name for field in fields(result)]
+        result = {name: getattr(result, name) for name in names}
     if isinstance(result, dict):
         for name, part in result.items():
             _show(part, f"{name}: ")

@@ -3,11 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugeline.operators.metrics import error_windows, overheating_windows
-from gaugeline.operators.quality import null_audit
-from gaugeline.operators.shaping import side_by_side
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming.drain import Progress
 from gaugeline.streaming.layers import stream_bronze, stream_gold, stream_silver
@@ -37,16 +34,17 @@ class GoldReport:
 
 def run_bronze(workspace: Workspace, raw: DataFrame | None = None) -> BronzeReport:
     """Ingest what has landed since the last run."""
-    return BronzeReport(stream_bronze(workspace, raw), workspace.bronze.read().count())
+    return BronzeReport(stream_bronze(workspace, raw), workspace.bronze.totals()["rows"])
 
 
 def run_silver(workspace: Workspace, raw: DataFrame | None = None) -> SilverReport:
-    """Clean what is new in bronze, then verify all of silver. A null or a corrupt row in it is an error."""
+    """Clean what is new in bronze, then verify all of silver by its totals. A null or a corrupt row is an error."""
     progress = stream_silver(workspace, raw)
-    bronze_rows = workspace.bronze.read().agg(F.count("*").alias("bronze_rows"))
-    facts = side_by_side(bronze_rows, null_audit(workspace.silver.read(), workspace.settings.rules)).first().asDict()
-    bronze, silver = facts.pop("bronze_rows"), facts.pop("row_count")
-    if leaks := {name: count for name, count in facts.items() if count}:
+    totals = workspace.silver.totals()
+    bronze, silver = workspace.bronze.totals()["rows"], totals["rows"]
+    facts = {name: totals[name] for name in (*workspace.silver.figures.counts, "unknown_status")}
+    facts["too_hot"] = totals["hottest"] is not None and totals["hottest"] > workspace.settings.rules.temperature[1]
+    if leaks := {name: found for name, found in facts.items() if found}:
         raise ValueError(f"silver holds invalid readings: {leaks}")
     return SilverReport(progress, bronze, silver, bronze - silver)
 
@@ -54,6 +52,5 @@ def run_silver(workspace: Workspace, raw: DataFrame | None = None) -> SilverRepo
 def run_gold(workspace: Workspace, clean: DataFrame | None = None) -> GoldReport:
     """Close the minutes that new silver rows allow, and list gold's minutes that overheated or had errors."""
     progress = stream_gold(workspace, clean)
-    gold = workspace.gold.read()
-    in_order = gold.orderBy("window_start", "machine_id")
-    return GoldReport(progress, gold.count(), overheating_windows(in_order), error_windows(in_order))
+    in_order = workspace.gold.read().orderBy("window_start", "machine_id")
+    return GoldReport(progress, workspace.gold.totals()["rows"], overheating_windows(in_order), error_windows(in_order))

@@ -1,17 +1,27 @@
 """Batch jobs that correct the layers or derive slower-moving tables from them. Run them between pipeline runs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugeline.functions.times import MINUTE, floor_time, utc_date
 from gaugeline.operators.fleet import activity_sketches
-from gaugeline.operators.lateness import gold_corrections, in_closed_minutes
+from gaugeline.operators.lateness import gold_corrections, has_closed
 from gaugeline.operators.metrics import hourly_metrics, window_metrics
 from gaugeline.operators.validation import valid_readings
-from gaugeline.schemas import BIGINT, BINARY, DOUBLE, INSTANT, TEXT, schema_of
-from gaugeline.sources.scratch import materialize
+from gaugeline.schemas import BIGINT, BINARY, DOUBLE, GOLD, INSTANT, MINUTE_KEY, TEXT, schema_of
+from gaugeline.sources.literals import inline_rows
+from gaugeline.sources.scratch import materialize, scratch_folder
+from gaugeline.sources.storage import StoragePath
 from gaugeline.sources.table import ALL_DATES, DateRange, Table, by_date
 from gaugeline.sources.workspace import Workspace
-from gaugeline.streaming.drain import has_run, saved_watermark
-from gaugeline.streaming.layers import stream_gold, stream_silver
+from gaugeline.streaming import drain, layers
+from gaugeline.streaming.followers import catch_up
+
+MAINTENANCE_REPORT = schema_of(
+    layer=TEXT, rows_before=BIGINT, files_before=BIGINT, rows_after=BIGINT, files_after=BIGINT
+)
 
 HOURLY_METRICS = schema_of(
     machine_id=TEXT,
@@ -32,36 +42,87 @@ def backfill(workspace: Workspace, dates: DateRange = ALL_DATES) -> None:
     """Rebuild silver and gold from bronze for the UTC event `dates`, under the workspace's current settings.
 
     Late readings and open minutes are included, other dates are left alone, and repeating it changes nothing.
-    Streams that follow silver skip rebuilt rows, so the two layer streams first catch up with the originals; do the
-    same beforehand for any other stream that reads silver.
+    All streams that follow the layers catch up first; monitors keep what they saw under the old rules. Dates of which
+    readings have expired are refused, because gold would lose them.
     """
-    if workspace.bronze.read().isEmpty() and not workspace.silver.read().isEmpty():
+    if workspace.silver.totals()["rows"] and not workspace.bronze.totals()["rows"]:
         raise ValueError(f"there is no bronze at {workspace.bronze.path}, so a rebuild would empty silver and gold")
-    _catch_up(workspace)
-    workspace.silver.rewrite_dates(valid_readings(workspace.bronze.read(), workspace.settings.rules), dates)
-    minutes = window_metrics(workspace.silver.read_dates(dates), workspace.settings.overheat_limit)
-    workspace.gold.rewrite_dates(minutes, dates)
+    if not layers.expired_minutes_table(workspace).read(dates.covers(utc_date("window_start"))).isEmpty():
+        raise ValueError("readings of these dates have expired, so a rebuild would take them out of gold")
+    catch_up(workspace)
+    layers.distrust_open_minutes(workspace)
+    silver, settings = workspace.clean_readings, workspace.settings
+    silver.rewrite_dates(valid_readings(workspace.readings.read_dates(dates), settings.rules, ["landed_at"]), dates)
+    layers.distrust_open_minutes(workspace)
+    counted = silver.read_dates(dates).where(layers.counts_in_gold(workspace))
+    workspace.gold.rewrite_dates(window_metrics(counted, settings.overheat_limit), dates)
+
 
+def merge_small_files(workspace: Workspace, dates: DateRange = ALL_DATES) -> DataFrame:
+    """`maintain_layers` without expiry: no row changes. Every run adds small files, so do this once a day."""
+    return maintain_layers(workspace, None, dates)
 
-def merge_small_files(workspace: Workspace, dates: DateRange = ALL_DATES) -> None:
-    """Rewrite silver and gold for `dates` in few, large files. Every run adds small ones, so do this once a day.
 
-    No row changes. As with a backfill, other streams that read silver must have caught up.
+def maintain_layers(workspace: Workspace, landed_before: datetime | None, dates: DateRange = ALL_DATES) -> DataFrame:
+    """Drop the bronze and silver rows that `landed_before` a time, and merge the small files of all three layers.
+
+    Gold keeps its history, and its open minutes and watermark. All streams that follow the layers catch up first. If
+    the job is interrupted, no row that was to stay is lost, and it can be run again. Returns each layer's rows and
+    files before and after.
+    """
+    catch_up(workspace)
+    expired = F.col("landed_at") < landed_before if landed_before else False
+    if landed_before:
+        minutes = workspace.clean_readings.read(expired).select(floor_time("event_time", MINUTE).alias("window_start"))
+        layers.expired_minutes_table(workspace).insert_unseen(minutes.distinct())
+    tables, report = {"bronze": workspace.readings, "silver": workspace.clean_readings, "gold": workspace.gold}, []
+    for layer, table in tables.items():
+        before = {"rows_before": table.totals()["rows"], "files_before": table.count_files()}
+        table.repack(dates, False if layer == "gold" else expired)
+        after = {"rows_after": table.totals()["rows"], "files_after": table.count_files()}
+        report.append({"layer": layer, **before, **after})
+    return inline_rows(workspace.spark, report, MAINTENANCE_REPORT)
+
+
+def restart_gold(workspace: Workspace, max_clock_lead: int = 2 * MINUTE) -> DataFrame:
+    """Start gold afresh from silver, as after a far-future clock has closed every minute; return what is set aside.
+
+    From now on gold ignores readings dated more than `max_clock_lead` seconds after they landed. A new stream reads
+    all of silver as one run, its closed minutes replace gold, and only then does it take the old stream's place, so an
+    interrupted restart is simply repeated. Gold rows whose readings have expired stay. No other table changes.
     """
-    _catch_up(workspace)
-    for table in (workspace.silver, workspace.gold):
-        table.rewrite_dates(table.read_dates(dates), dates, repack=True)
+    successor, closed = workspace.successor("gold"), scratch_folder(workspace.spark, "gold")
+    layers.limit_clock_lead(workspace, successor, max_clock_lead)
+    counts, fresh = layers.counts_in_gold(workspace, successor), Table(StoragePath(workspace.spark, closed), GOLD)
+    counted = workspace.follow(workspace.clean_readings, successor).where(counts)
+    minutes = layers.watermarked_minutes(workspace, successor, counted)
+    drain.to_handler(minutes, lambda batch, _: fresh.append(batch), workspace.checkpoint(successor))
+
+    history = workspace.gold.read().join(layers.expired_minutes_table(workspace).read(), "window_start", "left_semi")
+    history = materialize(history, "gold-history")
+    rebuilt = fresh.read().join(history, list(MINUTE_KEY), "left_anti")
+    workspace.gold.rewrite_dates(rebuilt.unionByName(history), ALL_DATES)
+    workspace.adopt(successor)
+    layers.stream_gold(workspace)
+    return workspace.clean_readings.read(~counts)
 
 
 def repair_gold(workspace: Workspace, dates: DateRange = ALL_DATES) -> DataFrame:
-    """Merge readings that came too late into gold's closed minutes, and return the rows that changed.
+    """Make gold's closed minutes agree with silver, chiefly by merging in late readings; return the rows that changed.
 
-    Open minutes still belong to the stream and are left to it. Only hours with a change are rewritten.
+    Open minutes still belong to the stream, and minutes with expired readings cannot be checked; both are left alone.
+    Only hours with a change are rewritten.
     """
-    closed = in_closed_minutes(workspace.silver.read_dates(dates), saved_watermark(workspace.checkpoint("gold")))
-    corrections = gold_corrections(closed, workspace.gold.read_dates(dates), workspace.settings.overheat_limit)
-    corrections = materialize(corrections, "gold-corrections")
-    workspace.gold.upsert(corrections)
+    watermark = drain.saved_watermark(workspace.checkpoint("gold"))
+    counted = workspace.clean_readings.read_dates(dates).where(layers.counts_in_gold(workspace))
+    differences = gold_corrections(
+        counted.where(has_closed("event_time", watermark)),
+        workspace.gold.read_dates(dates).where(has_closed("window_start", watermark)),
+        workspace.settings.overheat_limit,
+    )
+    checkable = differences.join(layers.expired_minutes_table(workspace).read(), "window_start", "left_anti")
+    corrections = materialize(checkable.select(*differences.columns), "gold-corrections")
+    workspace.gold.upsert(corrections, withdrawn=F.col("change_type") == "removed")
     return corrections
 
 
@@ -81,9 +142,3 @@ def sketch_activity(
     readings = workspace.silver.read_dates(dates) if clean is None else clean
     sketches.rewrite_dates(activity_sketches(readings, machines), dates)
     return sketches
-
-
-def _catch_up(workspace: Workspace) -> None:
-    for name, stream in (("silver", stream_silver), ("gold", stream_gold)):
-        if has_run(workspace.checkpoint(name)):
-            stream(workspace)

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import rounded_percent
-from gaugeline.operators.health import layer_health
-from gaugeline.operators.lateness import in_closed_minutes
-from gaugeline.operators.shaping import stack
+from gaugeline.operators.health import kept_health
+from gaugeline.operators.lateness import has_closed
 from gaugeline.schemas import RUNS
-from gaugeline.sources.literals import freeze_row, inline_rows
+from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.table import Table
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming.drain import Progress, saved_watermark
 from gaugeline.streaming.layers import stream_bronze, stream_gold, stream_silver
+from gaugeline.streaming.receipts import close_run
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ def update_layers(
 ) -> dict[str, Progress]:
     """Bring bronze, silver and gold up to date, in that order, and return each one's progress.
 
-    `arrivals` is a stream of raw readings to use instead of the landing folder. `after_layer` hears of each layer as
-    soon as it is committed, and ends the run there if it raises.
+    `arrivals` is a stream of files or of raw readings to use instead of the landing folder. `after_layer` hears of
+    each layer as soon as it is committed, and ends the run there if it raises.
     """
     steps = {
         "bronze": lambda: stream_bronze(workspace, arrivals),
@@ -54,9 +54,8 @@ def update_layers(
 def run_pipeline(workspace: Workspace, arrivals: DataFrame | None = None) -> DataFrame:
     """Update the layers and return one row: their health right afterwards, and what this run added to each."""
     progress = update_layers(workspace, arrivals)
-    health = layer_health(workspace.bronze.read(), workspace.silver.read(), workspace.gold.read())
     added = {f"{layer}_added_this_run": F.lit(step.output_rows).cast("long") for layer, step in progress.items()}
-    return freeze_row(health.fillna({"quality_rate_pct": 0.0}).withColumns(added))
+    return kept_health(workspace).fillna({"quality_rate_pct": 0.0}).withColumns(added)
 
 
 def run_cycle(
@@ -64,14 +63,16 @@ def run_cycle(
     readings: DataFrame | None = None,
     run_id: str | None = None,
     after_layer: LayerListener | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """What a scheduler calls: land `readings`, if any, update the layers, and log and return the run's record.
 
     A run that fails is logged as `failed`, with what it did get done, before its error is raised again. A `run_id`
-    that is already in the log is not recorded twice.
+    that is already in the log is not recorded twice. `landing_files_added` is the number of new receipts, so it counts
+    every file, whoever landed it. `after_layer` and `arrivals` are those of `update_layers`.
     """
     started_at, clock = datetime.now(UTC), time.monotonic()
-    added = {"landing": 0, "bronze": 0, "silver": 0, "gold": 0}
+    added = {"bronze": 0, "silver": 0, "gold": 0}
 
     def note_layer(layer: str, progress: Progress) -> None:
         added[layer] = progress.output_rows
@@ -89,8 +90,8 @@ def run_cycle(
 
     try:
         if readings is not None:
-            added["landing"] = workspace.landing.land(readings).files_added
-        update_layers(workspace, after_layer=note_layer)
+            workspace.landing.write(readings)
+        update_layers(workspace, arrivals, note_layer)
     except Exception:
         try:
             log_run("failed")
@@ -110,20 +111,17 @@ def update_and_list_late(workspace: Workspace, raw: DataFrame | None = None) ->
     watermark = saved_watermark(workspace.checkpoint("gold"))
     new_batches = stream_silver(workspace, raw).batch_ids
     stream_gold(workspace)
-    return in_closed_minutes(workspace.silver.read(F.col("batch_id").isin(*new_batches)), watermark)
+    return workspace.silver.read(F.col("batch_id").isin(*new_batches) & has_closed("event_time", watermark))
 
 
 def _run_record(
     workspace: Workspace, run_id: str, started_at: datetime, added: Mapping[str, int], seconds: float, status: str
 ) -> DataFrame:
-    """Counting a Parquet table reads only its footers, so the totals cost by the file and not by the row."""
-    layers = ("bronze", "silver", "gold")
-    rows = stack(workspace.layers[layer].read().select(F.lit(True).alias(layer)) for layer in layers)
-    bronze, silver, gold = rows.agg(*map(F.count, layers)).first()
+    bronze, silver, gold = (workspace.layers[layer].totals()["rows"] for layer in ("bronze", "silver", "gold"))
     values = {
         "run_id": run_id,
         "run_timestamp": started_at,
-        "landing_files_added": added["landing"],
+        "landing_files_added": close_run(workspace),
         "bronze_rows_added": added["bronze"],
         "silver_rows_added": added["silver"],
         "gold_windows_added": added["gold"],

@@ -9,6 +9,7 @@ from gaugeline.operators.metrics import by_minute
 from gaugeline.operators.shaping import side_by_side
 from gaugeline.operators.validation import is_valid, valid_readings, with_event_time
 from gaugeline.settings import DEFAULT_RULES, Rules
+from gaugeline.sources.workspace import Workspace
 
 HEALTH_COLUMNS = (
     "bronze_rows",
@@ -52,6 +53,20 @@ def derived_health(raw: DataFrame, runs: DataFrame | None = None, rules: Rules =
     return _health_row(raw, [facts], runs)
 
 
+def kept_health(workspace: Workspace) -> DataFrame:
+    """The row of `layer_health` from the totals that the layers' writes keep, without reading any of their files."""
+    bronze, silver, gold = (table.totals() for table in (workspace.bronze, workspace.silver, workspace.gold))
+    kept = {
+        "bronze_rows": F.lit(bronze["rows"]).cast("long"),
+        "silver_rows": F.lit(silver["rows"]).cast("long"),
+        "gold_window_rows": F.lit(gold["rows"]).cast("long"),
+        "last_bronze_timestamp": F.lit(bronze["newest"]).cast("string"),
+        "last_silver_event_time": F.timestamp_micros(F.lit(silver["newest"]).cast("long")),
+        "last_gold_window_end": F.timestamp_micros(F.lit(gold["newest"]).cast("long")),
+    }
+    return _with_rejects(workspace.spark.range(1, numPartitions=1).withColumns(kept)).select(*HEALTH_COLUMNS)
+
+
 def _health_row(raw: DataFrame, facts: list[DataFrame], runs: DataFrame | None) -> DataFrame:
     facts = [raw.agg(F.count("*").alias("bronze_rows"), F.max("timestamp").alias("last_bronze_timestamp")), *facts]
     if runs is None:

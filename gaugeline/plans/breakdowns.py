@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import breakdowns
 from gaugeline.plans.common import TICKETS, WITH_LAYERS, gold_of, silver_of
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 
 
-def breakdown_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakdown_last_reading(spark: SparkSession, data: DataSet) -> DataFrame:
     """Every breakdown with the machine's last known condition before it stopped."""
-    return breakdowns.last_reading_before(read_table(spark, data_dir, "breakdowns"), silver_of(spark, data_dir))
+    return breakdowns.last_reading_before(read_table(spark, data, "breakdowns"), silver_of(spark, data))
 
 
 BREAKDOWN_LAST_READING_SQL = f"""{WITH_LAYERS}
@@ -21,9 +21,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def overheat_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def overheat_threshold_backtest(spark: SparkSession, data: DataSet) -> DataFrame:
     """How well the overheating limit, and alternatives to it, warn of real breakdowns."""
-    return breakdowns.threshold_backtest(gold_of(spark, data_dir), read_table(spark, data_dir, "breakdowns"))
+    return breakdowns.threshold_backtest(gold_of(spark, data), read_table(spark, data, "breakdowns"))
 
 
 OVERHEAT_THRESHOLD_BACKTEST_SQL = f"""{WITH_LAYERS}, pairs AS (
@@ -42,9 +42,9 @@ FROM counts
 """
 
 
-def unticketed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def unticketed_stops(spark: SparkSession, data: DataSet) -> DataFrame:
     """Standstills that the readings show but no ticket records."""
-    return breakdowns.unticketed_stops(gold_of(spark, data_dir), read_table(spark, data_dir, "breakdowns"))
+    return breakdowns.unticketed_stops(gold_of(spark, data), read_table(spark, data, "breakdowns"))
 
 
 UNTICKETED_STOPS_SQL = f"""{WITH_LAYERS}, still AS (
@@ -61,9 +61,9 @@ SELECT * FROM standstills WHERE NOT EXISTS (
 """
 
 
-def machine_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_downtime(spark: SparkSession, data: DataSet) -> DataFrame:
     """Downtime, time to repair and time between failures per machine, with overlapping tickets merged."""
-    return breakdowns.machine_downtime(read_table(spark, data_dir, "breakdowns"))
+    return breakdowns.machine_downtime(read_table(spark, data, "breakdowns"))
 
 
 MACHINE_DOWNTIME_SQL = f"""

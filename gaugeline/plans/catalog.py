@@ -18,8 +18,9 @@ from gaugeline.plans import (
     quality,
     runs,
 )
+from gaugeline.sources.dataset import DataSet
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, DataSet], DataFrame]
 
 _TOPICS = (pipeline, landing, dashboard, exploration, quality, monitors, machines, fleet, breakdowns, runs, predictions)
 

@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.metrics import window_metrics
 from gaugeline.operators.validation import valid_readings
-from gaugeline.sources.dataset import read_table, stream_table
+from gaugeline.schemas import SILVER
+from gaugeline.sources.dataset import DataSet, StoredLayers, read_table, stream_table
 
 # Replays run at these times, which cut a 22:00 to 04:00 night shift in three, and once more for the rest.
 RUN_TIMES = (datetime(2026, 9, 15, 0, tzinfo=UTC), datetime(2026, 9, 15, 2, tzinfo=UTC))
 
 
-def silver_of(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The data set's valid readings."""
-    return valid_readings(read_table(spark, data_dir, "readings"), keep=keep)
+def silver_of(spark: SparkSession, data: DataSet, *keep: str) -> DataFrame:
+    """The data set's valid readings; a workspace's silver."""
+    if isinstance(data, StoredLayers):
+        return data.workspace.clean_readings.read_dates(data.dates).select(*SILVER.names, *keep)
+    return valid_readings(read_table(spark, data, "readings"), keep=keep)
 
 
-def silver_stream_of(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def silver_stream_of(spark: SparkSession, data: DataSet, *keep: str) -> DataFrame:
     """The data set's valid readings as a stream that arrives all at once."""
-    return valid_readings(stream_table(spark, data_dir, "readings"), keep=keep)
+    if isinstance(data, StoredLayers):
+        stored = data.workspace.clean_readings.read_stream(datetime.now(UTC))
+        return data.on_dates(stored, "event_time").select(*SILVER.names, *keep)
+    return valid_readings(stream_table(spark, data, "readings"), keep=keep)
 
 
-def gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of all the data set's machine-minutes, late readings and the newest minutes included."""
-    return window_metrics(silver_of(spark, data_dir))
+def gold_of(spark: SparkSession, data: DataSet) -> DataFrame:
+    """The metrics of all the data set's machine-minutes, late and newest ones included; a workspace's gold."""
+    if isinstance(data, StoredLayers):
+        return data.workspace.gold.read_dates(data.dates)
+    return window_metrics(silver_of(spark, data))
 
 
 READING_FIELDS = 'machine_id, temperature, humidity, vibration, status, "timestamp"'

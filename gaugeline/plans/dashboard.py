@@ -7,12 +7,19 @@ from gaugeline.jobs.maintenance import backfill
 from gaugeline.jobs.replay import scratch_workspace
 from gaugeline.operators import health, reports
 from gaugeline.plans.common import WITH_LAYERS, gold_of, half_up, rate, silver_of
-from gaugeline.sources.dataset import read_table, table_path
+from gaugeline.sources.dataset import DataSet, StoredLayers, read_table, table_path
 
 
-def layer_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def _health_of(spark: SparkSession, data: DataSet, runs: DataFrame | None = None) -> DataFrame:
+    raw = read_table(spark, data, "readings")
+    if isinstance(data, StoredLayers):
+        return health.layer_health(raw, silver_of(spark, data), gold_of(spark, data), runs)
+    return health.derived_health(raw, runs)
+
+
+def layer_health(spark: SparkSession, data: DataSet) -> DataFrame:
     """One row with the size and freshness of every layer, the rejected rows and the quality rate."""
-    return health.derived_health(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "run_log"))
+    return _health_of(spark, data, read_table(spark, data, "run_log"))
 
 
 LAYER_HEALTH_SQL = f"""{WITH_LAYERS}
@@ -27,15 +34,17 @@ FROM judged
 """
 
 
-def stage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_flow(spark: SparkSession, data: DataSet) -> DataFrame:
     """The five stages from landing to rejected, with their row counts and last update."""
     locations = {"Landing": "landing folder", "Bronze": "readings", "Silver": "from bronze", "Gold": "from silver"}
-    return reports.stage_flow(health.derived_health(read_table(spark, data_dir, "readings")), locations)
+    return reports.stage_flow(_health_of(spark, data), locations)
 
 
-def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_funnel(spark: SparkSession, data: DataSet) -> DataFrame:
     """Raw, valid and rejected reading counts."""
-    return reports.quality_funnel(health.quality_rate(read_table(spark, data_dir, "readings")))
+    if isinstance(data, StoredLayers):
+        return reports.quality_funnel(_health_of(spark, data))
+    return reports.quality_funnel(health.quality_rate(read_table(spark, data, "readings")))
 
 
 QUALITY_FUNNEL_SQL = f"""{WITH_LAYERS}
@@ -45,9 +54,9 @@ UNION ALL SELECT 'Rejected', count(*), 3 FROM judged WHERE faults > 0
 """
 
 
-def ingestion_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_activity(spark: SparkSession, data: DataSet) -> DataFrame:
     """Valid readings and active machines per minute."""
-    return reports.ingestion_activity(silver_of(spark, data_dir))
+    return reports.ingestion_activity(silver_of(spark, data))
 
 
 INGESTION_ACTIVITY_SQL = f"""{WITH_LAYERS}
@@ -56,9 +65,9 @@ FROM silver GROUP BY window_start
 """
 
 
-def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_trend(spark: SparkSession, data: DataSet) -> DataFrame:
     """Mean and peak temperature per machine and minute."""
-    return reports.temperature_trend(gold_of(spark, data_dir))
+    return reports.temperature_trend(gold_of(spark, data))
 
 
 TEMPERATURE_TREND_SQL = f"""{WITH_LAYERS}
@@ -68,9 +77,9 @@ FROM gold
 """
 
 
-def vibration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def vibration_trend(spark: SparkSession, data: DataSet) -> DataFrame:
     """Mean vibration per machine and minute."""
-    return reports.vibration_trend(gold_of(spark, data_dir))
+    return reports.vibration_trend(gold_of(spark, data))
 
 
 VIBRATION_TREND_SQL = f"""{WITH_LAYERS}
@@ -78,9 +87,9 @@ SELECT window_start, machine_id, {half_up("avg_vibration", 2)} AS avg_vibration,
 """
 
 
-def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_alerts(spark: SparkSession, data: DataSet) -> DataFrame:
     """The machine-minutes that overheated or reported errors, with the kind of alert."""
-    return reports.health_alerts(gold_of(spark, data_dir))
+    return reports.health_alerts(gold_of(spark, data))
 
 
 HEALTH_ALERTS_SQL = f"""{WITH_LAYERS}
@@ -91,9 +100,9 @@ FROM gold WHERE is_overheating OR error_count > 0
 """
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, data: DataSet) -> DataFrame:
     """Layer totals, quality and duration over the successful runs."""
-    return reports.run_history(read_table(spark, data_dir, "run_log"))
+    return reports.run_history(read_table(spark, data, "run_log"))
 
 
 RUN_HISTORY_SQL = """
@@ -103,9 +112,9 @@ FROM run_log WHERE status = 'success'
 """
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data: DataSet) -> DataFrame:
     """Build the layers, publish all seven data sets from that one state, and count the rows of each."""
-    locations = {"bronze_events": table_path(data_dir, "readings"), "pipeline_runs": table_path(data_dir, "run_log")}
+    locations = {"bronze_events": table_path(data, "readings"), "pipeline_runs": table_path(data, "run_log")}
     workspace = scratch_workspace(spark, locations=locations)
     backfill(workspace)
     return refresh_dashboard(workspace)

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import explore, metrics
 from gaugeline.plans.common import READING_FIELDS, WITH_LAYERS, gold_of, silver_of
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 
 
-def hot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_readings(spark: SparkSession, data: DataSet) -> DataFrame:
     """Raw readings hotter than 70 degrees."""
-    return explore.hot_readings(read_table(spark, data_dir, "readings"))
+    return explore.hot_readings(read_table(spark, data, "readings"))
 
 
 HOT_READINGS_SQL = f"SELECT {READING_FIELDS} FROM readings WHERE temperature > 70 OR isnan(temperature)"
 
 
-def hot_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_flag(spark: SparkSession, data: DataSet) -> DataFrame:
     """The main fields of every raw reading, flagged above 75 degrees."""
-    return explore.hot_flag(read_table(spark, data_dir, "readings"))
+    return explore.hot_flag(read_table(spark, data, "readings"))
 
 
 HOT_FLAG_SQL = 'SELECT machine_id, temperature, status, "timestamp", (temperature > 75) IS TRUE AS is_hot FROM readings'
 
 
-def machine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_summary(spark: SparkSession, data: DataSet) -> DataFrame:
     """Mean temperature and number of raw readings per machine, before any validation."""
-    return explore.machine_summary(read_table(spark, data_dir, "readings"))
+    return explore.machine_summary(read_table(spark, data, "readings"))
 
 
 MACHINE_SUMMARY_SQL = """
@@ -33,9 +33,9 @@ SELECT machine_id, avg(temperature) AS avg_temperature, count(*) AS event_count
 """
 
 
-def chatty_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def chatty_machines(spark: SparkSession, data: DataSet) -> DataFrame:
     """The senders of at least one percent of all raw readings."""
-    return explore.chatty_machines(read_table(spark, data_dir, "readings"))
+    return explore.chatty_machines(read_table(spark, data, "readings"))
 
 
 CHATTY_MACHINES_SQL = """
@@ -44,14 +44,14 @@ FROM readings WHERE machine_id IS NOT NULL GROUP BY machine_id QUALIFY approx_ro
 """
 
 
-def machine_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_reading_sample(spark: SparkSession, data: DataSet) -> DataFrame:
     """Ten random raw readings per machine, so that busy senders don't crowd out quiet ones."""
-    return explore.sample_per_machine(read_table(spark, data_dir, "readings"))
+    return explore.sample_per_machine(read_table(spark, data, "readings"))
 
 
-def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_readings(spark: SparkSession, data: DataSet) -> DataFrame:
     """The five latest raw readings and the five latest valid ones."""
-    return explore.reading_spot_checks(read_table(spark, data_dir, "readings"), silver_of(spark, data_dir))
+    return explore.reading_spot_checks(read_table(spark, data, "readings"), silver_of(spark, data))
 
 
 LATEST_READINGS_SQL = f"""{WITH_LAYERS}, both_layers AS (
@@ -67,33 +67,33 @@ FROM both_layers QUALIFY position <= 5
 """
 
 
-def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_metrics(spark: SparkSession, data: DataSet) -> DataFrame:
     """The metrics of every machine-minute, computed on the fly without storing a layer."""
-    return gold_of(spark, data_dir)
+    return gold_of(spark, data)
 
 
 WINDOW_METRICS_SQL = f"{WITH_LAYERS} SELECT * FROM gold"
 
 
-def overheating_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def overheating_windows(spark: SparkSession, data: DataSet) -> DataFrame:
     """The full metrics of every machine-minute that overheated."""
-    return metrics.overheating_windows(gold_of(spark, data_dir))
+    return metrics.overheating_windows(gold_of(spark, data))
 
 
 OVERHEATING_WINDOWS_SQL = f"{WITH_LAYERS} SELECT * FROM gold WHERE max_temperature > 85"
 
 
-def error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_windows(spark: SparkSession, data: DataSet) -> DataFrame:
     """The full metrics of every machine-minute with an error, by start and machine."""
-    return metrics.error_windows(gold_of(spark, data_dir)).orderBy("window_start", "machine_id")
+    return metrics.error_windows(gold_of(spark, data)).orderBy("window_start", "machine_id")
 
 
 ERROR_WINDOWS_SQL = f"{WITH_LAYERS} SELECT * FROM gold WHERE error_count > 0"
 
 
-def window_spot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_spot_checks(spark: SparkSession, data: DataSet) -> DataFrame:
     """The earliest minutes, the latest overheating minutes and the latest minutes with errors."""
-    return explore.window_spot_checks(gold_of(spark, data_dir))
+    return explore.window_spot_checks(gold_of(spark, data))
 
 
 WINDOW_SPOT_CHECKS_SQL = f"""{WITH_LAYERS}

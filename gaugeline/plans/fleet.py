@@ -7,12 +7,12 @@ from gaugeline.jobs.replay import scratch_workspace
 from gaugeline.operators import clusters, fleet, profiles, status
 from gaugeline.operators.metrics import hourly_metrics
 from gaugeline.plans.common import WITH_LAYERS, WITH_STATUS_STEPS, gold_of, silver_of
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 
 
-def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_rollup(spark: SparkSession, data: DataSet) -> DataFrame:
     """Hourly machine health by production line, by site and for the whole fleet."""
-    return fleet.fleet_rollup(hourly_metrics(gold_of(spark, data_dir)), read_table(spark, data_dir, "machines"))
+    return fleet.fleet_rollup(hourly_metrics(gold_of(spark, data)), read_table(spark, data, "machines"))
 
 
 FLEET_ROLLUP_SQL = f"""{WITH_LAYERS}
@@ -26,9 +26,9 @@ FROM silver LEFT JOIN machines USING (machine_id) GROUP BY hour_start, ROLLUP (s
 """
 
 
-def hottest_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_machines(spark: SparkSession, data: DataSet) -> DataFrame:
     """The five machines most in need of a cooling check per site and hour."""
-    return fleet.hottest_machines(hourly_metrics(gold_of(spark, data_dir)), read_table(spark, data_dir, "machines"))
+    return fleet.hottest_machines(hourly_metrics(gold_of(spark, data)), read_table(spark, data, "machines"))
 
 
 HOTTEST_MACHINES_SQL = f"""{WITH_LAYERS}, hours AS (
@@ -43,9 +43,9 @@ FROM hours QUALIFY position <= 5
 """
 
 
-def line_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_peer_deviation(spark: SparkSession, data: DataSet) -> DataFrame:
     """Machines that run much hotter than their production line in the same minute."""
-    return fleet.line_peer_deviation(gold_of(spark, data_dir), read_table(spark, data_dir, "machines"))
+    return fleet.line_peer_deviation(gold_of(spark, data), read_table(spark, data, "machines"))
 
 
 LINE_PEER_DEVIATION_SQL = f"""{WITH_LAYERS}
@@ -56,9 +56,9 @@ WINDOW peers AS (PARTITION BY line_id, window_start) QUALIFY line_machines >= 3
 """
 
 
-def overheating_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def overheating_clusters(spark: SparkSession, data: DataSet) -> DataFrame:
     """Machines of a line that overheat together, directly or through neighbours, which points to a shared cause."""
-    return clusters.overheating_clusters(silver_of(spark, data_dir), read_table(spark, data_dir, "machines"))
+    return clusters.overheating_clusters(silver_of(spark, data), read_table(spark, data, "machines"))
 
 
 OVERHEATING_CLUSTERS_SQL = f"""{WITH_LAYERS}, hot AS (
@@ -79,9 +79,9 @@ FROM links JOIN clusters USING (machine_id) GROUP BY ALL
 """
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, data: DataSet) -> DataFrame:
     """How machines of each model move between running, idle and error."""
-    return status.status_transitions(silver_of(spark, data_dir), read_table(spark, data_dir, "machines"))
+    return status.status_transitions(silver_of(spark, data), read_table(spark, data, "machines"))
 
 
 STATUS_TRANSITIONS_SQL = f"""{WITH_STATUS_STEPS}
@@ -92,9 +92,9 @@ WHERE next_time <= event_time + INTERVAL 60 SECOND GROUP BY model, status, next_
 """
 
 
-def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_outliers(spark: SparkSession, data: DataSet) -> DataFrame:
     """Readings that are in range but implausible together for their machine's model."""
-    return profiles.multivariate_outliers(silver_of(spark, data_dir), read_table(spark, data_dir, "machines"))
+    return profiles.multivariate_outliers(silver_of(spark, data), read_table(spark, data, "machines"))
 
 
 # The squared distance is the sum of squared standard scores of successive regression residuals.
@@ -120,13 +120,13 @@ QUALIFY round(distance_squared, 6) > 25
 """
 
 
-def approx_active_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_machines(spark: SparkSession, data: DataSet) -> DataFrame:
     """Distinct active machines per site, hour and overall, estimated from small stored sketches."""
-    machines = read_table(spark, data_dir, "machines")
-    sketches = sketch_activity(scratch_workspace(spark), machines, clean=silver_of(spark, data_dir))
+    machines = read_table(spark, data, "machines")
+    sketches = sketch_activity(scratch_workspace(spark), machines, clean=silver_of(spark, data))
     return fleet.activity_totals(sketches.read())
 
 
-def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sensor_quantiles(spark: SparkSession, data: DataSet) -> DataFrame:
     """Estimated sensor quantiles per machine model, for choosing alert limits."""
-    return fleet.sensor_quantiles(silver_of(spark, data_dir), read_table(spark, data_dir, "machines"))
+    return fleet.sensor_quantiles(silver_of(spark, data), read_table(spark, data, "machines"))

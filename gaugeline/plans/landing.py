@@ -11,39 +11,39 @@ from gaugeline.jobs.replay import scratch_workspace
 from gaugeline.operators import explore, landed_files
 from gaugeline.operators.synthetic import Burst, generate_burst
 from gaugeline.plans.common import READING_FIELDS, WITH_RECORDS
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 from gaugeline.sources.records import readings_in
 
 # A fixed start keeps the load test reproducible.
 BURST_START = datetime(2026, 9, 15, 5, tzinfo=UTC)
 
 
-def land_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_readings_json(spark: SparkSession, data: DataSet) -> DataFrame:
     """Land all readings as JSON and read the folder back, which loses and alters nothing."""
     landing = scratch_workspace(spark).landing
-    landing.land(read_table(spark, data_dir, "readings"))
+    landing.land(read_table(spark, data, "readings"))
     return landing.read()
 
 
 LAND_READINGS_JSON_SQL = f"SELECT {READING_FIELDS} FROM readings"
 
 
-def load_test_burst(spark: SparkSession, data_dir: str, start: datetime = BURST_START) -> DataFrame:
+def load_test_burst(spark: SparkSession, data: DataSet, start: datetime = BURST_START) -> DataFrame:
     """Land half a minute of generated readings for a fleet as large as the roster, and return them."""
-    burst = Burst(start, machines=read_table(spark, data_dir, "machines").count())
+    burst = Burst(start, machines=read_table(spark, data, "machines").count())
     land_burst(scratch_workspace(spark), burst)
     return generate_burst(spark, burst)
 
 
-def landing_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_encoding(spark: SparkSession, data: DataSet) -> DataFrame:
     """Every raw reading as a landing message with a unique file name, for export or replay."""
     place_in_source = ["_metadata.file_name", "_metadata.row_index"]
-    return landed_files.encode_messages(read_table(spark, data_dir, "readings"), place_in_source)
+    return landed_files.encode_messages(read_table(spark, data, "readings"), place_in_source)
 
 
-def landing_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_exploration(spark: SparkSession, data: DataSet) -> DataFrame:
     """The landed records, parsed but not validated, summarised per machine."""
-    return explore.first_look(readings_in(read_table(spark, data_dir, "landing_files"))).machines
+    return explore.first_look(readings_in(read_table(spark, data, "landing_files"))).machines
 
 
 LANDING_EXPLORATION_SQL = f"""{WITH_RECORDS}
@@ -51,9 +51,9 @@ SELECT machine_id, avg(temperature) AS avg_temperature, count(*) AS event_count
 """
 
 
-def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_inventory(spark: SparkSession, data: DataSet) -> DataFrame:
     """Landed files and bytes per minute, with the folder's running total."""
-    files = read_table(spark, data_dir, "landing_files")
+    files = read_table(spark, data, "landing_files")
     return landed_files.file_inventory(files.withColumn("size", F.octet_length("body")))
 
 
@@ -65,9 +65,9 @@ FROM landing_files GROUP BY landed_minute
 """
 
 
-def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_schema_drift(spark: SparkSession, data: DataSet) -> DataFrame:
     """What the fixed schema hides: unknown, missing and wrongly typed fields, and malformed records."""
-    return landed_files.schema_drift(read_table(spark, data_dir, "landing_files"))
+    return landed_files.schema_drift(read_table(spark, data, "landing_files"))
 
 
 LANDING_SCHEMA_DRIFT_SQL = f"""{WITH_RECORDS}, required AS (
@@ -85,9 +85,9 @@ FROM findings GROUP BY field, json_type
 """
 
 
-def landing_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_bronze_reconcile(spark: SparkSession, data: DataSet) -> DataFrame:
     """Landed records that have not reached bronze, the overlooked ones told from those still waiting."""
-    files, readings = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "readings")
+    files, readings = read_table(spark, data, "landing_files"), read_table(spark, data, "readings")
     return landed_files.missing_from_bronze(files, readings)
 
 
@@ -100,9 +100,9 @@ GROUP BY {READING_FIELDS} HAVING landed_copies > bronze_copies
 """
 
 
-def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_compaction(spark: SparkSession, data: DataSet) -> DataFrame:
     """Pack the landed files into a few JSON Lines files per hour, setting malformed records aside."""
-    return compact_landing(scratch_workspace(spark), read_table(spark, data_dir, "landing_files"))
+    return compact_landing(scratch_workspace(spark), read_table(spark, data, "landing_files"))
 
 
 LANDING_COMPACTION_SQL = f"""{WITH_RECORDS}

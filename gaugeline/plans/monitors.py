@@ -17,23 +17,23 @@ from gaugeline.plans.common import (
     silver_of,
     silver_stream_of,
 )
-from gaugeline.sources.dataset import stream_table
+from gaugeline.sources.dataset import DataSet, stream_table
 from gaugeline.streaming import dedupe, layers, live, notifications, tickets, windows
 
 
-def stream_gold_upsert(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def stream_gold_upsert(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """A live gold table, in which minutes show while they are still open."""
-    workspace = replay_through(live.stream_live_gold, silver_of(spark, data_dir, "landed_at"), run_times)
+    workspace = replay_through(live.stream_live_gold, silver_of(spark, data, "landed_at"), run_times)
     return live.live_gold_table(workspace).read()
 
 
 STREAM_GOLD_UPSERT_SQL = f"{WITH_REPLAY} SELECT * EXCLUDE (first_run) FROM streamed_gold"
 
 
-def stream_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_machine_state(spark: SparkSession, data: DataSet) -> DataFrame:
     """Each machine's newest reading, safe against late and repeated data."""
     workspace = scratch_workspace(spark)
-    live.stream_machine_state(workspace, silver_stream_of(spark, data_dir, "landed_at"))
+    live.stream_machine_state(workspace, silver_stream_of(spark, data, "landed_at"))
     return live.machine_state_table(workspace).read()
 
 
@@ -47,10 +47,10 @@ QUALIFY row_number() OVER (
 """
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data: DataSet) -> DataFrame:
     """The quality rate per arrival minute, flagged where rejects surge."""
     workspace = scratch_workspace(spark)
-    live.stream_arrival_quality(workspace, stream_table(spark, data_dir, "readings"))
+    live.stream_arrival_quality(workspace, stream_table(spark, data, "readings"))
     return live.arrival_quality_table(workspace).read()
 
 
@@ -63,9 +63,9 @@ FROM judged GROUP BY landed_minute
 """
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def stream_dedupe(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Silver without resent readings, across restarts and with a memory of one hour."""
-    workspace = replay_through(dedupe.stream_distinct_readings, silver_of(spark, data_dir, "landed_at"), run_times)
+    workspace = replay_through(dedupe.stream_distinct_readings, silver_of(spark, data, "landed_at"), run_times)
     return dedupe.distinct_readings_table(workspace).read()
 
 
@@ -74,10 +74,10 @@ SELECT DISTINCT {SILVER_FIELDS} FROM replayed WHERE (event_time <= newest_before
 """
 
 
-def stream_sliding_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_vibration(spark: SparkSession, data: DataSet) -> DataFrame:
     """Sustained vibration, in five-minute windows that advance every minute."""
     workspace = scratch_workspace(spark)
-    windows.stream_sustained_vibration(workspace, silver_stream_of(spark, data_dir))
+    windows.stream_sustained_vibration(workspace, silver_stream_of(spark, data))
     return windows.sustained_vibration_table(workspace).read()
 
 
@@ -90,10 +90,10 @@ FROM placed WHERE window_start + INTERVAL 5 MINUTE <= {WATERMARK} GROUP BY machi
 """
 
 
-def stream_error_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_sessions(spark: SparkSession, data: DataSet) -> DataFrame:
     """Each machine's errors grouped into incidents, emitted once they are over."""
     workspace = scratch_workspace(spark)
-    windows.stream_error_sessions(workspace, silver_stream_of(spark, data_dir))
+    windows.stream_error_sessions(workspace, silver_stream_of(spark, data))
     return windows.error_sessions_table(workspace).read()
 
 
@@ -111,10 +111,10 @@ FROM numbered GROUP BY machine_id, incident HAVING session_end <= {WATERMARK}
 """
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data: DataSet) -> DataFrame:
     """An alert whenever a machine stops reporting for five minutes."""
     workspace = scratch_workspace(spark)
-    windows.stream_silence_alerts(workspace, silver_stream_of(spark, data_dir))
+    windows.stream_silence_alerts(workspace, silver_stream_of(spark, data))
     return windows.silence_alerts_table(workspace).read()
 
 
@@ -129,9 +129,9 @@ QUALIFY (lead(last_seen) OVER (PARTITION BY machine_id ORDER BY last_seen) <= al
 """
 
 
-def stream_alert_changes(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def stream_alert_changes(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """One notification when a machine's alert is raised, changes or clears."""
-    workspace = replay_through(notifications.stream_alert_changes, silver_of(spark, data_dir, "landed_at"), run_times)
+    workspace = replay_through(notifications.stream_alert_changes, silver_of(spark, data, "landed_at"), run_times)
     return notifications.alert_changes_table(workspace).read()
 
 
@@ -147,11 +147,11 @@ FROM alerts QUALIFY previous_type <> alert_type
 """
 
 
-def stream_breakdown_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_breakdown_context(spark: SparkSession, data: DataSet) -> DataFrame:
     """Every breakdown ticket matched with its machine's readings of the five minutes before."""
     workspace = scratch_workspace(spark)
-    layers.stream_silver(workspace, stream_table(spark, data_dir, "readings"))
-    tickets.stream_breakdown_context(workspace, stream_table(spark, data_dir, "breakdowns"))
+    layers.stream_silver(workspace, stream_table(spark, data, "readings"))
+    tickets.stream_breakdown_context(workspace, stream_table(spark, data, "breakdowns"))
     return tickets.breakdown_context_table(workspace).read()
 
 

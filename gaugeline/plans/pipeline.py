@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import maintenance
+from gaugeline.jobs.audit import audit_workspace
 from gaugeline.jobs.layers import run_bronze, run_gold, run_silver
-from gaugeline.jobs.pipeline import run_cycle, run_pipeline, update_and_list_late
+from gaugeline.jobs.pipeline import run_cycle, run_pipeline, update_and_list_late, update_layers
 from gaugeline.jobs.replay import Attempt, deliveries, recovery_drill, replay, scratch_workspace
-from gaugeline.operators.lateness import losses_by_delay
+from gaugeline.operators.lateness import alert_latencies, losses_by_delay
 from gaugeline.operators.shaping import stack
 from gaugeline.plans.common import (
     READING_FIELDS,
@@ -29,13 +30,18 @@ from gaugeline.plans.common import (
 )
 from gaugeline.schemas import BIGINT, BRONZE, INSTANT, INT, TEXT, schema_of
 from gaugeline.settings import Settings
-from gaugeline.sources.dataset import read_table, stream_table, table_path
+from gaugeline.sources.dataset import DataSet, StoredLayers, read_table, stream_table, table_path
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.records import readings_in
+from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming.layers import quarantine_table, stream_gold, stream_silver
+from gaugeline.streaming.receipts import receipts_table
 
 SHIFT_END = datetime(2026, 9, 15, 4, tzinfo=UTC)
 
+# Half-way through a 22:00 to 04:00 night shift.
+RETENTION_CUT = datetime(2026, 9, 15, 1, tzinfo=UTC)
+
 _PROGRESS = schema_of(
     run_no=INT,
     layer=TEXT,
@@ -47,30 +53,30 @@ _PROGRESS = schema_of(
 )
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data: DataSet) -> DataFrame:
     """Stream the landed files into bronze, corrupt records included, and return that table."""
     workspace = scratch_workspace(spark)
-    run_bronze(workspace, readings_in(stream_table(spark, data_dir, "landing_files"), keep=["landed_at"]))
+    run_bronze(workspace, readings_in(stream_table(spark, data, "landing_files"), keep=["landed_at"]))
     return workspace.bronze.read()
 
 
 BRONZE_INGEST_SQL = f"{WITH_RECORDS} SELECT {READING_FIELDS} FROM landed"
 
 
-def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean(spark: SparkSession, data: DataSet) -> DataFrame:
     """Stream the readings that pass all six rules into silver, verify it and return it."""
-    workspace = scratch_workspace(spark, locations={"bronze_events": table_path(data_dir, "readings")})
-    run_silver(workspace, stream_table(spark, data_dir, "readings"))
+    workspace = scratch_workspace(spark, locations={"bronze_events": table_path(data, "readings")})
+    run_silver(workspace, stream_table(spark, data, "readings"))
     return workspace.silver.read()
 
 
 SILVER_CLEAN_SQL = f"{WITH_LAYERS} SELECT {SILVER_FIELDS} FROM silver"
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, data: DataSet) -> DataFrame:
     """Split the stream of readings into silver and quarantine, and return the rejects with the rules they broke."""
     workspace = scratch_workspace(spark, Settings(quarantine=True))
-    stream_silver(workspace, stream_table(spark, data_dir, "readings"))
+    stream_silver(workspace, stream_table(spark, data, "readings"))
     return quarantine_table(workspace).read()
 
 
@@ -81,20 +87,20 @@ FROM judged WHERE faults > 0
 """
 
 
-def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_metrics(spark: SparkSession, data: DataSet) -> DataFrame:
     """Stream the valid readings into gold and return the machine-minutes that have closed."""
     workspace = scratch_workspace(spark)
-    run_gold(workspace, silver_stream_of(spark, data_dir))
+    run_gold(workspace, silver_stream_of(spark, data))
     return workspace.gold.read()
 
 
 GOLD_METRICS_SQL = f"{WITH_LAYERS} SELECT * FROM gold WHERE window_end <= {WATERMARK}"
 
 
-def medallion_run(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (SHIFT_END,)) -> DataFrame:
+def medallion_run(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = (SHIFT_END,)) -> DataFrame:
     """Run all three layers on the landed files as they arrived, and return every run's health summary."""
     workspace, summaries = scratch_workspace(spark), []
-    for run_no, files in enumerate(replay(read_table(spark, data_dir, "landing_files"), run_times), start=1):
+    for run_no, files in enumerate(replay(read_table(spark, data, "landing_files"), run_times), start=1):
         summary = run_pipeline(workspace, readings_in(files, keep=["landed_at"]))
         summaries.append(summary.select(F.lit(run_no).alias("run_no"), "*"))
     return stack(summaries)
@@ -126,17 +132,103 @@ FROM totals
 """
 
 
-def scheduled_run_cycle(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def scheduled_run_cycle(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Run the scheduled job on the readings as they arrived, and return the run log that it wrote."""
     workspace = scratch_workspace(spark)
-    for readings in deliveries(read_table(spark, data_dir, "readings"), run_times):
+    for readings in deliveries(read_table(spark, data, "readings"), run_times):
         run_cycle(workspace, readings)
+    return _numbered_runs(workspace)
+
+
+def _numbered_runs(workspace: Workspace) -> DataFrame:
     return workspace.runs.read().select(F.row_number().over(Window.orderBy("run_timestamp")).alias("run_no"), "*")
 
 
-def crash_recovery(spark: SparkSession, data_dir: str, run_times: tuple[datetime, datetime] = RUN_TIMES) -> DataFrame:
+def landing_intake(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = (SHIFT_END,)) -> DataFrame:
+    """Run the scheduled job on files that senders landed, and once more on nothing; return every file's receipt."""
+    workspace = scratch_workspace(spark)
+    for files in replay(read_table(spark, data, "landing_files"), run_times):
+        run_cycle(workspace, arrivals=files)
+    run_cycle(workspace, arrivals=files)
+    receipts = receipts_table(workspace).read().join(_numbered_runs(workspace), "run_no")
+    counts = ("bronze_rows", "silver_rows", "malformed_rows")
+    return receipts.select("file_name", "run_no", "size_bytes", *counts, "landing_files_added")
+
+
+LANDING_INTAKE_SQL = f"""{WITH_RECORDS}, readings AS (
+    SELECT file_name, {READING_FIELDS}, landed_at AT TIME ZONE 'UTC' AS landed_at FROM landed
+), {WITH_LAYERS.strip().removeprefix("WITH")}
+SELECT file_name, if(landed_at < TIMESTAMPTZ '{SHIFT_END}', 1, 2) AS run_no, strlen(body) AS size_bytes,
+    (SELECT count(*) FROM records WHERE file_name = file.file_name) AS bronze_rows,
+    (SELECT count(*) FROM judged WHERE file_name = file.file_name AND faults = 0) AS silver_rows,
+    (SELECT count(*) FROM records WHERE file_name = file.file_name AND document IS NULL) AS malformed_rows,
+    count(*) OVER (PARTITION BY run_no) AS landing_files_added
+FROM landing_files AS file
+"""
+
+
+def workspace_audit(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Account for every machine's readings in stored layers; those of a data set are first built run by run."""
+    if isinstance(data, StoredLayers):
+        return audit_workspace(data.workspace).machines
+    workspace = scratch_workspace(spark)
+    for raw in replay(read_table(spark, data, "readings"), run_times):
+        run_cycle(workspace, arrivals=raw)
+    audit = audit_workspace(workspace)
+    if disagreements := audit.run_log_disagreements.collect():
+        raise ValueError(f"the run log disagrees with the layers: {disagreements}")
+    return audit.machines
+
+
+WORKSPACE_AUDIT_SQL = f"""{WITH_REPLAY}, fates AS (
+    SELECT machine_id, window_start,
+        CASE WHEN is_late THEN 'dropped' WHEN window_start + INTERVAL 1 MINUTE <= {WATERMARK} THEN 'counted'
+            ELSE 'waiting' END AS fate
+    FROM replayed
+    UNION ALL SELECT machine_id, NULL, 'rejected' FROM judged WHERE faults > 0
+)
+SELECT machine_id, count(*) AS bronze_rows, count(window_start) AS silver_rows,
+    count(*) FILTER (fate = 'rejected') AS rejected_rows,
+    count(DISTINCT window_start) FILTER (fate = 'counted') AS gold_windows,
+    count(*) FILTER (fate = 'counted') AS gold_readings, count(*) FILTER (fate = 'waiting') AS waiting_readings,
+    count(*) FILTER (fate = 'dropped') AS dropped_readings
+FROM fates GROUP BY machine_id
+"""
+
+
+def layer_maintenance(
+    spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES, cut: datetime = RETENTION_CUT
+) -> DataFrame:
+    """Expire old rows and merge small files before the last run, and count each layer before, after and at the end."""
+    workspace = scratch_workspace(spark)
+    arrivals = replay(read_table(spark, data, "readings"), run_times)
+    for _ in run_times:
+        update_layers(workspace, next(arrivals))
+    report = maintenance.maintain_layers(workspace, cut)
+    update_layers(workspace, next(arrivals))
+    finals = stack(
+        workspace.layers[layer].read().agg(F.lit(layer).alias("layer"), F.count("*").alias("rows_final"))
+        for layer in ("bronze", "silver", "gold")
+    )
+    columns = ("layer", "rows_before", "rows_after", "rows_final", "files_before", "files_after")
+    return report.join(finals, "layer").select(*columns)
+
+
+MAINTAINED_ROWS_SQL = f"""{WITH_REPLAY}, stored AS (
+    SELECT layer, {RUN_NO} < 3 AS is_early, landed_at >= TIMESTAMP '{RETENTION_CUT:%F %T}' AS stays
+    FROM (SELECT 'bronze' AS layer, landed_at FROM parsed UNION ALL SELECT 'silver', landed_at FROM silver)
+    UNION ALL SELECT 'gold', window_end <= (SELECT watermark FROM runs WHERE run_no = 2), true
+    FROM streamed_gold WHERE window_end <= {WATERMARK}
+)
+SELECT layer, count(*) FILTER (is_early) AS rows_before, count(*) FILTER (is_early AND stays) AS rows_after,
+    count(*) FILTER (stays) AS rows_final
+FROM (VALUES ('bronze'), ('silver'), ('gold')) AS layers(layer) LEFT JOIN stored USING (layer) GROUP BY layer
+"""
+
+
+def crash_recovery(spark: SparkSession, data: DataSet, run_times: tuple[datetime, datetime] = RUN_TIMES) -> DataFrame:
     """Cut the scheduled job off after bronze and after silver, and show that later runs lose and double nothing."""
-    first, second, third = deliveries(read_table(spark, data_dir, "readings"), run_times)
+    first, second, third = deliveries(read_table(spark, data, "readings"), run_times)
     attempts = [Attempt(first), Attempt(second, "bronze"), Attempt(third, "silver"), Attempt(), Attempt()]
     return recovery_drill(scratch_workspace(spark), attempts)
 
@@ -157,20 +249,21 @@ FROM attempts JOIN runs ON run_no = in_gold
 """
 
 
-def stream_progress(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def stream_progress(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Rows in and out, watermark and open minutes of the silver and gold streams, run by run."""
     workspace, reports = scratch_workspace(spark), []
-    for run_no, bronze in enumerate(replay(read_table(spark, data_dir, "readings"), run_times), start=1):
+    for run_no, bronze in enumerate(replay(read_table(spark, data, "readings"), run_times), start=1):
         silver, gold = stream_silver(workspace, bronze), stream_gold(workspace)
         reports.append({"run_no": run_no, "layer": "silver", **asdict(silver)})
-        reports.append({"run_no": run_no, "layer": "gold", "open_windows": gold.state_rows or 0, **asdict(gold)})
+        state = {"watermark": gold.watermark, "open_windows": gold.state_rows or 0}
+        reports.append({"run_no": run_no, "layer": "gold", **state, **asdict(gold)})
     return inline_rows(spark, reports, _PROGRESS)
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def stream_late_data(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """The valid readings that stay in silver but never reach gold, because their minute had closed."""
     workspace, dropped = scratch_workspace(spark), []
-    for run_no, bronze in enumerate(replay(read_table(spark, data_dir, "readings"), run_times), start=1):
+    for run_no, bronze in enumerate(replay(read_table(spark, data, "readings"), run_times), start=1):
         dropped.append(update_and_list_late(workspace, bronze).withColumn("run_no", F.lit(run_no)))
     return stack(dropped)
 
@@ -178,10 +271,10 @@ def stream_late_data(spark: SparkSession, data_dir: str, run_times: Sequence[dat
 STREAM_LATE_DATA_SQL = f"{WITH_REPLAY} SELECT {SILVER_FIELDS}, run_no FROM replayed WHERE is_late"
 
 
-def gold_late_repair(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def gold_late_repair(spark: SparkSession, data: DataSet, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Stream gold run by run, then merge in the readings that came too late and return the repaired minutes."""
     workspace = scratch_workspace(spark)
-    for clean in deliveries(silver_of(spark, data_dir, "landed_at"), run_times):
+    for clean in deliveries(silver_of(spark, data, "landed_at"), run_times):
         workspace.silver.append(clean)
         stream_gold(workspace)
     return maintenance.repair_gold(workspace)
@@ -194,9 +287,9 @@ USING (machine_id, window_start)
 """
 
 
-def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backfill(spark: SparkSession, data: DataSet) -> DataFrame:
     """Rebuild silver and gold in batch, a second time over the first, and return gold as it is stored."""
-    workspace = scratch_workspace(spark, locations={"bronze_events": table_path(data_dir, "readings")})
+    workspace = scratch_workspace(spark, locations={"bronze_events": table_path(data, "readings")})
     maintenance.backfill(workspace)
     maintenance.backfill(workspace)
     return workspace.gold.read()
@@ -205,9 +298,9 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_BACKFILL_SQL = f"{WITH_LAYERS} SELECT * FROM gold"
 
 
-def gold_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hourly_rollup(spark: SparkSession, data: DataSet) -> DataFrame:
     """Roll the minute metrics up into a stored hourly table and return it."""
-    return maintenance.roll_up_hours(scratch_workspace(spark), gold=gold_of(spark, data_dir)).read()
+    return maintenance.roll_up_hours(scratch_workspace(spark), gold=gold_of(spark, data)).read()
 
 
 GOLD_HOURLY_ROLLUP_SQL = f"""{WITH_LAYERS}
@@ -219,9 +312,9 @@ FROM silver GROUP BY ALL
 """
 
 
-def watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_tuning(spark: SparkSession, data: DataSet) -> DataFrame:
     """How many readings gold would lose to lateness under different allowed delays."""
-    return losses_by_delay(silver_of(spark, data_dir, "landed_at"))
+    return losses_by_delay(silver_of(spark, data, "landed_at"))
 
 
 WATERMARK_TUNING_SQL = f"""{WITH_LAYERS}, arrivals AS (
@@ -237,3 +330,25 @@ SELECT delay_minutes, sum(dropped)::BIGINT AS dropped_readings,
     100 * sum(dropped) / (SELECT nullif(count(*), 0) FROM silver) AS dropped_pct, count(machine_id) AS damaged_windows
 FROM losses GROUP BY delay_minutes
 """
+
+
+def alert_latency(spark: SparkSession, data: DataSet) -> DataFrame:
+    """How long each overheating or error minute takes to reach the dashboard, and which never do."""
+    return alert_latencies(silver_of(spark, data, "landed_at"))
+
+
+ALERT_LATENCY_SQL = f"""{WITH_LAYERS}, taken AS (
+    SELECT *, time_bucket(INTERVAL 2 MINUTE, landed_at) + INTERVAL 2 MINUTE AS run FROM silver
+), alerts AS (
+    SELECT machine_id, window_start, min(event_time) AS first_alert_time, min(run) AS taken_at
+    FROM taken WHERE temperature > 85 OR status = 'error' GROUP BY ALL
+), closed AS (
+    SELECT alerts.*, min(run) AS closed_at
+    FROM alerts LEFT JOIN (SELECT run, max(event_time) AS newest FROM taken GROUP BY run)
+        ON newest >= window_start + INTERVAL 3 MINUTE
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (taken_at), if(closed_at IS NULL, 'open', if(taken_at <= closed_at, 'shown', 'lost')) AS outcome,
+    if(taken_at <= closed_at, date_diff('microsecond', first_alert_time, closed_at) / 1e6, NULL) AS latency_seconds
+FROM closed
+"""

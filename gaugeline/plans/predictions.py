@@ -12,44 +12,44 @@ from gaugeline.models.features import minute_conditions
 from gaugeline.operators.validation import rule_checks, valid_readings
 from gaugeline.plans.common import silver_of
 from gaugeline.schemas import MINUTE_KEY, SENSORS
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 from gaugeline.sources.scratch import materialize
 
 # Two thirds into a 22:00 to 04:00 night shift.
 TRAINING_CUT = datetime(2026, 9, 15, 2, tzinfo=UTC)
 
 
-def breakdown_risk(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def breakdown_risk(spark: SparkSession, data: DataSet, cut: datetime = TRAINING_CUT) -> DataFrame:
     """Each machine-minute's risk of a stop within ten minutes, under a saved model, beside what really happened."""
     workspace = scratch_workspace(spark)
-    labelled = train_risk(workspace, read_table(spark, data_dir, "breakdowns"), cut, silver_of(spark, data_dir))
+    labelled = train_risk(workspace, read_table(spark, data, "breakdowns"), cut, silver_of(spark, data))
     scored = score_risk(workspace, labelled.where(F.col("window_start") >= cut))
     return scored.select(*MINUTE_KEY, "breaks_down", "risk")
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def temperature_forecast(spark: SparkSession, data: DataSet, cut: datetime = TRAINING_CUT) -> DataFrame:
     """Each machine's mean temperature five minutes ahead, beside what it really was."""
-    labelled = materialize(forecast.with_actual(minute_conditions(silver_of(spark, data_dir))), "labelled-minutes")
+    labelled = materialize(forecast.with_actual(minute_conditions(silver_of(spark, data))), "labelled-minutes")
     model = forecast.train_forecast_model(labelled, cut)
     scored = forecast.with_forecast(labelled.where(F.col("window_start") >= cut), model)
     return scored.select(*MINUTE_KEY, "avg_temperature", "actual", "forecast")
 
 
-def status_imputation(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def status_imputation(spark: SparkSession, data: DataSet, cut: datetime = TRAINING_CUT) -> DataFrame:
     """The status that the sensors suggest, also for readings that were rejected only for a bad status."""
-    model = imputation.train_status_model(silver_of(spark, data_dir).where(F.col("event_time") < cut))
-    usable = valid_readings(read_table(spark, data_dir, "readings"), waive=["status"])
+    model = imputation.train_status_model(silver_of(spark, data).where(F.col("event_time") < cut))
+    usable = valid_readings(read_table(spark, data, "readings"), waive=["status"])
     reported = F.when(rule_checks()["status"], F.col("status")).alias("reported_status")
     later = usable.where(F.col("event_time") >= cut).select("machine_id", "event_time", *SENSORS, reported)
     return imputation.with_predicted_status(later, model)
 
 
-def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def operating_regimes(spark: SparkSession, data: DataSet) -> DataFrame:
     """Machine-minutes clustered into four operating regimes by temperature, humidity and vibration."""
-    return regimes.operating_regimes(silver_of(spark, data_dir))
+    return regimes.operating_regimes(silver_of(spark, data))
 
 
-def remaining_life_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_life_estimate(spark: SparkSession, data: DataSet) -> DataFrame:
     """Each machine's hours until its next breakdown, from its repair history, model and current condition."""
-    tickets, machines = read_table(spark, data_dir, "breakdowns"), read_table(spark, data_dir, "machines")
-    return lifetime.remaining_life(silver_of(spark, data_dir), tickets, machines)
+    tickets, machines = read_table(spark, data, "breakdowns"), read_table(spark, data, "machines")
+    return lifetime.remaining_life(silver_of(spark, data, "landed_at"), tickets, machines)

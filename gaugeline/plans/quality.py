@@ -6,14 +6,14 @@ from gaugeline.operators import continuity, lateness, quality, synthetic, valida
 from gaugeline.plans.common import READING_FIELDS, WITH_LAYERS, rate, silver_of
 from gaugeline.schemas import BRONZE
 from gaugeline.settings import DEFAULT_RULES, Rules
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 
 PROPOSED_RULES = Rules(temperature=(-20.0, 120.0), trim_status=True)
 
 
-def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_readings(spark: SparkSession, data: DataSet) -> DataFrame:
     """All raw readings with a lower-case status and a parsed event time."""
-    return validation.normalize_readings(read_table(spark, data_dir, "readings").select(*BRONZE.names))
+    return validation.normalize_readings(read_table(spark, data, "readings").select(*BRONZE.names))
 
 
 NORMALIZE_READINGS_SQL = f"""{WITH_LAYERS}
@@ -21,9 +21,9 @@ SELECT machine_id, temperature, humidity, vibration, lower(status) AS status, "t
 """
 
 
-def strict_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_validity(spark: SparkSession, data: DataSet) -> DataFrame:
     """Every raw reading judged by the senders' strict rules and by silver's."""
-    return validation.strict_validity(read_table(spark, data_dir, "readings"))
+    return validation.strict_validity(read_table(spark, data, "readings"))
 
 
 STRICT_VALIDITY_SQL = f"""{WITH_LAYERS}
@@ -31,9 +31,9 @@ SELECT {READING_FIELDS}, faults = 0 AND status = lower(status) AS is_valid, faul
 """
 
 
-def raw_corruption_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_corruption_probe(spark: SparkSession, data: DataSet) -> DataFrame:
     """Raw readings with a known fault signature, which shows that bronze keeps them."""
-    return quality.corruption_probe(read_table(spark, data_dir, "readings"))
+    return quality.corruption_probe(read_table(spark, data, "readings"))
 
 
 RAW_CORRUPTION_PROBE_SQL = f"""
@@ -42,9 +42,9 @@ WHERE machine_id IS NULL OR status = 'melting' OR "timestamp" = 'abc' OR tempera
 """
 
 
-def layer_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_null_audit(spark: SparkSession, data: DataSet) -> DataFrame:
     """Nulls per column and corrupt rows before and after cleaning."""
-    return quality.layer_null_audit(read_table(spark, data_dir, "readings"))
+    return quality.layer_null_audit(read_table(spark, data, "readings"))
 
 
 _NULL_AUDIT = """count(*) AS row_count,
@@ -62,14 +62,14 @@ SELECT 'normalized' AS layer, {_NULL_AUDIT} FROM parsed UNION ALL SELECT 'silver
 """
 
 
-def fault_injection(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_injection(spark: SparkSession, data: DataSet) -> DataFrame:
     """Corrupt a twentieth of the good readings with six known faults, and count which of them are rejected."""
-    return synthetic.fault_drill(read_table(spark, data_dir, "readings"))
+    return synthetic.fault_drill(read_table(spark, data, "readings"))
 
 
-def rule_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_failure_breakdown(spark: SparkSession, data: DataSet) -> DataFrame:
     """Which rules reject readings, how often through missing values and how often as the only cause."""
-    return quality.rule_failures(read_table(spark, data_dir, "readings"))
+    return quality.rule_failures(read_table(spark, data, "readings"))
 
 
 RULE_FAILURE_BREAKDOWN_SQL = WITH_LAYERS + " UNION ALL ".join(
@@ -82,9 +82,9 @@ RULE_FAILURE_BREAKDOWN_SQL = WITH_LAYERS + " UNION ALL ".join(
 )
 
 
-def machine_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_quality_scorecard(spark: SparkSession, data: DataSet) -> DataFrame:
     """Quality rate, repeated readings and the most often broken rule per machine."""
-    return quality.quality_scorecard(read_table(spark, data_dir, "readings"))
+    return quality.quality_scorecard(read_table(spark, data, "readings"))
 
 
 MACHINE_QUALITY_SCORECARD_SQL = f"""{WITH_LAYERS}, senders AS (
@@ -100,9 +100,9 @@ FROM senders
 """
 
 
-def resolve_conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_conflicting_readings(spark: SparkSession, data: DataSet) -> DataFrame:
     """One reading per machine and instant, the latest arrival winning."""
-    return quality.resolve_conflicts(silver_of(spark, data_dir, "landed_at"))
+    return quality.resolve_conflicts(silver_of(spark, data, "landed_at"))
 
 
 RESOLVE_CONFLICTING_READINGS_SQL = f"""{WITH_LAYERS}
@@ -115,9 +115,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_coverage(spark: SparkSession, data: DataSet) -> DataFrame:
     """Silent machines, unlisted senders and senders of only invalid data."""
-    return quality.roster_coverage(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "machines"))
+    return quality.roster_coverage(read_table(spark, data, "readings"), read_table(spark, data, "machines"))
 
 
 ROSTER_COVERAGE_SQL = f"""{WITH_LAYERS}
@@ -131,10 +131,10 @@ FROM judged FULL JOIN machines USING (machine_id) WHERE machine_id IS NOT NULL G
 
 
 def rule_change_replay(
-    spark: SparkSession, data_dir: str, current: Rules = DEFAULT_RULES, proposed: Rules = PROPOSED_RULES
+    spark: SparkSession, data: DataSet, current: Rules = DEFAULT_RULES, proposed: Rules = PROPOSED_RULES
 ) -> DataFrame:
     """What silver and the overheating alerts would gain or lose per machine under other rules."""
-    return quality.compare_rules(read_table(spark, data_dir, "readings"), current, proposed)
+    return quality.compare_rules(read_table(spark, data, "readings"), current, proposed)
 
 
 RULE_CHANGE_REPLAY_SQL = f"""{WITH_LAYERS}, verdicts AS (
@@ -151,9 +151,9 @@ FROM verdicts GROUP BY machine_id HAVING bool_or(today <> proposed)
 """
 
 
-def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensors(spark: SparkSession, data: DataSet) -> DataFrame:
     """Frozen sensors, which pass the range rules but keep reporting the same value."""
-    return continuity.stuck_sensors(silver_of(spark, data_dir))
+    return continuity.stuck_sensors(silver_of(spark, data))
 
 
 STUCK_SENSORS_SQL = f"""{WITH_LAYERS}, series AS (
@@ -170,9 +170,9 @@ FROM stretches GROUP BY machine_id, sensor, value, stretch HAVING count(*) >= 10
 """
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data: DataSet) -> DataFrame:
     """Holes of more than a minute in each machine's series, and how many readings they lack."""
-    return continuity.reporting_gaps(silver_of(spark, data_dir), read_table(spark, data_dir, "machines"))
+    return continuity.reporting_gaps(silver_of(spark, data), read_table(spark, data, "machines"))
 
 
 REPORTING_GAPS_SQL = f"""{WITH_LAYERS}, steps AS (
@@ -185,20 +185,20 @@ FROM steps LEFT JOIN machines USING (machine_id) WHERE gap_seconds > 60
 """
 
 
-def clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_skew(spark: SparkSession, data: DataSet) -> DataFrame:
     """Machines whose clock is ahead, behind or reset, which is what makes minutes close early or readings late."""
-    return lateness.clock_offsets(silver_of(spark, data_dir, "landed_at"))
+    return lateness.clock_offsets(silver_of(spark, data, "landed_at"))
 
 
 CLOCK_SKEW_SQL = f"""{WITH_LAYERS}, senders AS (
     SELECT machine_id, count(*) AS reading_count, count(*) FILTER (abs(lag) > 12 * 3600) AS reset_readings,
-        list_sort(list(lag)) AS lags
+        list_sort(list(lag) FILTER (abs(lag) <= 12 * 3600)) AS lags
     FROM (SELECT machine_id, floor(date_diff('microsecond', event_time, landed_at) / 1e6)::BIGINT AS lag FROM silver)
     GROUP BY machine_id
 )
 SELECT * EXCLUDE (lags), lags[(reading_count * 50 + 99) // 100] AS median_lag_seconds,
     lags[(reading_count * 99 + 99) // 100] AS p99_lag_seconds,
-    CASE WHEN abs(median_lag_seconds) > 12 * 3600 THEN 'reset' WHEN median_lag_seconds < -10 THEN 'ahead'
+    CASE WHEN reset_readings > 0 THEN 'reset' WHEN median_lag_seconds < -10 THEN 'ahead'
         WHEN median_lag_seconds > 10 THEN 'behind' ELSE 'ok' END AS clock
 FROM senders
 """

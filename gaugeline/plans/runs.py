@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import run_log
-from gaugeline.sources.dataset import read_table
+from gaugeline.sources.dataset import DataSet, read_table
 
 _RECORDS = "* REPLACE (run_timestamp AT TIME ZONE 'UTC' AS run_timestamp) FROM run_log"
 
 
-def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_runs(spark: SparkSession, data: DataSet) -> DataFrame:
     """The five most recent run records, whatever their status."""
-    return run_log.latest_runs(read_table(spark, data_dir, "run_log"))
+    return run_log.latest_runs(read_table(spark, data, "run_log"))
 
 
 LATEST_RUNS_SQL = f"""
@@ -18,9 +18,9 @@ SELECT row_number() OVER (ORDER BY run_timestamp DESC, run_id)::INT AS position,
 """
 
 
-def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_audit(spark: SparkSession, data: DataSet) -> DataFrame:
     """Unrecorded work, wiped tables, wrong reject totals, overlapping runs and missed schedules."""
-    return run_log.audit_runs(read_table(spark, data_dir, "run_log"))
+    return run_log.audit_runs(read_table(spark, data, "run_log"))
 
 
 RUN_LOG_AUDIT_SQL = f"""
@@ -41,9 +41,9 @@ WHERE applies
 """
 
 
-def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reliability(spark: SparkSession, data: DataSet) -> DataFrame:
     """Success rate, typical and slow durations and the longest failure streak per line."""
-    return run_log.run_reliability(read_table(spark, data_dir, "run_log"))
+    return run_log.run_reliability(read_table(spark, data, "run_log"))
 
 
 RUN_RELIABILITY_SQL = f"""

@@ -70,6 +70,8 @@ RUNS = schema_of(
 
 READINGS = schema_of(BRONZE, landed_at=INSTANT)
 
+CLEAN_READINGS = schema_of(SILVER, landed_at=INSTANT)
+
 LANDING_FILES = schema_of(file_name=TEXT, landed_at=INSTANT, body=TEXT)
 
 RUN_LOG = schema_of(RUNS, line_id=BIGINT)

@@ -38,26 +38,25 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     tuning = _ONE_MACHINE if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("gaugeline").config(map={**_EVERYWHERE, **tuning, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, {"spark.sql.session.timeZone": "UTC"})
-    fit_to_machine(spark)
+    _set_missing(spark, {"spark.sql.session.timeZone": "UTC", **task_sizes(spark)})
     return spark
 
 
-def fit_to_machine(spark: SparkSession) -> None:
-    """Size a local session's tasks to its cores, where its owner has not chosen otherwise. Clusters are left alone.
+def task_sizes(spark: SparkSession) -> dict[str, str]:
+    """Settings that size a local session's tasks to its cores. A cluster gets none.
 
     Spark's defaults would give a stream 200 state partitions, a table one listing task for each of its dates, and a
     file of a few megabytes only one or two tasks.
     """
-    if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        sizes = {
-            "spark.sql.shuffle.partitions": cores,
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            "spark.sql.files.openCostInBytes": "256k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        }
-        _set_missing(spark, sizes)
+    if not is_local(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
 
 
 def is_local(spark: SparkSession) -> bool:

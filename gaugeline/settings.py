@@ -44,8 +44,11 @@ class Settings:
     """How a workspace turns bronze into silver and gold.
 
     A minute closes once a reading `delay_seconds` newer than its end has been seen. `max_files_per_batch` cuts a
-    backlog into smaller micro-batches; the watermark then also advances inside a run, so readings can be late in it.
-    With `quarantine`, rejected readings are copied to a table of their own.
+    backlog into smaller micro-batches for bronze and silver. Streams with state always take all that is pending, so
+    it changes no result. With `quarantine`, rejected readings are copied to a table of their own.
+
+    Bronze remembers landed files for `max_file_age_days` before the newest; an older one is reported, not ingested.
+    With `archive_landing`, ingested loose files move to `ingested/`, which keeps the landing folder quick to list.
     """
 
     rules: Rules = DEFAULT_RULES
@@ -53,6 +56,8 @@ class Settings:
     delay_seconds: int = 120
     max_files_per_batch: int | None = None
     quarantine: bool = False
+    max_file_age_days: int = 30
+    archive_landing: bool = False
 
     def __post_init__(self) -> None:
         if self.delay_seconds < 0:

@@ -1,10 +1,16 @@
-"""A data set: a folder of exported telemetry tables, one `<name>.parquet` file or folder each. It is only read."""
+"""What named queries read: a folder of exported tables, one `<name>.parquet` each, or a workspace's stored layers."""
+
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.session import fit_to_machine
+from gaugeline.functions.times import utc_date
 from gaugeline.sources.storage import file_stream_reader
+from gaugeline.sources.table import ALL_DATES, DateRange
+from gaugeline.sources.workspace import Workspace
 
 TABLES = {
     "readings": schemas.READINGS,
@@ -15,16 +21,44 @@ TABLES = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+@dataclass(frozen=True)
+class StoredLayers:
+    """A workspace, limited to some `dates`. Its `machines.parquet` and `breakdowns.parquet` lie in its root."""
+
+    workspace: Workspace
+    dates: DateRange = ALL_DATES
+
+    def on_dates(self, rows: DataFrame, time_column: str) -> DataFrame:
+        return rows.where(self.dates.covers(utc_date(time_column)))
+
+
+DataSet = str | StoredLayers
+
+
+def table_path(data: DataSet, name: str) -> str:
+    if isinstance(data, StoredLayers):
+        return data.workspace.readings.path if name == "readings" else table_path(data.workspace.root.path, name)
+    return f"{data}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    fit_to_machine(spark)
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data: DataSet, name: str) -> DataFrame:
+    if isinstance(data, StoredLayers):
+        if name == "readings":
+            return data.workspace.readings.read_dates(data.dates)
+        if name == "landing_files":
+            return data.on_dates(data.workspace.landing.loose_files(), "landed_at")
+        if name == "run_log":
+            runs = data.workspace.runs.read().withColumn("line_id", F.lit(0).cast("long"))
+            return data.on_dates(runs, "run_timestamp")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data: DataSet, name: str) -> DataFrame:
     """The table as a stream. A file stream refuses the path of a single file, but takes a glob that matches it."""
-    fit_to_machine(spark)
-    return file_stream_reader(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    if isinstance(data, StoredLayers):
+        if name == "readings":
+            bronze = data.workspace.readings
+            return bronze.read_stream(datetime.now(UTC)).where(data.dates.covers(bronze.partitions[0].value()))
+        if name == "landing_files":
+            return data.on_dates(data.workspace.landing.loose_files(file_stream_reader(spark)), "landed_at")
+    return file_stream_reader(spark).schema(TABLES[name]).parquet(table_path(data, f"{{{name}}}"))

@@ -5,21 +5,28 @@ record, however it is indented. Spark jobs, one at a time, land many readings pe
 JSON has no NaN or infinity, so bulk files spell them as strings and only there are they read back.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gaugeline.functions.json_text import is_blank
 from gaugeline.schemas import BIGINT, BRONZE, INSTANT, LANDING_FILES, TEXT, schema_of
+from gaugeline.settings import DEFAULT_SETTINGS, Settings
 from gaugeline.sources.literals import inline_rows
-from gaugeline.sources.records import LINES_SUFFIX, parse_records
+from gaugeline.sources.records import entries_in
 from gaugeline.sources.storage import StoragePath, file_stream_reader, file_writer
 
 LISTING = schema_of(file_name=TEXT, landed_at=INSTANT, size=BIGINT)
 
+# A loose file is read in one piece. Larger deliveries belong in `bulk/`, where files are split among tasks.
+MAX_LOOSE_BYTES = 256 << 20
+
+# Senders write under a name that begins with a dot. A file that keeps such a name for this long has landed under it.
+_UPLOAD_TIME = timedelta(minutes=10)
+
 _VISIBLE = "[!._]*"
 
 
@@ -34,7 +41,7 @@ class Delivery:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Files are only ever added to it."""
+    """Its files are never changed or deleted. A file's name is its path from here."""
 
     location: StoragePath
 
@@ -45,47 +52,77 @@ class LandingFolder:
     def ensure(self) -> None:
         self.bulk.make_folder()
 
-    def land(self, raw: DataFrame) -> Delivery:
-        """Write the six reading fields of every row, nulls included, to new files."""
-        before, written = self.bulk.count(_VISIBLE), Observation()
+    def write(self, raw: DataFrame) -> int:
+        """Write the six reading fields of every row, nulls included, to new bulk files, and count the rows."""
+        written = Observation()
         observed = raw.select(*BRONZE.names).observe(written, F.count("*").alias("readings"))
         file_writer(observed, "append").option("ignoreNullFields", False).json(self.bulk.path)
+        return written.get["readings"]
+
+    def land(self, raw: DataFrame) -> Delivery:
+        """`write`, and list the folder to report its files."""
+        before, readings = self.bulk.count(_VISIBLE), self.write(raw)
         in_bulk, beside_bulk = self.bulk.count(_VISIBLE), self.location.count(_VISIBLE) - 1
-        return Delivery(written.get["readings"], in_bulk - before, in_bulk + beside_bulk)
+        return Delivery(readings, in_bulk - before, in_bulk + beside_bulk)
 
     def listing(self) -> DataFrame:
-        """Path, arrival time and size of every file, without opening any. A missing folder has no files.
+        """Name, arrival time and size of every file, without opening any. A missing folder has no files.
 
-        Spark does not list files of zero bytes, nor hidden ones, whose names begin with a dot or an underscore.
+        Spark's scans pass over empty files and names that begin with a dot or an underscore, so those few are looked
+        up one by one. Uploads in progress are left out.
         """
         spark = self.location.spark
-        if not self.location.exists():
-            return inline_rows(spark, [], LISTING)
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location.path)
-        return files.select("path", "modificationTime", "length").toDF(*LISTING.names)
-
-    def loose_files(self) -> DataFrame:
-        """Name, arrival time and whole text of every file that a sender dropped."""
+        folders = {"": self.location, "bulk/": self.bulk}
+        listed, passed_over = inline_rows(spark, [], LISTING), self.location.find("[._]*")
+        for prefix in (prefix for prefix, folder in folders.items() if folder.exists()):
+            files = spark.read.format("binaryFile").load(folders[prefix].path)
+            if paths := files.inputFiles():
+                scanned = files.select(_file_name(prefix), "modificationTime", "length")
+                names = ({"file_name": prefix + unquote(path.rpartition("/")[2])} for path in paths)
+                empty = inline_rows(spark, names, schema_of(file_name=TEXT)).join(scanned, "file_name", "left_anti")
+                passed_over += [row.file_name for row in empty.collect()]
+                listed = listed.union(scanned)
+        stats = {name: (self.location / name).stat() for name in passed_over}
+        others = [
+            dict(zip(LISTING.names, (name, *stat), strict=True))
+            for name, stat in stats.items()
+            if stat and not (name.startswith(".") and stat[0] > datetime.now(UTC) - _UPLOAD_TIME)
+        ]
+        return listed.union(inline_rows(spark, others, LISTING))
+
+    def loose_files(self, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+        """Name, arrival time and whole text of every file that a sender dropped and Spark can read."""
         self.ensure()
-        files = self.location.spark.read.format("binaryFile").load(self.location.path)
-        return files.select("_metadata.file_name", "modificationTime", F.col("content").cast(TEXT)).toDF(
-            *LANDING_FILES.names
-        )
+        files = (reader or self.location.spark.read).text(self.location.path, wholetext=True)
+        if files.isStreaming:
+            files = files.where(F.col("_metadata.file_size") <= MAX_LOOSE_BYTES)
+        return files.select(_file_name(), "_metadata.file_modification_time", "value").toDF(*LANDING_FILES.names)
 
     def read(self) -> DataFrame:
         """Every landed record as a raw reading. A malformed one is a row of nulls."""
-        return self._readings(lambda: self.location.spark.read).drop("landed_at")
+        entries = entries_in(self.loose_files()).unionByName(self._bulk_entries(self.location.spark.read))
+        return entries.where("is_record").select(*BRONZE.names)
+
+    def read_stream(self, settings: Settings = DEFAULT_SETTINGS, archive: StoragePath | None = None) -> DataFrame:
+        """The entries (see `entries_in`) of new files as a stream. Loose files that are done move to `archive`."""
+        limits = (self.location.spark, settings.max_files_per_batch, settings.max_file_age_days)
+        archiving = {"cleanSource": "archive", "sourceArchiveDir": archive.absolute()} if archive else {}
+        loose = self.loose_files(file_stream_reader(*limits).options(**archiving))
+        return entries_in(loose).unionByName(self._bulk_entries(file_stream_reader(*limits)))
+
+    def _bulk_entries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        lines = reader.schema(schema_of(BRONZE, broken=TEXT)).json(self.bulk.path, columnNameOfCorruptRecord="broken")
+        return lines.select(
+            *BRONZE.names,
+            _file_name("bulk/"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.lit(True).alias("is_record"),
+            F.col("broken").isNotNull().alias("is_malformed"),
+        )
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The same rows as `read`, as a stream of new files and with their file's time as `landed_at`."""
-        return self._readings(lambda: file_stream_reader(self.location.spark, max_files))
 
-    def _readings(self, reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
-        self.ensure()
-        folder = self.location.path
-        lines = reader().text(folder, lineSep="\n", pathGlobFilter=f"*{LINES_SUFFIX}")
-        singles = reader().text(folder, wholetext=True).where(~F.col("_metadata.file_name").endswith(LINES_SUFFIX))
-        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        loose = lines.select("value", landed_at).union(singles.select("value", landed_at)).toDF("record", "landed_at")
-        bulk = reader().schema(BRONZE).json(self.bulk.path).select("*", landed_at)
-        return bulk.unionByName(parse_records(loose.where(~is_blank(F.col("record"))), keep=["landed_at"]))
+def _file_name(prefix: str = "") -> Column:
+    """The name of a row's file. Spark gives it percent-encoded, but with plus signs as they are."""
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.concat(F.lit(prefix), F.url_decode(encoded)).alias("file_name")

@@ -11,29 +11,45 @@ from gaugeline.schemas import BRONZE, SENSORS
 LINES_SUFFIX = ".jsonl"
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per `record` in place of `body`: each non-blank line of a `.jsonl` file, or any other non-blank file."""
+def split_records(files: DataFrame, keep_blank_files: bool = False) -> DataFrame:
+    """One row per `record` in place of `body`: each non-blank line of a `.jsonl` file, or any other non-blank file.
+
+    With `keep_blank_files`, a file without records gives a row whose record is null.
+    """
     pieces = F.when(F.col("file_name").endswith(LINES_SUFFIX), F.split("body", "\n")).otherwise(F.array("body"))
+    if keep_blank_files:
+        pieces = F.when(json_text.is_blank(F.col("body")), F.array(F.lit(None))).otherwise(pieces)
     records = files.select("*", F.posexplode(pieces).alias("line_no", "record")).drop("body")
-    return records.where(~json_text.is_blank(F.col("record")))
+    return records.where(F.isnull("record") | ~json_text.is_blank(F.col("record")))
 
 
 def parse_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each `record` as a raw reading, with the columns in `keep`. Nothing is dropped, trimmed or validated.
 
-    Anything but one complete JSON object gives a row of nulls. A missing field, or a sensor that is not a JSON
-    number, is null on its own. A text field that holds another type gets that value's JSON text.
+    Anything but one complete JSON object gives a row of nulls, for which `is_object` is false. A missing field, or a
+    sensor that is not a JSON number, is null on its own. A text field that holds another type gets its JSON text.
     """
-    any_types = "struct<" + ", ".join(f"{name}: variant" for name in BRONZE.names) + ">"
-    parsed = records.select(json_text.parse_object(F.col("record"), any_types).alias("parsed"), *keep)
+    types = ", ".join(f"{name}: {'variant' if name in SENSORS else 'string'}" for name in BRONZE.names)
+    parsed = records.select(json_text.parse_object(F.col("record"), f"struct<{types}>").alias("parsed"), *keep)
     reading = json_text.sole_object(F.col("parsed"))
     fields = [
-        (json_text.number_value(reading[name]) if name in SENSORS else reading[name].cast("string")).alias(name)
+        (json_text.number_value(reading[name]) if name in SENSORS else reading[name]).alias(name)
         for name in BRONZE.names
     ]
-    return parsed.select(*fields, *keep)
+    return parsed.select(*fields, *keep, reading.isNotNull().alias("is_object"))
 
 
 def readings_in(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw readings that a batch or stream of landed files holds."""
-    return parse_records(split_records(files), keep)
+    return parse_records(split_records(files), keep).drop("is_object")
+
+
+def entries_in(files: DataFrame) -> DataFrame:
+    """Each raw reading with `is_malformed` and its file's `file_name`, `landed_at` and `size_bytes`.
+
+    So that every file shows, a blank one has an entry too, for which `is_record` is false.
+    """
+    records = split_records(files.withColumn("size_bytes", F.octet_length("body").cast("long")), keep_blank_files=True)
+    kept = ["file_name", "landed_at", "size_bytes", "is_record"]
+    entries = parse_records(records.withColumn("is_record", F.col("record").isNotNull()), kept)
+    return entries.withColumn("is_malformed", F.col("is_record") & ~F.col("is_object")).drop("is_object")

@@ -1,7 +1,12 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import json
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -19,12 +24,14 @@ def file_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).options(**options)
 
 
-def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+def file_stream_reader(
+    spark: SparkSession, max_files: int | None = None, max_age_days: int = 36_500
+) -> DataStreamReader:
     """A reader of new files, at most `max_files` per micro-batch.
 
-    By default Spark overlooks files that look a week older than the newest one, as a copied backlog does.
+    It forgets, and no longer takes, files that look `max_age_days` older than the newest one it has read.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", f"{max_age_days}d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
@@ -69,6 +76,14 @@ class StoragePath:
         matches = [status.getPath().toString() for status in file_system.globStatus(glob) or []]
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
+    def stat(self) -> tuple[datetime, int] | None:
+        """The modification time and size of this file, or None if it is a folder or missing."""
+        file_system, path = self._resolve()
+        if not file_system.isFile(path):
+            return None
+        status = file_system.getFileStatus(path)
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC), status.getLen()
+
     def read_note(self) -> str | None:
         """The text of a small file, or None if there is no such file."""
         file_system, path = self._resolve()
@@ -80,6 +95,13 @@ class StoragePath:
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """The value in a small JSON file, or None if it is missing, empty or was cut short by a crash."""
+        try:
+            return json.loads(self.read_note() or "null")
+        except json.JSONDecodeError:
+            return None
+
     def write_note(self, text: str) -> None:
         """Make `text` the content of a small file."""
         file_system, path = self._resolve()
@@ -96,10 +118,7 @@ class StoragePath:
 
     def temporary_child(self, name: str) -> "StoragePath":
         """Create a new folder in this one, which is removed again when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        child.make_folder()
+        child = self._new_child(name)
         file_system, path = child._resolve()
         file_system.deleteOnExit(path)
         return child
@@ -110,6 +129,21 @@ class StoragePath:
         if file_system.cancelDeleteOnExit(path):
             file_system.delete(path, True)
 
+    @contextmanager
+    def working_child(self, name: str) -> Iterator["StoragePath"]:
+        """Create a new folder in this one, which is removed if the block succeeds and kept for recovery if it fails."""
+        child = self._new_child(name)
+        yield child
+        file_system, path = child._resolve()
+        file_system.delete(path, True)
+
+    def _new_child(self, name: str) -> "StoragePath":
+        child = self / name
+        if child.exists():
+            raise FileExistsError(child.path)
+        child.make_folder()
+        return child
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,9 +1,14 @@
 """Plain Parquet tables with a declared schema, and the writes that jobs need on them.
 
 Any engine can read these folders. They have no transactions, so each table takes one writing job at a time.
+Rows that replace others are first written aside and noted, so that a crash while partitions are swapped loses
+nothing: readers then see the noted rows, and the next writer completes the swap.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -12,16 +17,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gaugeline.functions.times import utc_date, utc_hour
+from gaugeline.functions.times import parse_time, utc_date, utc_hour
 from gaugeline.schemas import BIGINT, DATE, INSTANT, INT, TEXT, schema_of
 from gaugeline.session import default_settings
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.scratch import cached
 from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader, file_writer
+from gaugeline.sources.totals import Figures, Totals
 
 # Stored beside the declared columns, where they apply: the micro-batch that appended a row, or when it was rebuilt.
 LINEAGE = schema_of(batch_id=BIGINT, rebuilt_at=INSTANT)
 
+FILE_BYTES = 128 << 20
+
+# A table's files appear in the order of their times, so a stream need not remember them for long.
+_FILE_MEMORY_DAYS = 7
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -58,6 +69,15 @@ def by_date(time_column: str) -> tuple[Partition, ...]:
     return (Partition("utc_date", DATE, lambda: utc_date(time_column), "1970-01-01"),)
 
 
+def by_stated_date(text_column: str) -> tuple[Partition, ...]:
+    """One folder per UTC date that a text names. Rows whose text names none lie under the first day of year 1."""
+
+    def stated() -> Column:
+        return F.coalesce(utc_date(parse_time(F.col(text_column))), F.make_date(F.lit(1), F.lit(1), F.lit(1)))
+
+    return (Partition("utc_date", DATE, stated, "0001-01-01"),)
+
+
 def by_hour(time_column: str) -> tuple[Partition, ...]:
     """One folder per UTC hour, for tables whose recent rows are rewritten often."""
     return (*by_date(time_column), Partition("utc_hour", INT, lambda: utc_hour(time_column), "0"))
@@ -69,12 +89,16 @@ SNAPSHOT = (Partition("snapshot", TEXT, lambda: F.lit("current"), "current"),)
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder. `key`, which only `upsert` and `insert_unseen` need, must determine a row's partition."""
+    """A Parquet folder. `key`, which only `upsert` and `insert_unseen` need, must determine a row's partition.
+
+    With `figures`, writes keep the table's `totals`. Files that another program adds do not show in them.
+    """
 
     location: StoragePath
     schema: StructType
     partitions: Sequence[Partition] = ()
     key: Sequence[str] = ()
+    figures: Figures | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -105,51 +129,152 @@ class Table:
         return (stored if where is None else stored.where(where)).select(*self.schema.names)
 
     def read_dates(self, dates: DateRange) -> DataFrame:
-        """The rows of those dates, without opening the files of any other."""
-        return self.read(dates.covers(F.col("utc_date")))
+        """The rows of those dates, without opening the files of any other; of a table without folders, all rows."""
+        return self.read(F.isnull("utc_date") | dates.covers(F.col("utc_date")))
+
+    def newest(self, pick: Callable[[DataFrame], DataFrame], count: int = 5) -> DataFrame:
+        """What `pick` takes from the last date, or from four times as many dates until that makes `count` rows."""
+        days = sorted(folder.removeprefix("utc_date=") for folder in self.location.find("utc_date=[0-9]*"))
+        span = 1
+        while span < len(days):
+            picked = pick(self.read(F.col("utc_date") >= days[-span]))
+            if (rows := picked.toArrow()).num_rows >= count:
+                return self.spark.createDataFrame(rows, picked.schema)
+            span *= 4
+        return pick(self.read())
 
     def read_stream(self, following_since: datetime, max_files: int | None = None) -> DataFrame:
         """Appended rows as a stream. Rows rebuilt after `following_since` replace ones it has seen and are skipped."""
         self.location.make_folder()
-        files = file_stream_reader(self.spark, max_files).schema(self._stored_schema()).parquet(self.path)
-        rebuilt_at = F.col("rebuilt_at")
-        return files.where(rebuilt_at.isNull() | (rebuilt_at < following_since)).select(*self.schema.names)
+        self._finish_swap()
+        reader = file_stream_reader(self.spark, max_files, _FILE_MEMORY_DAYS).schema(self._stored_schema())
+        return reader.parquet(self.path).where(_is_news(following_since)).select(*self.schema.names)
+
+    def has_unread_rows(self, following_since: datetime, files_read: DataFrame) -> bool:
+        """Whether `read_stream` has rows to give outside the files whose `path` is in `files_read`."""
+
+        def own_name(path: str) -> Column:
+            return F.substring_index(path, "/", -len(self.partitions) - 1).alias("file")
+
+        due = self._stored().where(_is_news(following_since)).select(own_name("_metadata.file_path")).distinct()
+        return not due.join(files_read.select(own_name("path")), "file", "left_anti").isEmpty()
+
+    def totals(self) -> Totals:
+        """The number of `rows` and the other `figures`. They are counted only if the last write did not finish."""
+        figures = self.figures or Figures()
+        if not self.location.exists():
+            return figures.of_nothing()
+        return self._totals_note.read_json() or figures.of(self._stored())
+
+    def count_files(self) -> int:
+        return self.location.count("*=*/" * len(self.partitions) + "part-*")
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add `rows` in new files and return their number."""
         lineage = {} if batch_id is None else {"batch_id": F.lit(batch_id).cast(BIGINT)}
-        written = Observation()
-        self._write(self._with_layout(rows).withColumns(lineage).observe(written, F.count("*").alias("rows")), "append")
-        return written.get["rows"]
+        self._finish_swap()
+        return self._add(self._with_layout(rows).withColumns(lineage))
 
     def insert_unseen(self, rows: DataFrame, among: Column | None = None) -> int:
         """Append the `rows` whose key is not stored yet. `among` narrows the stored rows that could clash."""
+        self._finish_swap()
         return self.append(rows.join(self.read(among).select(*self.key), list(self.key), "left_anti"))
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Store `rows` in place of any with the same key and return their number. Other partitions stay as they are."""
-        with cached(self._with_layout(rows)) as changes:
+    def upsert(self, rows: DataFrame, withdrawn: Column | bool = False) -> int:
+        """Store `rows` in place of any with the same key and return their number. Other partitions stay as they are.
+
+        Rows for which `withdrawn` holds only take the stored ones away.
+        """
+        self._finish_swap()
+        with cached(self._with_layout(rows, F.lit(withdrawn).alias("withdrawn"))) as changes:
             touched = self._rows_per_folder(changes)
             if touched:
-                neighbours = self._stored().where(self._folder().isin(*touched)).drop(*LINEAGE.names)
+                stored = [folder for folder in touched if (self.location / folder).exists()]
+                neighbours = self._in_folders(stored).drop(*LINEAGE.names)
                 unchanged = neighbours.join(changes.select(*self.key), list(self.key), "left_anti")
-                self._write(changes.unionByName(unchanged), "overwrite")
+                self._replace(stored, changes.where("NOT withdrawn").drop("withdrawn").unionByName(unchanged))
             return sum(touched.values())
 
-    def rewrite_dates(self, rows: DataFrame, dates: DateRange, repack: bool = False) -> None:
-        """Make those of `rows` that lie within `dates` the table's whole content for these dates.
-
-        `repack` spends a shuffle on giving each partition as few files as its size needs.
-        """
-        existed, now, rebuilt_at = self.location.exists(), datetime.now(UTC), F.col("rebuilt_at")
+    def rewrite_dates(self, rows: DataFrame, dates: DateRange) -> None:
+        """Make those of `rows` that lie within `dates` the table's whole content for these dates."""
+        self._finish_swap()
         on_dates = dates.covers(F.col("utc_date"))
-        rebuilt = self._with_layout(rows).where(on_dates).withColumn("rebuilt_at", F.lit(now))
-        self._write(rebuilt.hint("rebalance", *self._levels()) if repack else rebuilt, "overwrite")
-        if existed:
-            # Partitions for which there are no rows any more were not swapped.
-            outdated = self._stored().where(on_dates & (rebuilt_at.isNull() | (rebuilt_at != now)))
-            for folder in self._rows_per_folder(outdated):
+        rebuilt = self._with_layout(rows, _rebuilt_now()).where(on_dates)
+        self._replace(self._rows_per_folder(self._stored().where(on_dates)), rebuilt)
+
+    def repack(self, dates: DateRange = ALL_DATES, expired: Column | bool = False) -> None:
+        """Merge small files and drop `expired` rows. Only partitions with either are rewritten, into no more files."""
+        self._finish_swap()
+        if not self.location.exists():
+            return
+        expired, size = F.lit(expired).eqNullSafe(True), F.col("file_size")
+        rows = self._stored().where(dates.covers(F.col("utc_date")))
+        files = rows.groupBy(self._folder().alias("folder"), "_metadata.file_name", "_metadata.file_size")
+        is_due = (F.count_if(size < FILE_BYTES // 2) > 1) | F.bool_or("expires")
+        folders = files.agg(F.bool_or(expired).alias("expires")).groupBy("folder")
+        due = folders.agg(F.when(is_due, F.ceil(F.sum(size) / FILE_BYTES)).alias("packs")).dropna().collect()
+        if due:
+            names = [row.folder for row in due]
+            packs = inline_rows(self.spark, (row.asDict() for row in due), schema_of(folder=TEXT, packs=BIGINT))
+            kept = self._in_folders(names).where(~expired).select("*", "_metadata.file_name")
+            planned = kept.join(F.broadcast(packs), self._folder() == F.col("folder"))
+            pack = F.pmod(F.xxhash64("file_name"), "packs").alias("pack")
+            self._replace(names, self._with_layout(planned, _rebuilt_now(), pack))
+
+    @property
+    def _totals_note(self) -> StoragePath:
+        return self.location / "_totals"
+
+    @property
+    def _swap_note(self) -> StoragePath:
+        return self.location / "_swap"
+
+    @contextmanager
+    def _tally(self, replaced: Collection[str] = ()) -> Iterator[Observation]:
+        """Add what a write observes to the totals, less the `replaced` folders. Meanwhile they count as unknown."""
+        written = Observation()
+        if not self.figures:
+            yield written
+            return
+        before = self.totals()
+        removed = self.figures.of(self._in_folders(replaced)) if replaced else self.figures.of_nothing()
+        self._totals_note.write_note("")
+        yield written
+        self._totals_note.write_note(json.dumps(self.figures.after(before, written.get, removed) or self.totals()))
+
+    def _add(self, laid_out: DataFrame) -> int:
+        if self.partitions and self.location.count("*.parquet"):
+            raise ValueError(f"the table at {self.path} has files outside date folders, which new ones would hide")
+        with self._tally() as written:
+            self._write(laid_out.observe(written, *(self.figures or Figures()).aggregates()), "append")
+        return written.get["rows"]
+
+    def _replace(self, folders: Collection[str], laid_out: DataFrame) -> None:
+        """Put `laid_out` in the place of everything in `folders`."""
+        if "" in folders:
+            raise ValueError(f"the table at {self.path} has no partitions, so it can only be appended to")
+        if not folders:
+            self._add(laid_out)
+            return
+        name = f"_staged/{uuid.uuid4().hex}"
+        figures = [*(self.figures or Figures()).aggregates(), F.to_json(F.collect_set(self._folder())).alias("filled")]
+        with self._tally(folders) as written, self.location.working_child(name) as staged:
+            with default_settings(laid_out.sparkSession, PARQUET_SETTINGS):
+                laid_out.observe(written, *figures).write.mode("append").parquet(staged.path)
+            filled = set(json.loads(written.get["filled"]))
+            swap = {"staged": name, "filled": sorted(filled), "emptied": sorted(set(folders) - filled)}
+            self._swap_note.write_note(json.dumps(swap))
+            self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """Copy the noted rows over their partitions, if any are noted. Doing it again does no harm."""
+        if swap := self._swap_note.read_json():
+            rows = self.spark.read.parquet((self.location / swap["staged"]).path)
+            packed = rows.repartition(*self._levels(), "pack").drop("pack") if "pack" in rows.columns else rows
+            self._write(packed, "overwrite")
+            for folder in swap["emptied"]:
                 self._write_empty(folder, "overwrite")
+            self._swap_note.write_note("")
 
     def _column_types(self) -> dict[str, DataType] | None:
         """What the stored files say, or None if there are none."""
@@ -168,10 +293,17 @@ class Table:
     def _stored(self) -> DataFrame:
         if not self.location.exists():
             return inline_rows(self.spark, [], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        reader = self.spark.read.schema(self._stored_schema())
+        if swap := self._swap_note.read_json():
+            untouched = reader.parquet(self.path).where(~self._folder().isin(swap["filled"] + swap["emptied"]))
+            return untouched.unionByName(reader.parquet((self.location / swap["staged"]).path))
+        return reader.parquet(self.path)
 
-    def _with_layout(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, *(level.value().alias(level.name) for level in self.partitions))
+    def _in_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._stored().where(self._folder().isin(*folders))
+
+    def _with_layout(self, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.select(*self.schema.names, *(level.value().alias(level.name) for level in self.partitions), *more)
 
     def _levels(self) -> list[str]:
         return [level.name for level in self.partitions]
@@ -185,11 +317,17 @@ class Table:
 
     def _write(self, laid_out: DataFrame, mode: str) -> None:
         """Overwriting is dynamic: Spark swaps in the partitions that received rows once all tasks have succeeded."""
-        if mode == "overwrite" and not self.partitions:
-            raise ValueError(f"the table at {self.path} has no partitions, so it can only be appended to")
         with default_settings(laid_out.sparkSession, PARQUET_SETTINGS):
             file_writer(laid_out, mode).partitionBy(*self._levels()).parquet(self.path)
 
     def _write_empty(self, folder: str, mode: str) -> None:
         with default_settings(self.spark, PARQUET_SETTINGS):
             inline_rows(self.spark, [], self.schema).write.mode(mode).parquet((self.location / folder).path)
+
+
+def _rebuilt_now() -> Column:
+    return F.lit(datetime.now(UTC)).alias("rebuilt_at")
+
+
+def _is_news(following_since: datetime) -> Column:
+    return F.isnull("rebuilt_at") | (F.col("rebuilt_at") < following_since)

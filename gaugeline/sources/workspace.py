@@ -1,16 +1,18 @@
 """The layout of one storage root."""
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugeline.schemas import BRONZE, GOLD, MINUTE_KEY, READINGS, RUNS, SILVER
+from gaugeline.schemas import BRONZE, CLEAN_READINGS, GOLD, MINUTE_KEY, READINGS, RUNS, SILVER
 from gaugeline.settings import DEFAULT_SETTINGS, Settings
 from gaugeline.sources.landing import LandingFolder
 from gaugeline.sources.storage import StoragePath
-from gaugeline.sources.table import Partition, Table, by_date, by_hour
+from gaugeline.sources.table import Partition, Table, by_date, by_hour, by_stated_date
+from gaugeline.sources.totals import Figures
 
 # Each layer's folder under `tables/`, and the name of its SQL view.
 TABLE_NAMES = {
@@ -20,11 +22,13 @@ TABLE_NAMES = {
     "runs": "pipeline_runs",
 }
 
+_IN_USE = "_IN_USE"
+
 
 class Workspace:
     """A root folder with `landing/`, `tables/<name>` and `checkpoints/<stream>`. Making one touches no storage.
 
-    `readings` is bronze together with `landed_at`, which the bronze stream stores beside the six reading fields.
+    `readings` and `clean_readings` are bronze and silver with `landed_at`, which is stored beside their six columns.
     `locations` maps the names of tables that are kept elsewhere, such as `bronze_events`, to their paths.
     """
 
@@ -40,10 +44,14 @@ class Workspace:
         self.settings = settings
         self._locations = {name: StoragePath(spark, path) for name, path in (locations or {}).items()}
         self.landing = LandingFolder(self.root / "landing")
-        self.bronze = self.table(TABLE_NAMES["bronze"], BRONZE)
-        self.readings = self.table(TABLE_NAMES["bronze"], READINGS)
-        self.silver = self.table(TABLE_NAMES["silver"], SILVER, by_date("event_time"))
-        self.gold = self.table(TABLE_NAMES["gold"], GOLD, by_hour("window_start"), MINUTE_KEY)
+        raw = (by_stated_date("timestamp"), (), Figures({"newest": "`timestamp`"}))
+        self.bronze = self.table(TABLE_NAMES["bronze"], BRONZE, *raw)
+        self.readings = self.table(TABLE_NAMES["bronze"], READINGS, *raw)
+        clean = (by_date("event_time"), (), _silver_figures(settings))
+        self.silver = self.table(TABLE_NAMES["silver"], SILVER, *clean)
+        self.clean_readings = self.table(TABLE_NAMES["silver"], CLEAN_READINGS, *clean)
+        minutes = Figures({"newest": "unix_micros(window_end)"})
+        self.gold = self.table(TABLE_NAMES["gold"], GOLD, by_hour("window_start"), MINUTE_KEY, minutes)
         self.runs = self.table(TABLE_NAMES["runs"], RUNS, key=["run_id"])
 
     @property
@@ -52,21 +60,62 @@ class Workspace:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold, "runs": self.runs}
 
     def table(
-        self, name: str, schema: StructType, partitions: Sequence[Partition] = (), key: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        partitions: Sequence[Partition] = (),
+        key: Sequence[str] = (),
+        figures: Figures | None = None,
     ) -> Table:
         """The table of that name in this workspace."""
-        return Table(self._locations.get(name, self.root / "tables" / name), schema, partitions, key)
+        return Table(self._locations.get(name, self.root / "tables" / name), schema, partitions, key, figures)
 
     def checkpoint(self, stream: str) -> StoragePath:
-        """Where the stream of that name saves its progress."""
-        return self.root / "checkpoints" / stream
+        """Where the stream of that name saves its progress: its own folder, or the last one it has adopted."""
+        own = self.root / "checkpoints" / stream
+        adopted = own.find(f"restarts/*/{_IN_USE}")
+        return own / adopted[-1].removesuffix(f"/{_IN_USE}") if adopted else own
+
+    def successor(self, stream: str) -> str:
+        """The name for a fresh start of a stream. It takes the stream's place once it is adopted."""
+        return f"{stream}/restarts/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+    def adopt(self, successor: str) -> None:
+        (self.checkpoint(successor) / _IN_USE).write_note("")
+
+    def follow(self, table: Table, stream: str, max_files: int | None = None, **options: object) -> DataFrame:
+        """The rows of `table` as the input of the stream of that name, which is recorded with its `options`."""
+        record = {"table": _folder_name(table), "options": options}
+        note = self.root / "checkpoints" / stream / "follows"
+        if note.read_json() != record:
+            note.write_note(json.dumps(record))
+        return table.read_stream(self.following_since(stream), max_files)
 
-    def follow(self, table: Table, stream: str, all_at_once: bool = False) -> DataFrame:
-        """The rows of `table` as the input of the stream of that name. `all_at_once` lifts the batch size limit."""
+    def followers(self, table: Table) -> dict[str, dict]:
+        """The streams that follow `table`, with their options."""
+        notes = {path.split("/")[1]: (self.root / path).read_json() for path in self.root.find("checkpoints/*/follows")}
+        return {name: note["options"] for name, note in notes.items() if note and note["table"] == _folder_name(table)}
+
+    def following_since(self, stream: str) -> datetime:
+        """When the stream first asked for its input, which is now if it never has."""
         note = self.checkpoint(stream) / "following_since"
         since = note.read_note()
         if not since:
             since = datetime.now(UTC).isoformat()
             note.write_note(since)
-        max_files = None if all_at_once else self.settings.max_files_per_batch
-        return table.read_stream(datetime.fromisoformat(since), max_files)
+        return datetime.fromisoformat(since)
+
+
+def _folder_name(table: Table) -> str:
+    return table.path.rstrip("/").rpartition("/")[2]
+
+
+def _silver_figures(settings: Settings) -> Figures:
+    """Silver's freshness, and what it takes to verify that nothing invalid has got in."""
+    statuses = ", ".join(f"X'{status.encode().hex()}'" for status in settings.rules.statuses)
+    maxima = {
+        "newest": "unix_micros(event_time)",
+        "hottest": "nanvl(temperature, double('inf'))",
+        "unknown_status": f"binary(status) NOT IN ({statuses})",
+    }
+    return Figures(maxima, {f"{column}_nulls": f"{column} IS NULL" for column in SILVER.names})

@@ -27,22 +27,23 @@ def stream_distinct_readings(
 ) -> Progress:
     """Append each reading the first time it is seen. A micro-batch that is repeated after a crash adds nothing twice.
 
-    Readings at least `memory_seconds` older than the newest of earlier micro-batches are forgotten, and any
-    that still arrive are discarded as too late.
+    Readings at least `memory_seconds` older than the newest of earlier runs are forgotten, and any that still arrive
+    are discarded as too late.
     """
     table, checkpoint = distinct_readings_table(workspace), workspace.checkpoint("distinct_readings")
     newest_micros = checkpoint / "newest_reading"
+    is_timely = is_remembered = F.lit(True)
+    if newest_before := newest_micros.read_note():
+        horizon = shift_time(F.timestamp_micros(F.lit(int(newest_before))), -memory_seconds)
+        is_timely = F.col("event_time") > horizon
+        is_remembered = is_timely & (F.col("utc_date") >= utc_date(horizon))
 
     def append_first_seen(batch: DataFrame, _: int) -> int:
-        is_timely = is_remembered = F.lit(True)
-        if newest := newest_micros.read_note():
-            horizon = shift_time(F.timestamp_micros(F.lit(int(newest))), -memory_seconds)
-            is_timely = F.col("event_time") > horizon
-            is_remembered = is_timely & (F.col("utc_date") >= utc_date(horizon))
         added = table.insert_unseen(batch.where(is_timely).select(*table.key).distinct(), among=is_remembered)
         newest = table.read(is_remembered).agg(F.max(F.unix_micros("event_time"))).first()[0]
         if newest is not None:
             newest_micros.write_note(str(newest))
         return added
 
-    return drain.to_handler(silver_feed(workspace, "distinct_readings", clean), append_first_seen, checkpoint)
+    readings = silver_feed(workspace, "distinct_readings", clean, memory_seconds=memory_seconds)
+    return drain.to_handler(readings, append_first_seen, checkpoint)

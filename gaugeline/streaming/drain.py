@@ -4,17 +4,22 @@ import json
 import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from gaugeline.session import UNSORTED_WRITES, default_settings, is_local
+from gaugeline.schemas import TEXT, schema_of
+from gaugeline.session import UNSORTED_WRITES, default_settings, is_local, task_sizes
+from gaugeline.sources.literals import inline_rows
+from gaugeline.sources.scratch import cached
 from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath
 from gaugeline.sources.table import Table
+from gaugeline.streaming.watermarks import true_millis
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -45,10 +50,20 @@ class Progress:
     batch_ids: tuple[int, ...]
     input_rows: int
     output_rows: int
-    watermark: datetime | None
+    watermark_ms: int | None
     state_rows: int | None
     duration_ms: int
 
+    @property
+    def watermark(self) -> datetime | None:
+        """The watermark for display. One outside the years 1 to 9999 shows as the nearest time inside them."""
+        if self.watermark_ms is None:
+            return None
+        try:
+            return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=self.watermark_ms)
+        except OverflowError:
+            return (datetime.max if self.watermark_ms > 0 else datetime.min).replace(tzinfo=UTC)
+
 
 def has_run(checkpoint: StoragePath) -> bool:
     """Whether the stream has ever completed a micro-batch."""
@@ -60,9 +75,28 @@ def completed_runs(checkpoint: StoragePath) -> int:
     return _last_run(checkpoint).get("runs", 0)
 
 
-def saved_watermark(checkpoint: StoragePath) -> datetime | None:
-    """The watermark after the stream's last complete run, if it has one."""
-    return _watermark(_last_run(checkpoint))
+def is_interrupted(checkpoint: StoragePath) -> bool:
+    """Whether the stream has begun a micro-batch that it has not completed."""
+    begun, done = ({path.split("/")[1] for path in checkpoint.find(f"{log}/[0-9]*")} for log in ("offsets", "commits"))
+    return bool(begun) and max(begun, key=int) not in done
+
+
+def files_taken(checkpoint: StoragePath) -> DataFrame:
+    """The `path` of every file that the stream has put into a micro-batch, from Spark's own record of them."""
+    schema = schema_of(path=TEXT)
+    if not checkpoint.count("sources/*/[0-9]*"):
+        return inline_rows(checkpoint.spark, [], schema)
+    return checkpoint.spark.read.schema(schema).json((checkpoint / "sources").path, recursiveFileLookup=True)
+
+
+def saved_watermark_ms(checkpoint: StoragePath) -> int | None:
+    """The watermark after the stream's last complete run, in epoch milliseconds, if it has one."""
+    return _last_run(checkpoint).get("watermark_ms")
+
+
+def saved_watermark(checkpoint: StoragePath) -> Column:
+    """The same as a timestamp, or null."""
+    return F.timestamp_millis(F.lit(saved_watermark_ms(checkpoint)).cast("long"))
 
 
 def to_files(
@@ -93,12 +127,12 @@ def to_keyed_table(aggregate: DataFrame, table: Table, checkpoint: StoragePath)
     return to_handler(aggregate, lambda batch, _: table.upsert(batch), checkpoint, "update")
 
 
-def to_plain_tables(rows: DataFrame, routes: Sequence[Route], checkpoint: StoragePath) -> Progress:
+def to_plain_tables(rows: DataFrame, routes: Sequence[Route], checkpoint: StoragePath, cache: bool = False) -> Progress:
     """Append exactly once to tables that batch jobs may write too. The progress counts the first route's rows.
 
     Rows carry their batch's id, and a note records each batch before it is written. If a batch was begun before,
     only those of its rows that are not stored yet are added. No file is ever withdrawn, so streams that follow the
-    table see every row once, wherever the crash came.
+    table see every row once, wherever the crash came. Each route reads the batch anew, unless `cache` is set.
     """
     note = checkpoint / "last_begun_batch"
     last_begun = note.read_note()
@@ -108,16 +142,18 @@ def to_plain_tables(rows: DataFrame, routes: Sequence[Route], checkpoint: Storag
         is_retry = last_begun is not None and (not last_begun or batch_id <= int(last_begun))
         note.write_note(str(batch_id))
         added = []
-        for table, select in routes:
-            due = select(batch).select(*table.schema.names)
-            if is_retry:
-                due = due.exceptAll(table.read(F.col("batch_id") == batch_id))
-            added.append(table.append(due, batch_id))
+        with cached(batch) if cache else nullcontext():
+            for table, select in routes:
+                due = select(batch).select(*table.schema.names)
+                if is_retry:
+                    stored = table.read(F.col("batch_id") == batch_id)
+                    due = due.join(stored, list(table.key), "left_anti") if table.key else due.exceptAll(stored)
+                added.append(table.append(due, batch_id))
         return added[0]
 
-    # Each route reads the batch's files again, which is cheaper than caching them, and Spark counts each pass.
+    # Spark counts the input once for every pass over it.
     progress = to_handler(rows, append, checkpoint)
-    return replace(progress, input_rows=progress.input_rows // len(routes))
+    return replace(progress, input_rows=progress.input_rows // (1 if cache else len(routes)))
 
 
 def _drain(
@@ -126,11 +162,13 @@ def _drain(
     started = time.monotonic()
     file_settings = {
         **PARQUET_SETTINGS,
+        # Files are archived on the stream's own thread, because a background one would be stopped with the run.
+        "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
         **(_POSIX_CHECKPOINTS if checkpoint.is_posix() else {}),
         # Spark would otherwise start a task per new file just to look up its size, and senders drop a file per reading.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, spark.sparkContext.defaultParallelism)),
     }
-    state_settings = {**({} if is_local(spark) else _STATE_ON_DISK), **(settings or {})}
+    state_settings = {**(task_sizes(spark) if is_local(spark) else _STATE_ON_DISK), **(settings or {})}
     with default_settings(spark, file_settings):
         with _STARTING, default_settings(spark, state_settings):
             query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
@@ -140,7 +178,7 @@ def _drain(
         batch_ids=tuple(batch.batchId for batch in batches),
         input_rows=sum(batch.numInputRows for batch in batches),
         output_rows=sum(batch.observedMetrics.get("output", [0])[0] for batch in batches),
-        watermark=_watermark(run),
+        watermark_ms=run.get("watermark_ms"),
         state_rows=run.get("state_rows"),
         duration_ms=round((time.monotonic() - started) * 1000),
     )
@@ -163,17 +201,11 @@ def _record_run(checkpoint: StoragePath, batches: Sequence[StreamingQueryProgres
     run = _last_run(checkpoint)
     run["runs"] = run.get("runs", 0) + 1
     if batches and batches[-1].stateOperators:
-        run["watermark"] = batches[-1].eventTime.get("watermark")
+        run["watermark_ms"] = true_millis(batches[-1].eventTime.get("watermark"))
         run["state_rows"] = sum(operator.numRowsTotal for operator in batches[-1].stateOperators)
     (checkpoint / "last_run").write_note(json.dumps(run))
     return run
 
 
 def _last_run(checkpoint: StoragePath) -> dict:
-    return json.loads((checkpoint / "last_run").read_note() or "{}")
-
-
-def _watermark(run: dict) -> datetime | None:
-    """Spark reports the epoch until a reading has moved the watermark."""
-    watermark = datetime.fromisoformat(run["watermark"]) if run.get("watermark") else None
-    return watermark if watermark and watermark.timestamp() > 0 else None
+    return (checkpoint / "last_run").read_json() or {}

@@ -3,18 +3,26 @@
 Each reads the layer before it in the workspace, unless the caller brings another stream with the same columns.
 """
 
-from datetime import datetime, timedelta
+import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.times import MICROS, MINUTE, floor_time, seconds_between, utc_date
 from gaugeline.operators.metrics import window_metrics
 from gaugeline.operators.validation import rejected_readings, valid_readings
-from gaugeline.schemas import READINGS, TEXT, schema_of
+from gaugeline.schemas import INSTANT, MINUTE_KEY, READINGS, TEXT, schema_of
+from gaugeline.sources.records import entries_in
+from gaugeline.sources.scratch import cached
+from gaugeline.sources.storage import StoragePath
 from gaugeline.sources.table import Table
 from gaugeline.sources.workspace import Workspace
-from gaugeline.streaming import drain
+from gaugeline.streaming import drain, receipts
 from gaugeline.streaming.drain import Progress
+from gaugeline.streaming.watermarks import true_time, watermarked
+
+log = logging.getLogger(__name__)
 
 
 def quarantine_table(workspace: Workspace) -> Table:
@@ -22,13 +30,27 @@ def quarantine_table(workspace: Workspace) -> Table:
     return workspace.table("quarantined_events", schema_of(READINGS, failed_rules=TEXT))
 
 
-def stream_bronze(workspace: Workspace, raw: DataFrame | None = None) -> Progress:
-    """Append every newly landed record to bronze, corrupt ones included. Without `landed_at`, it landed now."""
-    if raw is None:
-        raw = workspace.landing.read_stream(workspace.settings.max_files_per_batch)
-    if "landed_at" not in raw.columns:
-        raw = raw.withColumn("landed_at", F.current_timestamp())
-    return drain.to_plain_tables(raw, [(workspace.readings, lambda batch: batch)], workspace.checkpoint("bronze"))
+def expired_minutes_table(workspace: Workspace) -> Table:
+    """The minutes of which silver has let readings expire, so that it can no longer vouch for their gold rows."""
+    return workspace.table("expired_minutes", schema_of(window_start=INSTANT), key=["window_start"])
+
+
+def stream_bronze(workspace: Workspace, arrivals: DataFrame | None = None) -> Progress:
+    """Append every newly landed record to bronze, corrupt ones included, and store a receipt for every file.
+
+    `arrivals` replaces the landing folder by a stream of files (`file_name`, `landed_at`, `body`), or of raw readings,
+    which have no receipts and, without `landed_at`, landed now.
+    """
+    checkpoint, settings = workspace.checkpoint("bronze"), workspace.settings
+    if arrivals is None:
+        archive = workspace.root / "ingested" if settings.archive_landing else None
+        progress = _ingest(workspace, workspace.landing.read_stream(settings, archive))
+        if problems := receipts.account_for_unread_files(workspace):
+            log.warning("%d landed files cannot be ingested; their receipts say why", problems)
+        return progress
+    if "body" in arrivals.columns:
+        return _ingest(workspace, entries_in(arrivals))
+    return drain.to_plain_tables(_with_arrival(arrivals), [(workspace.readings, lambda batch: batch)], checkpoint)
 
 
 def stream_silver(workspace: Workspace, raw: DataFrame | None = None) -> Progress:
@@ -38,45 +60,107 @@ def stream_silver(workspace: Workspace, raw: DataFrame | None = None) -> Progres
     """
     rules, checkpoint = workspace.settings.rules, workspace.checkpoint("silver")
     # If a backfill filled silver before this stream ever ran, one first batch takes all of bronze and adds the rest.
-    backfilled = workspace.silver.read(F.col("rebuilt_at").isNotNull()) if not drain.has_run(checkpoint) else None
+    backfilled = None if drain.has_run(checkpoint) else workspace.clean_readings.read(F.col("rebuilt_at").isNotNull())
     takes_over = backfilled is not None and not backfilled.isEmpty()
     if raw is None:
-        raw = workspace.follow(workspace.readings, "silver", all_at_once=takes_over)
+        max_files = None if takes_over else workspace.settings.max_files_per_batch
+        raw = workspace.follow(workspace.readings, "silver", max_files)
 
     def accepted(batch: DataFrame) -> DataFrame:
-        valid = valid_readings(batch, rules)
+        valid = valid_readings(batch, rules, keep=["landed_at"])
         return valid.exceptAll(backfilled) if takes_over else valid
 
-    routes = [(workspace.silver, accepted)]
+    routes = [(workspace.clean_readings, accepted)]
     if workspace.settings.quarantine:
         routes.append((quarantine_table(workspace), lambda batch: rejected_readings(batch, rules)))
-    return drain.to_plain_tables(raw, routes, checkpoint)
+    return drain.to_plain_tables(_with_arrival(raw), routes, checkpoint)
 
 
 def stream_gold(workspace: Workspace, clean: DataFrame | None = None) -> Progress:
     """Write each machine-minute to gold once, when the watermark closes it. Open minutes wait in the saved state.
 
     Gold can hold minutes beyond the last run's watermark only after a crash or a backfill. Then this run replaces
-    them as they close; otherwise it just appends.
+    them as they close; otherwise it just appends. Minutes that were open during a backfill are computed from silver,
+    because the state still holds their readings as the old rules saw them.
     """
     checkpoint, gold = workspace.checkpoint("gold"), workspace.gold
-    write = gold.append if gold.read(still_open(drain.saved_watermark(checkpoint))).isEmpty() else gold.upsert
-    return drain.to_handler(watermarked_minutes(workspace, "gold", clean), lambda batch, _: write(batch), checkpoint)
+    watermark, watermark_ms = drain.saved_watermark(checkpoint), drain.saved_watermark_ms(checkpoint)
+    store = gold.append if _has_passed(watermark_ms, gold.totals()["newest"]) else gold.upsert
+    stale_until = _stale_note(workspace).read_json()
+
+    def write(closing: DataFrame, _: int) -> int:
+        if _has_passed(watermark_ms, stale_until):
+            return store(closing)
+        was_open = still_open("event_time", watermark) & (F.unix_micros("event_time") < stale_until)
+        readings = workspace.clean_readings.read(was_open & counts_in_gold(workspace))
+        with cached(closing):
+            expired, key = expired_minutes_table(workspace).read(), list(MINUTE_KEY)
+            stale = closing.where(F.unix_micros("window_end") <= stale_until).join(expired, "window_start", "left_anti")
+            fresh = window_metrics(readings, workspace.settings.overheat_limit).join(stale, key, "left_semi")
+            return store(closing.join(stale.select(*key), key, "left_anti").unionByName(fresh))
+
+    counted = silver_feed(workspace, "gold", clean).where(counts_in_gold(workspace))
+    return drain.to_handler(watermarked_minutes(workspace, "gold", counted), write, checkpoint)
+
+
+def distrust_open_minutes(workspace: Workspace) -> None:
+    """Have gold compute every minute up to silver's newest from silver, not from its state, when it closes."""
+    if (newest := workspace.silver.totals()["newest"]) is not None:
+        note, minute = _stale_note(workspace), MINUTE * MICROS
+        end = newest - newest % minute + minute
+        note.write_note(str(max(end, note.read_json() or end)))
+
+
+def limit_clock_lead(workspace: Workspace, stream: str, seconds: int) -> None:
+    """From now on, the gold stream of that name ignores readings dated more than `seconds` after they landed."""
+    (workspace.checkpoint(stream) / "max_clock_lead").write_note(str(seconds))
 
 
-def silver_feed(workspace: Workspace, stream: str, clean: DataFrame | None) -> DataFrame:
-    """The valid readings for the stream of that name: `clean`, or else what is new in silver."""
-    return workspace.follow(workspace.silver, stream) if clean is None else clean
+def counts_in_gold(workspace: Workspace, stream: str = "gold") -> Column:
+    """Whether a valid reading is within the limit of `limit_clock_lead`, if there is one. Never null."""
+    limit = (workspace.checkpoint(stream) / "max_clock_lead").read_json()
+    return F.lit(True) if limit is None else ~(seconds_between("landed_at", "event_time") > limit).eqNullSafe(True)
+
+
+def silver_feed(workspace: Workspace, stream: str, clean: DataFrame | None, **options: object) -> DataFrame:
+    """The valid readings for the stream of that name: `clean`, or else all that is new in silver, in one batch.
+
+    `options` are the stream's own arguments, with which maintenance can start it again.
+    """
+    return workspace.follow(workspace.clean_readings, stream, **options) if clean is None else clean
 
 
 def watermarked_minutes(workspace: Workspace, stream: str, clean: DataFrame | None) -> DataFrame:
     """Gold rows as a streaming aggregate that drops readings for closed minutes."""
-    readings = silver_feed(workspace, stream, clean).withWatermark("event_time", workspace.settings.delay)
-    return window_metrics(readings, workspace.settings.overheat_limit)
+    readings = watermarked(silver_feed(workspace, stream, clean), workspace.settings.delay)
+    minutes = window_metrics(readings, workspace.settings.overheat_limit)
+    return minutes.withColumns({bound: true_time(bound) for bound in ("window_start", "window_end")})
+
+
+def still_open(time_column: str, watermark: Column) -> Column:
+    """Selects the rows of the minutes that `watermark` has not closed from a table partitioned by their date."""
+    first = floor_time(watermark, MINUTE)
+    return watermark.isNull() | (F.col("utc_date") >= utc_date(first)) & (F.col(time_column) >= first)
+
+
+def _ingest(workspace: Workspace, entries: DataFrame) -> Progress:
+    routes = [
+        (workspace.readings, lambda batch: batch.where("is_record")),
+        (receipts.receipts_table(workspace), lambda batch: receipts.receipts_for(workspace, batch)),
+    ]
+    progress = drain.to_plain_tables(entries, routes, workspace.checkpoint("bronze"), cache=True)
+    # Spark counts a loose file as one row, however many records it holds.
+    return replace(progress, input_rows=progress.output_rows)
+
+
+def _with_arrival(raw: DataFrame) -> DataFrame:
+    return raw if "landed_at" in raw.columns else raw.withColumn("landed_at", F.current_timestamp())
+
+
+def _stale_note(workspace: Workspace) -> StoragePath:
+    return workspace.checkpoint("gold") / "stale_until"
 
 
-def still_open(watermark: datetime | None) -> Column:
-    """Selects the minutes that `watermark` has not closed from a table partitioned by their date."""
-    if watermark is None:
-        return F.lit(True)
-    return (F.col("utc_date") >= watermark.date()) & (F.col("window_start") > watermark - timedelta(minutes=1))
+def _has_passed(watermark_ms: int | None, micros: int | None) -> bool:
+    """Whether there is no such instant, or the watermark has reached it."""
+    return micros is None or (watermark_ms is not None and micros <= 1000 * watermark_ms)

@@ -56,13 +56,12 @@ def stream_machine_state(workspace: Workspace, clean: DataFrame | None = None) -
     """Each machine's newest reading, number of readings and last error. State is one row per machine.
 
     Nothing is too late, and an older reading never replaces a newer one. Of simultaneous readings, the last to land
-    wins if the stream has `landed_at`, and then the one with the greatest values.
+    wins, and then the one with the greatest values.
     """
     readings = silver_feed(workspace, "machine_state", clean)
-    arrival = ["landed_at"] if "landed_at" in readings.columns else []
     by_machine = with_group_hash(readings, "machine_id").groupBy("group_hash", "machine_id")
     machines = by_machine.agg(
-        F.max(F.struct("event_time", *arrival, *SENSORS, "status")).alias("newest"),
+        F.max(F.struct("event_time", "landed_at", *SENSORS, "status")).alias("newest"),
         F.count("*").alias("reading_count"),
         F.max(F.when(is_error(), F.col("event_time"))).alias("last_error_time"),
     )
@@ -84,7 +83,7 @@ def stream_arrival_quality(
     late; state is one small row per minute.
     """
     if raw is None:
-        raw = workspace.follow(workspace.readings, "arrival_quality")
+        raw = workspace.follow(workspace.readings, "arrival_quality", degraded_above_pct=degraded_above_pct)
     arrival = F.coalesce("landed_at", F.current_timestamp())
     rows, rejected = F.col("bronze_rows"), F.col("rejected_rows")
     minutes = (

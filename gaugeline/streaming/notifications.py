@@ -47,7 +47,7 @@ def stream_alert_changes(workspace: Workspace, clean: DataFrame | None = None) -
     """
     checkpoint = workspace.checkpoint("alert_changes")
     log, current = alert_changes_table(workspace), current_alerts_table(workspace)
-    recent = still_open(drain.saved_watermark(checkpoint))
+    recent = still_open("window_start", drain.saved_watermark(checkpoint))
 
     def notify(closed_minutes: DataFrame, _: int) -> int:
         with cached(alert_changes(closed_minutes, current.read())) as changes:

@@ -11,6 +11,7 @@ from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain
 from gaugeline.streaming.drain import Progress
 from gaugeline.streaming.layers import silver_feed
+from gaugeline.streaming.watermarks import true_time, watermarked
 
 SUSTAINED_VIBRATION = schema_of(
     machine_id=TEXT,
@@ -45,9 +46,9 @@ def stream_sustained_vibration(
     workspace: Workspace, clean: DataFrame | None = None, length: str = "5 minutes", slide: str = "1 minute"
 ) -> Progress:
     """Mean, root-mean-square and peak vibration per machine over windows of `length` that start every `slide`."""
+    readings = silver_feed(workspace, "sustained_vibration", clean, length=length, slide=slide)
     windows = (
-        silver_feed(workspace, "sustained_vibration", clean)
-        .withWatermark("event_time", workspace.settings.delay)
+        watermarked(readings, workspace.settings.delay)
         .groupBy("machine_id", F.window("event_time", length, slide))
         .agg(
             F.count("*").alias("event_count"),
@@ -55,7 +56,7 @@ def stream_sustained_vibration(
             F.sqrt(F.avg(F.col("vibration") * F.col("vibration"))).alias("rms_vibration"),
             F.max("vibration").alias("max_vibration"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumns({"window_start": true_time("window.start"), "window_end": true_time("window.end")})
     )
     return drain.to_files(windows, sustained_vibration_table(workspace), workspace.checkpoint("sustained_vibration"))
 
@@ -69,8 +70,7 @@ def stream_error_sessions(workspace: Workspace, clean: DataFrame | None = None,
     # Spark would move a filter on status alone in front of the watermark, and then only errors would advance time.
     error_time = F.when(is_error(), F.col("event_time"))
     sessions = (
-        silver_feed(workspace, "error_sessions", clean)
-        .withWatermark("event_time", workspace.settings.delay)
+        watermarked(silver_feed(workspace, "error_sessions", clean, gap=gap), workspace.settings.delay)
         .where(error_time.isNotNull())
         .groupBy("machine_id", F.session_window("event_time", gap))
         .agg(
@@ -78,7 +78,7 @@ def stream_error_sessions(workspace: Workspace, clean: DataFrame | None = None,
             F.max("temperature").alias("max_temperature"),
             F.max("vibration").alias("max_vibration"),
         )
-        .withColumns({"session_start": F.col("session_window.start"), "session_end": F.col("session_window.end")})
+        .withColumns({f"session_{bound}": true_time(f"session_window.{bound}") for bound in ("start", "end")})
     )
     checkpoint = workspace.checkpoint("error_sessions")
     return drain.to_files(sessions, error_sessions_table(workspace), checkpoint, _MERGE_BEFORE_SHUFFLE)
@@ -94,16 +94,16 @@ def stream_silence_alerts(workspace: Workspace, clean: DataFrame | None = None,
     A spell of reporting is a session, which the rest of the fleet closes by advancing the watermark. A reading at the
     very time of the alert would still prevent it, so the watermark is held back by its smallest step.
     """
+    readings = with_group_hash(silver_feed(workspace, "silence_alerts", clean, silence=silence), "machine_id")
     spells = (
-        with_group_hash(silver_feed(workspace, "silence_alerts", clean), "machine_id")
-        .withWatermark("event_time", f"{workspace.settings.delay} 1 millisecond")
+        watermarked(readings, f"{workspace.settings.delay} 1 millisecond")
         .groupBy("group_hash", "machine_id", F.session_window("event_time", silence))
         .agg(F.max(F.struct("event_time", "temperature")).alias("last"))
     )
     alerts = spells.select(
         "machine_id",
-        F.col("last.event_time").alias("last_seen"),
-        F.col("session_window.end").alias("alert_time"),
+        true_time("last.event_time").alias("last_seen"),
+        true_time("session_window.end").alias("alert_time"),
         F.col("last.temperature").alias("last_temperature"),
     )
     checkpoint = workspace.checkpoint("silence_alerts")

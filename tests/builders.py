@@ -10,8 +10,9 @@ from unittest import mock
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import Workspace
-from gaugeline.schemas import BRONZE, SILVER
+from gaugeline.schemas import BRONZE, CLEAN_READINGS, READINGS
 from gaugeline.sources.literals import inline_rows
+from gaugeline.streaming.layers import stream_gold, stream_silver
 
 START = datetime(2026, 7, 7, 15, tzinfo=UTC)
 
@@ -33,7 +34,7 @@ def bronze(spark: SparkSession, *readings: dict) -> DataFrame:
 
 
 def silver(spark: SparkSession, *readings: dict) -> DataFrame:
-    return inline_rows(spark, readings, SILVER)
+    return inline_rows(spark, readings, CLEAN_READINGS)
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -51,6 +52,20 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(repr, records(rows)))
 
 
+def deliver(workspace: Workspace, *readings: dict) -> None:
+    """Put readings into bronze, landed at their own time unless they say otherwise, and update silver and gold."""
+    landed = ({"landed_at": row["event_time"], **row} for row in readings)
+    workspace.readings.append(inline_rows(workspace.spark, landed, READINGS))
+    stream_silver(workspace)
+    stream_gold(workspace)
+
+
+def minutes(workspace: Workspace) -> list[tuple[float, int]]:
+    """Gold as pairs of a minute's seconds after `START` and its number of readings."""
+    rows = tuples(workspace.gold.read(), "window_start", "event_count")
+    return [((start - START).total_seconds(), count) for start, count in rows]
+
+
 def forget_last_commit(workspace: Workspace, stream: str) -> None:
     """Leave the checkpoint as a crash would that came after the last batch's write but before its commit."""
     commits = Path(workspace.checkpoint(stream).path, "commits")

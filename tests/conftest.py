@@ -35,14 +35,20 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "plant"))
 
 
+def sample_data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sets sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from gaugeline.sources.dataset import read_table
 from gaugeline.streaming.layers import quarantine_table
 from gaugeline.streaming.live import machine_state_table
 from gaugeline.streaming.tickets import breakdown_context_table
+from tests.builders import bronze, reading
 
 
 def test_a_workspace_from_setup_to_a_monitor(workspace, capsys):
@@ -25,10 +26,35 @@ def test_a_workspace_from_setup_to_a_monitor(workspace, capsys):
 
 
 @pytest.mark.parametrize(
-    "command", ["explore", "bronze", "silver", "run", "dashboard", "compact", "backfill", "repair", "repack", "rollup"]
+    "command",
+    [
+        *("explore", "bronze", "silver", "run", "audit", "dashboard", "compact"),
+        *("backfill", "repair", "repack", "rollup", "restart-gold", "expire 2026-07-07"),
+    ],
 )
 def test_commands_work_before_anything_has_landed(workspace, command):
-    main([command, workspace.root.path])
+    name, *arguments = command.split()
+    main([name, workspace.root.path, *arguments])
+
+
+def test_a_run_shows_spot_checks_and_queries_read_its_layers_on_any_date(spark, workspace, tmp_path, capsys):
+    root, seconds = workspace.root.path, [day * 86_400 + 60 * minute for day in (0, 1) for minute in range(40)]
+    workspace.landing.land(bronze(spark, *(reading(second, temperature=90.0) for second in seconds)))
+    main(["run", root])
+    shown = capsys.readouterr().out
+    assert all(f"{part}:" in shown for part in ("raw_readings", "valid_readings", "error_minutes"))
+    assert shown.split("overheating_minutes:")[1].count("true") == 5
+
+    def rows_of(name, *options):
+        main(["query", name, root, *options, "--output", str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name)).collect()
+
+    assert len(rows_of("health_alerts", "--first-date", "2026-07-08")) == 37
+    assert rows_of("layer_health", "--last-date", "2026-07-07")[0][:3] == (40, 40, 40)
+    assert len(rows_of("silver_clean", "--last-date", "2026-07-07")) == 40
+    assert len(rows_of("temperature_forecast", "--cut", "2026-07-08T15:30:00")) == 10
+    with pytest.raises(SystemExit, match="takes no cut"):
+        rows_of("hot_flag", "--cut", "2026-07-08")
 
 
 def test_tickets_are_matched_and_teach_the_risk_model(spark, workspace, awkward_dir, tmp_path):

@@ -6,9 +6,13 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from gaugeline import Settings, Workspace
 from gaugeline.jobs.compaction import compact_landing, malformed_records_table, read_archive
+from gaugeline.jobs.pipeline import run_cycle
 from gaugeline.operators.explore import first_look
 from gaugeline.operators.landed_files import encode_messages, file_inventory
 from gaugeline.plans.landing import landing_file_encoding
@@ -16,15 +20,23 @@ from gaugeline.schemas import BRONZE
 from gaugeline.sources.dataset import read_table
 from gaugeline.sources.landing import Delivery
 from gaugeline.sources.records import readings_in
+from gaugeline.sources.table import Table
 from gaugeline.streaming.layers import stream_bronze
-from tests.builders import at, bag, bronze, data_files, reading, records, tuples
+from gaugeline.streaming.receipts import receipts_table
+from tests.builders import at, bag, bronze, crash_after, data_files, forget_last_commit, reading, records, tuples
 
 
-def drop_files(workspace, files):
+def drop_files(workspace, files, second=None):
     folder = Path(workspace.landing.location.path)
     folder.mkdir(parents=True, exist_ok=True)
     for name, body in files.items():
         (folder / name).write_bytes(body.encode())
+        if second is not None:
+            os.utime(folder / name, (at(second).timestamp(),) * 2)
+
+
+def message(**changes):
+    return json.dumps({name: reading(**changes)[name] for name in BRONZE.names})
 
 
 def test_a_missing_folder_has_no_files(workspace):
@@ -62,6 +74,52 @@ def test_bronze_remembers_when_each_file_landed(workspace):
     assert tuples(workspace.readings.read(), "landed_at") == [(at(0),), (at(60),), (at(60),)]
 
 
+def test_empty_and_hidden_files_are_counted_but_uploads_in_progress_are_not(workspace):
+    drop_files(workspace, {"m1_a.json": message(), "em pty+%20é.json": "", "_m2_a.json": message()}, second=0)
+    drop_files(workspace, {".m3_a.json": "{"})
+    assert tuples(file_inventory(workspace.landing.listing()), "files_added", "empty_files") == [(3, 1)]
+
+
+def test_every_dropped_file_gets_one_receipt_and_counts_in_the_run_log(workspace):
+    lines = "\n".join([message(), "", "{broken", "{}", message(status="melting")])
+    drop_files(workspace, {"a b+%41[é].json": message(), "empty.json": "", "blank.jsonl": " \n", "_m2.json": message()})
+    run_cycle(workspace)
+    drop_files(workspace, {"many.jsonl": lines})
+    with crash_after(Table, "append"), pytest.raises(StreamingQueryException):
+        run_cycle(workspace)
+    run_cycle(workspace)
+    forget_last_commit(workspace, "bronze")
+    run_cycle(workspace)
+
+    counts = ("bronze_rows", "silver_rows", "malformed_rows")
+    assert tuples(receipts_table(workspace).read(), "file_name", "run_no", *counts, "problem") == [
+        ("_m2.json", 1, 0, 0, 0, "hidden name"),
+        ("a b+%41[é].json", 1, 1, 1, 0, None),
+        ("blank.jsonl", 1, 0, 0, 0, None),
+        ("empty.json", 1, 0, 0, 0, None),
+        ("many.jsonl", 3, 4, 1, 1, None),
+    ]
+    log = tuples(workspace.runs.read(), "run_timestamp", "landing_files_added", "bronze_rows_total")
+    assert [record[1:] for record in log] == [(4, 1), (0, 5), (1, 5), (0, 5)]
+
+
+def test_a_file_that_is_too_old_is_reported_and_ingested_ones_can_be_archived(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), Settings(max_file_age_days=1, archive_landing=True))
+    for name, second in {"first.json": 0, "stale.json": -2 * 86_400, "second.json": 60}.items():
+        drop_files(workspace, {name: message()}, second)
+        stream_bronze(workspace)
+    problems = tuples(receipts_table(workspace).read(), "file_name", "problem")
+    assert problems == [("first.json", None), ("second.json", None), ("stale.json", "too old")]
+    assert "first.json" in [file.name for file in (tmp_path / "ingested").rglob("*.json")]
+    assert workspace.bronze.read().count() == 2
+
+
+def test_other_types_in_text_fields_keep_their_json_text(workspace):
+    body = '{"machine_id": 7.0, "status": {"b": 1, "a": [true]}, "timestamp": 7, "humidity": 1e999, "vibration": "2"}'
+    drop_files(workspace, {"typed.json": body})
+    assert tuple(workspace.landing.read().first()) == ("7.0", None, float("inf"), None, '{"b":1,"a":[true]}', "7")
+
+
 def test_message_names_and_times(spark):
     raw = bronze(
         spark,

@@ -6,24 +6,13 @@ import pytest
 
 from gaugeline import Rules, Settings, Workspace
 from gaugeline.jobs.maintenance import backfill, merge_small_files, repair_gold, roll_up_hours
+from gaugeline.operators.metrics import window_metrics
 from gaugeline.sources.table import DateRange
-from gaugeline.streaming.layers import stream_gold, stream_silver
-from tests.builders import at, bronze, data_files, reading, silver, tuples
+from tests.builders import at, bronze, data_files, deliver, minutes, reading, silver, tuples
 
 DAY = 86_400
 
 
-def deliver(workspace, *readings):
-    workspace.bronze.append(bronze(workspace.spark, *readings))
-    stream_silver(workspace)
-    stream_gold(workspace)
-
-
-def minutes(workspace):
-    rows = tuples(workspace.gold.read(), "window_start", "event_count")
-    return [((start - at(0)).total_seconds(), count) for start, count in rows]
-
-
 def test_maintenance_of_an_empty_workspace_does_nothing(workspace):
     backfill(workspace)
     assert repair_gold(workspace).count() == roll_up_hours(workspace).read().count() == 0
@@ -59,6 +48,28 @@ def test_streams_carry_on_after_a_backfill(spark, workspace):
     assert workspace.silver.read().count() == 6
 
 
+def test_open_minutes_close_under_the_rules_of_the_backfill(spark, workspace):
+    deliver(workspace, reading(0), reading(1, temperature=130.0), reading(60, temperature=130.0))
+    stricter = Workspace(spark, workspace.root.path, Settings(Rules(temperature=(-20, 120))))
+    backfill(stricter)
+    deliver(stricter, reading(600))
+    assert tuples(workspace.gold.read(), "event_count", "max_temperature", "is_overheating") == [(1, 70.0, False)]
+    assert repair_gold(stricter).isEmpty()
+
+
+def test_a_repair_corrects_and_removes_what_silver_does_not_back(spark, workspace):
+    deliver(workspace, reading(0), reading(60), reading(600))
+    wrong = [reading(0), reading(1), reading(60, temperature=99.0), reading(120), reading(-DAY)]
+    workspace.gold.upsert(window_metrics(silver(spark, *wrong)))
+    assert tuples(repair_gold(workspace), "window_start", "late_count", "change_type") == [
+        (at(-DAY), -1, "removed"),
+        (at(0), -1, "updated"),
+        (at(60), 0, "updated"),
+        (at(120), -1, "removed"),
+    ]
+    assert tuples(workspace.gold.read(), "event_count", "max_temperature") == [(1, 70.0), (1, 70.0)]
+
+
 def test_streams_take_over_tables_that_a_backfill_built(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path), Settings(max_files_per_batch=1))
     workspace.bronze.append(bronze(spark, reading(0), reading(0), reading(300)).coalesce(1))

@@ -130,7 +130,17 @@ def test_tickets_and_readings_match_once_whichever_comes_first(spark, workspace)
 
 
 @pytest.mark.parametrize(
-    "name", ["gold_metrics", "stream_gold_upsert", "stream_machine_state", "stream_silence_alerts"]
+    "name",
+    [
+        "gold_metrics",
+        "stream_gold_upsert",
+        "stream_machine_state",
+        "stream_quality_monitor",
+        "stream_sliding_vibration",
+        "stream_error_sessions",
+        "stream_silence_alerts",
+        "stream_alert_changes",
+    ],
 )
 def test_results_are_the_same_with_the_state_store_of_a_cluster(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(drain, "is_local", lambda _: False)

@@ -6,10 +6,10 @@ from unittest import mock
 import pytest
 
 from gaugeline.jobs import pipeline
-from gaugeline.jobs.maintenance import repair_gold
 from gaugeline.plans.common import RUN_NO, WITH_REPLAY, rate
 from gaugeline.plans.pipeline import scheduled_run_cycle, stream_progress
 from gaugeline.schemas import RUNS
+from gaugeline.sources.literals import inline_rows
 from tests.builders import bronze, reading, records, tuples
 from tests.comparison import run_sql
 
@@ -55,9 +55,8 @@ def test_progress_comes_from_the_streams(spark, data_dir):
     assert silver["watermark"] == silver["open_windows"] == [None] * 3
 
 
-def test_readings_from_before_1970_reach_gold_through_a_repair(spark, workspace):
+def test_readings_from_before_1970_reach_gold_in_the_first_run(spark, workspace):
     pipeline.run_cycle(workspace, bronze(spark, reading(timestamp="0001-01-01T00:00:00Z"), reading(0), reading(300)))
-    repair_gold(workspace)
     assert (workspace.silver.read().count(), workspace.gold.read().count()) == (3, 2)
 
 
@@ -78,3 +77,9 @@ def test_a_failed_run_is_logged_and_raised_and_the_next_catches_up(spark, worksp
         ("first", "failed", 2, 0, 0),
         ("second", "success", 0, 2, 1),
     ]
+
+
+def test_overlapping_and_retried_deliveries_record_each_run_once(spark, workspace):
+    deliveries = [inline_rows(spark, [{"run_id": run_id} for run_id in ids], RUNS) for ids in ("aab", "bcc", "bcc", "")]
+    assert [pipeline.merge_runs(workspace.runs, delivery) for delivery in deliveries] == [2, 1, 0, 0]
+    assert tuples(workspace.runs.read(), "run_id") == [("a",), ("b",), ("c",)]

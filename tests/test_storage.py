@@ -12,6 +12,7 @@ from gaugeline.operators.health import layer_health
 from gaugeline.operators.metrics import window_metrics
 from gaugeline.session import default_settings
 from gaugeline.sources import scratch
+from gaugeline.sources.storage import StoragePath
 from gaugeline.sources.table import DateRange
 from tests.builders import at, bronze, data_files, reading, records, silver, tuples
 
@@ -51,6 +52,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file
 
 
+def test_scratch_tables_go_with_their_block_and_no_other_folder_can_be_discarded(spark, tmp_path):
+    with scratch.scratch_tables(spark, "test") as store:
+        [file] = store(spark.range(3).coalesce(1)).inputFiles()
+    StoragePath(spark, str(tmp_path)).discard_temporary()
+    assert tmp_path.exists() and not StoragePath(spark, file).exists()
+
+
+def test_date_folders_are_not_added_to_a_table_without_them(spark, workspace):
+    bronze(spark, reading()).write.parquet(workspace.bronze.path)
+    with pytest.raises(ValueError, match="outside date folders"):
+        workspace.bronze.append(bronze(spark, reading()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
