@@ -15,6 +15,7 @@ from gaugeline.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from gaugeline.models.features import minute_conditions
 from gaugeline.models.risk import train_risk_model, with_outcome, with_risk
 from gaugeline.operators.breakdowns import WARNING_MINUTES
+from gaugeline.operators.lateness import has_wrong_clock
 from gaugeline.operators.shaping import stack
 from gaugeline.sources.scratch import materialize
 
@@ -24,19 +25,20 @@ _WARNING_HOURS = WARNING_MINUTES / 60
 def remaining_life(
     clean: DataFrame, breakdowns: DataFrame, machines: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
-    """One row per listed, reporting or repaired machine, looking ahead from `as_of` or else from the end of the data.
+    """One row per listed, reporting or repaired machine, looking ahead from `as_of` or else from the last arrival.
 
     `median_hours` is the typical wait for its next stop, which falls between `early_hours` and `late_hours` four
     times out of five. `condition_risk` is null for a machine that has not reported lately, which is then judged by
-    its history alone. Nothing timed from `as_of` on is used.
+    its history alone. Nothing timed from `as_of` on is used. `clean` needs `landed_at`, and readings dated far from
+    their arrival are left out, so that no machine's clock decides what time it is.
     """
-    if as_of is not None:
-        clean, breakdowns = clean.where(F.col("event_time") < as_of), breakdowns.where(F.col("started_at") < as_of)
+    start, end = _period_covered(clean, breakdowns)
+    now = as_of or end
+    clean = clean.where(~has_wrong_clock() & (F.col("event_time") < now))
+    breakdowns = breakdowns.where(F.col("started_at") < now)
     minutes = materialize(with_outcome(minute_conditions(clean), breakdowns), "labelled-minutes")
     # A second ticket in the same minute is the same stop.
     stops = breakdowns.select("machine_id", floor_time("started_at", MINUTE).alias("stop")).dropna().distinct()
-    start, end = _period_covered(minutes, stops)
-    now = as_of or end
 
     recent = minutes.where(seconds_between("window_start", F.lit(now)) <= WARNING_MINUTES * MINUTE)
     conditions = (
@@ -66,10 +68,12 @@ def remaining_life(
     )
 
 
-def _period_covered(minutes: DataFrame, stops: DataFrame) -> tuple[datetime, datetime]:
-    """From the first stop to the end of all data. Readings cannot mark the start: a reset clock is decades early."""
-    end = F.unix_seconds(F.greatest(F.max("stop"), F.max("window_start"))) + MINUTE
-    period = stack([stops, minutes.select("window_start")]).agg(F.coalesce(F.unix_seconds(F.min("stop")), end), end)
+def _period_covered(clean: DataFrame, breakdowns: DataFrame) -> tuple[datetime, datetime]:
+    """From the minute of the first stop to that of the last arrival or, without readings, of the last stop."""
+    stops = breakdowns.dropna(subset="machine_id").select(floor_time("started_at", MINUTE).alias("stop"))
+    arrivals = clean.select(floor_time(F.coalesce("landed_at", "event_time"), MINUTE).alias("arrival"))
+    end = F.unix_seconds(F.coalesce(F.max("arrival"), F.max("stop"))) + MINUTE
+    period = stack([stops, arrivals]).agg(F.coalesce(F.unix_seconds(F.min("stop")), end), end)
     first, last = (datetime.fromtimestamp(second or 0, UTC) for second in period.first())
     return first, last
 

@@ -8,7 +8,9 @@ import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 # A rank, counted from 1 in ascending order, given the size of the group.
 Rank = Callable[[Column], Column]
 
+Recurrence = Callable[[np.ndarray, float | None], np.ndarray]
+
 
 def time_block(instant: Column | str) -> Column:
     """The start of the block that holds `instant`."""
@@ -163,24 +167,23 @@ def with_banded_median(rows: DataFrame, value: str, keys: Sequence[str], *, medi
     return rows.join(groups, list(keys)).select(*rows.columns, size, midpoint.alias(median))
 
 
-def with_recurrence(
-    rows: DataFrame, name: str, step: Callable[[float | None, float], float], value: str, *, key: str, order: str
-) -> DataFrame:
-    """Add `name`, computed as `step(previous result, value)` along each key and starting from None.
+def with_recurrence(rows: DataFrame, name: str, advance: Recurrence, value: str, *, key: str, order: str) -> DataFrame:
+    """Add `name`, which `advance` computes from each key's values in order.
 
     This is for recurrences that no window function expresses, on series with a row per minute or so. Rows stream
-    through in Arrow batches, so a series is never held in memory.
+    through in Arrow batches, so a series is never held in memory: `advance` gets a stretch of it as an array, and the
+    result just before, or None at the start.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, None
+        current, carried = None, None
         for batch in batches:
-            results = []
-            for owner, number in zip(batch[key].to_numpy(zero_copy_only=False), batch[value].to_numpy().tolist()):
-                state = step(state if owner == current else None, number)
-                current = owner
-                results.append(state)
-            yield batch.append_column(name, pa.array(results, pa.float64()))
+            series, results = pc.run_end_encode(batch[key]), []
+            stretches = np.split(batch[value].to_numpy(), series.run_ends.to_numpy()[:-1])
+            for owner, stretch in zip(series.values.to_pylist(), stretches, strict=True):
+                results.append(advance(stretch, carried if owner == current else None))
+                current, carried = owner, results[-1][-1]
+            yield batch.append_column(name, pa.array(np.concatenate(results)))
 
     in_order = rows.repartition(key).sortWithinPartitions(key, order)
     return in_order.mapInArrow(scan, schema_of(rows.schema, **{name: DOUBLE}))

@@ -1,14 +1,19 @@
 """Changes in a machine's own series: sudden departures, sustained heat, slow drift and wear."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import exceeds, snap_to_zero
 from gaugeline.functions.times import HOUR, floor_time, seconds_between
+from gaugeline.operators.lateness import MAX_CLOCK_ERROR, has_wrong_clock
 from gaugeline.operators.metrics import clock_minutes, minute_means, while_running, with_minute_no
 from gaugeline.operators.ordered import with_median, with_recurrence
 from gaugeline.schemas import MINUTE_KEY
 
+_LOOKAHEAD_MINUTES = 512
+
 
 def temperature_anomalies(
     gold: DataFrame, baseline_minutes: int = 30, min_minutes: int = 10, min_spread: float = 0.5, z_limit: float = 3.0
@@ -33,11 +38,12 @@ def temperature_anomalies(
 def smoothed_temperature(gold: DataFrame, weight: float = 0.2) -> DataFrame:
     """Minute means with their exponential moving average, in which the newest minute has `weight`."""
 
-    def step(smoothed: float | None, mean: float) -> float:
-        return mean if smoothed is None else weight * mean + (1 - weight) * smoothed
+    def advance(means: np.ndarray, smoothed: float | None) -> np.ndarray:
+        seeded = pd.Series(np.append(means[0] if smoothed is None else smoothed, means))
+        return seeded.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
 
     means = gold.select(*MINUTE_KEY, "avg_temperature")
-    return with_recurrence(means, "smoothed", step, "avg_temperature", key="machine_id", order="window_start")
+    return with_recurrence(means, "smoothed", advance, "avg_temperature", key="machine_id", order="window_start")
 
 
 def vibration_drift_alarms(clean: DataFrame, slack: float = 0.5, limit: float = 5.0) -> DataFrame:
@@ -47,19 +53,28 @@ def vibration_drift_alarms(clean: DataFrame, slack: float = 0.5, limit: float =
     the minute is an alarm and the sum starts again.
     """
 
-    def step(total: float | None, excess: float) -> float:
-        restarts = total is None or (total > limit and round(total, 6) > limit)
-        return max(0.0, excess if restarts else total + excess)
+    def advance(excesses: np.ndarray, total: float | None) -> np.ndarray:
+        """Up to the next alarm, the sum is the plain running sum less the lowest that this has sunk below zero."""
+        sums, done = np.empty_like(excesses), 0
+        while done < len(excesses):
+            start = 0.0 if total is None or round(total, 6) > limit else total
+            plain = start + np.cumsum(excesses[done : done + _LOOKAHEAD_MINUTES])
+            ahead = plain - np.minimum(np.minimum.accumulate(plain), 0.0)
+            alarms = np.flatnonzero(ahead.round(6) > limit)
+            valid = ahead[: alarms[0] + 1] if len(alarms) else ahead
+            sums[done : done + len(valid)] = valid
+            done, total = done + len(valid), valid[-1]
+        return sums
 
     minutes = minute_means(while_running(clean), "vibration")
     targeted = with_median(minutes, "avg_vibration", ["machine_id"], median="target", size="minutes").select(
         *MINUTE_KEY, "avg_vibration", "target", (F.col("avg_vibration") - F.col("target") - slack).alias("excess")
     )
-    summed = with_recurrence(targeted, "excess_sum", step, "excess", key="machine_id", order="window_start")
+    summed = with_recurrence(targeted, "excess_sum", advance, "excess", key="machine_id", order="window_start")
     return summed.where(exceeds(F.col("excess_sum"), limit)).drop("excess")
 
 
-def vibration_wear(clean: DataFrame, min_readings: int = 30, max_clock_error: int = 12 * HOUR) -> DataFrame:
+def vibration_wear(clean: DataFrame, min_readings: int = 30, max_clock_error: int = MAX_CLOCK_ERROR) -> DataFrame:
     """Per machine, the least-squares line of running vibration over time. `clean` needs `landed_at`.
 
     Readings whose clock is off by more than `max_clock_error` seconds are left out: one from decades ago would
@@ -70,7 +85,7 @@ def vibration_wear(clean: DataFrame, min_readings: int = 30, max_clock_error: in
     x, y, n = seconds_between(hour, "event_time") / HOUR, F.col("vibration"), F.col("n")
     hours = (
         while_running(clean)
-        .where(F.abs(seconds_between("landed_at", "event_time")) <= max_clock_error)
+        .where(~has_wrong_clock(max_clock_error))
         .groupBy("machine_id", hour.alias("hour"))
         .agg(
             F.count("*").alias("n"),

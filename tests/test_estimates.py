@@ -137,7 +137,11 @@ def test_segments_cover_each_history_and_differ_from_their_neighbours(spark, dat
     histories = defaultdict(list)
     for row in records(machines.sensor_change_points(spark, data_dir).orderBy("segment_no")):
         histories[row["machine_id"], row["sensor"]].append(row)
-    running = f"{WITH_LAYERS} SELECT DISTINCT machine_id, window_start FROM silver WHERE status = 'running'"
+    running = f"""{WITH_LAYERS}
+        SELECT DISTINCT machine_id,
+            date_trunc('minute', if(abs(epoch(landed_at) - epoch(event_time)) > 12 * 3600, landed_at, event_time))
+        FROM silver WHERE status = 'running'
+    """
     minutes = Counter(run_sql(running, data_dir)["machine_id"].to_pylist())
 
     assert len(histories) == 2 * len(minutes)

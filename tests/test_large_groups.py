@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators.baselines import clipped_baselines
-from gaugeline.operators.clusters import overheating_clusters
+from gaugeline.operators.clusters import block_meetings, overheating_clusters
 from gaugeline.operators.components import component_roots
 from gaugeline.operators.fleet import line_peer_deviation
 from gaugeline.operators.shaping import number_copies
@@ -62,6 +62,12 @@ def test_clusters_follow_chains_count_twins_and_stay_on_their_line(spark):
     ]
 
 
+def test_blocks_without_common_minutes_are_not_compared(spark):
+    patterns = [(1, 0, [1, 2, 3, 4]), (1, 1, [2, 3, 4, 5]), (1, 2, [4, 5, 6]), (2, 3, [1, 2, 3])]
+    meetings = block_meetings(spark.createDataFrame(patterns, "line_id int, block int, minutes array<int>"), 3)
+    assert tuples(meetings.where("block < other"), "block", "other") == [(0, 1)]
+
+
 def test_medians_of_very_large_lines_are_the_same(spark, awkward_dir):
     roster = read_table(spark, awkward_dir, "machines")
     deviations = line_peer_deviation(gold_of(spark, awkward_dir), roster, max_sorted=2)
@@ -87,3 +93,5 @@ def test_recurrences_carry_over_from_batch_to_batch(spark, awkward_dir):
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         smoothed = machines.smoothed_temperature(spark, awkward_dir)
         assert_matches_sql(smoothed, machines.SMOOTHED_TEMPERATURE_SQL, awkward_dir)
+        alarms = machines.vibration_drift_alarms(spark, awkward_dir)
+        assert_matches_sql(alarms, machines.VIBRATION_DRIFT_ALARMS_SQL, awkward_dir)

@@ -148,7 +148,8 @@ def test_regimes_of_few_or_very_close_minutes(spark, temperatures, expected):
 
 def test_remaining_life_ranks_the_stops_that_followed(spark, large_sample_dir):
     breakdowns, machines = (read_table(spark, large_sample_dir, name) for name in ("breakdowns", "machines"))
-    life = frame(remaining_life(silver_of(spark, large_sample_dir), breakdowns, machines, as_of=TRAINING_CUT))
+    clean = silver_of(spark, large_sample_dir, "landed_at")
+    life = frame(remaining_life(clean, breakdowns, machines, as_of=TRAINING_CUT))
     soon = breakdowns.where(F.col("started_at").between(TRAINING_CUT, TRAINING_CUT + timedelta(hours=1)))
     stopped = life.machine_id.isin(frame(soon).machine_id)
 
