@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Possessive and with an optional end, so that even a cut-off string is scanned once.
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def is_blank(text: Column) -> Column:
@@ -42,6 +43,11 @@ def number_value(value: Column) -> Column:
     return F.coalesce(F.to_json(value).try_cast("double"), overflowed)
 
 
+def quote_fractions(record: Column, names: Sequence[str]) -> Column:
+    """`record` with the fractional numbers of those fields as strings. Read as text, Spark would else respell them."""
+    return F.regexp_replace(record, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_FRACTIONAL})', '$1"$2"')
+
+
 def tag_strings(record: Column) -> Column:
     """`record` with an `s` at the start of every name and string, so `"1"` and `1` differ once read as text."""
     return F.regexp_replace(record, _STRING_TOKEN, '"s$1')

@@ -30,7 +30,8 @@ def parse_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     sensor that is not a JSON number, is null on its own. A text field that holds another type gets its JSON text.
     """
     types = ", ".join(f"{name}: {'variant' if name in SENSORS else 'string'}" for name in BRONZE.names)
-    parsed = records.select(json_text.parse_object(F.col("record"), f"struct<{types}>").alias("parsed"), *keep)
+    record = json_text.quote_fractions(F.col("record"), [name for name in BRONZE.names if name not in SENSORS])
+    parsed = records.select(json_text.parse_object(record, f"struct<{types}>").alias("parsed"), *keep)
     reading = json_text.sole_object(F.col("parsed"))
     fields = [
         (json_text.number_value(reading[name]) if name in SENSORS else reading[name]).alias(name)

@@ -115,9 +115,9 @@ def test_a_file_that_is_too_old_is_reported_and_ingested_ones_can_be_archived(sp
 
 
 def test_other_types_in_text_fields_keep_their_json_text(workspace):
-    body = '{"machine_id": 7.0, "status": {"b": 1, "a": [true]}, "timestamp": 7, "humidity": 1e999, "vibration": "2"}'
+    body = '{"machine_id": 7.50, "status": {"b": 1, "a": [true]}, "timestamp": 7, "humidity": 1e999, "vibration": "2"}'
     drop_files(workspace, {"typed.json": body})
-    assert tuple(workspace.landing.read().first()) == ("7.0", None, float("inf"), None, '{"b":1,"a":[true]}', "7")
+    assert tuple(workspace.landing.read().first()) == ("7.50", None, float("inf"), None, '{"b":1,"a":[true]}', "7")
 
 
 def test_message_names_and_times(spark):
