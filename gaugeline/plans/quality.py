@@ -196,8 +196,8 @@ CLOCK_SKEW_SQL = f"""{WITH_LAYERS}, senders AS (
     FROM (SELECT machine_id, floor(date_diff('microsecond', event_time, landed_at) / 1e6)::BIGINT AS lag FROM silver)
     GROUP BY machine_id
 )
-SELECT * EXCLUDE (lags), lags[(reading_count * 50 + 99) // 100] AS median_lag_seconds,
-    lags[(reading_count * 99 + 99) // 100] AS p99_lag_seconds,
+SELECT * EXCLUDE (lags), lags[(len(lags) * 50 + 99) // 100] AS median_lag_seconds,
+    lags[(len(lags) * 99 + 99) // 100] AS p99_lag_seconds,
     CASE WHEN reset_readings > 0 THEN 'reset' WHEN median_lag_seconds < -10 THEN 'ahead'
         WHEN median_lag_seconds > 10 THEN 'behind' ELSE 'ok' END AS clock
 FROM senders
