@@ -11,6 +11,7 @@ Pairs exist only inside a task, as a matrix over two blocks of bounded size.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +42,24 @@ _MATRIX_COLUMNS = 4096
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable by links) and `component_size`.
 
     A document's set is its distinct runs of `shingle_words` words, with A-Z lower-cased; a shorter text is one shingle.
     Two documents link if their sets' Jaccard similarity is at least `threshold`. Shingles are compared by 64-bit hash.
+    `count_links` adds `n_links`, the other rows that a row links to directly. Unlike the classes, that takes comparing
+    all distinct near copies of a text with each other.
 
     A null or blank text has an empty set and links with nothing. Texts of any length are used whole. Repeated rows
     link like any copies. A row without an id links too, but cannot name its class. No rows give no rows.
     """
-    classes = _classify(docs, shingle_words, threshold, block_shingles)
-    return classes.select("row.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size")
+    classes = _classify(docs, shingle_words, threshold, block_shingles, count_links)
+    return classes.selectExpr("row.doc_id", "n_shingles", "first.doc_id AS component_id", *classes.columns[3:])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -66,8 +73,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return docs.withColumn(key, row_key()).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
-def _classify(docs: DataFrame, shingle_words: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Each `row` with its `n_shingles`, the `first` row of its class and the `component_size`."""
+def _classify(
+    docs: DataFrame, shingle_words: int, threshold: float, block_shingles: int, count_links: bool = False
+) -> DataFrame:
+    """Each `row` with its `n_shingles`, the `first` row of its class, the `component_size` and perhaps `n_links`."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words be at least 1")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
@@ -85,6 +94,8 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, block_shing
         if not disputed.isEmpty():
             more = store(_verify(_seats_across_classes(disputed, block_shingles, store), sets, similarity))
             roots = component_roots(roots.union(more))
+        if count_links:
+            sets = _with_link_counts(sets, postings, similarity, block_shingles, store)
         return materialize(_name_classes(rows, sets, roots, store), "classes")
 
 
@@ -181,7 +192,12 @@ def _seats_across_classes(disputed: DataFrame, block_shingles: int, store: Store
     tiles = rows.withColumn("other_block", _each_block("other_blocks")).where("unit < other OR block <= other_block")
     sides = [{"unit": F.col("unit"), "block": F.col("block")}, {"unit": F.col("other"), "block": F.col("other_block")}]
     seated = tiles.select(F.struct("unit", "block", "other", "other_block").alias("tile"), fan_out(sides)).distinct()
-    return seated.join(dealt, ["unit", "block"]).select("tile", "node")
+    return seated.join(dealt, ["unit", "block"]).selectExpr(
+        "tile",
+        "node",
+        "unit = tile.unit AND block = tile.block AS in_rows",
+        "unit = tile.other AND block = tile.other_block AS in_columns",
+    )
 
 
 def _verify(seats: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -190,13 +206,25 @@ def _verify(seats: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFram
     return tiles.applyInArrow(lambda tile: _connect_tile(tile, similarity), "node bigint, root bigint")
 
 
+def _with_link_counts(
+    sets: DataFrame, postings: DataFrame, similarity: Fraction, block_shingles: int, store: Store
+) -> DataFrame:
+    """Add `n_links`. With every set as a class of its own, any two that share a signature face each other just once."""
+    unplaced = postings.selectExpr("signature", "node", "size", "node AS root", "leader AS lowest")
+    seats = _seats_across_classes(unplaced, block_shingles, store)
+    tiles = seats.join(sets.select("node", "shingles", "copies"), "node").groupBy("tile")
+    counted = tiles.applyInArrow(lambda tile: _count_in_tile(tile, similarity), "node bigint, links bigint")
+    totals = sets.join(counted.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    return totals.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
+
+
 def _name_classes(rows: DataFrame, sets: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     placed = store(sets.drop("shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     classes = store(placed.groupBy("root").agg(_earliest("first"), F.sum("copies").alias("component_size")))
     named = store(salted_join(placed.drop("first"), classes, "root", "component_size", "node"))
     linked = salted_join(rows.drop("shingles"), named, "digest", "copies", "row")
-    alone = rows.where(F.col("digest").isNull()).withColumns({"first": F.col("row"), "component_size": F.lit(1)})
-    columns = ["row", "n_shingles", "first", "component_size"]
+    alone = rows.where("digest IS NULL").selectExpr("*", "row AS first", "1 AS component_size", "0 AS n_links")
+    columns = [name for name in ("row", "n_shingles", "first", "component_size", "n_links") if name in linked.columns]
     return linked.select(columns).union(alone.select(columns))
 
 
@@ -245,24 +273,31 @@ def _sign_sets(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[list]:
 
 
 def _connect_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    elements, sizes = _elements(tile["shingles"])
-    shared = _intersections(elements, sizes)
-    linked = shared * similarity.denominator >= (sizes[:, None] + sizes - shared) * similarity.numerator
+    linked = _links(tile, similarity)
     nodes = roots = tile["node"].to_numpy()
     while not np.array_equal(lowest := np.where(linked, roots, roots[:, None]).min(axis=1), roots):
         roots = lowest
     return pa.table({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
 
-def _intersections(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many elements every two different sets share, as products of slices of their incidence matrix."""
-    _, kind, holders = np.unique(elements, return_inverse=True, return_counts=True)
-    common = holders[kind] > 1
-    row, column = owners(sizes)[common], (np.cumsum(holders > 1) - 1)[kind[common]]
-    shared, width = np.zeros((len(sizes), len(sizes)), np.int64), int((holders > 1).sum())
-    for first in range(0, width, _MATRIX_COLUMNS):
-        inside = (column >= first) & (column < first + _MATRIX_COLUMNS)
-        incidence = np.zeros((len(sizes), min(_MATRIX_COLUMNS, width - first)), np.float32)
-        incidence[row[inside], column[inside] - first] = 1
+def _count_in_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
+    facing = np.outer(tile["in_rows"].to_numpy(), tile["in_columns"].to_numpy())
+    linked = _links(tile, similarity) & (facing | facing.T)
+    return pa.table({"node": tile["node"], "links": linked @ tile["copies"].to_numpy()})
+
+
+def _links(tile: pa.Table, similarity: Fraction) -> np.ndarray:
+    """Which different sets are similar enough. Their overlaps are products of slices of their incidence matrix."""
+    elements, sizes = _elements(tile["shingles"])
+    order = np.argsort(elements)
+    is_new = run_starts(elements[order])
+    common = ~(is_new & np.roll(is_new, -1))
+    row, column = owners(sizes)[order][common], np.cumsum(is_new[common]) - 1
+    shared = np.zeros((len(sizes), len(sizes)), np.int64)
+    for first, stop in pairwise([*np.flatnonzero(run_starts(column // _MATRIX_COLUMNS)), len(column)]):
+        within = column[first:stop] % _MATRIX_COLUMNS
+        incidence = np.zeros((len(sizes), within[-1] + 1), np.float32)
+        incidence[row[first:stop], within] = 1
         shared += (incidence @ incidence.T).astype(np.int64)
-    return shared
+    np.fill_diagonal(shared, 0)
+    return shared * similarity.denominator >= (sizes[:, None] + sizes - shared) * similarity.numerator

@@ -12,21 +12,22 @@ from gaugeline.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words_of
 
 
-def classes_by_all_pairs(rows, width, percent):
+def classes_by_all_pairs(rows, width, percent, count_links=False):
     sets = []
     for _, text, *_ in rows:
         words = words_of(re.sub("[A-Z]+", lambda upper: upper[0].lower(), text or ""))
         sets.append({tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))})
-    members = [{number} for number in range(len(rows))]
+    members, links = [{number} for number in range(len(rows))], Counter()
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and j not in members[i]:
+        if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
             if (100 + percent) * len(a & b) >= percent * (len(a) + len(b)):
+                links.update((i, j))
                 for member in (united := members[i] | members[j]):
                     members[member] = united
     ids = [[rows[member][0] for member in own if rows[member][0] is not None] for own in members]
     return Counter(
-        (row[0], len(shingles), min(named, default=None), len(own))
-        for row, shingles, named, own in zip(rows, sets, ids, members, strict=True)
+        (row[0], len(sets[i]), min(ids[i], default=None), len(members[i]), links[i])[: 4 + count_links]
+        for i, row in enumerate(rows)
     )
 
 
@@ -56,8 +57,8 @@ def test_chains_crowds_and_boilerplate_match_all_pairs_in_small_blocks(spark, wi
     texts += [f"{prose(3, 90)} {prose(400 + own, chance.randint(1, 60))}" for own in range(150)]
     texts += [" ".join(words_of(prose(4, 300))[:length]) for length in range(1, 300, 9)]
     rows = list(enumerate(chance.sample(texts, len(texts))))
-    found = similarity_classes(documents(spark, rows), width, percent / 100, block_shingles=3000)
-    assert Counter(map(tuple, found.collect())) == classes_by_all_pairs(rows, width, percent)
+    found = similarity_classes(documents(spark, rows), width, percent / 100, count_links=True, block_shingles=3000)
+    assert Counter(map(tuple, found.collect())) == classes_by_all_pairs(rows, width, percent, count_links=True)
 
 
 def test_a_tie_with_the_threshold_links(spark):
@@ -70,7 +71,8 @@ def test_a_tie_with_the_threshold_links(spark):
 
 
 def test_odd_rows(odd_docs):
-    assert Counter(map(tuple, similarity_classes(odd_docs).collect())) == classes_by_all_pairs(ODD_ROWS, 5, 80)
+    found = similarity_classes(odd_docs, count_links=True).collect()
+    assert Counter(map(tuple, found)) == classes_by_all_pairs(ODD_ROWS, 5, 80, count_links=True)
     copies = {(5, "ONE"), (None, prose(7))}
     expected = {row for row in odd_docs.collect() if (row.doc_id, row.text) not in copies}
     assert Counter(drop_near_duplicates(odd_docs).collect()) == Counter(expected)
