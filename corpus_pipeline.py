@@ -5,9 +5,12 @@ last return their input's columns, whatever other columns it has. Texts of any l
 no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.llm import decontamination, jaccard_join, mixing, quality, queries
+from gaugeline.session import build_session
 from gaugeline.sources.scratch import materialize, scratch_folder
 
 
@@ -66,7 +69,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The token files go to `output`. Without it, they last until the application ends.
     """
     docs = queries.read_corpus_table(spark, sf_dir)
-    *selections, (_, last) = STAGES
-    for name, stage in selections:
+    for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir, output) if output else last(spark, docs, sf_dir)
+    return encode(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(), args.data_dir, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
