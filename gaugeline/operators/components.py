@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.shaping import fan_out
+from gaugeline.operators.shaping import fan_out, stack
+from gaugeline.operators.skew import salted_join
 from gaugeline.sources.scratch import materialize
 
 
@@ -26,9 +27,11 @@ def _lowest_links(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours on to its smallest one."""
-    onward = _lowest_links(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    """Hand each node's larger neighbours on to its smallest one. Those of a hub are spread over many tasks."""
+    roles = stack([links.toDF("root", "lowest"), links.select("root")])
+    onward = roles.groupBy("root").agg(F.min("lowest").alias("lowest"), F.count("*").alias("degree"))
+    handed = salted_join(links, onward, "root", "degree", "node")
+    return handed.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
