@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from gaugeline.session import default_settings
 from gaugeline.sources.scratch import Store
 
-ROWS_PER_SALT = 256
-MAX_SALTS = 16_384
-MAX_SALTED_KEYS = 10_000
-
 
 def row_key(*content: str) -> Column:
     """Tells documents apart by id and content. It is never null, so rows with a null or shared id still join."""
@@ -35,23 +31,6 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]], sche
     )
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, frequency: str, spread: str, how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to a `table` with one row per `key`, whose `frequency` says how many rows have that key.
-
-    The rows of a frequent key are dealt out by their column `spread`, and the table's row is repeated for each share.
-    Only the `MAX_SALTED_KEYS` most frequent keys are broadcast; no other can hold a noticeable part of the rows.
-    """
-    frequent = table.where(F.col(frequency) > ROWS_PER_SALT).orderBy(F.desc(frequency), key).limit(MAX_SALTED_KEYS)
-    shares = F.least(F.ceil(F.col(frequency) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    salted = F.broadcast(frequent.select(key, shares.alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(salted, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread), salts).cast("int"))
-    repeated = table.join(salted, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(repeated.drop("salts"), [key, "salt"], how).drop("salt")
-
-
 def sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, store: Store) -> DataFrame:
     """Add `before`, the sum of `value` over the earlier rows of the same group; 0 for the first."""
     return _running(rows, group, order, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), store)

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import row_key, salted_join, sum_before, unused_name
+from gaugeline.llm.frames import row_key, sum_before, unused_name
+from gaugeline.operators.skew import salted_join
 from gaugeline.sources.scratch import Store, materialize, scratch_tables
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import max_before, salted_join, sum_before
+from gaugeline.llm.frames import max_before, sum_before
+from gaugeline.operators.skew import salted_join
 from gaugeline.sources.scratch import Store, materialize, scratch_tables
 
 # A line such as "On Monday, Kim wrote:", at any level, if a quotation follows it.

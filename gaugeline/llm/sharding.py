@@ -12,8 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import literal_rows, salted_join, sum_before, unused_name
+from gaugeline.llm.frames import literal_rows, sum_before, unused_name
 from gaugeline.operators.shaping import fan_out
+from gaugeline.operators.skew import salted_join
 from gaugeline.sources.scratch import Store, materialize, scratch_tables
 
 ROW_OVERHEAD = 8

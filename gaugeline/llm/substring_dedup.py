@@ -33,8 +33,9 @@ from gaugeline.llm.batches import (
     ranges,
     run_starts,
 )
-from gaugeline.llm.frames import row_key, salted_join
+from gaugeline.llm.frames import row_key
 from gaugeline.llm.suffix_sort import SuffixSorter
+from gaugeline.operators.skew import salted_join
 from gaugeline.sources.scratch import Store, materialize, scratch_tables
 
 ANCHOR_BYTES = 32

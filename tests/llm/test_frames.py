@@ -2,7 +2,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import bounded_sample, max_before, salted_join, sum_before
+from gaugeline.llm.frames import bounded_sample, max_before, sum_before
+from gaugeline.operators.skew import salted_join
 from gaugeline.session import default_settings
 from gaugeline.sources.scratch import scratch_tables
 
