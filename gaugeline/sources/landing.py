@@ -1,19 +1,20 @@
 """The landing folder, where readings arrive as JSON.
 
-Senders drop loose files into the folder itself: a `.jsonl` file holds one record per line, and any other file one
-record, however it is indented. Spark jobs, one at a time, land many readings per JSON Lines file in `bulk/`.
-JSON has no NaN or infinity, so bulk files spell them as strings and only there are they read back.
+Senders drop loose files into the folder or any folder below it: a `.jsonl` file holds one record per line, and any
+other file one record, however it is indented. Spark jobs, one at a time, land many readings per JSON Lines file in the
+folder beside it whose name ends in `_bulk`. JSON has no NaN or infinity, so bulk files spell them as strings and only
+there are they read back.
 """
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from urllib.parse import unquote
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gaugeline.schemas import BIGINT, BRONZE, INSTANT, LANDING_FILES, TEXT, schema_of
+from gaugeline.schemas import BIGINT, BINARY, BRONZE, INSTANT, LANDING_FILES, TEXT, schema_of
 from gaugeline.settings import DEFAULT_SETTINGS, Settings
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.records import entries_in
@@ -21,13 +22,22 @@ from gaugeline.sources.storage import StoragePath, file_stream_reader, file_writ
 
 LISTING = schema_of(file_name=TEXT, landed_at=INSTANT, size=BIGINT)
 
-# A loose file is read in one piece. Larger deliveries belong in `bulk/`, where files are split among tasks.
+BULK_PREFIX = "bulk/"
+
+# A loose file is read in one piece. Larger deliveries belong in the bulk folder, where files are split among tasks.
 MAX_LOOSE_BYTES = 256 << 20
 
 # Senders write under a name that begins with a dot. A file that keeps such a name for this long has landed under it.
 _UPLOAD_TIME = timedelta(minutes=10)
 
+# Without this, a folder such as `site=4` hides the files beside it, and a name with `[` or `*` in it makes a stream
+# read all other files of its batch twice.
+_ALL_FILES = {"recursiveFileLookup": "true"}
+
 _VISIBLE = "[!._]*"
+_COMMIT_MARKS = ("_SUCCESS", "_temporary")
+
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -41,15 +51,16 @@ class Delivery:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Its files are never changed or deleted. A file's name is its path from here."""
+    """Its files are never changed or deleted. A file's name is its path from here, or `BULK_PREFIX` and its own."""
 
     location: StoragePath
 
     @property
     def bulk(self) -> StoragePath:
-        return self.location / "bulk"
+        return StoragePath(self.location.spark, f"{self.location.path.rstrip('/')}_bulk")
 
     def ensure(self) -> None:
+        self.location.make_folder()
         self.bulk.make_folder()
 
     def write(self, raw: DataFrame) -> int:
@@ -60,43 +71,26 @@ class LandingFolder:
         return written.get["readings"]
 
     def land(self, raw: DataFrame) -> Delivery:
-        """`write`, and list the folder to report its files."""
+        """`write`, and list the folders to report their files."""
         before, readings = self.bulk.count(_VISIBLE), self.write(raw)
-        in_bulk, beside_bulk = self.bulk.count(_VISIBLE), self.location.count(_VISIBLE) - 1
-        return Delivery(readings, in_bulk - before, in_bulk + beside_bulk)
+        return Delivery(readings, self.bulk.count(_VISIBLE) - before, self.listing().count())
 
     def listing(self) -> DataFrame:
         """Name, arrival time and size of every file, without opening any. A missing folder has no files.
 
-        Spark's scans pass over empty files and names that begin with a dot or an underscore, so those few are looked
-        up one by one. Uploads in progress are left out.
+        Empty files and those with hidden names are included, and uploads in progress are not.
         """
-        spark = self.location.spark
-        folders = {"": self.location, "bulk/": self.bulk}
-        listed, passed_over = inline_rows(spark, [], LISTING), self.location.find("[._]*")
-        for prefix in (prefix for prefix, folder in folders.items() if folder.exists()):
-            files = spark.read.format("binaryFile").load(folders[prefix].path)
-            if paths := files.inputFiles():
-                scanned = files.select(_file_name(prefix), "modificationTime", "length")
-                names = ({"file_name": prefix + unquote(path.rpartition("/")[2])} for path in paths)
-                empty = inline_rows(spark, names, schema_of(file_name=TEXT)).join(scanned, "file_name", "left_anti")
-                passed_over += [row.file_name for row in empty.collect()]
-                listed = listed.union(scanned)
-        stats = {name: (self.location / name).stat() for name in passed_over}
-        others = [
-            dict(zip(LISTING.names, (name, *stat), strict=True))
-            for name, stat in stats.items()
-            if stat and not (name.startswith(".") and stat[0] > datetime.now(UTC) - _UPLOAD_TIME)
-        ]
-        return listed.union(inline_rows(spark, others, LISTING))
-
-    def loose_files(self, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+        return _list(self.location, "").union(_list(self.bulk, BULK_PREFIX))
+
+    def loose_files(self, reader: Reader | None = None) -> DataFrame:
         """Name, arrival time and whole text of every file that a sender dropped and Spark can read."""
         self.ensure()
-        files = (reader or self.location.spark.read).text(self.location.path, wholetext=True)
+        files = _files(reader or self.location.spark.read, self.location)
+        readable = files.where(~F.col("_metadata.file_name").contains(":"))
         if files.isStreaming:
-            files = files.where(F.col("_metadata.file_size") <= MAX_LOOSE_BYTES)
-        return files.select(_file_name(), "_metadata.file_modification_time", "value").toDF(*LANDING_FILES.names)
+            readable = readable.where(F.col("_metadata.file_size") <= MAX_LOOSE_BYTES)
+        columns = (_file_name(self.location), "modificationTime", F.col("content").cast(TEXT))
+        return readable.select(*columns).toDF(*LANDING_FILES.names)
 
     def read(self) -> DataFrame:
         """Every landed record as a raw reading. A malformed one is a row of nulls."""
@@ -110,11 +104,11 @@ class LandingFolder:
         loose = self.loose_files(file_stream_reader(*limits).options(**archiving))
         return entries_in(loose).unionByName(self._bulk_entries(file_stream_reader(*limits)))
 
-    def _bulk_entries(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        lines = reader.schema(schema_of(BRONZE, broken=TEXT)).json(self.bulk.path, columnNameOfCorruptRecord="broken")
-        return lines.select(
+    def _bulk_entries(self, reader: Reader) -> DataFrame:
+        reader = reader.schema(schema_of(BRONZE, broken=TEXT)).options(columnNameOfCorruptRecord="broken", **_ALL_FILES)
+        return reader.json(self.bulk.path).select(
             *BRONZE.names,
-            _file_name("bulk/"),
+            _file_name(self.bulk, BULK_PREFIX),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.lit(True).alias("is_record"),
@@ -122,7 +116,31 @@ class LandingFolder:
         )
 
 
-def _file_name(prefix: str = "") -> Column:
-    """The name of a row's file. Spark gives it percent-encoded, but with plus signs as they are."""
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.concat(F.lit(prefix), F.url_decode(encoded)).alias("file_name")
+def _files(reader: Reader, folder: StoragePath) -> DataFrame:
+    schema = schema_of(path=TEXT, modificationTime=INSTANT, length=BIGINT, content=BINARY)
+    return reader.format("binaryFile").schema(schema).options(**_ALL_FILES).load(folder.path)
+
+
+def _file_name(folder: StoragePath, prefix: str = "") -> Column:
+    """The path of a row's file from `folder`. Spark gives it percent-encoded, but with plus signs as they are."""
+    depth = urlsplit(quote(folder.absolute(), safe="/:")).path.count("/")
+    encoded = F.regexp_replace("_metadata.file_path", rf"^[^/]*+(//[^/]*+)?+(/[^/]++){{{depth}}}/", "")
+    return F.concat(F.lit(prefix), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).alias("file_name")
+
+
+def _list(folder: StoragePath, prefix: str) -> DataFrame:
+    """Spark's scans pass over empty files and hidden names, so those few are looked up one by one."""
+    spark, others = folder.spark, []
+    if not (names := [name for name in folder.names() if name not in _COMMIT_MARKS]):
+        return inline_rows(spark, others, LISTING)
+    scanned = _files(spark.read, folder).select(_file_name(folder), "modificationTime", "length").toDF(*LISTING.names)
+    while names:
+        present = inline_rows(spark, ({"file_name": name} for name in names), schema_of(file_name=TEXT))
+        names = []
+        for (name,) in present.join(scanned, "file_name", "left_anti").collect():
+            if (stat := (folder / name).stat()) is None:
+                names += [f"{name}/{below}" for below in (folder / name).names()]
+            elif not name.rpartition("/")[2].startswith(".") or stat[0] < datetime.now(UTC) - _UPLOAD_TIME:
+                others.append(dict(zip(LISTING.names, (name, *stat), strict=True)))
+    listed = scanned.union(inline_rows(spark, others, LISTING))
+    return listed.withColumn("file_name", F.concat(F.lit(prefix), "file_name"))

@@ -76,6 +76,15 @@ class StoragePath:
         matches = [status.getPath().toString() for status in file_system.globStatus(glob) or []]
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
+    def names(self) -> list[str]:
+        """The name of everything in this folder, hidden or not. They cross from the JVM as one string, for speed."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+
     def stat(self) -> tuple[datetime, int] | None:
         """The modification time and size of this file, or None if it is a folder or missing."""
         file_system, path = self._resolve()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import DAY, utc_date
 from gaugeline.operators.validation import is_valid, with_event_time
 from gaugeline.schemas import BIGINT, INSTANT, INT, TEXT, schema_of
-from gaugeline.sources.landing import MAX_LOOSE_BYTES
+from gaugeline.sources.landing import BULK_PREFIX, MAX_LOOSE_BYTES
 from gaugeline.sources.scratch import cached
 from gaugeline.sources.storage import StoragePath
 from gaugeline.sources.table import Table, by_date
@@ -43,15 +43,16 @@ def receipts_for(workspace: Workspace, entries: DataFrame) -> DataFrame:
 def account_for_unread_files(workspace: Workspace) -> int:
     """Give receipts to the files that the bronze stream passes over, and return how many of them have a problem.
 
-    An empty file has none. Spark cannot open a file whose name begins with a dot or an underscore; a loose file is
-    read in one piece, which limits its size; and the stream forgets, and so cannot take, files beyond a certain age.
+    An empty file has none. Spark cannot open a file whose name has a colon or begins with a dot or an underscore; a
+    loose file is read in one piece, which limits its size; and the stream forgets files beyond a certain age.
     """
     receipts, name, size = receipts_table(workspace), F.col("file_name"), F.col("size")
     oldest_taken = F.lit(receipts.totals()["newest_ingested"]) - workspace.settings.max_file_age_days * DAY
     problem = (
         F.when(size == 0, None)
-        .when(name.rlike("^[._]"), "hidden name")
-        .when(~name.contains("/") & (size > MAX_LOOSE_BYTES), "too large")
+        .when(name.rlike(r"(^|/)[._]|\._COPYING_$"), "hidden name")
+        .when(name.contains(":"), "colon in name")
+        .when(~name.startswith(BULK_PREFIX) & (size > MAX_LOOSE_BYTES), "too large")
         .when(F.unix_seconds("landed_at") <= oldest_taken, "too old")
     )
     listed = workspace.landing.listing().withColumn("problem", problem)

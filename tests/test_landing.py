@@ -28,8 +28,8 @@ from tests.builders import at, bag, bronze, crash_after, data_files, forget_last
 
 def drop_files(workspace, files, second=None):
     folder = Path(workspace.landing.location.path)
-    folder.mkdir(parents=True, exist_ok=True)
     for name, body in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(body.encode())
         if second is not None:
             os.utime(folder / name, (at(second).timestamp(),) * 2)
@@ -82,7 +82,7 @@ def test_empty_and_hidden_files_are_counted_but_uploads_in_progress_are_not(work
 
 def test_every_dropped_file_gets_one_receipt_and_counts_in_the_run_log(workspace):
     lines = "\n".join([message(), "", "{broken", "{}", message(status="melting")])
-    drop_files(workspace, {"a b+%41[é].json": message(), "empty.json": "", "blank.jsonl": " \n", "_m2.json": message()})
+    drop_files(workspace, {"a b+%41[é].json": message(), "empty.json": "", "blank.jsonl": " \n", "_m2.json": "{}"})
     run_cycle(workspace)
     drop_files(workspace, {"many.jsonl": lines})
     with crash_after(Table, "append"), pytest.raises(StreamingQueryException):
@@ -103,6 +103,15 @@ def test_every_dropped_file_gets_one_receipt_and_counts_in_the_run_log(workspace
     assert [record[1:] for record in log] == [(4, 1), (0, 5), (1, 5), (0, 5)]
 
 
+def test_no_file_name_stops_the_stream_or_hides_or_doubles_other_files(workspace):
+    readable = ["plain.json", "m[1]*.json", "not really.gz", "line\nbreak.json", "site=4/plain.json", "_k=1.json"]
+    problems = {"m:1.json": "colon in name", "07/_m.json": "hidden name"}
+    drop_files(workspace, dict.fromkeys([*readable, *problems], message()) | {"07/08/empty.json": ""})
+    assert stream_bronze(workspace).output_rows == len(readable)
+    receipts = dict(receipts_table(workspace).read().select("file_name", "problem").collect())
+    assert receipts == dict.fromkeys([*readable, "07/08/empty.json"]) | problems
+
+
 def test_a_file_that_is_too_old_is_reported_and_ingested_ones_can_be_archived(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path), Settings(max_file_age_days=1, archive_landing=True))
     for name, second in {"first.json": 0, "stale.json": -2 * 86_400, "second.json": 60}.items():
