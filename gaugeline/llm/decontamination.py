@@ -55,6 +55,7 @@ def find_contamination(
 
     A null or empty text is clean, and so is every text if the benchmark is empty. Texts of any length are searched
     whole. Every row gives a row, also if it is repeated or has no id. Items with the same id count as one.
+    No rows give no rows. Other columns are ignored, whatever their names.
     """
     found = _matches(docs, benchmark, error_rate, min_chars, block_chars)
     nearest = found.groupBy("row", "item_id").agg(F.min("distance").alias("distance"))

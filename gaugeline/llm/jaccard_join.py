@@ -58,6 +58,7 @@ def similarity_classes(
 
     A null or blank text has an empty set and links with nothing. Texts of any length are used whole. Repeated rows
     link like any copies. A row without an id links too, but cannot name its class. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     classes = _classify(docs, shingle_words, threshold, block_shingles, count_links)
     return classes.selectExpr("row.doc_id", "n_shingles", "first.doc_id AS component_id", *classes.columns[3:])

@@ -59,7 +59,8 @@ def plan_mix(
 
     A null source is a source, and a null trait a value, like any other. A source without a positive weight gives
     nothing. A null or blank text has size 0 and is copied by its rate alone. Texts of any length are counted whole.
-    Repeated rows and rows without an id are planned one by one. No rows give no rows. Reruns agree.
+    Repeated rows and rows without an id are planned one by one. No rows give no rows. Ties go by a hash with `seed`, so
+    reruns agree. Other columns are ignored, whatever their names.
     """
     plan = _plan(docs, weights, traits, budget, max_repeats, seed)
     return plan.selectExpr("row.doc_id", "source.name AS source", "size", "source_size", "target", "rate", "copies")

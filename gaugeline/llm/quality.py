@@ -49,6 +49,7 @@ def judge_documents(
     A document is kept if it passes every rule and its host is not blocked (see `judge_hosts`). A null or empty text
     has no words and so is too short. Texts of any length are measured whole. A null host is never blocked and has no
     rate. Every row is judged and counted, whether or not it is repeated or has an id. No rows give no rows.
+    A measure exactly on a limit passes. Other columns are ignored, whatever their names.
     """
     judged = _judge(docs, host, rules, max_failure_rate)
     return judged.select("row.doc_id", *MEASURES, "failed_rules", "host_failure_rate", "host_blocked", "kept")

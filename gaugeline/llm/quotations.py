@@ -29,6 +29,7 @@ def build_conversations(messages: DataFrame, min_sentence_chars: int = 16) -> Da
     Messages are ordered by `sent_at`, then id, nulls first. A null or empty text, or one whose quotations match
     nothing, opens a conversation; a null text comes back empty, and a null role is rendered as `unknown`. Texts of any
     length are used whole. Every row gives a row, also if it is repeated or has no id. No rows give no rows.
+    Of equally likely parents the latest wins. Other columns are ignored, whatever their names.
     """
     with scratch_tables(messages.sparkSession, "quotations") as store:
         parsed = store(_parse(messages, min_sentence_chars))

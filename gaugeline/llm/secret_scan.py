@@ -103,7 +103,7 @@ def scan_secrets(docs: DataFrame, model: FormatModel, min_log_odds: float = 12.0
     `LEARNED`, with its `format` and `log_odds`. Spans are ordered by start, then by pattern, learned ones last.
 
     A null or empty text has no spans. Texts of any length are scanned whole. Every row gives a row, also if it is
-    repeated or has no id.
+    repeated or has no id. No rows give no rows. Other columns are ignored, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

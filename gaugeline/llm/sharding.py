@@ -54,7 +54,7 @@ def assign_shards(
 
     A null text has no bytes and no checksum, and null texts are equal. A text longer than a shard still goes into
     one. Every row gets a slot of its own, also if it is repeated or has no id. No rows give no rows. The result does
-    not depend on the partitioning of the input.
+    not depend on the partitioning of the input: ties go by hash. Other columns are ignored, whatever their names.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

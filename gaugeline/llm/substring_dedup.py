@@ -70,6 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = SHA
 
     A null text is empty, and a text shorter than `min_bytes` stays as it is. Texts of any length are used whole.
     Repeated rows are copies of each other, and rows without an id are treated like the rest. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")

@@ -34,6 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     `tokenizer_file` is read here and sent to the executors. A null or empty text is just the end id. Texts of any
     length are encoded whole; bytes that are not UTF-8 count as replacement characters. Every row is written: null ids
     first, and rows with equal ids in the order of a hash of their text. No rows give files without rows.
+    Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

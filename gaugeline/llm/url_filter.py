@@ -110,6 +110,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     The longest rule that fits decides, and of equally long ones the first. Without one, `rule` is null and a URL is
     blocked if its probability exceeds `threshold`. A null URL, or one without `://`, has an empty host and path and is
     left to the model. URLs of any length are read whole. Every row is judged, also if repeated or without an id.
+    No rows give no rows. Other columns are ignored, whatever their names.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
