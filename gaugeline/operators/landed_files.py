@@ -75,10 +75,11 @@ def _findings(shape: Column) -> Column:
 def missing_from_bronze(files: DataFrame, readings: DataFrame) -> DataFrame:
     """Records that landed more often than `readings` holds them.
 
-    A record `is_overdue` if bronze has already taken in something that landed no earlier. Bronze is far larger than
-    the landing folder, so it is first narrowed to the rows whose fingerprint has landed.
+    A record `is_overdue` if bronze has already taken in something that landed no earlier. Bronze's copies are counted
+    before they are joined, so a row that is repeated very often burdens no task. If the landed records are few enough
+    to broadcast, Spark narrows bronze to them before it counts.
     """
-    record, fingerprint = F.struct(*BRONZE.names).alias("record"), F.xxhash64(*BRONZE.names)
+    record = F.struct(*BRONZE.names).alias("record")
     landed = materialize(
         readings_in(files, keep=["file_name", "landed_at"])
         .groupBy(*BRONZE.names)
@@ -86,15 +87,14 @@ def missing_from_bronze(files: DataFrame, readings: DataFrame) -> DataFrame:
             F.count("*").alias("landed_copies"),
             F.min("file_name").alias("first_file"),
             F.min("landed_at").alias("first_landed_at"),
-        )
-        .withColumn("fingerprint", fingerprint),
+        ),
         "landed-records",
     )
     stored = (
-        readings.withColumn("fingerprint", fingerprint)
-        .join(landed.select("fingerprint"), "fingerprint", "left_semi")
-        .groupBy(record)
+        readings.select(record)
+        .groupBy("record")
         .agg(F.count("*").alias("bronze_copies"))
+        .join(landed.select(record), "record", "left_semi")
     )
     is_overdue = F.col("first_landed_at") <= readings.agg(F.max("landed_at")).scalar()
     return (
