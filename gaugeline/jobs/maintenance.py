@@ -18,6 +18,7 @@ from gaugeline.sources.table import ALL_DATES, DateRange, Table, by_date
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain, layers
 from gaugeline.streaming.followers import catch_up
+from gaugeline.streaming.receipts import receipts_table
 
 MAINTENANCE_REPORT = schema_of(
     layer=TEXT, rows_before=BIGINT, files_before=BIGINT, rows_after=BIGINT, files_after=BIGINT
@@ -64,7 +65,7 @@ def merge_small_files(workspace: Workspace, dates: DateRange = ALL_DATES) -> Dat
 
 
 def maintain_layers(workspace: Workspace, landed_before: datetime | None, dates: DateRange = ALL_DATES) -> DataFrame:
-    """Drop the bronze and silver rows that `landed_before` a time, and merge the small files of all three layers.
+    """Drop the bronze and silver rows that `landed_before` a time, and merge the layers' and receipts' small files.
 
     Gold keeps its history, and its open minutes and watermark. All streams that follow the layers catch up first. If
     the job is interrupted, no row that was to stay is lost, and it can be run again. Returns each layer's rows and
@@ -73,8 +74,10 @@ def maintain_layers(workspace: Workspace, landed_before: datetime | None, dates:
     catch_up(workspace)
     expired = F.col("landed_at") < landed_before if landed_before else False
     if landed_before:
-        minutes = workspace.clean_readings.read(expired).select(floor_time("event_time", MINUTE).alias("window_start"))
-        layers.expired_minutes_table(workspace).insert_unseen(minutes.distinct())
+        leaving = workspace.clean_readings.read_dates(dates).where(expired)
+        minutes = leaving.select(floor_time("event_time", MINUTE).alias("window_start")).distinct()
+        layers.expired_minutes_table(workspace).insert_unseen(minutes)
+    receipts_table(workspace).repack(dates)
     tables, report = {"bronze": workspace.readings, "silver": workspace.clean_readings, "gold": workspace.gold}, []
     for layer, table in tables.items():
         before = {"rows_before": table.totals()["rows"], "files_before": table.count_files()}
