@@ -43,6 +43,11 @@ def number_value(value: Column) -> Column:
     return F.coalesce(F.to_json(value).try_cast("double"), overflowed)
 
 
+def is_fractional(text: Column) -> Column:
+    """Whether `text` reads like a JSON number with a fraction."""
+    return text.contains(".") & text.rlike(rf"\A{_FRACTIONAL}\z")
+
+
 def quote_fractions(record: Column, names: Sequence[str]) -> Column:
     """`record` with the fractional numbers of those fields as strings. Read as text, Spark would else respell them."""
     return F.regexp_replace(record, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_FRACTIONAL})', '$1"$2"')

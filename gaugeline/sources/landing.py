@@ -73,7 +73,8 @@ class LandingFolder:
     def land(self, raw: DataFrame) -> Delivery:
         """`write`, and list the folders to report their files."""
         before, readings = self.bulk.count(_VISIBLE), self.write(raw)
-        return Delivery(readings, self.bulk.count(_VISIBLE) - before, self.listing().count())
+        in_bulk = self.bulk.count(_VISIBLE)
+        return Delivery(readings, in_bulk - before, in_bulk + _list(self.location, "").count())
 
     def listing(self) -> DataFrame:
         """Name, arrival time and size of every file, without opening any. A missing folder has no files.

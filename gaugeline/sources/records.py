@@ -30,9 +30,12 @@ def parse_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     sensor that is not a JSON number, is null on its own. A text field that holds another type gets its JSON text.
     """
     types = ", ".join(f"{name}: {'variant' if name in SENSORS else 'string'}" for name in BRONZE.names)
-    record = json_text.quote_fractions(F.col("record"), [name for name in BRONZE.names if name not in SENSORS])
-    parsed = records.select(json_text.parse_object(record, f"struct<{types}>").alias("parsed"), *keep)
-    reading = json_text.sole_object(F.col("parsed"))
+    record, reading = F.col("record"), json_text.sole_object(F.col("parsed"))
+    texts = [name for name in BRONZE.names if name not in SENSORS]
+    respelled = F.greatest(*(json_text.is_fractional(reading[name]) for name in texts))
+    verbatim = json_text.parse_object(json_text.quote_fractions(record, texts), f"struct<{types}>")
+    parsed = records.withColumn("parsed", json_text.parse_object(record, f"struct<{types}>"))
+    parsed = parsed.withColumn("parsed", F.when(respelled, verbatim).otherwise(F.col("parsed")))
     fields = [
         (json_text.number_value(reading[name]) if name in SENSORS else reading[name]).alias(name)
         for name in BRONZE.names
