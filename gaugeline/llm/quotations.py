@@ -1,20 +1,23 @@
 """Rebuilding conversations from messages that quote each other, as mail and forums do, in DataFrame operations only."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import max_before, sum_before
 from gaugeline.operators.skew import salted_join
 from gaugeline.sources.scratch import Store, materialize, scratch_tables
 
+# Shorter sentences are too common to show where they were quoted from.
+MIN_SENTENCE_CHARS = 16
+
 # A line such as "On Monday, Kim wrote:", at any level, if a quotation follows it.
-_ATTRIBUTION = r"(?imd)^[^\n]{0,300}\b(wrote|writes|said|schrieb|a écrit|escribió) ?:[ \t]*+(?=\n[ \t\n]*+>)"
+_ATTRIBUTION = r"(?imd)^.{0,300}+(?<=:[ \t]?)(?<=\b(wrote|writes|said|schrieb|a écrit|escribió) ?:[ \t]?)(?=\n\s*+>)"
 _QUOTE_MARKS = r"^[> \t]*> ?"
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t]*+\n"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 
 
-def build_conversations(messages: DataFrame, min_sentence_chars: int = 16) -> DataFrame:
+def build_conversations(messages: DataFrame) -> DataFrame:
     """Link messages (`message_id`, `sent_at`, `role`, `text`) by their quotations, and strip the quotations.
 
     Gives, per row: `conversation_id` (the id of the opening message), `position` (gapless from 0, parents before their
@@ -31,23 +34,26 @@ def build_conversations(messages: DataFrame, min_sentence_chars: int = 16) -> Da
     length are used whole. Every row gives a row, also if it is repeated or has no id. No rows give no rows.
     Of equally likely parents the latest wins. Other columns are ignored, whatever their names.
     """
+    identity = F.struct("sent_at", F.col("message_id").alias("id"), F.xxhash64("text").alias("content"))
+    texts = messages.select(identity.alias("message"), "role", "text")
+    parsed = materialize(_parse(texts), "messages")
     with scratch_tables(messages.sparkSession, "quotations") as store:
-        parsed = store(_parse(messages, min_sentence_chars))
-        parents = store(_choose_parents(parsed, store))
-        placed = parsed.drop("prints").join(parents, "message", "left").join(_roots(parents, store), "message", "left")
+        parents = _choose_parents(texts, parsed, store)
+        linked = parsed.groupBy("message").count().join(parents, "message", "left")
+        placed = linked.join(_roots(parents, store), "message", "left")
         placed = store(placed.withColumns({"root": F.coalesce("root", "message"), "turn": F.zeroifnull("turn")}))
-        numbered = sum_before(placed, ["root"], ["turn", "message", "role"], F.lit(1), store)
-        turns = numbered.selectExpr(
-            "root.id AS conversation_id",
-            "before AS position",
-            "turn",
-            "message.id AS message_id",
-            "parent.id AS parent_id",
-            "role",
-            "text",
-        )
-        rendered = F.format_string("<|%s|>\n%s<|end|>\n", F.coalesce("role", F.lit("unknown")), "text")
-        return materialize(turns, "conversations").withColumn("rendered", rendered)
+        numbered = materialize(sum_before(placed, ["root"], ["turn", "message"], F.col("count"), store), "threads")
+    twin = F.row_number().over(Window.partitionBy("message").orderBy("role")) - 1
+    return parsed.join(numbered, "message").select(
+        F.col("root.id").alias("conversation_id"),
+        (F.col("before") + twin).alias("position"),
+        "turn",
+        F.col("message.id").alias("message_id"),
+        F.col("parent.id").alias("parent_id"),
+        "role",
+        "text",
+        F.format_string("<|%s|>\n%s<|end|>\n", F.coalesce("role", F.lit("unknown")), "text").alias("rendered"),
+    )
 
 
 def quote_levels(text: Column | str) -> Column:
@@ -62,47 +68,67 @@ def quote_levels(text: Column | str) -> Column:
     )
 
 
-def _passage(level: Column) -> Column:
-    """The lines of one level. Those of other levels leave blank lines, which end a sentence."""
-    return F.array_join(F.transform("lines", lambda line: F.when(line.level == level, line.body).otherwise("")), "\n")
+def _with_passages(texts: DataFrame) -> DataFrame:
+    """Add `passages`: the `body` of each `level`, shallowest first. Other levels' lines leave blank ones in it."""
 
+    def passage(level: Column) -> Column:
+        lines = F.transform("lines", lambda line: F.when(line.level == level, line.body).otherwise(""))
+        return F.struct(level.alias("level"), F.array_join(lines, "\n").alias("body"))
 
-def _parse(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
-    """Each `message` with its own text, and the `prints` of all its levels: `level`, `hash` and `weight`."""
-    message = F.struct("sent_at", F.col("message_id").alias("id"), F.xxhash64("text").alias("content"))
-    lined = messages.select(message.alias("message"), "role", quote_levels("text").alias("lines"))
+    lined = texts.withColumn("lines", quote_levels("text"))
+    return lined.withColumn("passages", F.transform(F.array_sort(F.array_distinct("lines.level")), passage))
 
-    def sentences(level: Column) -> Column:
-        parts = F.split(_passage(level), _SENTENCE_BREAK)
-        normalized = F.transform(parts, lambda part: F.regexp_replace(F.lower(part), _NOT_ALPHANUMERIC, ""))
-        return F.struct(level.alias("level"), normalized.alias("sentences"))
 
-    def prints(passage: Column, place: Column) -> Column:
-        """A whole passage outweighs its sentences, and one with the same quotation below it outweighs both."""
+def _print(level: Column, text: Column) -> Column:
+    """A stretch of text as its `level`, the `hash` of its lower-cased letters and digits, and their number."""
+    normalized = F.array(F.regexp_replace(F.lower(text), _NOT_ALPHANUMERIC, ""))
+    measured = F.transform(normalized, lambda letters: F.struct(level, F.xxhash64(letters), F.length(letters)))
+    return measured[0].cast("struct<level: int, hash: bigint, weight: int>")
 
-        def weighed(words: Column, times: int, *context: Column) -> Column:
-            hashed, weight = F.xxhash64(words, *context), times * F.length(words).cast("long")
-            return F.struct(passage.level.alias("level"), hashed.alias("hash"), weight.alias("weight"))
 
-        whole, below = F.array_join(passage.sentences, ""), F.array_join(F.get("passages", place + 1).sentences, "")
-        telling = F.filter(passage.sentences, lambda sentence: F.length(sentence) >= min_sentence_chars)
-        wholes = F.array(weighed(whole, 2), weighed(whole, 4, F.lit(">"), below))
-        return F.concat(wholes, F.transform(F.array_distinct(telling), lambda sentence: weighed(sentence, 1)))
-
-    own = F.regexp_replace(F.btrim(_passage(F.lit(0)), F.lit(" \t\n")), r"\n{3,}", "\n\n")
-    passages = F.transform(F.array_sort(F.array_distinct("lines.level")), sentences)
-    split = lined.select("message", "role", own.alias("text"), passages.alias("passages"))
-    return split.withColumn("prints", F.flatten(F.transform("passages", prints))).drop("passages")
+def _parse(texts: DataFrame) -> DataFrame:
+    """Each `message` with its own `text` and the `prints` of its levels that have any words."""
+    own = F.array_join(F.filter("passages", lambda passage: passage.level == 0).body, "")
+    prints = F.transform("passages", lambda passage: _print(passage.level, passage.body))
+    return _with_passages(texts).select(
+        "message",
+        "role",
+        F.regexp_replace(F.btrim(own, F.lit(" \t\n")), r"\n{3,}", "\n\n").alias("text"),
+        F.filter(prints, lambda whole: whole.weight > 0).alias("prints"),
+    )
 
 
-def _choose_parents(parsed: DataFrame, store: Store) -> DataFrame:
-    """An as-of join of quoted prints to original ones, and a vote among the originals found."""
-    prints = parsed.select("message", F.inline("prints")).where("weight > 0").withColumn("own", F.col("level") == 0)
-    traced = max_before(prints, ["hash"], ["message", "own"], F.when(F.col("own"), F.col("message")), store)
+def _choose_parents(texts: DataFrame, parsed: DataFrame, store: Store) -> DataFrame:
+    """Most replies quote their parent whole. Only the others are traced sentence by sentence as well."""
+
+    def in_context(whole: Column, place: Column) -> Column:
+        """Equal passages are told apart by the one that they quote in turn."""
+        joint = F.xxhash64(whole.hash, F.get("prints", place + 1).hash)
+        return whole.withField("hash", joint).withField("weight", 2 * whole.weight)
+
+    nearest = F.get(F.array_remove("prints.level", 0), 0).alias("level")
+    quoting = parsed.select("message", nearest).dropna()
+    wholes = parsed.select("message", F.inline(F.concat("prints", F.transform("prints", in_context))))
+    settled = store(_vote(wholes, store).join(quoting, ["message", "level"], "left_semi").drop("level"))
+    unsettled = store(quoting.join(settled, "message", "left_anti"))
+    if unsettled.isEmpty():
+        return settled
+    quotations = _with_passages(texts.join(unsettled, "message", "left_semi")).select("message", F.inline("passages"))
+    passages = quotations.where("level > 0").union(parsed.select("message", F.lit(0), "text"))
+    sentences = F.transform(F.split("body", _SENTENCE_BREAK), lambda sentence: _print(F.col("level"), sentence))
+    telling = store(passages.select("message", F.inline(sentences)).where(F.col("weight") >= MIN_SENTENCE_CHARS))
+    traced = _vote(wholes.union(telling), store).join(unsettled, "message", "left_semi")
+    return store(settled.union(traced.drop("level")))
+
+
+def _vote(prints: DataFrame, store: Store) -> DataFrame:
+    """An as-of join of quoted prints to original ones. Gives each `message` its best `parent`, and at what `level`."""
+    marked = prints.withColumn("own", F.col("level") == 0)
+    traced = max_before(marked, ["hash"], ["message", "own"], F.when(F.col("own"), F.col("message")), store)
     found = traced.where(~F.col("own") & F.col("before").isNotNull())
     votes = found.groupBy("message", "level", "before").agg(F.sum("weight").alias("weight"))
     strength = F.struct(-F.col("level"), "weight", "before")
-    return votes.groupBy("message").agg(F.max_by("before", strength).alias("parent"))
+    return votes.groupBy("message").agg(F.max_by("before", strength).alias("parent"), F.min("level").alias("level"))
 
 
 def _roots(parents: DataFrame, store: Store) -> DataFrame:
