@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.session import default_settings
 from gaugeline.sources.scratch import Store
 
 
@@ -69,9 +68,14 @@ def _running(
 
 
 def bounded_sample(rows: DataFrame, label: str, per_label: int) -> list[Row]:
-    """At most `per_label` distinct rows of each label, chosen by hash. Tasks pass on only their own best rows."""
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(*rows.columns), *rows.columns))
-    chosen = rows.distinct().withColumn("place", place).where(F.col("place") <= per_label).drop("place")
-    # Beyond this threshold, Spark would rank all rows of a label in one task.
-    with default_settings(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_label)}):
-        return sorted(chosen.collect())
+    """At most `per_label` distinct rows of each label, chosen by hash.
+
+    A label's rows are dealt to as many lanes, so that no task ranks them all. The few least hashes of every lane hold,
+    all but surely, the least of the label.
+    """
+    drawn = rows.distinct().select(F.xxhash64(*rows.columns).alias("draw"), F.struct(*rows.columns).alias("row"))
+    lane = Window.partitionBy(F.col("row")[label], F.pmod("draw", per_label)).orderBy("draw")
+    chosen: dict[Any, list[Row]] = {}
+    for _, row, _ in sorted(drawn.withColumn("place", F.row_number().over(lane)).where("place <= 8").collect()):
+        chosen.setdefault(row[label], []).append(row)
+    return sorted(row for own in chosen.values() for row in own[:per_label])
