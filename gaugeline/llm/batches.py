@@ -44,6 +44,8 @@ def map_slices(
             for first, stop in cut_by_size(measure(batch[sized_by]).fill_null(0).to_numpy(), size):
                 for columns in work(batch.slice(first, stop - first)):
                     yield pa.record_batch(list(columns), schema=result)
+        # Workers are reused, and Arrow's allocator would keep the peak of this task for the rest of their life.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
