@@ -84,9 +84,9 @@ def _classify(
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(row_key().alias("row"), "text")
     with scratch_tables(docs.sparkSession, "jaccard") as store:
-        screened = texts.join(store(_loners(texts, shingle_words, similarity)), "row", "left")
+        screened = texts.join(store(_unshared_counts(texts, shingle_words, similarity)), "row", "left")
         schema = f"{ROW_KEY}, n_shingles bigint, digest binary, shingles array<bigint>"
-        rows = store(map_slices(screened, partial(_describe_sets, width=shingle_words), schema))
+        rows = store(map_slices(screened, partial(_describe_sets, width=shingle_words, similarity=similarity), schema))
         sets = store(_distinct_sets(rows))
         postings = store(_rarest_signatures(sets, similarity, store))
 
@@ -101,15 +101,16 @@ def _classify(
         return materialize(_name_classes(rows, sets, roots, store), "classes")
 
 
-def _loners(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """The rows with more unshared signatures, in every band they sign for, than a partner's differences could spoil."""
-    schema = "signature bigint, doc_id bigint, content bigint, band int, bands int, spoilable int"
+def _unshared_counts(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """How many of each row's signatures no other row has, `at_home` in its own size band and `on_visit` below it."""
+    schema = "signature bigint, doc_id bigint, content bigint, is_visit boolean"
     signed = map_slices(texts, partial(_sign_texts, width=width, similarity=similarity), schema)
-    holder = signed.columns[1:]
-    counted = signed.groupBy("signature").agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in holder))
-    hopeless = counted.where("n = 1").groupBy(*holder).count().where("count > spoilable")
-    everywhere = hopeless.groupBy("doc_id", "content", "bands").count().where("count = bands")
-    return everywhere.select(F.struct("doc_id", "content").alias("row"), F.lit(True).alias("alone"))
+    holder = (F.max(name).alias(name) for name in signed.columns[1:])
+    unshared = signed.groupBy("signature").agg(F.count("*").alias("n"), *holder).where("n = 1")
+    counts = unshared.groupBy("doc_id", "content").agg(
+        F.count_if(~F.col("is_visit")).alias("at_home"), F.count_if("is_visit").alias("on_visit")
+    )
+    return counts.select(F.struct("doc_id", "content").alias("row"), "at_home", "on_visit")
 
 
 def _earliest(row: str) -> Column:
@@ -244,19 +245,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def _sign_texts(batch: pa.RecordBatch, width: int, similarity: Fraction) -> Iterator[list]:
     sets = shingle_sets(batch["text"], width)
-    signed = partenum.sign(np.concatenate(sets), np.array([len(own) for own in sets]), similarity)
-    bands = np.bincount(signed.owner[signed.group == 0]) // partenum.CELLS
-    spoilable = signed.differences + np.minimum(signed.differences, signed.groups)
-    yield [signed.value, *batch["row"].take(signed.owner).flatten(), signed.band, bands[signed.owner], spoilable]
+    sizes = np.array([len(own) for own in sets])
+    entries = partenum.Entries.of(sizes, similarity)
+    signatures, entry, _ = entries.sign(np.concatenate(sets), sizes)
+    yield [signatures, *batch["row"].take(entries.owner[entry]).flatten(), entries.is_visit[entry]]
 
 
-def _describe_sets(batch: pa.RecordBatch, width: int) -> Iterator[list]:
-    """Each set's size and, if it may have a partner, its digest and elements."""
+def _describe_sets(batch: pa.RecordBatch, width: int, similarity: Fraction) -> Iterator[list]:
+    """Each set's size and, if it shares enough signatures in some band to have a partner, its digest and elements."""
     sets = shingle_sets(batch["text"], width)
-    kept = [own[:0] if alone else own for own, alone in zip(sets, batch["alone"].to_pylist(), strict=True)]
+    sizes = np.array([len(own) for own in sets])
+    entries = partenum.Entries.of(sizes, similarity)
+    at_home, on_visit = (batch[name].fill_null(0).to_numpy()[entries.owner] for name in ("at_home", "on_visit"))
+    hopeful = set(entries.owner[np.where(entries.is_visit, on_visit, at_home) <= entries.spoilable].tolist())
+    kept = [own if number in hopeful else own[:0] for number, own in enumerate(sets)]
     yield [
         batch["row"],
-        [len(own) for own in sets],
+        sizes,
         [xxhash.xxh3_128_digest(own) if len(own) else None for own in kept],
         list_column(np.array([len(own) for own in kept]), np.concatenate(kept).view(np.int64)),
     ]
@@ -269,9 +274,10 @@ def _elements(shingles: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 def _sign_sets(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[list]:
     elements, sizes = _elements(batch["shingles"])
-    signed = partenum.sign(elements, sizes, similarity)
-    nodes = batch["node"].take(signed.owner)
-    yield [signed.value, nodes, sizes[signed.owner], signed.band, signed.group, signed.differences]
+    entries = partenum.Entries.of(sizes, similarity)
+    signatures, entry, group = entries.sign(elements, sizes)
+    owner = entries.owner[entry]
+    yield [signatures, batch["node"].take(owner), sizes[owner], entries.band[entry], group, entries.differences[entry]]
 
 
 def _connect_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:

@@ -25,45 +25,51 @@ _SPARE_GROUPS = 1.25
 
 
 @dataclass(frozen=True)
-class Signatures:
-    """One entry per signature: whose it is, where it belongs, and how many differences its set may have there."""
+class Entries:
+    """One for each size band that a set signs for: its own, and the one below if it could have a partner there.
+
+    Two sets meet in the band of the smaller. `differences` is the most that the set can have with a partner in it.
+    """
 
     owner: np.ndarray
     band: np.ndarray
-    group: np.ndarray
+    is_visit: np.ndarray
     groups: np.ndarray
     differences: np.ndarray
-    value: np.ndarray
-
 
-def sign(elements: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Signatures:
-    """The signatures of consecutive sets of 64-bit hashes. Empty sets have none.
-
-    Two sets meet in the size band of the smaller, so a set that could have a partner in the band below its own signs
-    for that one too.
-    """
-    over, under = threshold.numerator, threshold.denominator
-    tops = _band_tops(int(sizes.max(initial=1)), threshold)
-    filled = np.flatnonzero(sizes)
-    home = np.searchsorted(tops, sizes[filled])
-    visits = (home > 0) & (sizes[filled] * over <= tops[home - 1] * under)
-    owner, band = np.concatenate([filled, filled[visits]]), np.concatenate([home, home[visits] - 1])
-    size, top = sizes[owner], tops[band]
-    largest_partner = np.where(size <= top, size * under // over, top)
-    differences = (size + largest_partner) * (under - over) // (under + over)
-    groups = np.ceil(_SPARE_GROUPS * (top * (under - over) // over + 1) / 2).astype(np.int64)
-
-    signed = elements[ranges(offsets_of(sizes)[owner], size)]
-    first_cells = offsets_of(groups * CELLS)
-    within = (signed >> np.uint64(32)) * np.repeat(groups * CELLS, size).astype(np.uint64) >> np.uint64(32)
-    cell_sums = np.zeros(first_cells[-1], np.uint64)
-    np.add.at(cell_sums, within.astype(np.int64) + np.repeat(first_cells[:-1], size), signed)
-    by_group = cell_sums.reshape(-1, CELLS)
-    all_but_one = (by_group.sum(axis=1, keepdims=True) - by_group).ravel()
-
-    entry, place = owners(groups * CELLS), ranges(0, groups * CELLS)
-    value = mix(all_but_one + ((band[entry] << 32) + place).astype(np.uint64) * GOLDEN).view(np.int64)
-    return Signatures(owner[entry], band[entry], place // CELLS, groups[entry], differences[entry], value)
+    @classmethod
+    def of(cls, sizes: np.ndarray, threshold: Fraction) -> "Entries":
+        """The entries of sets of these sizes. Empty sets have none."""
+        over, under = threshold.numerator, threshold.denominator
+        tops = _band_tops(int(sizes.max(initial=1)), threshold)
+        filled = np.flatnonzero(sizes)
+        home = np.searchsorted(tops, sizes[filled])
+        visits = (home > 0) & (sizes[filled] * over <= tops[home - 1] * under)
+        owner, band = np.concatenate([filled, filled[visits]]), np.concatenate([home, home[visits] - 1])
+        size, top = sizes[owner], tops[band]
+        largest_partner = np.where(size > top, top, size * under // over)
+        groups = np.ceil(_SPARE_GROUPS * (top * (under - over) // over + 1) / 2).astype(np.int64)
+        return cls(owner, band, size > top, groups, (size + largest_partner) * (under - over) // (under + over))
+
+    @property
+    def spoilable(self) -> np.ndarray:
+        """The most signatures that a partner can lack: two for a group's first difference and one for its second."""
+        return self.differences + np.minimum(self.differences, self.groups)
+
+    def sign(self, elements: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The signatures of consecutive sets of 64-bit hashes, with the entry and the group of each."""
+        size, cells = sizes[self.owner], self.groups * CELLS
+        signed = elements[ranges(offsets_of(sizes)[self.owner], size)]
+        first_cells = offsets_of(cells)
+        within = (signed >> np.uint64(32)) * np.repeat(cells, size).astype(np.uint64) >> np.uint64(32)
+        cell_sums = np.zeros(first_cells[-1], np.uint64)
+        np.add.at(cell_sums, within.astype(np.int64) + np.repeat(first_cells[:-1], size), signed)
+        by_group = cell_sums.reshape(-1, CELLS)
+        all_but_one = (by_group.sum(axis=1, keepdims=True) - by_group).ravel()
+
+        entry, place = owners(cells), ranges(0, cells)
+        signatures = mix(all_but_one + ((self.band[entry] << 32) + place).astype(np.uint64) * GOLDEN)
+        return signatures.view(np.int64), entry, place // CELLS
 
 
 def _band_tops(largest: int, threshold: Fraction) -> np.ndarray:

@@ -39,8 +39,10 @@ def test_sets_at_the_threshold_always_share_a_signature(threshold):
         apart = int(union * (1 - threshold))
         for only_left in {0, apart // 2}:
             left, right = elements[: union - apart + only_left], elements[only_left:]
-            signed = partenum.sign(np.concatenate([left, right]), np.array([len(left), len(right)]), threshold)
-            assert set(signed.value[signed.owner == 0]) & set(signed.value[signed.owner == 1])
+            sizes = np.array([len(left), len(right)])
+            entries = partenum.Entries.of(sizes, threshold)
+            signatures, entry, _ = entries.sign(np.concatenate([left, right]), sizes)
+            assert set(signatures[entries.owner[entry] == 0]) & set(signatures[entries.owner[entry] == 1])
 
 
 def test_classes_match_all_pairs_on_the_sample(spark, sample_dir, sample_texts):
