@@ -11,8 +11,11 @@ from gaugeline.sources.scratch import Store
 
 
 def row_key(*content: str) -> Column:
-    """Tells documents apart by id and content. It is never null, so rows with a null or shared id still join."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *content).alias("content"))
+    """Tells documents apart by id and content. It is never null, so rows with a null or shared id still join.
+
+    Its type is just the one it has when read back from a table, so a join on it leaves the rows partitioned by it.
+    """
+    return F.struct("doc_id", F.xxhash64("text", *content)).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
