@@ -41,6 +41,9 @@ from gaugeline.sources.scratch import Store, materialize, scratch_tables
 ANCHOR_BYTES = 32
 SHARD_BYTES = 2 << 20
 
+# Shards are hashed to tasks, so each task needs several for its load to be near the mean.
+_SHARDS_PER_TASK = 8
+
 _BUCKET_SUFFIXES = 1 << 15
 _HASHED_AT_ONCE = 1 << 15
 _SPANS = "array<struct<start: int, end: int>>"
@@ -114,7 +117,7 @@ def _repeats_by_owner(pieces: DataFrame, sizes: _Sizes, stride: int, store: Stor
         marked = store(salted_join(distinct, crowded, "key", "crowd", "digest", "left"))
         too_many, narrower = marked.where(F.col("crowd").isNotNull()), max(stride // 8, 1)
         deeper = _repeats_by_owner(_narrow(too_many, sizes, narrower), sizes, narrower, store)
-        deeper = too_many.select("digest", "uses").join(deeper.withColumnRenamed("owner", "digest"), "digest")
+        deeper = store(too_many.select("digest", "uses").join(deeper.withColumnRenamed("owner", "digest"), "digest"))
         found = _sort_in_shards(marked.where(F.col("crowd").isNull()), sizes).union(deeper)
     placed = salted_join(pieces.select("owner", "start", "digest"), store(found), "digest", "uses", "owner")
     spans = placed.select("owner", F.col("start").alias("shift"), F.inline("spans"))
@@ -141,8 +144,9 @@ def _narrow(pieces: DataFrame, sizes: _Sizes, stride: int) -> DataFrame:
 
 def _sort_in_shards(pieces: DataFrame, sizes: _Sizes) -> DataFrame:
     total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    shards = max(total // sizes.shard_bytes + 1, pieces.sparkSession.sparkContext.defaultParallelism)
-    dealt = pieces.select(F.pmod("key", shards).alias("shard"), "digest", "uses", "piece", "copies").groupBy("shard")
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod("key", max(total // sizes.shard_bytes + 1, _SHARDS_PER_TASK * tasks)).alias("shard")
+    dealt = pieces.select(shard, "digest", "uses", "piece", "copies").groupBy("shard")
     schema = f"digest binary, uses bigint, spans {_SPANS}"
     return dealt.applyInArrow(lambda shard: _sort_shard(shard, sizes.window), schema)
 
