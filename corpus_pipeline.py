@@ -31,11 +31,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item with at most one edit in ten characters.
+    """Drop documents that hold a benchmark item, or a passage of one, with at most one edit in ten characters.
 
     Null and empty texts stay. Repeated rows share one fate.
     """
-    return decontamination.drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs, benchmark, passage_chars=decontamination.PASSAGE_CHARS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

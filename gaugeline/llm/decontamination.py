@@ -4,6 +4,8 @@ An item that may have k errors is cut into k + 1 pieces, so a match holds one of
 at every position of a text. Short pieces also occur by chance, so a hit is first extended to the piece's neighbour:
 by the same principle, some pair of pieces has at most one error (Navarro and Baeza-Yates, 1999). What remains is
 verified against the whole item. Both checks use Myers' bit-parallel edit distance.
+
+Long items often leak only in part, so their overlapping passages can be searched for in the same way.
 """
 
 import sys
@@ -35,7 +37,10 @@ from gaugeline.sources.scratch import materialize
 
 BLOCK_CHARS = 2_000_000
 
-_MATCHES = f"{ROW_KEY}, item_id bigint, distance bigint"
+# Thirteen words of six characters: the overlap that is commonly taken for a leak.
+PASSAGE_CHARS = 78
+
+_MATCHES = f"{ROW_KEY}, item_id bigint, is_whole boolean, distance bigint"
 _SPACE = 32
 _TEXT_BYTES = 2 << 20
 _TABLE_BITS = 20
@@ -44,43 +49,69 @@ _SYMBOLS_AT_ONCE = 1 << 18
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 32, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = 32,
+    passage_chars: int | None = None,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, and its `matches`: each `item_id` found, with its least edit `distance`.
+    """Per row: `doc_id`, `contaminated`, its `matches` (each `item_id` with its least edit `distance`) and `excerpts`.
 
     Texts are compared in lower case, with every run of other characters than letters and digits as one space. An item
     is found if some stretch of the document is within `error_rate` edits per character of it. Items of fewer than
-    `min_chars` characters, null ones included, occur in innocent text and are not looked for. The benchmark is
+    `min_chars` characters, null ones included, occur in innocent text and are not looked for. With `passage_chars`,
+    longer items are also cut into passages of that length that overlap by half, and `excerpts` lists the items of which
+    only a passage is found. An unchanged excerpt of one and a half passages always holds one. The benchmark is
     broadcast in blocks of about `block_chars` characters, and the documents are read once for each block.
 
     A null or empty text is clean, and so is every text if the benchmark is empty. Texts of any length are searched
     whole. Every row gives a row, also if it is repeated or has no id. Items with the same id count as one.
     No rows give no rows. Other columns are ignored, whatever their names.
     """
-    found = _matches(docs, benchmark, error_rate, min_chars, block_chars)
-    nearest = found.groupBy("row", "item_id").agg(F.min("distance").alias("distance"))
-    listed = nearest.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("matches"))
-    rows = docs.select(row_key().alias("row")).join(listed, "row", "left")
-    contaminated = F.col("matches").isNotNull().alias("contaminated")
-    return rows.select("row.doc_id", contaminated, F.coalesce("matches", F.array()).alias("matches"))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 32) -> DataFrame:
+    found = _matches(docs, benchmark, error_rate, min_chars, passage_chars, block_chars)
+    nearest = found.groupBy("row", "item_id").agg(F.min(F.when(F.col("is_whole"), F.col("distance"))).alias("distance"))
+    listed = nearest.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("items"))
+    rows, items = docs.select(row_key().alias("row")).join(listed, "row", "left"), F.coalesce("items", F.array())
+    return rows.select(
+        "row.doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.filter(items, lambda item: item.distance.isNotNull()).alias("matches"),
+        F.filter(items, lambda item: item.distance.isNull()).item_id.alias("excerpts"),
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = 32,
+    passage_chars: int | None = None,
+) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns. Repeated rows stay repeated."""
     key = unused_name(docs, "key")
-    found = _matches(docs, benchmark, error_rate, min_chars, BLOCK_CHARS).select(F.col("row").alias(key))
+    found = _matches(docs, benchmark, error_rate, min_chars, passage_chars, BLOCK_CHARS).select(F.col("row").alias(key))
     return docs.withColumn(key, row_key()).join(found, key, "left_anti").drop(key)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int) -> DataFrame:
+def _matches(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float,
+    min_chars: int,
+    passage_chars: int | None,
+    block_chars: int,
+) -> DataFrame:
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must lie in [0, 0.5)")
+    if passage_chars is not None and passage_chars < max(min_chars, 2):
+        raise ValueError("passage_chars must be at least min_chars and 2")
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
     texts, found = docs.select(row_key().alias("row"), "text"), []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(PieceIndex(own, error_rate, min_chars))
+        index = docs.sparkSession.sparkContext.broadcast(PieceIndex(own, error_rate, min_chars, passage_chars))
         hits = map_slices(texts, partial(_search, index=index), _MATCHES, size=_TEXT_BYTES)
         found.append(materialize(hits, "contamination"))
         index.destroy()
@@ -89,7 +120,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_chars
 
 def _search(batch: pa.RecordBatch, index: Broadcast) -> Iterator[list]:
     for text, item, distance in index.value.search(*normalize(batch["text"])):
-        yield [batch["row"].take(text), index.value.item_ids.take(item), distance]
+        yield [batch["row"].take(text), index.value.item_ids.take(item), index.value.is_whole[item], distance]
 
 
 @lru_cache(maxsize=1)
@@ -113,13 +144,14 @@ def normalize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 
 class PieceIndex:
-    """The pieces of some benchmark items, found by their first bytes."""
+    """The pieces of some benchmark items, found by their first bytes. A passage is indexed as an item of its own."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_chars: int) -> None:
+    def __init__(self, items: pa.Table, error_rate: float, min_chars: int, passage_chars: int | None) -> None:
         self.symbols, starts, lengths = normalize(items["text"])
         usable = np.flatnonzero(lengths >= max(min_chars, 1))
-        self.item_ids = items["item_id"].combine_chunks().take(usable)
-        self.item_start, self.item_length = starts[usable], lengths[usable]
+        source, offset, self.item_length = _with_passages(lengths[usable], passage_chars)
+        self.item_ids = items["item_id"].combine_chunks().take(usable[source])
+        self.item_start, self.is_whole = starts[usable[source]] + offset, np.arange(len(source)) < len(usable)
         self.budget = np.floor(self.item_length * error_rate + 1e-9).astype(np.int64)
 
         self.item, number = owners(self.budget + 1), ranges(0, self.budget + 1)
@@ -199,6 +231,18 @@ class PieceIndex:
         return distances
 
 
+def _with_passages(lengths: np.ndarray, passage_chars: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item number, offset and length of each whole item, then of the passages. An item's last passage ends with it."""
+    wholes = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), lengths
+    if passage_chars is None:
+        return wholes
+    stride, last = passage_chars // 2, lengths - passage_chars
+    counts = np.where(last > 0, -(-last // stride) + 1, 0)
+    source = owners(counts)
+    passages = source, np.minimum(ranges(0, counts) * stride, last[source]), np.full(len(source), passage_chars)
+    return tuple(map(np.append, wholes, passages))
+
+
 def _stretches(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A matrix with a stretch of `symbols` in each row, filled up with zeros, which no normalized text holds."""
     steps = np.arange(max(lengths.max(), 1))

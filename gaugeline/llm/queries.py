@@ -83,13 +83,14 @@ def write_and_verify_tokens(docs: DataFrame, path: str, tokenizer_dir: str | Non
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, how many, and the nearest one with its edit distance."""
+    """For every document, how many benchmark items it holds whole or in part, and the nearest whole one's distance."""
     docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     nearest = F.array_min(F.transform("matches", lambda m: F.struct(m.distance.alias("edits"), m.item_id.alias("id"))))
-    return decontamination.find_contamination(docs, benchmark).select(
+    return decontamination.find_contamination(docs, benchmark, passage_chars=decontamination.PASSAGE_CHARS).select(
         "doc_id",
         "contaminated",
         F.size("matches").cast("long").alias("n_items"),
+        F.size("excerpts").cast("long").alias("n_excerpts"),
         nearest.id.alias("item_id"),
         nearest.edits.alias("distance"),
     )

@@ -18,7 +18,7 @@ def data_dir(spark, tmp_path):
 def test_junk_copies_and_leaks_go_and_the_rest_is_mixed_and_encoded(spark, data_dir):
     clean = [(number, prose(number, 100), "ab"[number >= 8], "en") for number in range(12)]
     planted = ["too short", "$$$ " + prose(50).replace(" ", "### "), prose(0, 100), edited(prose(9, 100), 1, 1)]
-    planted.append(f"{prose(51)} {TEST_ITEM.upper()}")
+    planted += [f"{prose(51)} {TEST_ITEM.upper()}", f"{prose(52)} {TEST_ITEM[40:170]}"]
     rows = clean + [(number, text, "a", "en") for number, text in enumerate(planted, 100)]
     documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
     ids = [row.doc_id for row in corpus_pipeline.run(spark, data_dir, f"{data_dir}/out").orderBy("start").collect()]

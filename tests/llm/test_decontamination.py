@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gaugeline.llm import queries
-from gaugeline.llm.decontamination import drop_contaminated, find_contamination
+from gaugeline.llm.decontamination import PASSAGE_CHARS, drop_contaminated, find_contamination
 from gaugeline.llm.edit_distance import least_distances
 from tests.llm.corpus import documents, prose, table
 
@@ -66,6 +66,27 @@ def test_every_match_within_the_budget_is_found_with_its_distance(spark, percent
     assert 30 < sum(row.contaminated for row in rows) < 120
 
 
+def test_excerpts_are_found_exactly_where_a_passage_is_within_its_budget(spark):
+    chance, item = random.Random(1), folded(prose(2000, 40))
+    last = len(item) - PASSAGE_CHARS
+    passages = [list(item[start:][:PASSAGE_CHARS]) for start in [*range(0, last, PASSAGE_CHARS // 2), last]]
+    parts = [item[chance.randrange(last) :][: chance.randint(50, 130)] for _ in range(60)]
+    texts = [f"{prose(n, 5)} {mistyped(part, chance.randint(0, 6), chance)}" for n, part in enumerate(parts)]
+    leaks = [any(10 * distance_plainly(p, list(folded(text))) <= PASSAGE_CHARS for p in passages) for text in texts]
+    docs, tests = documents(spark, enumerate([*texts, item])), benchmark(spark, [(7, item)])
+    *rows, whole = sorted(find_contamination(docs, tests, passage_chars=PASSAGE_CHARS).collect())
+    assert [row[1:] for row in rows] == [(leak, [], [7] * leak) for leak in leaks]
+    assert whole[1:] == (True, [(7, 0)], [])
+    assert 10 < sum(leaks) < 50
+    assert drop_contaminated(docs, tests, passage_chars=PASSAGE_CHARS).count() == leaks.count(False)
+
+
+def test_an_excerpt_of_one_and_a_half_passages_is_found_wherever_it_begins(spark):
+    item, length = folded(prose(2001, 40)), 3 * PASSAGE_CHARS // 2
+    docs = documents(spark, ((start, item[start:][:length]) for start in range(len(item) - length + 1)))
+    assert drop_contaminated(docs, benchmark(spark, [(1, item)]), passage_chars=PASSAGE_CHARS).count() == 0
+
+
 def test_the_sample_leaks_exactly_where_an_item_stands(spark, sample_dir, sample_texts):
     items = [folded(row.text) for row in queries.read_corpus_table(spark, sample_dir, "benchmark").collect()]
     expected = {doc_id: sum(map(folded(text).__contains__, items)) for doc_id, text in sample_texts}
@@ -83,17 +104,19 @@ def test_case_punctuation_and_script_do_not_hide_an_item(spark):
     assert {row.doc_id: row.matches for row in rows} == {0: [(0, 0)], 1: [(1, 0)], 2: []}
 
 
-def test_odd_rows(spark, odd_docs):
+@pytest.mark.parametrize("passage_chars", [None, PASSAGE_CHARS])
+def test_odd_rows(spark, odd_docs, passage_chars):
     late = prose(9, 60_000)[-300:]
     items = benchmark(spark, [(1, None), (2, ""), (3, "one"), (None, prose(8)), *[(4, prose(6))] * 2, (5, late)])
-    rows = find_contamination(odd_docs, items).collect()
+    rows = find_contamination(odd_docs, items, passage_chars=passage_chars).collect()
     assert len(rows) == odd_docs.count()
     matches = Counter((row.doc_id, *match) for row in rows for match in row.matches)
     assert matches == {(None, None, 0): 1, (6, 4, 0): 2, (-9, 5, 0): 1}
     clean = [row for row in odd_docs.collect() if row.doc_id not in (6, -9) and row.text != prose(8)]
-    assert Counter(drop_contaminated(odd_docs, items).collect()) == Counter(clean)
+    assert Counter(drop_contaminated(odd_docs, items, passage_chars=passage_chars).collect()) == Counter(clean)
 
 
 def test_no_rows(spark, odd_docs, no_docs):
     assert find_contamination(no_docs, benchmark(spark, [(1, prose(1))])).count() == 0
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == odd_docs.count()
+    assert drop_contaminated(odd_docs, benchmark(spark, []), passage_chars=PASSAGE_CHARS).count() == odd_docs.count()
