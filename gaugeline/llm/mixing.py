@@ -8,6 +8,7 @@ multipliers stay in DataFrames; only the system over the traits, their Schur com
 """
 
 from collections.abc import Sequence
+from functools import partial
 from math import log
 
 import numpy as np
@@ -37,10 +38,14 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A `weight` for each `source`: the values of `cycle` over and over, by code point and with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """A `weight` for each `source`: the values of `cycle` over and over, by code point and with null last.
+
+    Sources may be as many as the hosts of a crawl, so they are numbered range by range.
+    """
+    sources = docs.select("source").distinct().withColumn("is_null", F.col("source").isNull())
+    placed = sum_before(sources, [], ["is_null", "source"], F.lit(1), partial(materialize, purpose="sources"))
+    weight = F.lit([float(value) for value in cycle])[F.col("before") % len(cycle)]
+    return placed.select("source", weight.alias("weight"))
 
 
 def plan_mix(

@@ -6,6 +6,7 @@ import pytest
 
 from gaugeline.llm import queries
 from gaugeline.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from gaugeline.session import default_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, words_of
 
 
@@ -45,6 +46,14 @@ def test_the_sample_meets_its_targets(spark, sample_dir, sample_texts):
     assert_meets_cyclic_targets(plan)
 
 
+def test_weights_cycle_on_from_one_range_of_sources_to_the_next(spark):
+    names = [*sorted(f"{initial}{number}" for initial in "aZé😀" for number in range(250)), None]
+    docs = documents(spark, [(1, "text", name) for name in names * 2])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = cyclic_weights(docs, (1, 2, 3)).collect()
+    assert Counter(weights) == Counter((name, 1 + place % 3) for place, name in enumerate(names))
+
+
 def test_tilting_keeps_the_languages_that_plain_reweighting_would_shift(spark):
     cells = [("a", "en")] * 900 + [("a", "de")] * 300 + [("b", "en")] * 300 + [("b", "de")] * 900
     docs = documents(spark, [(number, prose(number, 20), *cell) for number, cell in enumerate(cells)])
