@@ -17,9 +17,13 @@ from gaugeline.functions.times import MINUTE
 from gaugeline.operators.components import component_roots
 from gaugeline.operators.fleet import with_known
 from gaugeline.operators.shaping import spread
+from gaugeline.operators.skew import salted_join
 from gaugeline.settings import OVERHEAT_LIMIT
 from gaugeline.sources.scratch import materialize
 
+# A pattern takes a seat in its block for every so many of its minutes, so that long histories make for small blocks.
+MINUTES_PER_SEAT = 2048
+
 
 def overheating_clusters(
     clean: DataFrame,
@@ -41,7 +45,10 @@ def overheating_clusters(
     digested = hot_minutes.withColumn("digest", F.unhex(F.sha2(F.to_json("minutes"), 256)))
     members = materialize(with_known(digested, machines, "line_id"), "hot-minutes")
     patterns = members.groupBy("line_id", "digest").agg(
-        F.min("machine_id").alias("pattern"), F.count("*").alias("machines"), F.min(F.col("minutes")[0]).alias("onset")
+        F.min("machine_id").alias("pattern"),
+        F.count("*").alias("machines"),
+        F.min(F.col("minutes")[0]).alias("onset"),
+        F.min(F.size("minutes")).alias("length"),
     )
     histories = members.select(F.col("machine_id").alias("pattern"), "minutes")
     findings = materialize(_compare_blocks(patterns, histories, min_shared_minutes, block_size), "pattern-links")
@@ -63,6 +70,20 @@ def overheating_clusters(
     return clustered.select("machine_id", "line_id", "cluster_id", "cluster_size", "direct_links")
 
 
+def deal_into_blocks(patterns: DataFrame, block_size: int) -> DataFrame:
+    """Give each `pattern` a `block` of its line that has about `block_size` seats.
+
+    Patterns with about the same `onset` share a block, so that blocks from different times need not meet. Each onset
+    gets a run of seats, over which its patterns are spread by hash; no task has to number a whole line.
+    """
+    keyed = patterns.withColumn("start", F.struct("line_id", "onset"))
+    runs = keyed.groupBy("start").agg(F.sum(F.ceil(F.col("length") / MINUTES_PER_SEAT)).alias("seats"))
+    first = F.sum("seats").over(Window.partitionBy("start.line_id").orderBy("start.onset")) - F.col("seats")
+    seated = salted_join(keyed, runs.withColumn("first_seat", first), "start", "seats", "pattern")
+    seat = F.col("first_seat") + F.pmod(F.xxhash64("pattern"), "seats")
+    return seated.select(*patterns.columns, F.floor(seat / block_size).alias("block"))
+
+
 def block_meetings(blocked: DataFrame, min_shared: int) -> DataFrame:
     """Each `block` of a line with every `other` one, itself included, that has `min_shared` of its minutes."""
     hot = blocked.select("line_id", F.explode("minutes").alias("minute"), "block").distinct()
@@ -71,12 +92,8 @@ def block_meetings(blocked: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _compare_blocks(patterns: DataFrame, histories: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    """Per linked pattern and pair of blocks: the machines it `links` to there, and its component's `anchor`.
-
-    Patterns that begin at about the same time share a block, so that blocks from different times need not meet.
-    """
-    place = F.row_number().over(Window.partitionBy("line_id").orderBy("onset", "pattern")) - 1
-    blocked = patterns.select("line_id", "pattern", "machines", F.floor(place / block_size).alias("block"))
+    """Per linked pattern and pair of blocks: the machines it `links` to there, and its component's `anchor`."""
+    blocked = deal_into_blocks(patterns, block_size).select("line_id", "pattern", "machines", "block")
     blocked = materialize(blocked.join(histories, "pattern"), "patterns")
     tile = ["line_id", "low_block", "high_block"]
     tiled = blocked.join(block_meetings(blocked, min_shared), ["line_id", "block"]).withColumns(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators.baselines import clipped_baselines
-from gaugeline.operators.clusters import block_meetings, overheating_clusters
+from gaugeline.operators.clusters import MINUTES_PER_SEAT, block_meetings, deal_into_blocks, overheating_clusters
 from gaugeline.operators.components import component_roots
 from gaugeline.operators.fleet import line_peer_deviation
 from gaugeline.operators.shaping import number_copies
@@ -95,3 +95,14 @@ def test_recurrences_carry_over_from_batch_to_batch(spark, awkward_dir):
         assert_matches_sql(smoothed, machines.SMOOTHED_TEMPERATURE_SQL, awkward_dir)
         alarms = machines.vibration_drift_alarms(spark, awkward_dir)
         assert_matches_sql(alarms, machines.VIBRATION_DRIFT_ALARMS_SQL, awkward_dir)
+
+
+def test_blocks_stay_small_when_a_whole_line_starts_at_once_or_has_long_histories(spark):
+    length = F.when(F.col("id") < 4000, 10).otherwise(8 * MINUTES_PER_SEAT).alias("length")
+    patterns = spark.range(6000).select(
+        F.expr("id div 4000").alias("line_id"), F.lit(0).alias("onset"), F.col("id").alias("pattern"), length
+    )
+    blocks = deal_into_blocks(patterns, 800).groupBy("line_id", "block").count().collect()
+    short, long = ([block["count"] for block in blocks if block.line_id == line] for line in (0, 1))
+    assert (sum(short), len(short), sum(long), len(long)) == (4000, 5, 2000, 20)
+    assert max(short) < 900 and max(long) < 140
