@@ -98,50 +98,75 @@ def _parse(texts: DataFrame) -> DataFrame:
     )
 
 
-def _choose_parents(texts: DataFrame, parsed: DataFrame, store: Store) -> DataFrame:
-    """Most replies quote their parent whole. Only the others are traced sentence by sentence as well."""
+def _whole_prints() -> Column:
+    """Each level's print, and a heavier one joined with what it quotes in turn, which tells equal passages apart."""
 
     def in_context(whole: Column, place: Column) -> Column:
-        """Equal passages are told apart by the one that they quote in turn."""
         joint = F.xxhash64(whole.hash, F.get("prints", place + 1).hash)
         return whole.withField("hash", joint).withField("weight", 2 * whole.weight)
 
-    nearest = F.get(F.array_remove("prints.level", 0), 0).alias("level")
-    quoting = parsed.select("message", nearest).dropna()
-    wholes = parsed.select("message", F.inline(F.concat("prints", F.transform("prints", in_context))))
-    settled = store(_vote(wholes, store).join(quoting, ["message", "level"], "left_semi").drop("level"))
-    unsettled = store(quoting.join(settled, "message", "left_anti"))
+    return F.concat("prints", F.transform("prints", in_context))
+
+
+def _choose_parents(texts: DataFrame, parsed: DataFrame, store: Store) -> DataFrame:
+    """Most replies quote their parent whole. Only the others are traced at every level and sentence by sentence."""
+    with scratch_tables(parsed.sparkSession, "tracing") as briefly:
+        nearest = store(_trace_nearest(parsed, briefly))
+    settled, unsettled = nearest.where("parent IS NOT NULL"), nearest.where("parent IS NULL")
     if unsettled.isEmpty():
         return settled
     quotations = _with_passages(texts.join(unsettled, "message", "left_semi")).select("message", F.inline("passages"))
     passages = quotations.where("level > 0").union(parsed.select("message", F.lit(0), "text"))
     sentences = F.transform(F.split("body", _SENTENCE_BREAK), lambda sentence: _print(F.col("level"), sentence))
-    telling = store(passages.select("message", F.inline(sentences)).where(F.col("weight") >= MIN_SENTENCE_CHARS))
-    traced = _vote(wholes.union(telling), store).join(unsettled, "message", "left_semi")
-    return store(settled.union(traced.drop("level")))
+    telling = passages.select("message", F.inline(sentences)).where(F.col("weight") >= MIN_SENTENCE_CHARS)
+    originals = parsed.select("message", F.inline(_whole_prints())).where("level = 0")
+    quoted = parsed.join(unsettled, "message", "left_semi").select("message", F.inline(_whole_prints()))
+    prints = store(telling.union(originals).union(quoted.where("level > 0")))
+    return settled.union(store(_vote(_trace(prints, store))))
 
 
-def _vote(prints: DataFrame, store: Store) -> DataFrame:
-    """An as-of join of quoted prints to original ones. Gives each `message` its best `parent`, and at what `level`."""
+def _trace(prints: DataFrame, store: Store) -> DataFrame:
+    """An as-of join: each quoted print with its `origin`, the latest earlier message that has it as its own words."""
     marked = prints.withColumn("own", F.col("level") == 0)
     traced = max_before(marked, ["hash"], ["message", "own"], F.when(F.col("own"), F.col("message")), store)
-    found = traced.where(~F.col("own") & F.col("before").isNotNull())
-    votes = found.groupBy("message", "level", "before").agg(F.sum("weight").alias("weight"))
-    strength = F.struct(-F.col("level"), "weight", "before")
-    return votes.groupBy("message").agg(F.max_by("before", strength).alias("parent"), F.min("level").alias("level"))
+    return traced.where(~F.col("own")).select("message", "level", "weight", F.col("before").alias("origin"))
+
+
+def _trace_nearest(parsed: DataFrame, store: Store) -> DataFrame:
+    """Each quoting `message` with the `parent` that its shallowest quotation is the whole of, or null.
+
+    A message costs at most four prints here, however much of its thread it drags along.
+    """
+    nearest = F.get(F.array_remove("prints.level", 0), 0).alias("nearest")
+    prints = parsed.select("message", nearest, "prints").select("message", "nearest", F.inline(_whole_prints()))
+    traced = _trace(prints.where("level IN (0, nearest)").drop("nearest"), store)
+    heaviest = F.max_by("origin", F.when(F.col("origin").isNotNull(), F.col("weight")))
+    return traced.groupBy("message").agg(heaviest.alias("parent"))
+
+
+def _vote(traced: DataFrame) -> DataFrame:
+    """Each `message` with its `parent`: the origin of most of the shallowest level that has any."""
+    found = traced.where(F.col("origin").isNotNull())
+    votes = found.groupBy("message", "level", "origin").agg(F.sum("weight").alias("weight"))
+    strength = F.struct(-F.col("level"), "weight", "origin")
+    return votes.groupBy("message").agg(F.max_by("origin", strength).alias("parent"))
 
 
 def _roots(parents: DataFrame, store: Store) -> DataFrame:
-    """Each reply's `root` and `turn`, by pointer doubling: a chain of n replies takes about log n rounds."""
+    """Each reply's `root` and `turn`, by pointer doubling: a chain of n replies takes about log n steps.
+
+    A step writes only the replies that were still climbing.
+    """
     jumps = parents.select("message", F.col("parent").alias("root"), F.lit(1).alias("turn"), F.lit(False).alias("done"))
     while not (climbing := jumps.where(~F.col("done"))).isEmpty():
         onward = jumps.toDF("root", "next_root", "more_turns", "next_done")
-        wanted = store(climbing.groupBy("root").count().join(onward, "root", "left"))
-        climbed = salted_join(climbing, wanted, "root", "count", "message").select(
-            "message",
-            F.coalesce("next_root", "root"),
-            F.col("turn") + F.zeroifnull("more_turns"),
-            F.coalesce("next_done", F.lit(True)),
-        )
-        jumps = store(jumps.where("done").union(climbed))
+        with scratch_tables(parents.sparkSession, "climbing") as briefly:
+            wanted = briefly(climbing.groupBy("root").count().join(onward, "root", "left"))
+            climbed = salted_join(climbing, wanted, "root", "count", "message").select(
+                "message",
+                F.coalesce("next_root", "root").alias("root"),
+                (F.col("turn") + F.zeroifnull("more_turns")).alias("turn"),
+                F.coalesce("next_done", F.lit(True)).alias("done"),
+            )
+            jumps = jumps.where("done").union(store(climbed))
     return jumps.drop("done")

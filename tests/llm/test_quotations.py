@@ -1,5 +1,6 @@
 """Every message in these tests is made up."""
 
+import random
 import textwrap
 from collections import Counter
 
@@ -57,6 +58,20 @@ def test_a_long_chain_and_a_message_that_everyone_answers(spark):
     assert turns[-1].turn == 39
 
 
+def test_a_forest_that_quotes_whole_threads_and_has_lost_messages_matches_its_true_ancestry(spark):
+    chance, texts, ancestors = random.Random(0), [], []
+    for number in range(120):
+        parent = chance.randrange(max(number - 3, 0), number) if number % 30 else None
+        texts.append(prose(number, 8) + ("" if parent is None else f"\n{quoted(texts[parent])}"))
+        ancestors.append([] if parent is None else [*ancestors[parent], parent])
+    held = set(chance.sample(range(120), 90))
+    lines = {number: [earlier for earlier in ancestors[number] if earlier in held] for number in held}
+    turns = build_conversations(messages(spark, [(number, number, texts[number]) for number in held])).collect()
+    assert {row.message_id: (row.conversation_id, row.parent_id, row.turn, row.text) for row in turns} == {
+        number: ([*line, number][0], [None, *line][-1], len(line), prose(number, 8)) for number, line in lines.items()
+    }
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     reply = (4, 2, f"Yes.\n{quoted(long)}")
