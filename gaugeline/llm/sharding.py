@@ -38,9 +38,8 @@ class Lot:
 
 
 def shared_line_keys(text: Column | str = "text", min_chars: int = 80) -> Column:
-    """Link keys that near copies tend to share: the least and the greatest hash of a text's long lines."""
-    hashes = _hash_each(F.filter(F.split(text, "\n"), lambda line: F.length(line) >= min_chars))
-    return F.array_compact(F.array(F.array_min(hashes), F.array_max(hashes)))
+    """Link keys that near copies tend to share: the distinct hashes of all of a text's long lines."""
+    return F.array_distinct(_hash_each(F.filter(F.split(text, "\n"), lambda line: F.length(line) >= min_chars)))
 
 
 def assign_shards(

@@ -39,6 +39,18 @@ def test_propagation_cuts_fewer_links_within_capacity_whatever_the_partitioning(
     assert sorted(assign_shards(docs.repartition(2), 6).collect()) == sorted(last)
 
 
+def test_near_copies_are_linked_though_their_lines_of_least_and_greatest_hash_were_edited(spark):
+    lines = documents(spark, [(n // 5, f"{'long line ' * 8}{n}") for n in range(3000)])
+    by_hash = F.sort_array(F.collect_list(F.struct(F.xxhash64("text"), "text"))).text
+    rows = []
+    for pair, own in lines.groupBy("doc_id").agg(by_hash).collect():
+        rows += [(2 * pair, "\n".join(own)), (2 * pair + 1, "\n".join(["edited", *own[1:-1], "edited"]))]
+    docs = documents(spark, rows)
+    manifest = assign_shards(docs, 6).collect()
+    assert sorted(manifest) == sorted(assign_shards(docs, 6, link_keys=F.expr("array(doc_id DIV 2)")).collect())
+    assert loads_of(manifest) == pytest.approx([1] * 6, abs=0.02)
+
+
 def test_a_third_of_the_rows_as_copies_and_a_key_on_all_leave_the_shards_even(spark):
     docs = documents(spark, [(number, prose(number if number % 3 else 0, 20)) for number in range(3000)])
     manifest = assign_shards(docs, 8, F.array(F.lit("all")), rounds=2).collect()
