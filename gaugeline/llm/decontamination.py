@@ -5,7 +5,9 @@ at every position of a text. Short pieces also occur by chance, so a hit is firs
 by the same principle, some pair of pieces has at most one error (Navarro and Baeza-Yates, 1999). What remains is
 verified against the whole item. Both checks use Myers' bit-parallel edit distance.
 
-Long items often leak only in part, so their overlapping passages can be searched for in the same way.
+Long items often leak only in part, so all their passages of a given length can be searched for too. The item is cut
+into pieces so short that a passage holds k + 1 of them in a row wherever it begins. These are its core, which it shares
+with its neighbours. Cores are searched for like items, and where one is found, each of its passages is verified.
 """
 
 import sys
@@ -61,9 +63,9 @@ def find_contamination(
     Texts are compared in lower case, with every run of other characters than letters and digits as one space. An item
     is found if some stretch of the document is within `error_rate` edits per character of it. Items of fewer than
     `min_chars` characters, null ones included, occur in innocent text and are not looked for. With `passage_chars`,
-    longer items are also cut into passages of that length that overlap by half, and `excerpts` lists the items of which
-    only a passage is found. An unchanged excerpt of one and a half passages always holds one. The benchmark is
-    broadcast in blocks of about `block_chars` characters, and the documents are read once for each block.
+    every passage of that length in a longer item is searched for in the same way, wherever it begins, and `excerpts`
+    lists the items of which only a passage is found. The benchmark is broadcast in blocks of about `block_chars`
+    characters, and the documents are read once for each block.
 
     A null or empty text is clean, and so is every text if the benchmark is empty. Texts of any length are searched
     whole. Every row gives a row, also if it is repeated or has no id. Items with the same id count as one.
@@ -119,8 +121,8 @@ def _matches(
 
 
 def _search(batch: pa.RecordBatch, index: Broadcast) -> Iterator[list]:
-    for text, item, distance in index.value.search(*normalize(batch["text"])):
-        yield [batch["row"].take(text), index.value.item_ids.take(item), index.value.is_whole[item], distance]
+    for text, item, is_whole, distance in index.value.search(*normalize(batch["text"])):
+        yield [batch["row"].take(text), index.value.item_ids.take(item), is_whole, distance]
 
 
 @lru_cache(maxsize=1)
@@ -144,28 +146,35 @@ def normalize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 
 class PieceIndex:
-    """The pieces of some benchmark items, found by their first bytes. A passage is indexed as an item of its own."""
+    """The pieces of some patterns, found by their first bytes. The patterns are whole items, then cores of passages."""
 
     def __init__(self, items: pa.Table, error_rate: float, min_chars: int, passage_chars: int | None) -> None:
         self.symbols, starts, lengths = normalize(items["text"])
+        self.item_ids, self.passage_chars = items["item_id"].combine_chunks(), passage_chars
         usable = np.flatnonzero(lengths >= max(min_chars, 1))
-        source, offset, self.item_length = _with_passages(lengths[usable], passage_chars)
-        self.item_ids = items["item_id"].combine_chunks().take(usable[source])
-        self.item_start, self.is_whole = starts[usable[source]] + offset, np.arange(len(source)) < len(usable)
-        self.budget = np.floor(self.item_length * error_rate + 1e-9).astype(np.int64)
+        budget, zeros = _budget(lengths[usable], error_rate), np.zeros_like(usable)
+        patterns = usable, zeros, lengths[usable], budget, zeros, zeros
+        if passage_chars is not None:
+            patterns = map(np.append, patterns, _cores(lengths, passage_chars, error_rate))
+        self.item, offset, self.pattern_length, self.budget, first_passage, self.passages = patterns
+        self.pattern_start, self.passage_start = starts[self.item] + offset, starts[self.item] + first_passage
 
-        self.item, number = owners(self.budget + 1), ranges(0, self.budget + 1)
-        pieces = self.budget[self.item] + 1
+        pattern, number = owners(self.budget + 1), ranges(0, self.budget + 1)
+        pieces = self.budget[pattern] + 1
 
         def boundary(piece: np.ndarray) -> np.ndarray:
-            return self.item_start[self.item] + piece * self.item_length[self.item] // pieces
+            return self.pattern_start[pattern] + piece * self.pattern_length[pattern] // pieces
 
-        self.start, self.length = boundary(number), boundary(number + 1) - boundary(number)
         # Pieces go in pairs. An odd one joins the last pair, which may then have two errors.
         first = 2 * np.minimum(number // 2, np.maximum(pieces // 2 - 1, 0))
         stop = np.where(first + 3 >= pieces, pieces, first + 2)
-        self.pair_start, self.pair_length = boundary(first), boundary(stop) - boundary(first)
-        self.pair_budget = stop - first - 1
+        entries = np.stack([*map(boundary, (number, number + 1, first, stop)), stop - first - 1])
+        # Cores overlap, so a piece is kept once for each pair that it is in, with the patterns that hold this pair.
+        order = np.lexsort(entries)
+        distinct = np.flatnonzero(np.any([run_starts(values[order]) for values in entries], axis=0))
+        self.holders, self.first_holder, self.n_holders = pattern[order], distinct, np.diff(distinct, append=len(order))
+        self.start, end, self.pair_start, pair_end, self.pair_budget = entries.take(order[distinct], axis=1)
+        self.length, self.pair_length = end - self.start, pair_end - self.pair_start
 
         chunks, self.width = eight_bytes(self.symbols.astype(np.uint8)), np.minimum(self.length, 8)
         self.head = chunks[self.start] & BYTE_MASKS[self.width]
@@ -173,22 +182,48 @@ class PieceIndex:
         self.by_head = np.argsort(self.head)
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Arrays of text number, item number and distance for the matches in normalized texts; some come twice."""
+        """The matches in normalized texts: text number, item number, whether whole, and distance. Some come twice."""
         ends = starts + lengths
         for position, piece in self._piece_hits(symbols):
             text = np.searchsorted(starts, position, "right") - 1
             shift = position - self.start[piece]
             pair = (self.pair_start[piece], self.pair_length[piece], self.pair_budget[piece])
             extends = self._distances(symbols, starts[text], ends[text], shift, *pair) <= pair[2]
-            text, item, shift = np.unique(np.stack([text, self.item[piece], shift])[:, extends], axis=1)
-            whole = (self.item_start[item], self.item_length[item], self.budget[item])
+            text, piece, shift = text[extends], piece[extends], shift[extends]
+            hit, held = owners(self.n_holders[piece]), ranges(self.first_holder[piece], self.n_holders[piece])
+            text, pattern, shift = np.unique(np.stack([text[hit], self.holders[held], shift[hit]]), axis=1)
+            whole = (self.pattern_start[pattern], self.pattern_length[pattern], self.budget[pattern])
             # Hits on nearby diagonals are verified together, in a window that is wider by their spread.
-            lead = np.flatnonzero(run_starts(text) | run_starts(item) | run_starts(shift // (whole[2] + 1)))
+            lead = np.flatnonzero(run_starts(text) | run_starts(pattern) | run_starts(shift // (whole[2] + 1)))
             spread = np.maximum.reduceat(shift, lead) - shift[lead]
-            text, item, whole = text[lead], item[lead], [values[lead] for values in whole]
-            distance = self._distances(symbols, starts[text], ends[text], shift[lead], *whole, spread)
-            near = distance <= whole[2]
-            yield text[near], item[near], distance[near]
+            text, pattern, shift, whole = text[lead], pattern[lead], shift[lead], [values[lead] for values in whole]
+            distance = self._distances(symbols, starts[text], ends[text], shift, *whole, spread)
+            near, counts = distance <= whole[2], self.passages[pattern]
+            items, cores = np.flatnonzero(near & (counts == 0)), np.flatnonzero(near & (counts > 0))
+            yield text[items], self.item[pattern[items]], np.ones(len(items), bool), distance[items]
+            for low, high in cut_by_size(counts[cores], _HITS_AT_ONCE):
+                own = cores[low:high]
+                yield self._excerpts(symbols, starts, ends, text[own], pattern[own], shift[own], spread[own])
+
+    def _excerpts(
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        text: np.ndarray,
+        core: np.ndarray,
+        shift: np.ndarray,
+        spread: np.ndarray,
+    ) -> tuple[np.ndarray, ...]:
+        """Verify every passage of the cores that were found. Gives one match for each text and item that has any."""
+        counts = self.passages[core]
+        start = ranges(self.passage_start[core], counts)
+        text, core, shift, spread = (np.repeat(values, counts) for values in (text, core, shift, spread))
+        passage = (start, np.full(len(start), self.passage_chars), self.budget[core])
+        distance = self._distances(symbols, starts[text], ends[text], shift, *passage, spread)
+        near = np.flatnonzero(distance <= passage[2])
+        near = near[run_starts(text[near]) | run_starts(self.item[core[near]])]
+        return text[near], self.item[core[near]], np.zeros(len(near), bool), distance[near]
 
     def _piece_hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions at which a piece's first and last eight symbols stand, and the pieces, in bounded batches."""
@@ -231,16 +266,21 @@ class PieceIndex:
         return distances
 
 
-def _with_passages(lengths: np.ndarray, passage_chars: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Item number, offset and length of each whole item, then of the passages. An item's last passage ends with it."""
-    wholes = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), lengths
-    if passage_chars is None:
-        return wholes
-    stride, last = passage_chars // 2, lengths - passage_chars
-    counts = np.where(last > 0, -(-last // stride) + 1, 0)
-    source = owners(counts)
-    passages = source, np.minimum(ranges(0, counts) * stride, last[source]), np.full(len(source), passage_chars)
-    return tuple(map(np.append, wholes, passages))
+def _budget(lengths: np.ndarray | int, error_rate: float) -> np.ndarray:
+    return np.floor(lengths * error_rate + 1e-9).astype(np.int64)
+
+
+def _cores(lengths: np.ndarray, passage_chars: int, error_rate: float) -> tuple[np.ndarray, ...]:
+    """Each core's item number, offset, length and budget, then the offset of its first passage and their number.
+
+    A passage's core begins with its first whole piece, less than a piece in, so it needs room for almost one more.
+    """
+    budget, last = _budget(passage_chars, error_rate), lengths - passage_chars
+    piece = (passage_chars + 1) // (budget + 2)
+    counts = np.where(last > 0, -(-last // piece) + 1, 0)
+    item, offset = owners(counts), ranges(0, counts) * piece
+    first, stop = np.maximum(offset - piece + 1, 0), np.minimum(offset, last[item]) + 1
+    return item, offset, np.full(len(item), (budget + 1) * piece), np.full(len(item), budget), first, stop - first
 
 
 def _stretches(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

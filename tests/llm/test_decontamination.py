@@ -69,7 +69,7 @@ def test_every_match_within_the_budget_is_found_with_its_distance(spark, percent
 def test_excerpts_are_found_exactly_where_a_passage_is_within_its_budget(spark):
     chance, item = random.Random(1), folded(prose(2000, 40))
     last = len(item) - PASSAGE_CHARS
-    passages = [list(item[start:][:PASSAGE_CHARS]) for start in [*range(0, last, PASSAGE_CHARS // 2), last]]
+    passages = [list(item[start:][:PASSAGE_CHARS]) for start in range(last + 1)]
     parts = [item[chance.randrange(last) :][: chance.randint(50, 130)] for _ in range(60)]
     texts = [f"{prose(n, 5)} {mistyped(part, chance.randint(0, 6), chance)}" for n, part in enumerate(parts)]
     leaks = [any(10 * distance_plainly(p, list(folded(text))) <= PASSAGE_CHARS for p in passages) for text in texts]
@@ -87,6 +87,14 @@ def test_an_excerpt_of_one_and_a_half_passages_is_found_wherever_it_begins(spark
     assert drop_contaminated(docs, benchmark(spark, [(1, item)]), passage_chars=PASSAGE_CHARS).count() == 0
 
 
+@pytest.mark.parametrize(("length", "errors"), [(PASSAGE_CHARS, 0), (PASSAGE_CHARS, 7), (45, 4)])
+def test_an_excerpt_of_one_passage_is_found_wherever_it_begins(spark, length, errors):
+    chance, item = random.Random(2), folded(prose(2002, 40)).replace(" ", "")
+    parts = [mistyped(item[start:][:length], errors, chance) for start in range(len(item) - length + 1)]
+    rows = find_contamination(documents(spark, enumerate(parts)), benchmark(spark, [(1, item)]), passage_chars=length)
+    assert [row.excerpts for row in rows.collect()] == [[1]] * len(parts)
+
+
 def test_the_sample_leaks_exactly_where_an_item_stands(spark, sample_dir, sample_texts):
     items = [folded(row.text) for row in queries.read_corpus_table(spark, sample_dir, "benchmark").collect()]
     expected = {doc_id: sum(map(folded(text).__contains__, items)) for doc_id, text in sample_texts}
