@@ -11,6 +11,7 @@ with its neighbours. Cores are searched for like items, and where one is found,
 """
 
 import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -49,6 +50,12 @@ _TABLE_BITS = 20
 _HITS_AT_ONCE = 1 << 20
 _SYMBOLS_AT_ONCE = 1 << 18
 
+# How Unicode's names begin for the characters of scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI", "JAVANESE", "BALINESE"),
+)
+
 
 def find_contamination(
     docs: DataFrame,
@@ -62,10 +69,11 @@ def find_contamination(
 
     Texts are compared in lower case, with every run of other characters than letters and digits as one space. An item
     is found if some stretch of the document is within `error_rate` edits per character of it. Items of fewer than
-    `min_chars` characters, null ones included, occur in innocent text and are not looked for. With `passage_chars`,
-    every passage of that length in a longer item is searched for in the same way, wherever it begins, and `excerpts`
-    lists the items of which only a passage is found. The benchmark is broadcast in blocks of about `block_chars`
-    characters, and the documents are read once for each block.
+    `min_chars` characters resemble innocent text, so they must stand unchanged, and as whole words in scripts that
+    space their words. An item without letters or digits matches nothing. With `passage_chars`, every passage of that
+    length in a longer item is searched for at the same `error_rate`, wherever it begins, and `excerpts` lists the items
+    of which only a passage is found. The benchmark is broadcast in blocks of about `block_chars` characters, and the
+    documents are read once for each block.
 
     A null or empty text is clean, and so is every text if the benchmark is empty. Texts of any length are searched
     whole. Every row gives a row, also if it is repeated or has no id. Items with the same id count as one.
@@ -151,8 +159,8 @@ class PieceIndex:
     def __init__(self, items: pa.Table, error_rate: float, min_chars: int, passage_chars: int | None) -> None:
         self.symbols, starts, lengths = normalize(items["text"])
         self.item_ids, self.passage_chars = items["item_id"].combine_chunks(), passage_chars
-        usable = np.flatnonzero(lengths >= max(min_chars, 1))
-        budget, zeros = _budget(lengths[usable], error_rate), np.zeros_like(usable)
+        usable, self.is_short = np.flatnonzero(lengths), lengths < min_chars
+        budget, zeros = np.where(self.is_short, 0, _budget(lengths, error_rate))[usable], np.zeros_like(usable)
         patterns = usable, zeros, lengths[usable], budget, zeros, zeros
         if passage_chars is not None:
             patterns = map(np.append, patterns, _cores(lengths, passage_chars, error_rate))
@@ -185,6 +193,7 @@ class PieceIndex:
         """The matches in normalized texts: text number, item number, whether whole, and distance. Some come twice."""
         ends = starts + lengths
         for position, piece in self._piece_hits(symbols):
+            position, piece = self._between_words(symbols, position, piece)
             text = np.searchsorted(starts, position, "right") - 1
             shift = position - self.start[piece]
             pair = (self.pair_start[piece], self.pair_length[piece], self.pair_budget[piece])
@@ -242,6 +251,13 @@ class PieceIndex:
                 whole = keys.take(position + self.length[piece] - width, mode="clip") == self.tail[piece]
                 yield position[whole], piece[whole]
 
+    def _between_words(self, symbols: np.ndarray, position: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hits without those where a short item, which is a single piece, begins or ends inside a word."""
+        short = np.flatnonzero(self.is_short[self.item[self.holders[self.first_holder[piece]]]])
+        first, stop = position[short], position[short] + self.length[piece[short]]
+        inside = short[_inside_word(symbols, first) | _inside_word(symbols, stop)]
+        return np.delete(position, inside), np.delete(piece, inside)
+
     def _distances(
         self,
         symbols: np.ndarray,
@@ -266,6 +282,14 @@ class PieceIndex:
         return distances
 
 
+def _inside_word(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether the symbols before and at each position are both letters or digits of scripts that space their words."""
+    sides = symbols.take(np.stack([positions - 1, positions]), mode="wrap")
+    names = {code: unicodedata.name(chr(code), "") for code in np.unique(sides).tolist()}
+    breaks = [_SPACE, *(code for code, name in names.items() if name.startswith(_UNSPACED_SCRIPTS))]
+    return ~np.isin(sides, breaks).any(axis=0)
+
+
 def _budget(lengths: np.ndarray | int, error_rate: float) -> np.ndarray:
     return np.floor(lengths * error_rate + 1e-9).astype(np.int64)
 

@@ -112,6 +112,26 @@ def test_case_punctuation_and_script_do_not_hide_an_item(spark):
     assert {row.doc_id: row.matches for row in rows} == {0: [(0, 0)], 1: [(1, 0)], 2: []}
 
 
+@pytest.mark.parametrize("passage_chars", [None, PASSAGE_CHARS])
+def test_short_items_are_found_unchanged_and_as_whole_words(spark, passage_chars):
+    # The questions, and the misspellings of them, are made up for the test.
+    items = ["Who built the red mill?", "天地玄黄宇宙洪荒", "ox", "?!"]
+    expected = {
+        "Quiz: WHO built the red mill": [(0, 0)],
+        "Who built the red millstone?": [],
+        "Who bilt the red mill?": [],
+        "他说天地玄黄宇宙洪荒而已": [(1, 0)],
+        "他说天地玄黄宇宙洪水而已": [],
+        "ox and ox": [(2, 0)],
+        "box of oxen": [],
+        "一头ox也": [(2, 0)],
+        "?!": [],
+    }
+    docs, tests = documents(spark, enumerate(expected)), benchmark(spark, enumerate(items))
+    rows = sorted(find_contamination(docs, tests, passage_chars=passage_chars).collect())
+    assert [row.matches for row in rows] == list(expected.values())
+
+
 @pytest.mark.parametrize("passage_chars", [None, PASSAGE_CHARS])
 def test_odd_rows(spark, odd_docs, passage_chars):
     late = prose(9, 60_000)[-300:]
@@ -119,8 +139,8 @@ def test_odd_rows(spark, odd_docs, passage_chars):
     rows = find_contamination(odd_docs, items, passage_chars=passage_chars).collect()
     assert len(rows) == odd_docs.count()
     matches = Counter((row.doc_id, *match) for row in rows for match in row.matches)
-    assert matches == {(None, None, 0): 1, (6, 4, 0): 2, (-9, 5, 0): 1}
-    clean = [row for row in odd_docs.collect() if row.doc_id not in (6, -9) and row.text != prose(8)]
+    assert matches == {(None, None, 0): 1, (4, 3, 0): 1, (5, 3, 0): 1, (6, 4, 0): 2, (-9, 5, 0): 1}
+    clean = [row for row in odd_docs.collect() if row.doc_id not in (4, 5, 6, -9) and row.text != prose(8)]
     assert Counter(drop_contaminated(odd_docs, items, passage_chars=passage_chars).collect()) == Counter(clean)
 
 
