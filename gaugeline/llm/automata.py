@@ -1,8 +1,9 @@
 """Learning a probabilistic automaton from example strings by state merging (ALERGIA; Carrasco and Oncina, 1994)."""
 
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from math import log, sqrt
 
 END = ""
@@ -13,10 +14,25 @@ ALPHABET_SIZE = 96
 
 @dataclass(eq=False)
 class _State:
-    """How often each character, or the end, followed the prefixes that lead here."""
+    """How often each character, or the end, followed the prefixes that lead here.
 
-    counts: Counter[str] = field(default_factory=Counter)
-    children: dict[str, "_State"] = field(default_factory=dict)
+    The prefix tree unfolds only as it is visited, since a state for every character of long examples would fill memory.
+    """
+
+    examples: Sequence[str] = ()
+    depth: int = 0
+
+    @cached_property
+    def counts(self) -> Counter[str]:
+        return Counter(example[self.depth : self.depth + 1] for example in self.examples)
+
+    @cached_property
+    def children(self) -> dict[str, "_State"]:
+        onward: dict[str, list[str]] = {}
+        for example in self.examples:
+            if len(example) > self.depth:
+                onward.setdefault(example[self.depth], []).append(example)
+        return {symbol: _State(own, self.depth + 1) for symbol, own in onward.items()}
 
 
 @dataclass(frozen=True)
@@ -43,7 +59,7 @@ def learn_automaton(examples: Iterable[str], significance: float = 0.05, min_evi
     The busiest states are decided first. One that fewer than `min_evidence` examples reach cannot be told from any
     other, so such states are pooled instead of blurring a state that is well known, such as a fixed prefix's.
     """
-    root, pool = _prefix_tree(examples), _State()
+    root, pool = _State(list(examples)), _State()
     kept, margin = [root], sqrt(log(2 / significance) / 2)
     while True:
         settled = {*kept, pool}
@@ -64,17 +80,6 @@ def learn_automaton(examples: Iterable[str], significance: float = 0.05, min_evi
             kept.append(child)
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            state = state.children.get(symbol) or state.children.setdefault(symbol, _State())
-        state.counts[END] += 1
-    return root
-
-
 def _compatible(kept: _State, subtree: _State, margin: float, min_evidence: int) -> bool:
     """Whether no frequency differs by more than Hoeffding's bound, here or after any common continuation."""
     pairs = [(kept, subtree)]
@@ -102,6 +107,7 @@ def _fold(kept: _State, subtree: _State, pool: _State) -> None:
         for symbol, child in right.children.items():
             if left.children.setdefault(symbol, child) is not child:
                 pairs.append((left.children[symbol], child))
+        right.children.clear()
 
 
 def _dissolve(pool: _State, subtree: _State) -> None:
@@ -112,11 +118,13 @@ def _dissolve(pool: _State, subtree: _State) -> None:
         pool.counts.update(state.counts)
         pool.children.update(dict.fromkeys(state.children, pool))
         states += state.children.values()
+        state.children.clear()
 
 
 def _smoothed(states: list[_State]) -> Automaton:
     """Turn counts into probabilities, keeping back for unseen symbols as Witten and Bell do."""
-    lost = _State(sum((state.counts for state in states), Counter()))
+    lost = _State()
+    lost.counts = sum((state.counts for state in states), Counter())
     number = {state: index for index, state in enumerate([*states, lost])}
     moves, surprises = [], []
     for state in number:

@@ -1,6 +1,7 @@
 """Finding credentials in text: by fixed patterns, and by formats that automata learn from labelled examples."""
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
@@ -16,9 +17,13 @@ from gaugeline.llm.frames import bounded_sample
 
 HARMLESS = "harmless"
 LEARNED = "format"
-MAX_EXAMPLE_CHARS = 256
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# Any token may hold these. Other characters are marks: they may stand inside a credential, or set it off from text.
+_TOKEN_CHARS = frozenset(string.ascii_letters + string.digits + "+/_-")
+_MARK = re.compile(r"[^A-Za-z0-9+/_-]")
+
+# Whatever could be an assigned value, so that harmless examples resemble the labelled ones.
+_BARE_VALUE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,35 @@ PATTERNS = (
 )
 
 
+@dataclass(frozen=True)
+class TokenShape:
+    """What a credential can look like: a `run` of characters, those it may begin and end with, and its marks."""
+
+    run: re.Pattern
+    firsts: frozenset[str]
+    lasts: frozenset[str]
+    max_marks: int
+
+    @classmethod
+    def of(cls, examples: list[str], min_chars: int) -> "TokenShape":
+        alphabet = re.escape("".join(sorted(_TOKEN_CHARS.union(*examples))))
+        return cls(
+            re.compile(f"[{alphabet}]{{{max(min_chars, 1)},}}"),
+            _TOKEN_CHARS.union(example[:1] for example in examples),
+            _TOKEN_CHARS.union(example[-1:] for example in examples),
+            max((len(_MARK.findall(example)) for example in examples), default=0),
+        )
+
+    def candidates(self, run: str) -> set[tuple[int, int]]:
+        """Start and end of the run without the punctuation around it, and of its parts from mark to mark."""
+        marks = [mark.start() for mark in _MARK.finditer(run)]
+        starts = {n: mark + 1 for n, mark in enumerate([-1, *marks]) if run[mark + 1 : mark + 2] in self.firsts}
+        ends = {n: end for n, end in enumerate([*marks, len(run)]) if run[end - 1 : end] in self.lasts}
+        parts = {(start, ends.get(n + held, 0)) for n, start in starts.items() for held in range(self.max_marks + 1)}
+        parts.add((min(starts.values(), default=len(run)), max(ends.values(), default=0)))
+        return {(start, end) for start, end in parts if start < end}
+
+
 @dataclass(frozen=True)
 class FormatModel:
     """An automaton and the plausible lengths of each format of credential, and an automaton for other long tokens."""
@@ -45,6 +79,21 @@ class FormatModel:
     formats: dict[str, Automaton]
     lengths: dict[str, range]
     harmless: Automaton
+    shape: TokenShape
+
+    def find(self, text: str, min_log_odds: float) -> Iterator[tuple[int, int, str, float]]:
+        """Start, end, format and log odds of the credentials in a text. Of overlapping ones, the likeliest counts."""
+        for run in self.shape.run.finditer(text) if self.formats else ():
+            chars, taken = run[0], bytearray(len(run[0]))
+            scored = [
+                (*self.best_format(chars[start:end]), start, end)
+                for start, end in self.shape.candidates(chars)
+                if any(end - start in lengths for lengths in self.lengths.values())
+            ]
+            for log_odds, name, start, end in sorted(scored, reverse=True):
+                if log_odds >= min_log_odds and not any(taken[start:end]):
+                    taken[start:end] = [True] * (end - start)
+                    yield run.start() + start, run.start() + end, name, log_odds
 
     def best_format(self, token: str) -> tuple[float, str | None]:
         """The log odds and name of the likeliest format, against the best innocent account of the token.
@@ -70,7 +119,7 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
         labels, values = [], []
         for text, spans in _pattern_spans(batch["text"]):
             named = [(kind, text[start:end]) for start, end, kind in spans if kind != "hex"]
-            for name, value in named if spans else [(HARMLESS, token) for token in _CANDIDATE.findall(text)]:
+            for name, value in named if spans else [(HARMLESS, token) for token in _BARE_VALUE.findall(text)]:
                 labels.append(name)
                 values.append(value)
         yield [labels, values]
@@ -81,26 +130,29 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 def learn_formats(examples: DataFrame, max_per_label: int = 2000) -> FormatModel:
     """Learn an automaton for each `label` from at most `max_per_label` of its distinct values.
 
-    The label `HARMLESS` marks tokens that are no secrets. Nulls and values beyond `MAX_EXAMPLE_CHARS` are ignored.
+    The label `HARMLESS` marks tokens that are no secrets. Nulls are ignored; values of any length are used whole.
     Merged states forget lengths, so a format allows those within a quarter of its examples'. Without examples, the
     model finds nothing.
     """
-    usable = examples.select("label", "value").dropna().where(F.length("value") <= MAX_EXAMPLE_CHARS)
+    usable = examples.select("label", "value").dropna()
     values: dict[str, list[str]] = {}
     for label, value in bounded_sample(usable, "label", max_per_label):
         values.setdefault(label, []).append(value)
     harmless = learn_automaton(values.pop(HARMLESS, []))
     sizes = {label: sorted(map(len, own)) for label, own in values.items()}
     lengths = {label: range(own[0] * 3 // 4, own[-1] * 5 // 4 + 1) for label, own in sizes.items()}
-    return FormatModel({label: learn_automaton(own) for label, own in values.items()}, lengths, harmless)
+    least = min((own.start for own in lengths.values()), default=1)
+    shape = TokenShape.of([value for own in values.values() for value in own], least)
+    return FormatModel({label: learn_automaton(own) for label, own in values.items()}, lengths, harmless, shape)
 
 
 def scan_secrets(docs: DataFrame, model: FormatModel, min_log_odds: float = 12.0) -> DataFrame:
     """Per row: `doc_id` and its `spans`, each with `kind`, `start` and `end` in code points, the end exclusive.
 
     The `PATTERNS` match leftmost and without overlap, each on its own; a span covers the secret, not its key. Every
-    run of 16 or more token characters is also scored, and if its log odds reach `min_log_odds` it is a span of kind
-    `LEARNED`, with its `format` and `log_odds`. Spans are ordered by start, then by pattern, learned ones last.
+    token that the examples' characters and lengths allow is also scored, and if its log odds reach `min_log_odds` it is
+    a span of kind `LEARNED`, with its `format` and `log_odds`. Spans are ordered by start, then by pattern, learned
+    ones last.
 
     A null or empty text has no spans. Texts of any length are scanned whole. Every row gives a row, also if it is
     repeated or has no id. No rows give no rows. Other columns are ignored, whatever their names.
@@ -111,10 +163,7 @@ def scan_secrets(docs: DataFrame, model: FormatModel, min_log_odds: float = 12.0
         found = []
         for text, fixed in _pattern_spans(batch["text"]):
             spans = [(kind, start, end, None, None) for start, end, kind in fixed]
-            for token in _CANDIDATE.finditer(text):
-                log_odds, name = shared.value.best_format(token[0])
-                if log_odds >= min_log_odds:
-                    spans.append((LEARNED, *token.span(), name, log_odds))
+            spans += [(LEARNED, *span) for span in shared.value.find(text, min_log_odds)]
             found.append(sorted(spans, key=lambda span: span[1]))
         yield [batch["doc_id"], found]
 

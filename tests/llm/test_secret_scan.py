@@ -91,6 +91,23 @@ def test_a_format_that_the_corpus_names_is_found_where_it_does_not(spark):
     assert [span[:3] for span in spans] == [("format", 4, 38)]
 
 
+@pytest.mark.parametrize(
+    "shape",
+    ["pin_" + "#" * 8, f"eyJ{'#' * 17}.eyJ{'#' * 40}.{'#' * 30}", f"sig{'#' * 22}==", "big_" + "#" * 500],
+    ids=["short", "dotted", "padded", "long"],
+)
+def test_bare_credentials_are_found_whole_in_every_shape_that_the_corpus_names(spark, shape):
+    # The credentials are made up for the test.
+    chance, alphabet = random.Random(0), string.ascii_letters + string.digits
+    bare, *named = (re.sub("#", lambda _: chance.choice(alphabet), shape) for _ in range(200))
+    settings = [f"try {bare}", f"It is {bare}. Keep it.", f"...{bare}...", f"session={bare}", f"see.{bare}"]
+    docs = documents(spark, enumerate([*settings, *(f"token = {own}" for own in named), *map(identifier, range(200))]))
+    rows = sorted(scan_secrets(docs, learn_formats(label_by_patterns(docs))).collect())
+    for text, row in zip(settings, rows, strict=False):
+        assert [span[:3] for span in row.spans] == [("format", text.index(bare), text.index(bare) + len(bare))]
+    assert not any(row.spans for row in rows[-200:])
+
+
 def test_odd_rows(spark, odd_docs, model):
     scanned = scan_secrets(odd_docs, model).collect()
     assert Counter((row.doc_id, *row.spans) for row in scanned) == Counter(row[:1] for row in ODD_ROWS)
