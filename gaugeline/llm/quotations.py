@@ -122,14 +122,14 @@ def _choose_parents(texts: DataFrame, parsed: DataFrame, store: Store) -> DataFr
     originals = parsed.select("message", F.inline(_whole_prints())).where("level = 0")
     quoted = parsed.join(unsettled, "message", "left_semi").select("message", F.inline(_whole_prints()))
     prints = store(telling.union(originals).union(quoted.where("level > 0")))
-    return settled.union(store(_vote(_trace(prints, store))))
+    return settled.union(store(_vote(prints, store)))
 
 
 def _trace(prints: DataFrame, store: Store) -> DataFrame:
     """An as-of join: each quoted print with its `origin`, the latest earlier message that has it as its own words."""
     marked = prints.withColumn("own", F.col("level") == 0)
     traced = max_before(marked, ["hash"], ["message", "own"], F.when(F.col("own"), F.col("message")), store)
-    return traced.where(~F.col("own")).select("message", "level", "weight", F.col("before").alias("origin"))
+    return traced.where(~F.col("own")).select("message", "level", "hash", "weight", F.col("before").alias("origin"))
 
 
 def _trace_nearest(parsed: DataFrame, store: Store) -> DataFrame:
@@ -144,10 +144,18 @@ def _trace_nearest(parsed: DataFrame, store: Store) -> DataFrame:
     return traced.groupBy("message").agg(heaviest.alias("parent"))
 
 
-def _vote(traced: DataFrame) -> DataFrame:
-    """Each `message` with its `parent`: the origin of most of the shallowest level that has any."""
-    found = traced.where(F.col("origin").isNotNull())
-    votes = found.groupBy("message", "level", "origin").agg(F.sum("weight").alias("weight"))
+def _vote(prints: DataFrame, store: Store) -> DataFrame:
+    """Each `message` with its `parent`: the origin that holds most of the shallowest level that has any.
+
+    A print also counts for the level's earlier origins that hold it, or a later repeat of it could outvote them.
+    """
+    with scratch_tables(prints.sparkSession, "tracing") as briefly:
+        found = store(_trace(prints, briefly).where(F.col("origin").isNotNull()))
+    origins = found.select("message", "level", "origin").distinct()
+    earlier = found.withColumnRenamed("origin", "latest").join(origins, ["message", "level"]).where("origin < latest")
+    own = prints.where("level = 0").select(F.col("message").alias("origin"), "hash")
+    held = found.unionByName(earlier.drop("latest").join(own, ["origin", "hash"], "left_semi"))
+    votes = held.groupBy("message", "level", "origin").agg(F.sum("weight").alias("weight"))
     strength = F.struct(-F.col("level"), "weight", "origin")
     return votes.groupBy("message").agg(F.max_by("origin", strength).alias("parent"))
 
