@@ -6,10 +6,16 @@ folder beside it whose name ends in `_bulk`. JSON has no NaN or infinity, so bul
 there are they read back.
 """
 
+import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import batched
+from stat import S_ISDIR
 from urllib.parse import quote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -36,6 +42,7 @@ _ALL_FILES = {"recursiveFileLookup": "true"}
 
 _VISIBLE = "[!._]*"
 _COMMIT_MARKS = ("_SUCCESS", "_temporary")
+_NAMES_AT_ONCE = 10_000
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -130,7 +137,50 @@ def _file_name(folder: StoragePath, prefix: str = "") -> Column:
 
 
 def _list(folder: StoragePath, prefix: str) -> DataFrame:
-    """Spark's scans pass over empty files and hidden names, so those few are looked up one by one."""
+    listed = _list_disk(folder) if folder.is_posix() else _list_store(folder)
+    return listed.withColumn("file_name", F.concat(F.lit(prefix), "file_name"))
+
+
+def _list_disk(folder: StoragePath) -> DataFrame:
+    """One task reads the folder's names and deals them out. The others look them up, and walk those of folders."""
+    root = folder.absolute().removeprefix("file:").encode()
+
+    def names_in(name: bytes) -> Iterator[dict]:
+        with suppress(FileNotFoundError), os.scandir(os.path.join(root, name)) as entries:
+            for entry in entries:
+                # Hadoop keeps a checksum beside each file that it writes, and never shows it.
+                if not (entry.name.startswith(b".") and entry.name.endswith(b".crc")):
+                    yield {"name": os.path.join(name, entry.name)}
+
+    def files_at(name: bytes) -> Iterator[dict]:
+        with suppress(FileNotFoundError):
+            status = os.stat(os.path.join(root, name))
+            if S_ISDIR(status.st_mode):
+                for below in names_in(name):
+                    yield from files_at(below["name"])
+            else:
+                yield {"name": name, "millis": status.st_mtime_ns // 1_000_000, "size": status.st_size}
+
+    def expand(names: DataFrame, rows_of: Callable[[bytes], Iterator[dict]], schema: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for name in batch["name"].to_pylist() for row in rows_of(name))
+            return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, _NAMES_AT_ONCE))
+
+        return names.mapInArrow(run, schema)
+
+    names = expand(inline_rows(folder.spark, [{"name": b""}], schema_of(name=BINARY)), names_in, "name binary")
+    name = F.make_valid_utf8(F.col("name").cast(TEXT))
+    dealt = names.where(~name.isin(*_COMMIT_MARKS)).repartition("name")
+    files = expand(dealt, files_at, "name binary, millis bigint, size bigint")
+    uploading = F.col("file_name").rlike(r"(^|/)\.[^/]*$") & (F.col("landed_at") >= datetime.now(UTC) - _UPLOAD_TIME)
+    return files.select(name, F.timestamp_millis("millis"), "size").toDF(*LISTING.names).where(~uploading)
+
+
+def _list_store(folder: StoragePath) -> DataFrame:
+    """For stores that only Hadoop reaches, which Python tasks cannot call.
+
+    Spark's scans pass over empty files and hidden names, so those few are looked up one by one.
+    """
     spark, others = folder.spark, []
     if not (names := [name for name in folder.names() if name not in _COMMIT_MARKS]):
         return inline_rows(spark, others, LISTING)
@@ -143,5 +193,4 @@ def _list(folder: StoragePath, prefix: str) -> DataFrame:
                 names += [f"{name}/{below}" for below in (folder / name).names()]
             elif not name.rpartition("/")[2].startswith(".") or stat[0] < datetime.now(UTC) - _UPLOAD_TIME:
                 others.append(dict(zip(LISTING.names, (name, *stat), strict=True)))
-    listed = scanned.union(inline_rows(spark, others, LISTING))
-    return listed.withColumn("file_name", F.concat(F.lit(prefix), "file_name"))
+    return scanned.union(inline_rows(spark, others, LISTING))

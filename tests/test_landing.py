@@ -20,6 +20,7 @@ from gaugeline.schemas import BRONZE
 from gaugeline.sources.dataset import read_table
 from gaugeline.sources.landing import Delivery
 from gaugeline.sources.records import readings_in
+from gaugeline.sources.storage import StoragePath
 from gaugeline.sources.table import Table
 from gaugeline.streaming.layers import stream_bronze
 from gaugeline.streaming.receipts import receipts_table
@@ -80,6 +81,22 @@ def test_empty_and_hidden_files_are_counted_but_uploads_in_progress_are_not(work
     assert tuples(file_inventory(workspace.landing.listing()), "files_added", "empty_files") == [(3, 1)]
 
 
+def test_tasks_list_a_disk_just_as_hadoop_does(spark, workspace, monkeypatch):
+    landed = {"a b+%41[é].json": "{}", "empty.json": "", "site=4/deep/_m.json": "{}", "_held/m.json": "", ".old": "{"}
+    drop_files(workspace, landed, second=0)
+    drop_files(workspace, {"site=4/.uploading.json": "{"})
+    workspace.landing.write(bronze(spark, reading()).coalesce(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoragePath, "is_posix", lambda _: False)
+        expected = bag(workspace.landing.listing())
+    for lookup in ("names", "stat"):
+        monkeypatch.setattr(StoragePath, lookup, lambda _: pytest.fail("files were looked up outside of tasks"))
+
+    listing = workspace.landing.listing()
+    assert bag(listing) == expected
+    assert listing.count() == len(landed) + 1
+
+
 def test_every_dropped_file_gets_one_receipt_and_counts_in_the_run_log(workspace):
     lines = "\n".join([message(), "", "{broken", "{}", message(status="melting")])
     drop_files(workspace, {"a b+%41[é].json": message(), "empty.json": "", "blank.jsonl": " \n", "_m2.json": "{}"})
