@@ -28,7 +28,7 @@ _BARE_VALUE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret: the given `group` of each match of `regex`, if it has at least `min_chars` characters."""
+    """A kind of secret: each match of `regex` whose value, the given `group`, has at least `min_chars` characters."""
 
     kind: str
     regex: str
@@ -118,7 +118,7 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
     def label(batch: pa.RecordBatch) -> Iterator[list]:
         labels, values = [], []
         for text, spans in _pattern_spans(batch["text"]):
-            named = [(kind, text[start:end]) for start, end, kind in spans if kind != "hex"]
+            named = [(kind, text[value_start:end]) for kind, _, end, value_start in spans if kind != "hex"]
             for name, value in named if spans else [(HARMLESS, token) for token in _BARE_VALUE.findall(text)]:
                 labels.append(name)
                 values.append(value)
@@ -149,10 +149,10 @@ def learn_formats(examples: DataFrame, max_per_label: int = 2000) -> FormatModel
 def scan_secrets(docs: DataFrame, model: FormatModel, min_log_odds: float = 12.0) -> DataFrame:
     """Per row: `doc_id` and its `spans`, each with `kind`, `start` and `end` in code points, the end exclusive.
 
-    The `PATTERNS` match leftmost and without overlap, each on its own; a span covers the secret, not its key. Every
-    token that the examples' characters and lengths allow is also scored, and if its log odds reach `min_log_odds` it is
-    a span of kind `LEARNED`, with its `format` and `log_odds`. Spans are ordered by start, then by pattern, learned
-    ones last.
+    The `PATTERNS` match leftmost and without overlap, each on its own. A span covers the whole match, so an assignment
+    begins at its key; the secret itself begins at `value_start`. Every token that the examples' characters and lengths
+    allow is also scored, and if its log odds reach `min_log_odds` it is a span of kind `LEARNED`, with its `format` and
+    `log_odds`. Spans are ordered by start, then by pattern, learned ones last.
 
     A null or empty text has no spans. Texts of any length are scanned whole. Every row gives a row, also if it is
     repeated or has no id. No rows give no rows. Other columns are ignored, whatever their names.
@@ -162,24 +162,24 @@ def scan_secrets(docs: DataFrame, model: FormatModel, min_log_odds: float = 12.0
     def scan(batch: pa.RecordBatch) -> Iterator[list]:
         found = []
         for text, fixed in _pattern_spans(batch["text"]):
-            spans = [(kind, start, end, None, None) for start, end, kind in fixed]
-            spans += [(LEARNED, *span) for span in shared.value.find(text, min_log_odds)]
+            spans = [(kind, start, end, None, None, value_start) for kind, start, end, value_start in fixed]
+            spans += [(LEARNED, *span, span[0]) for span in shared.value.find(text, min_log_odds)]
             found.append(sorted(spans, key=lambda span: span[1]))
         yield [batch["doc_id"], found]
 
-    span = "kind: string, start: int, end: int, format: string, log_odds: double"
+    span = "kind: string, start: int, end: int, format: string, log_odds: double, value_start: int"
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return map_slices(texts, scan, f"doc_id bigint, spans array<struct<{span}>>")
 
 
-def _pattern_spans(column: pa.Array) -> Iterator[tuple[str, list[tuple[int, int, str]]]]:
-    """Each text with the start, end and kind of its matches. Arrow picks out the few texts that have any."""
+def _pattern_spans(column: pa.Array) -> Iterator[tuple[str, list[tuple[str, int, int, int]]]]:
+    """Each text with its matches' kind, start, end and value's start. Arrow picks out the few texts that have any."""
     column = column.fill_null("")
     texts = [text.decode(errors="replace") for text in column.cast(pa.binary()).to_pylist()]
-    spans: list[list[tuple[int, int, str]]] = [[] for _ in texts]
+    spans: list[list[tuple[str, int, int, int]]] = [[] for _ in texts]
     for pattern in PATTERNS:
         for index in pc.indices_nonzero(pc.match_substring_regex(column, pattern.regex)).to_pylist():
             for match in re.finditer(pattern.regex, texts[index], re.ASCII):
                 if len(match[pattern.group]) >= pattern.min_chars:
-                    spans[index].append((*match.span(pattern.group), pattern.kind))
+                    spans[index].append((pattern.kind, *match.span(), match.start(pattern.group)))
     return zip(texts, spans, strict=True)

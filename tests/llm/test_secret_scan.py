@@ -33,7 +33,7 @@ def identifier(seed):
 
 def spans_plainly(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda span: span[1])
@@ -83,6 +83,14 @@ def test_patterns_match_a_plain_search(spark, model, sample_texts):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_spans_its_key_and_its_value(spark, model):
+    # The credential is made up for the test.
+    scanned = scan_secrets(documents(spark, [(1, "😀 Token = '0123456789abcdef'")]), model)
+    report = queries.secret_report(scanned).first()
+    assert report.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert [span.value_start for span in scanned.first().spans] == [11, 11]
+
+
 def test_a_format_that_the_corpus_names_is_found_where_it_does_not(spark):
     texts = [f"token = {credential('prefixed', seed)}" for seed in range(200)]
     texts += [identifier(seed) for seed in range(200)]
