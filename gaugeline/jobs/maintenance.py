@@ -11,9 +11,10 @@ from gaugeline.operators.lateness import gold_corrections, has_closed
 from gaugeline.operators.metrics import hourly_metrics, window_metrics
 from gaugeline.operators.validation import valid_readings
 from gaugeline.schemas import BIGINT, BINARY, DOUBLE, GOLD, INSTANT, MINUTE_KEY, TEXT, schema_of
+from gaugeline.session import default_settings
 from gaugeline.sources.literals import inline_rows
 from gaugeline.sources.scratch import materialize, scratch_folder
-from gaugeline.sources.storage import StoragePath
+from gaugeline.sources.storage import EVEN_READS, StoragePath
 from gaugeline.sources.table import ALL_DATES, DateRange, Table, by_date
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming import drain, layers
@@ -73,17 +74,18 @@ def maintain_layers(workspace: Workspace, landed_before: datetime | None, dates:
     """
     catch_up(workspace)
     expired = F.col("landed_at") < landed_before if landed_before else False
-    if landed_before:
-        leaving = workspace.clean_readings.read_dates(dates).where(expired)
-        minutes = leaving.select(floor_time("event_time", MINUTE).alias("window_start")).distinct()
-        layers.expired_minutes_table(workspace).insert_unseen(minutes)
-    receipts_table(workspace).repack(dates)
     tables, report = {"bronze": workspace.readings, "silver": workspace.clean_readings, "gold": workspace.gold}, []
-    for layer, table in tables.items():
-        before = {"rows_before": table.totals()["rows"], "files_before": table.count_files()}
-        table.repack(dates, False if layer == "gold" else expired)
-        after = {"rows_after": table.totals()["rows"], "files_after": table.count_files()}
-        report.append({"layer": layer, **before, **after})
+    with default_settings(workspace.spark, EVEN_READS):
+        if landed_before:
+            leaving = workspace.clean_readings.read_dates(dates).where(expired)
+            minutes = leaving.select(floor_time("event_time", MINUTE).alias("window_start")).distinct()
+            layers.expired_minutes_table(workspace).insert_unseen(minutes)
+        receipts_table(workspace).repack(dates)
+        for layer, table in tables.items():
+            before = {"rows_before": table.totals()["rows"], "files_before": table.count_files()}
+            table.repack(dates, False if layer == "gold" else expired)
+            after = {"rows_after": table.totals()["rows"], "files_after": table.count_files()}
+            report.append({"layer": layer, **before, **after})
     return inline_rows(workspace.spark, report, MAINTENANCE_REPORT)
 
 

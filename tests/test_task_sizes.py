@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.jobs.maintenance import maintain_layers
+from gaugeline.sources.table import Table
 from gaugeline.streaming import drain
 from gaugeline.streaming.layers import stream_silver
 from tests.builders import at, bronze, data_files, reading
@@ -24,6 +26,19 @@ def untuned(spark, monkeypatch):
     spark.conf.unset(cores)
 
 
+@pytest.fixture
+def largest_rewrites(monkeypatch):
+    """The most rows that one task is given, for each replacement of a table's folders."""
+    largest, replace = [], Table._replace
+
+    def measured(table, folders, rows):
+        largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        replace(table, folders, rows)
+
+    monkeypatch.setattr(Table, "_replace", measured)
+    return largest
+
+
 def varied_readings(spark, count, tasks):
     sensors = {name: 50 * F.rand(seed) for seed, name in enumerate(("temperature", "humidity", "vibration"))}
     fixed = {name: F.lit(value) for name, value in reading(landed_at=at(0)).items()}
@@ -40,3 +55,10 @@ def test_tiny_files_do_not_crowd_a_streams_rows_into_one_task(workspace, untuned
     fill_with_strays(workspace)
     assert stream_silver(workspace).output_rows == 160_016
     assert len(data_files(f"{workspace.silver.path}/utc_date=2026-07-07")) == FULL_FILES
+
+
+def test_tiny_files_do_not_crowd_maintenance_into_one_task(workspace, untuned, largest_rewrites):
+    workspace.readings.append(varied_readings(workspace.spark, 160_000, FULL_FILES))
+    workspace.readings.append(varied_readings(workspace.spark, 16, 16))
+    assert maintain_layers(workspace, at(0)).where("layer = 'bronze'").first().rows_after == 160_016
+    assert max(largest_rewrites) < 50_000
