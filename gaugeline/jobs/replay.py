@@ -15,7 +15,7 @@ from gaugeline.operators.shaping import stack
 from gaugeline.session import default_settings
 from gaugeline.settings import DEFAULT_SETTINGS, Settings
 from gaugeline.sources.scratch import scratch_folder
-from gaugeline.sources.storage import PARQUET_SETTINGS, StoragePath, file_stream_reader
+from gaugeline.sources.storage import EVEN_READS, PARQUET_SETTINGS, StoragePath, file_stream_reader
 from gaugeline.sources.workspace import Workspace
 from gaugeline.streaming.drain import Progress
 
@@ -48,7 +48,7 @@ def replay(history: DataFrame, run_times: Sequence[datetime]) -> Iterator[DataFr
     number = sum(((F.col("landed_at") >= time).cast("int") for time in run_times), F.lit(0))
     # History is usually stored in order of arrival, so this leaves each delivery a file for every core.
     splits = (len(run_times) + 1) * spark.sparkContext.defaultParallelism
-    with default_settings(spark, {**PARQUET_SETTINGS, "spark.sql.files.minPartitionNum": str(splits)}):
+    with default_settings(spark, {**PARQUET_SETTINGS, **EVEN_READS, "spark.sql.files.minPartitionNum": str(splits)}):
         history.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting.path)
     for index in range(len(run_times) + 1):
         delivery = waiting / f"delivery={index}"

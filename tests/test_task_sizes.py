@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.jobs.maintenance import maintain_layers
+from gaugeline.jobs.replay import replay
 from gaugeline.sources.table import Table
 from gaugeline.streaming import drain
 from gaugeline.streaming.layers import stream_silver
@@ -62,3 +63,10 @@ def test_tiny_files_do_not_crowd_maintenance_into_one_task(workspace, untuned, l
     workspace.readings.append(varied_readings(workspace.spark, 16, 16))
     assert maintain_layers(workspace, at(0)).where("layer = 'bronze'").first().rows_after == 160_016
     assert max(largest_rewrites) < 50_000
+
+
+def test_a_replayed_delivery_keeps_a_file_for_every_core(workspace, untuned):
+    fill_with_strays(workspace)
+    [arrivals] = replay(workspace.readings.read(), [])
+    assert stream_silver(workspace, arrivals).output_rows == 160_016
+    assert len(data_files(f"{workspace.silver.path}/utc_date=2026-07-07")) == FULL_FILES
