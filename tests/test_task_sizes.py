@@ -1,14 +1,18 @@
 """Work is dealt evenly to tasks of bounded size, also in a session that nobody has tuned."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.jobs.maintenance import maintain_layers
 from gaugeline.jobs.replay import replay
+from gaugeline.operators import shaping
+from gaugeline.operators.synthetic import fault_drill
 from gaugeline.sources.table import Table
 from gaugeline.streaming import drain
 from gaugeline.streaming.layers import stream_silver
-from tests.builders import at, bronze, data_files, reading
+from tests.builders import at, bag, bronze, data_files, reading
 
 DAY = 86_400
 FULL_FILES = 4
@@ -70,3 +74,20 @@ def test_a_replayed_delivery_keeps_a_file_for_every_core(workspace, untuned):
     [arrivals] = replay(workspace.readings.read(), [])
     assert stream_silver(workspace, arrivals).output_rows == 160_016
     assert len(data_files(f"{workspace.silver.path}/utc_date=2026-07-07")) == FULL_FILES
+
+
+@pytest.mark.parametrize("operator", [fault_drill])
+def test_more_readings_are_counted_by_more_tasks_with_the_same_result(spark, tmp_path, monkeypatch, capsys, operator):
+    odd = [reading(machine_id=None), reading(humidity=float("nan")), reading(vibration=0.0), reading(vibration=-0.0)]
+    folder = str(tmp_path / "100% of a+b")
+    bronze(spark, *map(reading, range(300)), *odd * 30).coalesce(2).write.parquet(folder)
+    expected, tasks = bag(operator(spark.read.parquet(folder))), 2 * spark.sparkContext.defaultParallelism
+    stored = sum(file.stat().st_size for file in data_files(folder))
+    monkeypatch.setattr(shaping, "STORED_BYTES_PER_TASK", stored // tasks)
+
+    result = operator(spark.read.parquet(folder))
+    result.explain()
+    first_shuffle = capsys.readouterr().out.split("FileScan")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in first_shuffle
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) >= tasks
+    assert bag(result) == expected
