@@ -91,3 +91,10 @@ def test_more_readings_are_counted_by_more_tasks_with_the_same_result(spark, tmp
     assert "Aggregate" not in first_shuffle
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) >= tasks
     assert bag(result) == expected
+
+
+def test_an_append_reads_a_bounded_share_in_each_task_however_few_the_cores(spark, workspace, untuned, tmp_path):
+    varied_readings(spark, 800_000, 8).write.parquet(source := str(tmp_path / "source"))
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    assert workspace.bronze.append(spark.read.parquet(source)) == 800_000
+    assert len(data_files(workspace.bronze.path)) > 1
