@@ -126,6 +126,7 @@ def _add_workspace_options(command: ArgumentParser) -> None:
     group.add_argument("--quarantine", action="store_true", help="keep rejected readings in a table of their own")
     group.add_argument("--max-file-age-days", type=int, default=Settings.max_file_age_days, help="of landed files")
     group.add_argument("--archive-landing", action="store_true", help="move ingested loose files to ingested/")
+    group.add_argument("--plain-landing", dest="compress_landing", action="store_false", help="land JSON without gzip")
 
 
 def _settings(args: Namespace) -> Settings:

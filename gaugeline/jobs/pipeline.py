@@ -90,7 +90,7 @@ def run_cycle(
 
     try:
         if readings is not None:
-            workspace.landing.write(readings)
+            workspace.landing.write(readings, workspace.settings.compress_landing)
         update_layers(workspace, arrivals, note_layer)
     except Exception:
         try:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import DAY, utc_date
 from gaugeline.operators.validation import is_valid, with_event_time
 from gaugeline.schemas import BIGINT, INSTANT, INT, TEXT, schema_of
-from gaugeline.sources.landing import BULK_PREFIX, MAX_LOOSE_BYTES
+from gaugeline.sources.landing import BULK_PREFIX, EMPTY_GZIP_BYTES, MAX_LOOSE_BYTES
 from gaugeline.sources.scratch import cached
 from gaugeline.sources.storage import StoragePath
 from gaugeline.sources.table import Table, by_date
@@ -48,15 +48,16 @@ def account_for_unread_files(workspace: Workspace) -> int:
     """
     receipts, name, size = receipts_table(workspace), F.col("file_name"), F.col("size")
     oldest_taken = F.lit(receipts.totals()["newest_ingested"]) - workspace.settings.max_file_age_days * DAY
+    is_empty = (size == 0) | (name.startswith(BULK_PREFIX) & name.endswith(".gz") & (size == EMPTY_GZIP_BYTES))
     problem = (
-        F.when(size == 0, None)
+        F.when(is_empty, None)
         .when(name.rlike(r"(^|/)[._]|\._COPYING_$"), "hidden name")
         .when(name.contains(":"), "colon in name")
         .when(~name.startswith(BULK_PREFIX) & (size > MAX_LOOSE_BYTES), "too large")
         .when(F.unix_seconds("landed_at") <= oldest_taken, "too old")
     )
     listed = workspace.landing.listing().withColumn("problem", problem)
-    with cached(listed.where((size == 0) | F.col("problem").isNotNull())) as suspects:
+    with cached(listed.where(is_empty | F.col("problem").isNotNull())) as suspects:
         days = suspects.agg(F.collect_set(F.unix_date(utc_date("landed_at")))).first()[0]
         if not days:
             return 0

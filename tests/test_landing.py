@@ -1,5 +1,6 @@
 """The landing folder, its encoding and its archive. The broken files are made up for these tests."""
 
+import gzip
 import json
 import os
 import re
@@ -56,6 +57,16 @@ def test_deliveries_add_up_and_are_reported(spark, workspace):
     assert (look.total.first()[0], look.preview.count(), look.machines.count()) == (4, 4, 2)
 
 
+def test_a_scheduled_run_lands_gzipped_json_and_counts_files_without_records_too(spark, workspace):
+    rows = bronze(spark, reading(), reading(machine_id=None)).repartition(1)
+    runs = [run_cycle(workspace, delivery).first() for delivery in (rows, rows.where("temperature < 0"))]
+    assert [(run.landing_files_added, run.bronze_rows_added) for run in runs] == [(1, 2), (1, 0)]
+
+    bodies = [gzip.decompress(file.read_bytes()) for file in data_files(workspace.landing.bulk.path)]
+    assert len(bodies) == 2
+    assert [list(json.loads(line)) for body in bodies for line in body.splitlines()] == [BRONZE.names] * 2
+
+
 def test_real_files_read_like_a_table_of_them(spark, workspace, awkward_dir):
     files = read_table(spark, awkward_dir, "landing_files").where(~F.col("file_name").rlike(r"^r\d\d"))
     drop_files(workspace, {row["file_name"]: row["body"] for row in records(files)})
