@@ -9,7 +9,7 @@ from gaugeline.functions.numbers import is_above, uniform_draw
 from gaugeline.functions.times import parse_time
 from gaugeline.operators.metrics import error_windows, overheating_windows
 from gaugeline.operators.ordered import with_group_hash
-from gaugeline.operators.shaping import count_copies, stack, top_rows
+from gaugeline.operators.shaping import count_rare_copies, stack, top_rows
 from gaugeline.schemas import BRONZE, SENSORS, SILVER
 
 _READING_TIES = ("machine_id", *SENSORS, "status")
@@ -126,7 +126,7 @@ def sample_per_machine(raw: DataFrame, size: int = 10, seed: int = 0) -> DataFra
     # Spark keeps each machine's best rows in every task before it shuffles them for this window.
     race = Window.partitionBy("group_hash", "machine_id").orderBy("waiting_time", *fields)
     winners = (
-        with_group_hash(count_copies(raw), "machine_id")
+        with_group_hash(count_rare_copies(raw), "machine_id")
         .withColumn("row_hash", F.xxhash64(*raw.columns))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1)))
         .withColumn("waiting_time", waiting_time)

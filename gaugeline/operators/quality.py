@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_above, percent, rounded_percent
 from gaugeline.operators.metrics import by_minute
-from gaugeline.operators.shaping import count_copies, fan_out
+from gaugeline.operators.shaping import count_rare_copies, fan_out
 from gaugeline.operators.synthetic import FAULTS
 from gaugeline.operators.validation import broken_rules, is_valid, normalize_readings, with_event_time
 from gaugeline.schemas import BRONZE, SENSORS, SILVER
@@ -72,7 +72,7 @@ def quality_scorecard(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
     broken = broken_rules(rules)
     machines = (
-        with_event_time(count_copies(raw.select(*BRONZE.names)))
+        with_event_time(count_rare_copies(raw.select(*BRONZE.names)))
         .groupBy("machine_id")
         .agg(
             F.sum("copies").alias("bronze_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.jobs.maintenance import maintain_layers
 from gaugeline.jobs.replay import replay
 from gaugeline.operators import shaping
+from gaugeline.operators.quality import quality_scorecard
 from gaugeline.operators.synthetic import fault_drill
 from gaugeline.sources.table import Table
 from gaugeline.streaming import drain
@@ -76,7 +77,7 @@ def test_a_replayed_delivery_keeps_a_file_for_every_core(workspace, untuned):
     assert len(data_files(f"{workspace.silver.path}/utc_date=2026-07-07")) == FULL_FILES
 
 
-@pytest.mark.parametrize("operator", [fault_drill])
+@pytest.mark.parametrize("operator", [fault_drill, quality_scorecard])
 def test_more_readings_are_counted_by_more_tasks_with_the_same_result(spark, tmp_path, monkeypatch, capsys, operator):
     odd = [reading(machine_id=None), reading(humidity=float("nan")), reading(vibration=0.0), reading(vibration=-0.0)]
     folder = str(tmp_path / "100% of a+b")
